@@ -1,11 +1,16 @@
-"""A Spark session with the settings these jobs run best under."""
+"""Spark sessions, and running several jobs in one of them at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # These affect speed only; every job returns the same rows in a session configured otherwise.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,3 +33,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks to use for work that its input size understates."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, whose views and settings do not leak back."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], workers: int = 8) -> list[Result]:
+    """Run independent jobs side by side, so that one's last tasks do not leave the cluster idle.
+
+    Results come in the order given. After a failure, jobs that have not started are abandoned.
+    """
+    if workers == 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(workers) as pool:
+        return list(pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs]))

@@ -14,9 +14,9 @@ may remove once no reader needs it. A table has one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -31,7 +31,7 @@ WRITE = "write"
 _NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One state of a table: its data folders and whatever its writer noted about it."""
 
@@ -66,36 +66,59 @@ class Table:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         return self._read_writes(version).drop(WRITE)
 
+    def read_newest_write(self, version: Version) -> DataFrame:
+        """Only the rows that ``version`` added."""
+        return self.read(dataclasses.replace(version, parts=[p for p in version.parts if _number_of(p) == version.number]))
+
     def replace(self, rows: DataFrame, **note: Any) -> Version:
         """Make ``rows`` the whole table."""
-        return self._commit(self.current(), [], rows, note)
+        return self.publish(self.stage(rows), **note)
 
     def append(self, rows: DataFrame, **note: Any) -> Version:
         """Add ``rows``; existing files are not touched."""
-        current = self.current()
-        return self._commit(current, current.parts if current else [], rows, note)
+        return self.publish(self.stage(rows, keep=lambda part: True), **note)
 
     def replace_splits(self, rows: DataFrame, splits: Collection[str | None], **note: Any) -> Version:
         """Make ``rows`` the content of ``splits``, keeping the other splits' files.
 
         A listed split for which there are no rows is no longer part of the table.
         """
-        current = self.current()
-        kept = [part for part in current.parts if _split_of(part) not in splits] if current else []
-        return self._commit(current, kept, rows, note)
+        return self.publish(self.stage(rows, keep=lambda part: _split_of(part) not in splits), **note)
 
-    def superseded(self) -> list[str]:
-        """Data folders that the current version does not use, left by older or unfinished writes."""
+    def stage(self, rows: DataFrame, keep: Callable[[str], bool] = lambda part: False) -> Version:
+        """Write the next version, of ``rows`` and the current parts to ``keep``, without putting it in force."""
         current = self.current()
-        if current is None:
+        kept = list(filter(keep, current.parts)) if current else []
+        if kept and StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.folder}")
+        number = current.number + 1 if current else 1
+        write = f"{WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
+        if self.split_by:
+            # Rebalancing gives a small split one file and spreads a large one over many tasks.
+            writer = rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by)
+        else:
+            writer = rows.write
+        writer.format(self.file_format.name).options(**self.file_format.write_options).save(f"{self.folder}/{write}")
+        parts = self._splits_in(write) if self.split_by else [write]
+        return Version(number, self.file_format.name, rows.schema.jsonValue(), kept + parts, note={})
+
+    def publish(self, staged: Version, **note: Any) -> Version:
+        """Put a staged version in force. Fails if another writer has published since it was staged."""
+        version = dataclasses.replace(staged, note=note)
+        self._versions.add(version.number, dataclasses.asdict(version))
+        return version
+
+    def superseded(self, oldest_needed: Version | None = None) -> list[str]:
+        """Data folders that neither a version, by default the current one, nor any later one can use."""
+        version = oldest_needed or self.current()
+        if version is None:
             return []
         unused = []
         for write in Folder(self.spark, self.folder).names():
-            # A write numbered beyond the current version may still be under way.
-            if not write.startswith(f"{WRITE}=") or _number_of(write) > current.number or write in current.parts:
+            if not write.startswith(f"{WRITE}=") or _number_of(write) > version.number or write in version.parts:
                 continue
-            partly_used = any(part.startswith(f"{write}/") for part in current.parts)
-            unused += [part for part in self._splits_in(write) if part not in current.parts] if partly_used else [write]
+            partly_used = any(part.startswith(f"{write}/") for part in version.parts)
+            unused += [part for part in self._splits_in(write) if part not in version.parts] if partly_used else [write]
         return [f"{self.folder}/{part}" for part in unused]
 
     def _read_writes(self, version: Version | None) -> DataFrame:
@@ -109,22 +132,6 @@ class Table:
         reader = reader.options(basePath=self.folder, **file_format.read_options)
         return reader.load([f"{self.folder}/{part}" for part in version.parts]).to(schema.toNullable())
 
-    def _commit(self, current: Version | None, kept: list[str], rows: DataFrame, note: dict[str, Any]) -> Version:
-        if kept and StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.folder}")
-        number = current.number + 1 if current else 1
-        write = f"{WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
-        if self.split_by:
-            # Rebalancing gives a small split one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by)
-        else:
-            writer = rows.write
-        writer.format(self.file_format.name).options(**self.file_format.write_options).save(f"{self.folder}/{write}")
-        parts = self._splits_in(write) if self.split_by else [write]
-        version = Version(number, self.file_format.name, rows.schema.jsonValue(), kept + parts, note)
-        self._versions.add(number, asdict(version))
-        return version
-
     def _splits_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.folder}/{write}").names() if "=" in name]
 

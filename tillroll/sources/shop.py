@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.database import Database
 from tillroll.sources.schemas import SchemaError, conform
@@ -18,18 +19,31 @@ class Shop:
     """The shop's tables, each opened on first use and checked against its declared schema.
 
     ``load`` returns the stored table of a given name. ``names`` adapts a source that calls things
-    differently: ``{"shop_orders": "orders", "shop_orders.status": "order_status"}``.
+    differently: ``{"shop_orders": "orders", "shop_orders.status": "order_status"}``. ``describe``
+    returns a text that changes whenever one of the named stored tables does.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], names: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        names: Mapping[str, str] | None = None,
+        describe: Callable[[list[str]], str] | None = None,
+    ):
         self._load = load
+        self._describe = describe
         self._names = dict(names or {})
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None) -> Shop:
         """Parquet files or folders named ``<table>.parquet``."""
-        return cls(lambda name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), names)
+
+        def path(name: str) -> str:
+            return f"{folder.rstrip('/')}/{name}.parquet"
+
+        return cls(
+            lambda name: spark.read.parquet(path(name)), names, lambda stored: _digest_files(spark, map(path, stored))
+        )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None) -> Shop:
@@ -59,6 +73,16 @@ class Shop:
             self._tables[table] = conform(stored, table, self._names)
         return self._tables[table]
 
+    def checked(self, tables: Iterable[str]) -> Shop:
+        """Open ``tables`` now, so that a job stops at a schema problem before it writes anything."""
+        for table in tables:
+            self.table(table)
+        return self
+
+    def snapshot(self, tables: Iterable[str]) -> str | None:
+        """A name for the present content of ``tables``, or None if the source cannot tell when they change."""
+        return self._describe([self._names.get(table, table) for table in tables]) if self._describe else None
+
     @property
     def orders(self) -> DataFrame:
         return self.table("shop_orders")
@@ -102,3 +126,10 @@ Source = Shop | str | os.PathLike
 def open_shop(spark: SparkSession, source: Source) -> Shop:
     """The shop that a job's ``source`` argument stands for: a Parquet folder, or a ``Shop`` as is."""
     return source if isinstance(source, Shop) else Shop.from_folder(spark, os.fspath(source))
+
+
+def _digest_files(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the files' names, sizes and modification times. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    n_files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files} files, digest {digest}"
