@@ -24,11 +24,13 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float, error: float)
         raise ValueError("error must be above 0 and at most a third of min_share")
     tracked = F.lit(math.ceil(_ERROR_FACTOR / error))
     most_reported = F.lit(math.ceil(1 / (min_share - 2 * error)))
+    # Grouping by a constant gives no row for no input, where a global aggregate would fail on its empty sketch.
     merged = (
         rows.filter(F.col(column).isNotNull())
         .withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_merge_group")
         .agg(F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
         .agg(F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("total").alias("total"))
     )
     return (

@@ -25,19 +25,17 @@ def spread_join(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing afterwards relies on the join's partitioning. A side that was just grouped
-    by the key, or a following step on the same key, silently rules that out. Joining on the key
-    and its hash gives the join a partitioning of its own, so the split always applies.
+    by the key, or a following step on the same key, silently rules that out. So the join is on
+    ``greatest(key, key)``: the same value, but to the planner a partitioning of its own.
 
     With ``null_safe``, null keys match each other, as the nulls of a grouping do.
     """
-    keys = _names(on)
-    aliases = [f"_right_{key}" for key in keys]
-    matches = [
-        F.col(key).eqNullSafe(F.col(alias)) if null_safe else F.col(key) == F.col(alias)
-        for key, alias in zip(keys, aliases)
-    ]
-    renamed = right.withColumnsRenamed(dict(zip(keys, aliases)))
-    return left.join(renamed, [*matches, F.hash(*keys) == F.hash(*aliases)], how).drop(*aliases)
+    aliases = {key: f"_right_{key}" for key in _names(on)}
+    conditions = []
+    for key, alias in aliases.items():
+        ours, theirs = F.greatest(key, key), F.greatest(alias, alias)
+        conditions += [ours.eqNullSafe(theirs)] if null_safe else [ours == theirs, F.isnotnull(key), F.isnotnull(alias)]
+    return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
 def attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

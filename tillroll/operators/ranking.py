@@ -27,6 +27,21 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return numbered.filter(F.col(rank) <= k)
 
 
+def number_within_groups(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], rank: str, slices: int | None = None
+) -> DataFrame:
+    """Number all rows of every group from 1 in ``rank``; a null is a group like any other."""
+    sliced = _in_slices(rows, [*groups, *order], slices)
+    earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # Only the group that a slice begins with can have earlier rows, so this is one row per slice at most.
+    offsets = sliced.groupBy(*groups, SLICE).count().withColumn("_rows_before", F.sum("count").over(earlier))
+    offsets = F.broadcast(offsets.filter(F.col("_rows_before") > 0).drop("count"))
+    within_slice = F.row_number().over(Window.partitionBy(*groups, SLICE).orderBy(*order))
+    return spread_join(sliced, offsets, [*groups, SLICE], "left", null_safe=True).select(
+        *rows.columns, (F.zeroifnull("_rows_before") + within_slice).alias(rank)
+    )
+
+
 def running_total(rows: DataFrame, order: Sequence[Column | str], value: str, slices: int | None = None) -> DataFrame:
     """Add ``rank`` from 1 in ``order``, the ``running_total`` of ``value`` and its ``grand_total``."""
     sliced = _in_slices(rows, order, slices)

@@ -9,9 +9,8 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.sources.schemas import SCHEMAS, TIME, conform
+from tillroll.sources.schemas import TIME, conform, stored_fields
 
 # Environment variables that locate the database, with their defaults. DB_PASSWORD has none.
 CONNECTION_DEFAULTS = {"DB_HOST": "localhost", "DB_PORT": "5432", "DB_NAME": "postgres", "DB_USER": "postgres"}
@@ -19,7 +18,7 @@ CONNECTION_DEFAULTS = {"DB_HOST": "localhost", "DB_PORT": "5432", "DB_NAME": "po
 # Without a fetch size, the PostgreSQL client holds a whole slice in memory.
 FETCH_ROWS = 10_000
 
-_IDENTIFIER = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
+_TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
 
 
 @dataclass(frozen=True)
@@ -63,19 +62,20 @@ class Database:
         if slices < 1:
             raise ValueError("slices must be at least 1")
         names = names or {}
-        schema = SCHEMAS[table]
-        relation = _identifier(names.get(table, table))
-        stored = {name: _identifier(names.get(f"{table}.{name}", name)) for name in schema.names}
-        times = [column.name for column in schema if column.dataType == TIME]
+        relation = _table_name(names.get(table, table))
+        whole = spark.read.jdbc(self.url, relation, properties=self.properties())
+        fields = stored_fields(whole.schema, table, names).values()
+        times = [field.name for field in fields if field.dataType == TIME]
+        quoted = {field.name: '"' + field.name.replace('"', '""') + '"' for field in fields}
         selected = ", ".join(
-            f"CAST({column} AS VARCHAR(40)) AS {column}" if name in times else column for name, column in stored.items()
+            f"CAST({column} AS VARCHAR(40)) AS {column}" if name in times else column for name, column in quoted.items()
         )
-        key = stored[schema.names[0]]
+        key = next(iter(quoted.values()))
         ranges = slice_conditions(key, self._boundaries(spark, relation, key, slices))
         rows = spark.read.jdbc(
             self.url, f"(SELECT {selected} FROM {relation}) source", predicates=ranges, properties=self.properties()
         )
-        return conform(rows.toDF(*stored).withColumns({name: F.col(name).cast(TIME) for name in times}), table)
+        return conform(rows.withColumns({name: rows[f"`{name}`"].cast(TIME) for name in times}), table, names)
 
     def _boundaries(self, spark: SparkSession, relation: str, key: str, slices: int) -> list:
         """Fewer than ``slices`` keys that cut the table into equal shares, in the database's order.
@@ -107,7 +107,7 @@ def _literal(value: object) -> str:
     return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 
 
-def _identifier(name: str) -> str:
-    if not _IDENTIFIER.fullmatch(name):
-        raise ValueError(f"{name!r} is not a plain table or column name")
+def _table_name(name: str) -> str:
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain table name")
     return name

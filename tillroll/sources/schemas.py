@@ -19,6 +19,8 @@ TEXT = T.StringType()
 TIME = T.TimestampNTZType()
 AMOUNT = T.DecimalType(12, 2)
 
+_TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
+
 # Opaque keys are only joined, grouped and shown, so a source may hold them as text.
 OPAQUE_KEYS = frozenset({"order_id", "customer_id", "product_id", "seller_id"})
 
@@ -59,39 +61,44 @@ class SchemaError(ValueError):
     """A table is missing, lacks a declared column or holds it in an unusable type."""
 
 
-def conform(stored: DataFrame, table: str, names: Mapping[str, str] | None = None) -> DataFrame:
-    """The declared columns of ``table`` in their declared types; other columns are left out.
+def stored_fields(stored: T.StructType, table: str, names: Mapping[str, str] | None = None) -> dict[str, T.StructField]:
+    """The stored field behind each declared column of ``table``, found whatever its case.
 
-    ``names`` maps ``table.column`` to the name the source uses for it. All problems of the table
-    are reported together.
+    ``names`` maps ``table.column`` to the name the source uses for it. A ``SchemaError`` reports all
+    of the table's problems together.
     """
-    found = {field.name.lower(): field for field in stored.schema}
-    columns, problems = [], []
+    by_name = {field.name.lower(): field for field in stored}
+    fields, problems = {}, []
     for declared in SCHEMAS[table]:
         qualified = f"{table}.{declared.name}"
-        field = found.get((names or {}).get(qualified, declared.name).lower())
+        field = fields[declared.name] = by_name.get((names or {}).get(qualified, declared.name).lower())
         if field is None:
             problems.append(f"{qualified} is missing")
-        elif (field.name, field.dataType) == (declared.name, declared.dataType):
-            columns.append(declared.name)
-        elif (converted := _convert(field, declared)) is not None:
-            columns.append(converted.alias(declared.name))
-        else:
+        elif not _can_stand_for(field.dataType, declared):
             problems.append(f"{qualified} is {field.dataType.simpleString()}, not {declared.dataType.simpleString()}")
     if problems:
         raise SchemaError("; ".join(problems))
-    return stored.select(*columns)
+    return fields
+
+
+def conform(stored: DataFrame, table: str, names: Mapping[str, str] | None = None) -> DataFrame:
+    """The declared columns of ``table`` in their declared types; other columns are left out."""
+    if stored.schema == SCHEMAS[table] and not names:
+        return stored
+    fields = stored_fields(stored.schema, table, names)
+    return stored.select(*(_convert(fields[field.name], field.dataType).alias(field.name) for field in SCHEMAS[table]))
+
+
+def _can_stand_for(kind: T.DataType, declared: T.StructField) -> bool:
+    usable = {ID: T.IntegralType, TEXT: T.StringType, AMOUNT: T.NumericType, TIME: _TIME_TYPES}[declared.dataType]
+    return isinstance(kind, (usable, T.NullType)) or (isinstance(kind, T.StringType) and declared.name in OPAQUE_KEYS)
 
 
-def _convert(field: T.StructField, declared: T.StructField) -> Column | None:
-    """The stored column in the declared type, or None if its type cannot stand for that one."""
-    column, kind, wanted = F.col(f"`{field.name}`"), field.dataType, declared.dataType
-    if isinstance(kind, T.StringType) and (wanted == TEXT or declared.name in OPAQUE_KEYS):
+def _convert(field: T.StructField, wanted: T.DataType) -> Column:
+    column, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, T.StringType):
         return column if kind == TEXT else F.collate(column, "UTF8_BINARY")
-    if isinstance(kind, T.TimestampType) and wanted == TIME:
+    if isinstance(kind, T.TimestampType):
         # An instant is read on the UTC clock; a cast would read it on the session's.
         return wall_clock("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(column)
-    castable = {ID: T.IntegralType, AMOUNT: T.NumericType, TIME: (T.TimestampNTZType, T.DateType)}
-    if isinstance(kind, (T.NullType, castable.get(wanted, ()))):
-        return column.cast(wanted)
-    return None
+    return column.cast(wanted)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sinks.table import Table, Version
 from tillroll.sources.database import Database
 from tillroll.sources.schemas import SchemaError, conform
 
@@ -45,6 +47,22 @@ class Shop:
             lambda name: spark.read.parquet(path(name)), names, lambda stored: _digest_files(spark, map(path, stored))
         )
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str) -> Shop:
+        """Tables that an extract or an import stored as ``folder/<table>``, each as it is when first used."""
+
+        @cache
+        def pinned(name: str) -> tuple[Table, Version]:
+            table = Table(spark, f"{folder}/{name}")
+            if (version := table.current()) is None:
+                raise SchemaError(f"{name} is missing")
+            return table, version
+
+        return cls(
+            lambda name: Table.read(*pinned(name)),
+            describe=lambda stored: " ".join(version.parts[-1] for _, version in map(pinned, stored)),
+        )
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None) -> Shop:
         """Tables of one namespace of the session's catalog."""
