@@ -16,6 +16,7 @@ from tillroll.session import shuffle_width
 from tillroll.workspace import materialize
 
 LANE_ROWS = 1_000
+_SIGHTINGS = 20
 
 
 def spread_join(
@@ -26,7 +27,8 @@ def spread_join(
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing afterwards relies on the join's partitioning. A side that was just grouped
     by the key, or a following step on the same key, silently rules that out. So the join is on
-    ``greatest(key, key)``: the same value, but to the planner a partitioning of its own.
+    ``greatest(key, key)`` and hands on ``least(key, key)``: the same values, but to the planner a
+    partitioning that no other step shares.
 
     With ``null_safe``, null keys match each other, as the nulls of a grouping do.
     """
@@ -35,7 +37,8 @@ def spread_join(
     for key, alias in aliases.items():
         ours, theirs = F.greatest(key, key), F.greatest(alias, alias)
         conditions += [ours.eqNullSafe(theirs)] if null_safe else [ours == theirs, F.isnotnull(key), F.isnotnull(alias)]
-    return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+    joined = left.join(right.withColumnsRenamed(aliases), conditions, how)
+    return joined.withColumns({key: F.least(key, key) for key in aliases}).drop(*aliases.values())
 
 
 def attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -53,11 +56,13 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], lan
     """An inner many-to-many join in which no task has to produce all rows of one key.
 
     Adaptive execution judges a partition by its input, and a key with 100,000 rows on each side is
-    small in input and vast in output. So keys with over ``lane_rows`` rows on the right are looked
-    for first, and joined tile by tile.
+    small in input and vast in output. So keys with about ``lane_rows`` rows or more on the right are
+    looked for first, and joined tile by tile. The search counts only a fraction of the rows, as it
+    merely decides which way a key goes: both ways join all of its rows.
     """
     keys = _names(on)
-    crowded = tally(right.dropna(subset=keys), *keys, count="_rows").filter(F.col("_rows") > lane_rows).select(*keys)
+    sighted = right.select(*keys).dropna().sample(min(_SIGHTINGS / lane_rows, 1.0), seed=0)
+    crowded = tally(sighted, *keys, count="_rows").filter(F.col("_rows") >= min(_SIGHTINGS, lane_rows)).select(*keys)
     if crowded.isEmpty():
         return spread_join(left, right, keys)
     crowded = materialize(crowded)

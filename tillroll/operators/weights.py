@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_width
+from tillroll.workspace import materialize
 
 COPIES_PER_CHUNK = 100_000
 
@@ -27,12 +28,12 @@ def value_counts(
 ) -> DataFrame:
     """``groups``, ``value`` and ``weight`` of every non-null value that occurs in a group.
 
-    A row counts ``weight`` times, or once if there is no weight.
+    A row counts ``weight`` times, or once if there is no weight. The counts are stored, because
+    their users read them more than once and ``rows`` may be a costly join.
     """
     counted = F.count("*") if weight is None else F.sum(weight)
     values = rows.filter(value.isNotNull()).groupBy(*groups, value.alias("value")).agg(counted.alias("weight"))
-    # The filter also makes every reader need the same columns, so that they share one shuffle.
-    return values.filter(F.col("weight") > 0)
+    return materialize(values.filter(F.col("weight") > 0))
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

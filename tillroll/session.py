@@ -15,7 +15,11 @@ Result = TypeVar("Result")
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins skip the sort when every partition of one side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A class loader per session makes executors look up every class of generated code remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
