@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tillroll.operators.components import connected_components
-from tillroll.operators.cooccurrence import memberships, repeated_pairs
+from tillroll.operators.cooccurrence import Baskets, repeated_pairs
 
 
 @pytest.mark.parametrize(("max_basket", "listed_baskets"), [(64, 8), (4, 8), (4, 2), (0, 1)])
@@ -21,14 +21,14 @@ def test_repeated_pairs_do_not_depend_on_the_limits(spark, max_basket, listed_ba
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     frame = spark.createDataFrame(rows + rows[:40] + [(None, 1), (None, 2), (1, None)], "b int, i int")
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    pairs = repeated_pairs(memberships(frame, "b", "i"), max_basket, listed_baskets)
+    pairs = repeated_pairs(Baskets.of(frame, "b", "i"), max_basket, listed_baskets)
     assert_same_rows(pairs, [(*pair, n) for pair, n in shared.items() if n >= 2])
 
 
 def test_a_basket_with_twenty_billion_pairs_is_counted_without_making_them(spark):
     giant = spark.range(200_000).select(F.lit(0).cast("long").alias("b"), F.col("id").alias("i"))
     small = spark.createDataFrame([(1, 5), (1, 6), (2, 7), (2, -1)], "b long, i long")
-    assert_same_rows(repeated_pairs(memberships(giant.union(small), "b", "i")), [(5, 6, 2)])
+    assert_same_rows(repeated_pairs(Baskets.of(giant.union(small), "b", "i")), [(5, 6, 2)])
 
 
 def test_components_of_a_long_chain_a_hub_and_small_pieces(spark):

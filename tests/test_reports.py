@@ -13,6 +13,7 @@ from tests.support.databases import embedded_database
 from tests.support.shops import awkward_tables, write_shop
 from tillroll import open_shop
 from tillroll.definitions import sql_definition
+from tillroll.operators.color_scale import ANCHORS
 from tillroll.plans.delivery import delivery_delay_by_state
 from tillroll.plans.sales import monthly_sales, state_sales_frames
 from tillroll.plans.scales import numeric_profile
@@ -80,6 +81,14 @@ def test_export_stores_sheets_in_order_their_anchors_and_the_frames(spark, awkwa
     assert_same_rows(frames, defined_rows(awkward_shop, state_sales_frames), ordered=True)
 
 
+def test_small_and_large_sheets_get_the_same_anchors(spark):
+    sheet = spark.createDataFrame([(1, "a", n, None) for n in (1, 2, 3, 10, None)], "order_id int, t string, x int, y int")
+    anchors = {"x": {"min_value": 1, "median_value": 2.5, "max_value": 10}, "y": dict.fromkeys(ANCHORS)}
+    for n_rows in (5, workbook.SMALL_SHEET_ROWS + 1):
+        assert workbook.scale_anchors(sheet, n_rows) == {"anchors": anchors}
+        assert workbook.scale_anchors(sheet.select("t"), n_rows) == {"anchors": {}}
+
+
 def test_workbook_is_rewritten_only_when_its_input_changes(spark, tmp_path):
     shop, output = write_shop(tmp_path / "in", **awkward_tables()), str(tmp_path / "out")
     report = workbook.workbook_in(spark, output)
@@ -97,7 +106,7 @@ def test_a_stopped_export_stays_invisible_and_resumes(spark, tmp_path):
     def datasets(size):
         return dict.fromkeys("abc", lambda: spark.range(size))
 
-    def stop(stored):
+    def stop(stored, n_rows):
         if "/b/" in stored.inputFiles()[0]:
             raise KeyboardInterrupt
         return {}

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import executed_steps
 from tillroll.sinks.formats import CSV
 from tillroll.sinks.table import KeyedTable, Table
-from tillroll.workspace import materialize, shared_folder
+from tillroll.workspace import materialize, shared_folder, short_lived
 
 
 def frame(spark, *rows):
@@ -79,6 +79,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    lasting = materialize(spark.range(3))
+    with short_lived():
+        passing = materialize(lasting)
+        assert exists(passing)
+    assert exists(lasting) and not exists(passing)
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master, conf):
         chosen = [None]

@@ -5,47 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import wall_clock
-from tillroll.models.features import CUTOFF, categorised_items, one_row_per_order, order_links, to_log
+from tillroll.models.features import CUTOFF, bought_before, categorised_items, one_row_per_order, order_links, to_log
 from tillroll.models.regression import Examples, Regression
+from tillroll.operators.weights import tally
 from tillroll.plans.lookups import item_totals
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.workspace import new_folder
+from tillroll.workspace import materialize, new_folder
 
 # Cancellations are rare, so a level needs many orders before its rate means anything.
 PRIOR_ORDERS = 100
 
+MODEL = "models/cancellation"
 
-def cancellation_risk(spark: SparkSession, source: Source, output: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+
+def cancellation_risk(
+    spark: SparkSession, source: Source, output: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Train on the orders bought before ``cutoff``, store the model and score the orders bought since."""
     examples = cancellation_examples(open_shop(spark, source))
-    model = _model(spark, output or new_folder(spark, "cancellation_risk"))
+    model = Regression(spark, f"{output or new_folder(spark, 'cancellation_risk')}/{MODEL}")
     canceled = F.col("was_canceled")
-    training = examples.where(F.col("purchased_at") < wall_clock(cutoff))
-    model.fit(training, canceled.cast("double"), PRIOR_ORDERS, outcome=canceled)
-    return _scores(model, examples, cutoff)
+    model.fit(examples.where(bought_before(cutoff)), canceled.cast("double"), PRIOR_ORDERS, outcome=canceled)
+    return _risks(model, examples.where(~bought_before(cutoff)))
 
 
 def score_cancellation(spark: SparkSession, source: Source, output: str, cutoff: str = CUTOFF) -> DataFrame:
     """The stored model's ``cancel_risk`` for the orders bought from ``cutoff`` on, beside what happened."""
-    return _scores(_model(spark, output), cancellation_examples(open_shop(spark, source)), cutoff)
+    return _risks(Regression(spark, f"{output}/{MODEL}"), cancellation_examples(open_shop(spark, source), since=cutoff))
 
 
-def cancellation_examples(shop: Shop) -> Examples:
+def cancellation_examples(shop: Shop, since: str | None = None) -> Examples:
     """One example per order, also if it has no items or payments."""
-    rows = (
-        one_row_per_order(shop)
-        .join(item_totals(shop.items), "order_id", "left")
-        .withColumns({"log_value": to_log(F.zeroifnull("sales")), "log_items": to_log(F.zeroifnull("n_items"))})
-    )
-    links = {"method": order_links(shop.payments, "method"), "category": order_links(categorised_items(shop), "category")}
-    return Examples(rows, ["log_value", "log_items"], links=links)
-
-
-def _model(spark: SparkSession, output: str) -> Regression:
-    return Regression(spark, f"{output}/models/cancellation")
-
-
-def _scores(model: Regression, examples: Examples, cutoff: str) -> DataFrame:
-    scored = model.predict(examples.where(F.col("purchased_at") >= wall_clock(cutoff)))
-    return scored.select("order_id", "was_canceled", F.col("prediction").alias("cancel_risk"))
+    links = {
+        "methods": order_links(shop.payments, "method"),
+        "categories": order_links(categorised_items(shop), "category"),
+    }
+    rows = one_row_per_order(shop, since).select("order_id", "purchased_at", "was_canceled")
+    rows = rows.join(item_totals(shop.items), "order_id", "left")
+    for trait, levels in links.items():
+        rows = rows.join(tally(levels, "order_id", count=f"n_{trait}"), "order_id", "left")
+    numbers = {"log_value": to_log(F.zeroifnull("sales")), "log_items": to_log(F.zeroifnull("n_items"))}
+    return Examples(materialize(rows).withColumns(numbers), list(numbers), links=links)
+
+
+def _risks(model: Regression, orders: Examples) -> DataFrame:
+    return model.predict(orders).select("order_id", "was_canceled", F.col("prediction").alias("cancel_risk"))

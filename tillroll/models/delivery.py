@@ -1,7 +1,7 @@
 """When an order will arrive, and whether that will be later than promised.
 
-Both models learn how state, season and seller stretch the delivery time. The seller counts as the
-slowest of an order's sellers, since the order waits for that one.
+Both models learn how state, season and sellers stretch the delivery time. An order waits for its
+slowest seller, so that one's effect is an input of its own.
 """
 
 from __future__ import annotations
@@ -10,68 +10,80 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import days_between, wall_clock
-from tillroll.models.features import CUTOFF, from_log, one_row_per_order, order_links, to_log
+from tillroll.models.features import CUTOFF, bought_before, from_log, one_row_per_order, order_links, to_log
 from tillroll.models.regression import Examples, Regression
 from tillroll.operators.joins import spread_join
+from tillroll.operators.weights import tally
 from tillroll.plans.lookups import is_late, one_state_per_customer
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.workspace import new_folder
+from tillroll.workspace import materialize, new_folder
 
 PRIOR_ORDERS = 2
 
+DAYS_MODEL = "models/delivery_days"
+LATE_MODEL = "models/late_delivery"
 
-def delivery_days_model(spark: SparkSession, source: Source, output: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+
+def delivery_days_model(
+    spark: SparkSession, source: Source, output: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Train on the deliveries before ``cutoff``, store the model and predict the orders bought since."""
-    shop = open_shop(spark, source)
-    output = output or new_folder(spark, "delivery_days_model")
-    training = delivery_examples(shop).where(_delivered_before(cutoff))
-    Regression(spark, f"{output}/models/delivery_days").fit(training, _log_days(), PRIOR_ORDERS)
-    return score_delivery_days(spark, shop, output, cutoff)
+    examples = delivery_examples(open_shop(spark, source))
+    model = Regression(spark, f"{output or new_folder(spark, 'delivery_days_model')}/{DAYS_MODEL}")
+    model.fit(examples.where(_delivered_before(cutoff)), _log_days(), PRIOR_ORDERS)
+    return _predicted_days(model, examples.where(~bought_before(cutoff)))
 
 
 def score_delivery_days(spark: SparkSession, source: Source, output: str, cutoff: str = CUTOFF) -> DataFrame:
     """The stored model's ``predicted_days`` for the orders bought from ``cutoff`` on, beside the actual days."""
-    new_orders = delivery_examples(open_shop(spark, source)).where(F.col("purchased_at") >= wall_clock(cutoff))
-    return (
-        Regression(spark, f"{output}/models/delivery_days")
-        .predict(new_orders)
-        .select(
-            "order_id",
-            days_between("purchased_at", "delivered_at").alias("actual_days"),
-            from_log(F.col("prediction")).alias("predicted_days"),
-        )
-    )
+    examples = delivery_examples(open_shop(spark, source), since=cutoff)
+    return _predicted_days(Regression(spark, f"{output}/{DAYS_MODEL}"), examples)
 
 
-def late_delivery_risk(spark: SparkSession, source: Source, output: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, source: Source, output: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Train on the promised deliveries before ``cutoff``, store the model and score the orders bought since."""
-    shop = open_shop(spark, source)
-    output = output or new_folder(spark, "late_delivery_risk")
-    training = delivery_examples(shop).where(_delivered_before(cutoff) & F.col("promised_at").isNotNull())
-    Regression(spark, f"{output}/models/late_delivery").fit(training, _log_days(), PRIOR_ORDERS, outcome=is_late())
-    return score_late_delivery(spark, shop, output, cutoff)
+    examples = delivery_examples(open_shop(spark, source))
+    model = Regression(spark, f"{output or new_folder(spark, 'late_delivery_risk')}/{LATE_MODEL}")
+    training = examples.where(_delivered_before(cutoff) & F.col("promised_at").isNotNull())
+    model.fit(training, _log_days(), PRIOR_ORDERS, outcome=is_late())
+    return _late_risks(model, examples.where(~bought_before(cutoff)))
 
 
 def score_late_delivery(spark: SparkSession, source: Source, output: str, cutoff: str = CUTOFF) -> DataFrame:
     """The stored model's ``late_risk`` for the orders bought from ``cutoff`` on, beside what happened."""
-    new_orders = delivery_examples(open_shop(spark, source)).where(F.col("purchased_at") >= wall_clock(cutoff))
-    scored = Regression(spark, f"{output}/models/late_delivery").predict(new_orders)
-    return scored.select("order_id", is_late().alias("was_late"), F.col("prediction").alias("late_risk"))
+    examples = delivery_examples(open_shop(spark, source), since=cutoff)
+    return _late_risks(Regression(spark, f"{output}/{LATE_MODEL}"), examples)
 
 
-def delivery_examples(shop: Shop) -> Examples:
+def delivery_examples(shop: Shop, since: str | None = None) -> Examples:
     """One example per order, also if its customer or items are unknown."""
     sellers = order_links(shop.items, "seller_id")
-    parcels = sellers.groupBy("order_id").agg(F.log(F.count("*")).alias("log_sellers"))
-    orders = one_row_per_order(shop).join(parcels, "order_id", "left")
-    rows = spread_join(orders, one_state_per_customer(shop), "customer_id", "left").withColumns(
-        {"log_promised_days": to_log(days_between("purchased_at", "promised_at")), "season": F.month("purchased_at")}
+    orders = one_row_per_order(shop, since).join(tally(sellers, "order_id", count="n_sellers"), "order_id", "left")
+    numbers = {
+        "log_promised_days": to_log(days_between("purchased_at", "promised_at")),
+        "log_sellers": F.log("n_sellers"),
+    }
+    rows = materialize(spread_join(orders, one_state_per_customer(shop), "customer_id", "left").drop("customer_id"))
+    rows = rows.withColumns({**numbers, "season": F.month("purchased_at")})
+    return Examples(rows, list(numbers), ["state", "season"], {"sellers": sellers})
+
+
+def _predicted_days(model: Regression, orders: Examples) -> DataFrame:
+    return model.predict(orders).select(
+        "order_id",
+        days_between("purchased_at", "delivered_at").alias("actual_days"),
+        from_log(F.col("prediction")).alias("predicted_days"),
     )
-    return Examples(rows, ["log_promised_days", "log_sellers"], ["state", "season"], {"seller": sellers})
+
+
+def _late_risks(model: Regression, orders: Examples) -> DataFrame:
+    return model.predict(orders).select("order_id", is_late().alias("was_late"), F.col("prediction").alias("late_risk"))
 
 
 def _delivered_before(cutoff: str) -> Column:
-    return (F.col("purchased_at") < wall_clock(cutoff)) & (F.col("delivered_at") < wall_clock(cutoff))
+    return bought_before(cutoff) & (F.col("delivered_at") < wall_clock(cutoff))
 
 
 def _log_days() -> Column:

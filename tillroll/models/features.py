@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import wall_clock
 from tillroll.operators.joins import spread_join
-from tillroll.operators.weights import tally
 from tillroll.plans.lookups import has_status, one_category_per_product
 from tillroll.sources.schemas import CANCELED
 from tillroll.sources.shop import Shop
@@ -19,14 +19,20 @@ CUTOFF = "2024-07-01"
 _MAX_LOG = 25.0
 
 
-def one_row_per_order(shop: Shop) -> DataFrame:
-    """Every order once, with the latest of each of its times and whether any of its rows is canceled."""
+def bought_before(time: str) -> Column:
+    """Whether an order was bought before ``time``; null, so neither before nor after, if that is unknown."""
+    return F.col("purchased_at") < wall_clock(time)
+
+
+def one_row_per_order(shop: Shop, since: str | None = None) -> DataFrame:
+    """Every order, or those bought ``since``, with the latest of each time and whether any row is canceled."""
     latest = (F.max(name).alias(name) for name in ("customer_id", "purchased_at", "delivered_at", "promised_at"))
-    return (
+    orders = (
         shop.orders.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(*latest, F.max(has_status(CANCELED)).alias("was_canceled"))
     )
+    return orders.filter(~bought_before(since)) if since else orders
 
 
 def categorised_items(shop: Shop) -> DataFrame:
@@ -35,10 +41,9 @@ def categorised_items(shop: Shop) -> DataFrame:
 
 
 def order_links(rows: DataFrame, level: str) -> DataFrame:
-    """An order's different values of ``level``, each with an equal ``share`` of the order."""
-    links = materialize(rows.filter(F.col("order_id").isNotNull()).select("order_id", F.col(level).alias("level")).distinct())
-    shares = tally(links, "order_id", count="n").select("order_id", (1 / F.col("n")).alias("share"))
-    return spread_join(links, shares, "order_id")
+    """Every ``order_id`` with each of its different values of a column, as ``level``."""
+    links = rows.filter(F.col("order_id").isNotNull()).select("order_id", F.col(level).alias("level"))
+    return materialize(links.distinct())
 
 
 def to_log(size: Column) -> Column:

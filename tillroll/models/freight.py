@@ -5,46 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import day_of, wall_clock
-from tillroll.models.features import CUTOFF, categorised_items, from_log, one_row_per_order, to_log
+from tillroll.functions.calendar import day_of
+from tillroll.models.features import CUTOFF, bought_before, categorised_items, from_log, one_row_per_order, to_log
 from tillroll.models.regression import Examples, Regression
 from tillroll.operators.joins import spread_join
 from tillroll.plans.lookups import one_state_per_customer
+from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.workspace import new_folder
+from tillroll.workspace import materialize, new_folder
 
 PRIOR_ITEMS = 5
 
+MODEL = "models/freight"
+
 
 def freight_estimate(spark: SparkSession, source: Source, output: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
     """Train on the items bought before ``cutoff``, store the model and estimate the items bought since."""
-    shop = open_shop(spark, source)
-    output = output or new_folder(spark, "freight_estimate")
+    examples = freight_examples(open_shop(spark, source))
+    model = Regression(spark, f"{output or new_folder(spark, 'freight_estimate')}/{MODEL}")
     freight = F.col("freight")
-    training = freight_examples(shop).where((F.col("purchased_at") < wall_clock(cutoff)) & freight.isNotNull())
-    _model(spark, output).fit(training, to_log(freight), PRIOR_ITEMS)
-    return score_freight(spark, shop, output, cutoff)
+    model.fit(examples.where(bought_before(cutoff) & freight.isNotNull()), to_log(freight), PRIOR_ITEMS)
+    return _estimates(model, examples.where(~bought_before(cutoff)))
 
 
 def score_freight(spark: SparkSession, source: Source, output: str, cutoff: str = CUTOFF) -> DataFrame:
     """The items bought from ``cutoff`` on, each with the stored model's ``estimated_freight``."""
-    shop = open_shop(spark, source)
-    scored = _model(spark, output).predict(freight_examples(shop).where(F.col("purchased_at") >= wall_clock(cutoff)))
-    return scored.select(*shop.items.columns, from_log(F.col("prediction")).alias("estimated_freight"))
+    return _estimates(Regression(spark, f"{output}/{MODEL}"), freight_examples(open_shop(spark, source), since=cutoff))
 
 
-def freight_examples(shop: Shop) -> Examples:
+def freight_examples(shop: Shop, since: str | None = None) -> Examples:
     """One example per item of a known order.
 
     Freight is a flat fee for cheap goods and grows with the price of dear ones, hence the squared
     term; the day lets the model follow rising rates.
     """
-    orders = spread_join(one_row_per_order(shop), one_state_per_customer(shop), "customer_id", "left")
+    orders = spread_join(one_row_per_order(shop, since), one_state_per_customer(shop), "customer_id", "left")
+    rows = spread_join(categorised_items(shop), orders.select("order_id", "purchased_at", "state"), "order_id")
     log_price = F.when(F.col("price") > 0, to_log(F.col("price")))
     numbers = {"log_price": log_price, "log_price_squared": log_price**2, "day": F.unix_date(day_of("purchased_at"))}
-    rows = spread_join(categorised_items(shop), orders, "order_id").withColumns(numbers)
-    return Examples(rows, list(numbers), ["category", "state"])
+    return Examples(materialize(rows).withColumns(numbers), list(numbers), ["category", "state"])
 
 
-def _model(spark: SparkSession, output: str) -> Regression:
-    return Regression(spark, f"{output}/models/freight")
+def _estimates(model: Regression, items: Examples) -> DataFrame:
+    estimate = from_log(F.col("prediction")).alias("estimated_freight")
+    return model.predict(items).select(*SCHEMAS["shop_items"].names, estimate)

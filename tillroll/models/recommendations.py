@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import wall_clock
 from tillroll.models.features import CUTOFF
-from tillroll.operators.cooccurrence import memberships, repeated_pairs
-from tillroll.operators.joins import attach, spread_join
+from tillroll.operators.cooccurrence import Baskets, repeated_pairs
+from tillroll.operators.joins import spread_join
 from tillroll.operators.ranking import number_within_groups, top_per_group
 from tillroll.operators.weights import stack, tally
 from tillroll.sources.shop import Source, open_shop
@@ -18,6 +18,7 @@ from tillroll.workspace import materialize
 PRIOR_ORDERS = 10
 
 _FIRST_PAGE_BITS = 4
+_SALTED_PAGE_ROWS = 2**14
 
 
 def product_recommendations(spark: SparkSession, source: Source, k: int = 10, cutoff: str = CUTOFF) -> DataFrame:
@@ -28,22 +29,20 @@ def product_recommendations(spark: SparkSession, source: Source, k: int = 10, cu
     """
     shop = open_shop(spark, source)
     orders = shop.orders.filter(F.col("purchased_at") < wall_clock(cutoff)).select("order_id", "customer_id").dropna()
-    members = memberships(spread_join(shop.items, orders, "order_id", "left_semi"), "order_id", "product_id")
-    bought = spread_join(members, orders.toDF("basket", "customer_id").distinct(), "basket")
+    baskets = Baskets.of(spread_join(shop.items, orders, "order_id", "left_semi"), "order_id", "product_id")
+    bought = spread_join(baskets.members, orders.toDF("basket", "customer_id").distinct(), "basket")
     owned = materialize(bought.select("customer_id", F.col("item").alias("product_id")).distinct())
-    return best_unowned(owned, purchase_rules(members), k)
+    return best_unowned(owned, purchase_rules(baskets), k)
 
 
-def purchase_rules(members: DataFrame) -> DataFrame:
+def purchase_rules(baskets: Baskets) -> DataFrame:
     """``cause``, ``product_id`` and ``score`` of every rule. The rules without a cause hold for everyone."""
-    popularity = tally(members, F.col("item").alias("cause"), count="n_orders")
+    popularity = materialize(tally(baskets.members, F.col("item").alias("cause"), count="n_orders"))
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("cause", "product_id")
     # One shared order is discounted as chance.
     confidence = (F.col("n_shared") - 1) / (F.col("n_orders") + PRIOR_ORDERS)
-    caused = spread_join(repeated_pairs(members).select(both_ways, "n_shared"), popularity, "cause")
-    general = attach(popularity, members.agg(F.count_distinct("basket").alias("all_orders"))).select(
-        F.col("cause").alias("product_id"), (F.col("n_orders") / F.col("all_orders")).alias("score")
-    )
+    caused = spread_join(repeated_pairs(baskets).select(both_ways, "n_shared"), popularity, "cause")
+    general = popularity.select(F.col("cause").alias("product_id"), (F.col("n_orders") / baskets.count).alias("score"))
     return stack([caused.select("cause", "product_id", confidence.alias("score")), general])
 
 
@@ -54,11 +53,21 @@ def best_unowned(owned: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     can matter. Rules are fetched in pages that double in size, which turns that bound into a join key.
     """
     best_first = [F.desc("score"), "product_id"]
-    ranked = number_within_groups(rules, ["cause"], best_first, "place").withColumn("page", _page_of(F.col("place")))
-    depths = owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
-    causes = stack([spread_join(owned.withColumnRenamed("product_id", "cause"), depths, "customer_id"), depths])
-    pages = causes.withColumn("page", F.explode(F.sequence(F.lit(_FIRST_PAGE_BITS), _page_of(F.col("depth")))))
-    offers = spread_join(pages, ranked, ["cause", "page"], null_safe=True).filter(F.col("place") <= F.col("depth"))
+    # Every customer asks for the rules without a cause, so their pages are salted: the smaller, the more copies.
+    lanes = F.when(F.col("cause").isNull(), F.ceil(_SALTED_PAGE_ROWS / F.pow(2, "page"))).otherwise(1)
+    ranked = (
+        number_within_groups(rules, ["cause"], best_first, "place")
+        .withColumn("page", _page_of(F.col("place")))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    )
+    depths = materialize(owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth")))
+    requests = (
+        stack([spread_join(owned.withColumnRenamed("product_id", "cause"), depths, "customer_id"), depths])
+        .withColumn("page", F.explode(F.sequence(F.lit(_FIRST_PAGE_BITS), _page_of(F.col("depth")))))
+        .withColumn("lane", F.pmod(F.xxhash64("customer_id"), lanes))
+    )
+    offers = spread_join(requests, ranked, ["cause", "page", "lane"], null_safe=True)
+    offers = offers.filter(F.col("place") <= F.col("depth"))
     candidates = (
         stack([offers.select("customer_id", "product_id", "score"), owned])
         .groupBy("customer_id", "product_id")

@@ -8,7 +8,8 @@ joined, so millions of levels cost no memory, and the final regression has only
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import spread_join
 from tillroll.sinks.files import Journal
 from tillroll.sinks.table import Table
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, short_lived
 
 RIDGE_PENALTY = 1e-4
 
@@ -29,7 +30,8 @@ class Examples:
     """Rows to learn from or to score.
 
     ``numbers`` and ``traits`` name columns of ``rows``. ``links`` holds the traits of which an order
-    has several levels, each as rows of ``order_id``, ``level`` and the ``share`` of the order it stands for.
+    has several levels, each as its different rows of ``order_id`` and ``level``; ``rows`` then has
+    one row per order, with the number of levels in ``n_<trait>``.
     """
 
     rows: DataFrame
@@ -38,7 +40,13 @@ class Examples:
     links: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def where(self, condition: Column) -> Examples:
-        return Examples(self.rows.filter(condition), self.numbers, self.traits, self.links)
+        return replace(self, rows=self.rows.filter(condition))
+
+    def features(self, means: Mapping[str, float | None]) -> dict[str, Column]:
+        """The regression's inputs. A missing number counts as its mean, an unknown level as no effect."""
+        effects = [f"{trait}_effect" for trait in (*self.traits, *self.links)]
+        peaks = [f"{trait}_peak" for trait in self.links]
+        return {name: F.coalesce(name, F.lit(means.get(name) or 0.0)) for name in (*self.numbers, *effects, *peaks)}
 
 
 class Regression:
@@ -49,22 +57,22 @@ class Regression:
         self.folder = str(folder).rstrip("/")
         self._fits = Journal(spark, f"{self.folder}/_fits")
 
+    @short_lived()
     def fit(self, examples: Examples, target: Column, prior_weight: float, outcome: Column | None = None) -> None:
         """Learn to predict ``target``, or the probability of ``outcome`` from the effects on ``target``.
 
         An effect is shrunk as if its level had ``prior_weight`` more examples that show none.
         """
-        label = target if outcome is None else outcome
-        needed = [*(["order_id"] if examples.links else []), *examples.numbers, *examples.traits]
-        rows = materialize(examples.rows.select(*needed, target.alias("_rest"), label.cast("double").alias("label")))
-        means = rows.agg(*(F.avg(name).alias(name) for name in ("_rest", *examples.numbers))).first().asDict()
+        target_mean, *number_means = examples.rows.agg(*map(F.avg, (target, *examples.numbers))).first()
         fitted = None
-        if (target_mean := means.pop("_rest")) is not None:
-            rows = rows.withColumn("_rest", F.col("_rest") - target_mean)
-            versions = {}
+        if target_mean is not None:
+            label = (target if outcome is None else outcome).cast("double")
+            rows, versions = examples.rows.withColumns({"_rest": target - target_mean, "label": label}), {}
             for trait in (*examples.traits, *examples.links):
                 rows, versions[trait] = self._fit_effects(rows, trait, examples.links.get(trait), prior_weight)
-            fitted = {"effects": versions, "means": means, **_fit_weights(rows, examples, means, outcome is not None)}
+            means = dict(zip(examples.numbers, number_means))
+            weights = _fit_weights(rows, examples.features(means), is_probability=outcome is not None)
+            fitted = {"effects": versions, "means": means, **weights}
         self._fits.add(self._fits.last_number() + 1, fitted)
 
     def predict(self, examples: Examples) -> DataFrame:
@@ -79,7 +87,7 @@ class Regression:
             table = self._effects(trait)
             effects = table.read(table.version(version))
             rows = _with_effect(rows, trait, examples.links.get(trait), effects, F.col("_sum") / F.col("_weight"))
-        features = _features(examples, fitted["means"])
+        features = examples.features(fitted["means"])
         score = sum((features[name] * weight for name, weight in fitted["weights"].items()), F.lit(fitted["intercept"]))
         prediction = 1 / (1 + F.exp(-score)) if fitted["is_probability"] else score
         return rows.select(*examples.rows.columns, prediction.alias("prediction"))
@@ -91,8 +99,8 @@ class Regression:
         if links is None:
             share, evidence = F.lit(1.0), rows.withColumn("level", F.col(trait))
         else:
-            links = materialize(spread_join(links, rows.select("order_id", "_rest"), "order_id"))
-            share, evidence = F.col("share"), links
+            links = materialize(spread_join(links, rows.select("order_id", "_rest", f"n_{trait}"), "order_id"))
+            share, evidence = 1 / F.col(f"n_{trait}"), links
         own = share * F.col("_rest")
         table = self._effects(trait)
         version = table.replace(
@@ -101,7 +109,8 @@ class Regression:
         # An example is left out of its own effect, or the regression would trust rare levels too much.
         from_others = (F.col("_sum") - own) / (F.col("_weight") - share)
         rows = _with_effect(rows, trait, links, table.read(version), from_others)
-        return rows.withColumn("_rest", F.col("_rest") - F.zeroifnull(f"{trait}_effect")), version.number
+        rows = rows.withColumn("_rest", F.col("_rest") - F.zeroifnull(f"{trait}_effect"))
+        return rows if links is None else materialize(rows), version.number
 
     def _effects(self, trait: str) -> Table:
         return Table(self.spark, f"{self.folder}/{trait}_effects")
@@ -116,20 +125,12 @@ def _with_effect(rows: DataFrame, trait: str, links: DataFrame | None, effects:
     per_order = (
         spread_join(links, effects, "level", "left", null_safe=True)
         .groupBy("order_id")
-        .agg(F.sum(effect * F.col("share")).alias(f"{trait}_effect"), F.max(effect).alias(f"{trait}_peak"))
+        .agg(F.avg(effect).alias(f"{trait}_effect"), F.max(effect).alias(f"{trait}_peak"))
     )
     return rows.join(per_order, "order_id", "left")
 
 
-def _features(examples: Examples, means: Mapping[str, float | None]) -> dict[str, Column]:
-    """The regression's inputs. A missing number counts as its mean, an unknown level as no effect."""
-    effects = [f"{trait}_effect" for trait in (*examples.traits, *examples.links)]
-    peaks = [f"{trait}_peak" for trait in examples.links]
-    return {name: F.coalesce(name, F.lit(means.get(name) or 0.0)) for name in (*examples.numbers, *effects, *peaks)}
-
-
-def _fit_weights(rows: DataFrame, examples: Examples, means: Mapping[str, float | None], is_probability: bool) -> dict:
-    features = _features(examples, means)
+def _fit_weights(rows: DataFrame, features: Mapping[str, Column], is_probability: bool) -> dict[str, Any]:
     vectors = rows.select(array_to_vector(F.array(*features.values())).alias("features"), "label")
     estimator = LogisticRegression(family="binomial", tol=1e-4) if is_probability else LinearRegression(solver="normal")
     model = estimator.setRegParam(RIDGE_PENALTY).fit(vectors)

@@ -6,10 +6,11 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DecimalType, NumericType
 
 from tillroll.operators.joins import attach
 from tillroll.operators.quantiles import midpoint, quantile_bounds
+from tillroll.operators.weights import value_counts
 
 # The colours of a column's minimum, median and maximum, as RRGGBB.
 MIN_COLOR = "AA0000"
@@ -37,7 +38,7 @@ def cell_anchors(cells: DataFrame, columns: Sequence[str], weight: str | None =
     ``cells`` holds ``column_name`` and ``cell``. Nulls are ignored, and a column without values has
     null anchors.
     """
-    found = quantile_bounds(cells, "cell", {"median": 0.5}, ["column_name"], weight)
+    found = quantile_bounds(value_counts(cells, F.col("cell"), ["column_name"], weight), {"median": 0.5})
     found = found.withColumn("median_value", midpoint("median"))
     names = cells.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     return names.join(found, "column_name", "left").select(
@@ -53,36 +54,42 @@ def color_scale(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """
     scaled = rows
     for column in numeric_columns(rows) if columns is None else columns:
-        anchors = quantile_bounds(rows, column, {"median": 0.5}).select(
-            F.col("min_value").alias("_low"), midpoint("median").alias("_middle"), F.col("max_value").alias("_high")
-        )
-        cell, low, middle, high = (F.col(name) for name in (column, *anchors.columns))
-        lower, upper = (cell - low, middle - low), (cell - middle, high - middle)
-        place = (
-            F.when(cell < middle, 0.5 * _share(*lower))
-            .when(cell > middle, 0.5 + 0.5 * _share(*upper))
-            .when(cell == middle, 0.5)
-        )
-        color = (
-            F.when(cell < middle, _blend(MIN_COLOR, MEDIAN_COLOR, *lower))
-            .when(cell > middle, _blend(MEDIAN_COLOR, MAX_COLOR, *upper))
-            .when(cell == middle, MEDIAN_COLOR)
-        )
-        scaled = attach(scaled, anchors).withColumns({f"{column}_scale": place, f"{column}_color": color})
-        scaled = scaled.drop(*anchors.columns)
+        scaled = with_color(scaled, column, value_counts(rows, F.col(column)))
     return scaled
 
 
-def _share(offset: Column, span: Column) -> Column:
-    return offset.cast("double") / span.cast("double")
+def with_color(rows: DataFrame, column: str, counts: DataFrame) -> DataFrame:
+    """``color_scale`` for one column whose ``value_counts`` are at hand."""
+    kind = rows.schema[column].dataType
+
+    def steps(number: Column) -> Column:
+        # Counted in its smallest unit, a decimal is a whole double, so a half is recognised as one.
+        number = number.cast("double")
+        return F.rint(number * 10.0**kind.scale) if isinstance(kind, DecimalType) else number
+
+    anchors = quantile_bounds(counts, {"median": 0.5}).select(
+        steps(F.col("min_value")).alias("_low"),
+        ((steps(F.col("median.below")) + steps(F.col("median.above"))) / 2).alias("_middle"),
+        steps(F.col("max_value")).alias("_high"),
+    )
+    cell, low, middle, high = (F.col(name) for name in ("_cell", *anchors.columns))
+    place = (
+        F.when(cell < middle, 0.5 * (cell - low) / (middle - low))
+        .when(cell > middle, 0.5 + 0.5 * (cell - middle) / (high - middle))
+        .when(cell == middle, 0.5)
+    )
+    color = (
+        F.when(cell < middle, _blend(MIN_COLOR, MEDIAN_COLOR, cell - low, middle - low))
+        .when(cell > middle, _blend(MEDIAN_COLOR, MAX_COLOR, cell - middle, high - middle))
+        .when(cell == middle, MEDIAN_COLOR)
+    )
+    anchored = attach(rows.withColumn("_cell", steps(F.col(column))), anchors)
+    return anchored.select(*rows.columns, place.alias(f"{column}_scale"), color.alias(f"{column}_color"))
 
 
 def _blend(start: str, end: str, offset: Column, span: Column) -> Column:
     """The colour ``offset / span`` of the way from ``start`` to ``end``, each channel rounded half up."""
     packed = F.lit(0)
     for first, last in zip(bytes.fromhex(start), bytes.fromhex(end)):
-        # Taking off the remainder first makes the division come out whole, so no half is misjudged.
-        doubled = span * (2 * first + 1) + offset * (2 * (last - first))
-        level = F.lit(first) if first == last else F.rint(_share(doubled - doubled % (span * 2), span * 2)).cast("int")
-        packed = packed * 256 + level
+        packed = packed * 256 + first + F.floor((offset * (2 * (last - first)) + span) / (span * 2))
     return F.lpad(F.hex(packed), 6, "0")

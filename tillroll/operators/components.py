@@ -1,13 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020).
 
-In each step every node takes the name of the node with the lowest hash among itself and its
-neighbours. The graph shrinks by a constant factor per step, whatever its diameter, and the steps go
-on until no edge is left. A hub's neighbours are never gathered: minima are taken before the shuffle.
+In each step every node picks the neighbour with the lowest hash, and takes the name of that one or of
+that one's pick, whichever is lower. Nodes with the same name merge, so a star collapses at once and a
+chain shrinks to about a third. The steps go on until no edge is left. A hub's neighbours are never
+gathered: minima are taken before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread_join
@@ -33,10 +34,13 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _new_names(edges: DataFrame, step: int) -> DataFrame:
-    lot_a, lot_b = (F.xxhash64(F.lit(step), end) for end in ("a", "b"))
-    winner = F.when(lot_a < lot_b, F.col("a")).otherwise(F.col("b"))
-    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
-    return ends.groupBy("node").agg(F.min_by(winner, F.least(lot_a, lot_b)).alias("name"))
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node)
+
+    neighbours = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    picks = neighbours.groupBy("node").agg(F.min_by("neighbour", lot("neighbour")).alias("pick"))
+    lower = F.when(lot("pick") < lot("next_pick"), F.col("pick")).otherwise(F.col("next_pick"))
+    return spread_join(picks, picks.toDF("pick", "next_pick"), "pick", null_safe=True).select("node", lower.alias("name"))
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:

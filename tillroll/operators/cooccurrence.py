@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,24 +26,38 @@ LISTED_BASKETS = 8
 MIN_SHARED = 2
 
 
-def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The different non-null pairs of ``basket`` and ``item``, stored for repeated reading."""
-    return materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
+@dataclass(frozen=True)
+class Baskets:
+    """The different non-null pairs of ``basket`` and ``item``, the number of baskets and the largest one's size."""
+
+    members: DataFrame
+    count: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
+        members = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
+        return cls(members, *_sizes(members).agg(F.count("*"), F.zeroifnull(F.max("size"))).first())
 
 
-def repeated_pairs(members: DataFrame, max_basket: int = MAX_BASKET, listed_baskets: int = LISTED_BASKETS) -> DataFrame:
-    """``item_a < item_b`` and ``n_shared`` for the items of ``memberships`` that share two or more baskets.
+def repeated_pairs(baskets: Baskets, max_basket: int = MAX_BASKET, listed_baskets: int = LISTED_BASKETS) -> DataFrame:
+    """``item_a < item_b`` and ``n_shared`` for the items that share two or more baskets.
 
     The two limits only choose how a basket is counted; the result does not depend on them.
     """
-    bulk_baskets = tally(members, "basket", count="size").filter(F.col("size") > max_basket)
-    if bulk_baskets.isEmpty():
+    members = baskets.members
+    if baskets.largest <= max_basket:
         counts = tally(_ordinary_pairs(members), "item_a", "item_b", count="n_shared")
     else:
-        counts = _counts_with_bulk(members, materialize(bulk_baskets), listed_baskets)
+        bulk_baskets = materialize(_sizes(members).filter(F.col("size") > max_basket))
+        counts = _counts_with_bulk(members, bulk_baskets, listed_baskets)
     return counts.filter(F.col("n_shared") >= MIN_SHARED)
 
 
+def _sizes(members: DataFrame) -> DataFrame:
+    return tally(members, "basket", count="size")
+
+
 def _counts_with_bulk(members: DataFrame, bulk_baskets: DataFrame, listed_baskets: int) -> DataFrame:
     bulk = spread_join(members, bulk_baskets, "basket")
     listed = top_per_group(bulk, ["item"], [F.desc("size"), "basket"], listed_baskets, "place")

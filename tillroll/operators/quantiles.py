@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
@@ -23,24 +23,19 @@ BLOCKS_PER_DOUBLING = 1_024
 
 
 def quantile_bounds(
-    rows: DataFrame,
-    value: str,
-    fractions: Mapping[str, float],
-    groups: Sequence[str] = (),
-    weight: str | None = None,
-    blocks_per_doubling: int = BLOCKS_PER_DOUBLING,
+    counts: DataFrame, fractions: Mapping[str, float], blocks_per_doubling: int = BLOCKS_PER_DOUBLING
 ) -> DataFrame:
-    """Per group: ``n_values``, ``min_value``, ``max_value`` and a struct for each named fraction.
+    """Per group of ``value_counts``: ``n_values``, ``min_value``, ``max_value`` and a struct per named fraction.
 
-    Fraction p lies at position ``p * (n - 1)`` of the n sorted non-null values. Its struct holds the
-    values ``below`` and ``above`` that position, in their own type, and the ``share`` of the way
-    between them; ``interpolated`` and ``midpoint`` turn it into a number. A row counts ``weight``
-    times. Fewer ``blocks_per_doubling`` suit many small groups; the result is the same.
+    Fraction p lies at position ``p * (n - 1)`` of the n sorted values. Its struct holds the values
+    ``below`` and ``above`` that position, in their own type, and the ``share`` of the way between
+    them; ``interpolated`` and ``midpoint`` turn it into a number. Fewer ``blocks_per_doubling`` suit
+    many small groups; the result is the same.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("fractions must lie between 0 and 1")
-    values = value_counts(rows, F.col(value), groups, weight)
-    values = values.withColumn("block", _block_of(F.col("value").cast("double"), blocks_per_doubling))
+    groups = [name for name in counts.columns if name not in ("value", "weight")]
+    values = counts.withColumn("block", _block_of(F.col("value").cast("double"), blocks_per_doubling))
 
     last = F.col("n_values") - 1
     positions = {name: F.lit(Decimal(str(fraction))) * last for name, fraction in fractions.items()}
@@ -85,8 +80,8 @@ def quantile_bounds(
 def exact_quantiles(
     rows: DataFrame, value: str, fractions: Mapping[str, float], groups: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """``quantile_bounds`` with every quantile interpolated to a double."""
-    bounds = quantile_bounds(rows, value, fractions, groups, weight)
+    """``quantile_bounds`` of a column's non-null values, with every quantile interpolated to a double."""
+    bounds = quantile_bounds(value_counts(rows, F.col(value), groups, weight), fractions)
     return bounds.withColumns({name: interpolated(name) for name in fractions})
 
 
@@ -106,5 +101,5 @@ def _block_of(number: Column, blocks_per_doubling: int) -> Column:
     return F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * blocks_per_doubling)
 
 
-def _weight_before(ordered: Window) -> Column:
+def _weight_before(ordered: WindowSpec) -> Column:
     return F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("weight")

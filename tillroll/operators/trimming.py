@@ -41,7 +41,7 @@ def trim_extremes(
     """
     if deviations < 1:
         raise ValueError("deviations must be at least 1")
-    values = materialize(value_counts(rows, F.col(value).cast("long"), groups, weight))
+    values = value_counts(rows, F.col(value).cast("long"), groups, weight)
     number, low, high = F.col("value"), F.col("low"), F.col("high")
     weighted = number.cast("decimal(38,0)") * F.col("weight")
     block = whole_quotient(number - low, whole_quotient(high - low, F.lit(max_blocks)) + 1)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import MONEY_TOTAL
 from tillroll.operators.components import connected_components
-from tillroll.operators.cooccurrence import memberships, repeated_pairs
-from tillroll.operators.joins import attach, spread_join
+from tillroll.operators.cooccurrence import Baskets, repeated_pairs
+from tillroll.operators.joins import spread_join
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.weights import tally
 from tillroll.plans.lookups import delivered_orders, product_labels
@@ -43,14 +43,13 @@ def basket_value_quartiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Products found together in at least two orders; ``lift`` says how much more often than by chance."""
-    members = memberships(open_shop(spark, source).items, "order_id", "product_id")
-    popularity = tally(members, "item", count="orders")
-    pairs = repeated_pairs(members).toDF("product_a", "product_b", "n_orders")
+    baskets = Baskets.of(open_shop(spark, source).items, "order_id", "product_id")
+    popularity = tally(baskets.members, "item", count="orders")
+    pairs = repeated_pairs(baskets).toDF("product_a", "product_b", "n_orders")
     for side in ("a", "b"):
         pairs = spread_join(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    n_baskets = members.agg(F.count_distinct("basket").cast("double").alias("n_baskets"))
-    lift = F.col("n_orders") * F.col("n_baskets") / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return attach(pairs, n_baskets).select(*pairs.columns, lift.alias("lift"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.withColumn("lift", F.col("n_orders") * float(baskets.count) / by_chance)
 
 
 def product_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,7 +58,7 @@ def product_groups(spark: SparkSession, source: Source) -> DataFrame:
     A group is named for its smallest product; a product in no pair is a group of one.
     """
     items = open_shop(spark, source).items
-    links = repeated_pairs(memberships(items, "order_id", "product_id"))
+    links = repeated_pairs(Baskets.of(items, "order_id", "product_id"))
     groups = connected_components(links, "item_a", "item_b").withColumnRenamed("node", "product_id")
     return (
         items.select("product_id")

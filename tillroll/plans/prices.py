@@ -10,6 +10,7 @@ from tillroll.operators.histogram import bins_in_range, histogram, overlaps
 from tillroll.operators.joins import fan_out_join, spread_join
 from tillroll.operators.quantiles import midpoint, quantile_bounds
 from tillroll.operators.trimming import trim_extremes
+from tillroll.operators.weights import value_counts
 from tillroll.plans.lookups import delivered_items, delivered_orders
 from tillroll.sources.shop import Shop, Source, open_shop
 
@@ -75,7 +76,7 @@ def price_outliers(spark: SparkSession, source: Source, factor: int = 3, min_ite
     items = open_shop(spark, source).items.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
     price, median = F.col("price"), F.col("median_price")
     medians = (
-        quantile_bounds(items, "price", {"median": 0.5}, ["product_id"], blocks_per_doubling=8)
+        quantile_bounds(value_counts(items, price, ["product_id"]), {"median": 0.5}, blocks_per_doubling=8)
         .filter(F.col("n_values") >= min_items)
         .withColumn("median_price", midpoint("median").cast("decimal(13,3)"))
         .filter((median > 0) & ((F.col("max_value") > median * factor) | (F.col("min_value") * factor < median)))

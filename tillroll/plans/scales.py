@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.color_scale import cell_anchors, color_scale
+from tillroll.operators.color_scale import cell_anchors, color_scale, with_color
 from tillroll.operators.joins import spread_join
-from tillroll.operators.weights import stack
+from tillroll.operators.weights import repeat_rows, stack, value_counts
 from tillroll.plans.payments import payment_values
 from tillroll.plans.sales import monthly_sales
 from tillroll.plans.shipping import charged_items, stated_payments
@@ -66,7 +66,8 @@ def approx_numeric_profile(spark: SparkSession, source: Source, rank_error: floa
 
 def payment_color_scale(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of ``payment_values`` with its place and colour on the red, yellow and green scale."""
-    return color_scale(payment_values(spark, source)).toDF("amount", "scale", "color")
+    amounts = value_counts(payment_values(spark, source), F.col("amount"))
+    return repeat_rows(with_color(amounts, "value", amounts), "weight").toDF("amount", "scale", "color")
 
 
 def sales_color_scale(spark: SparkSession, source: Source) -> DataFrame:

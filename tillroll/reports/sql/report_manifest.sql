@@ -1,28 +1,17 @@
-WITH sheets(place, name, scaled_columns, n_rows) AS (
-    SELECT 1, 'payment_analysis', 'payment_count', count(*) FROM (
-        SELECT DISTINCT method
-        FROM shop_orders JOIN shop_payments USING (order_id) JOIN shop_customers USING (customer_id))
+WITH sheets(name, n_rows) AS (
+    SELECT 'payment_analysis', count(*) FROM ${plans/payment_method_counts}
     UNION ALL
-    SELECT 2, 'top_categories', 'total_revenue', least(count(*), 10) FROM (
-        SELECT DISTINCT label
-        FROM shop_items JOIN shop_products USING (product_id) JOIN shop_category_labels USING (category))
+    SELECT 'top_categories', count(*) FROM ${plans/top_revenue_categories}
     UNION ALL
-    SELECT 3, 'delivery_analysis', 'avg_delivery_days', count(*) FROM (
-        SELECT state
-        FROM shop_orders JOIN shop_customers USING (customer_id)
-        WHERE status = 'delivered' AND delivered_at IS NOT NULL
-        GROUP BY state
-        HAVING count(order_id) >= 50)
+    SELECT 'delivery_analysis', count(*) FROM ${plans/delivery_time_by_state}
     UNION ALL
-    SELECT 4, 'monthly_sales', 'total_sales', count(DISTINCT date_trunc('month', purchased_at))
-    FROM shop_orders JOIN shop_items USING (order_id)
+    SELECT 'monthly_sales', count(*) FROM ${plans/monthly_sales}
     UNION ALL
-    SELECT 5, 'order_values', 'amount', count(amount) FROM shop_payments JOIN shop_orders USING (order_id)
+    SELECT 'order_values', count(*) FROM ${plans/payment_values}
     UNION ALL
-    SELECT 6, 'freight_vs_payment', 'freight,amount', count(freight + amount)
-    FROM shop_items JOIN shop_payments USING (order_id) JOIN shop_orders USING (order_id)
+    SELECT 'freight_vs_payment', count(*) FROM ${plans/freight_vs_payment}
     UNION ALL
-    SELECT 7, 'orders_sample', 'amount', least(count(*), 1000)
+    SELECT 'orders_sample', least(count(*), 1000)
     FROM shop_orders JOIN shop_customers USING (customer_id) JOIN shop_payments USING (order_id)
 )
 SELECT name, left(name, 31) AS sheet_name, n_rows

@@ -36,6 +36,9 @@ SHEETS = {
 }
 KEPT_WHEN_EMPTY = ("orders_sample",)
 
+# Up to this many rows, one task can hold a column to take its median.
+SMALL_SHEET_ROWS = 50_000
+
 _MANIFEST_ROW = "struct<sheet_name: string, position: int, n_rows: bigint, scaled_columns: string, total_rows: bigint>"
 
 
@@ -98,11 +101,16 @@ def export_sheets(
     report.export(sheets, drop_if_empty=droppable, summarize=scale_anchors, snapshot=snapshot, workers=workers)
 
 
-def scale_anchors(sheet: DataFrame) -> dict[str, Any]:
-    """The minimum, median and maximum of every numeric column that is not an id, in column order."""
+def scale_anchors(sheet: DataFrame, n_rows: int) -> dict[str, Any]:
+    """The exact minimum, median and maximum of every numeric column that is not an id, in column order."""
     columns = numeric_columns(sheet, skip=OPAQUE_KEYS)
-    found = {row.column_name: row for row in column_anchors(sheet, columns).collect()} if columns else {}
-    return {"anchors": {column: {anchor: found[column][anchor] for anchor in ANCHORS} for column in columns}}
+    if columns and n_rows > SMALL_SHEET_ROWS:
+        found = {row.column_name: [row[name] for name in ANCHORS] for row in column_anchors(sheet, columns).collect()}
+    else:
+        numbers = [F.col(f"`{name}`").cast("double") for name in columns]
+        anchors = F.array(*(F.array(F.min(number), F.median(number), F.max(number)) for number in numbers))
+        found = dict(zip(columns, sheet.agg(anchors).first()[0]))
+    return {"anchors": {column: dict(zip(ANCHORS, found[column])) for column in columns}}
 
 
 def manifest_of(report: Report) -> DataFrame:

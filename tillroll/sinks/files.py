@@ -45,8 +45,12 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def discard(self) -> None:
+        """Remove the folder. Only for the intermediate results that this run has stored under a new name."""
+        self._files.delete(self._location, True)
+
     def discard_on_exit(self) -> None:
-        """Remove the folder when the application ends. Only for folders this run has just made."""
+        """``discard`` the folder when the application ends."""
         self._files.deleteOnExit(self._location)
 
     def _child(self, name: str) -> Any:

@@ -59,7 +59,7 @@ class Report:
         datasets: Datasets,
         *,
         drop_if_empty: Collection[str] = (),
-        summarize: Callable[[DataFrame], dict[str, Any]] = lambda stored: {},
+        summarize: Callable[[DataFrame, int], dict[str, Any]] = lambda stored, n_rows: {},
         snapshot: str | None = None,
         workers: int = 8,
     ) -> list[Sheet]:
@@ -79,7 +79,9 @@ class Report:
             if snapshot is None or version is None or version.note["snapshot"] != snapshot:
                 staged = table.stage(datasets[name]())
                 stored = table.read(staged)
-                version = table.publish(staged, snapshot=snapshot, run=run, n_rows=stored.count(), summary=summarize(stored))
+                n_rows = stored.count()
+                summary = summarize(stored, n_rows)
+                version = table.publish(staged, snapshot=snapshot, run=run, n_rows=n_rows, summary=summary)
             note = version.note
             return Sheet(names[name], version.number, note["n_rows"], note["run"], note["summary"])
 

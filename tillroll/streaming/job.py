@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sinks.table import KeyedTable, Table
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+from tillroll.workspace import short_lived
 
 # State grows with the number of orders, so it is kept on disk and checkpointed as a change log.
+# Counting the state's rows would cost a read for every write.
 ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,8 +42,12 @@ class StreamJob(ABC):
         """Store one batch. After a failure Spark delivers the last batch again, under the same id."""
 
     def _start(self, rows: DataFrame) -> StreamingQuery:
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with short_lived():
+                self.apply_batch(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(self.apply_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
         # A query copies its session's settings as it starts, so they are needed only for that moment.
         settings = rows.sparkSession.conf
         borrowed = {name: value for name, value in ON_DISK_STATE.items() if settings.get(name, None) is None}

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tillroll.sinks.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Folder] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for intermediate results.
@@ -36,10 +41,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the stored copy.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size of the
-    rows. The copy is removed when the application ends.
+    rows. The copy is removed when the application ends, or an enclosing ``short_lived`` block does.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    Folder(spark, path).discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, new_folder(spark, "intermediate"))
+    if (made_in_block := _made_in_block.get()) is None:
+        folder.discard_on_exit()
+    else:
+        made_in_block.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove what ``materialize`` stores in this block when it ends, so a long-running job leaves no trail."""
+    made: list[Folder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.discard()
