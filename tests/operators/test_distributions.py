@@ -66,7 +66,9 @@ def test_weighted_quantiles_stay_exact_beyond_double_precision(spark):
 
 
 def test_anchors_of_every_numeric_column(spark):
-    rows = spark.createDataFrame([("a", v, None, True) for v in (1, 2, 3, 10, None)], "t string, x int, `no.value` double, b boolean")
+    rows = spark.createDataFrame(
+        [("a", v, None, True) for v in (1, 2, 3, 10, None)], "t string, x int, `no.value` double, b boolean"
+    )
     assert_same_rows(column_anchors(rows), [("x", 4, 1.0, 2.5, 10.0), ("no.value", 0, None, None, None)])
 
 
@@ -75,7 +77,8 @@ def test_colours_round_exact_halves_up(spark):
     rows = spark.createDataFrame([(Decimal(c) / 100,) for c in cents] + [(None,)], "x decimal(12,2)")
 
     def colour(c):
-        start, end, share = ((170, 0), (255, 255), Fraction(c, 510)) if c < 510 else ((255, 255), (0, 170), Fraction(c - 510, 510))
+        red, yellow, green = (170, 0), (255, 255), (0, 170)
+        start, end, share = (red, yellow, Fraction(c, 510)) if c < 510 else (yellow, green, Fraction(c - 510, 510))
         return "".join(f"{math.floor(a + (b - a) * share + Fraction(1, 2)):02X}" for a, b in zip(start, end)) + "00"
 
     assert_same_rows(color_scale(rows), [(Decimal(c) / 100, c / 1020, colour(c)) for c in cents] + [(None, None, None)])
@@ -113,7 +116,11 @@ def test_trimming_equals_brute_force_for_any_block_count(spark, max_blocks):
 
 def test_trend_line_survives_large_offsets_and_knows_constants(spark):
     far = 10**11
-    points = {"line": [(far + i, far - 3 * i) for i in range(5)], "flat": [(1, 7), (2, 7)], "upright": [(far, 1), (far, 2)]}
+    points = {
+        "line": [(far + i, far - 3 * i) for i in range(5)],
+        "flat": [(1, 7), (2, 7)],
+        "upright": [(far, 1), (far, 2)],
+    }
     rows = [(g, Decimal(x), Decimal(y)) for g, pairs in points.items() for x, y in pairs]
     terms = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
     sums = spark.createDataFrame(rows, "g string, x decimal(12,0), y decimal(12,0)").groupBy("g")

@@ -17,7 +17,8 @@ from tillroll.operators.cooccurrence import Baskets, repeated_pairs
 @pytest.mark.parametrize(("max_basket", "listed_baskets"), [(64, 8), (4, 8), (4, 2), (0, 1)])
 def test_repeated_pairs_do_not_depend_on_the_limits(spark, max_basket, listed_baskets):
     rng = random.Random(8)
-    baskets = [rng.sample(range(60), rng.choice([1, 2, 3, 4, 4, 5, 12])) for _ in range(70)] + [range(50), range(40, 70)]
+    baskets = [rng.sample(range(60), rng.choice([1, 2, 3, 4, 4, 5, 12])) for _ in range(70)]
+    baskets += [range(50), range(40, 70)]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     frame = spark.createDataFrame(rows + rows[:40] + [(None, 1), (None, 2), (1, None)], "b int, i int")
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))

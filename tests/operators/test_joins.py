@@ -13,12 +13,16 @@ from tillroll.operators.weights import repeat_rows, tally
 
 def keyed(spark, name, n, seed):
     rng = random.Random(seed)
-    rows = [(rng.choice([0, 0, 1, rng.randrange(30), None]), rng.choice([None, 7, rng.randrange(99)])) for _ in range(n)]
+    rows = [
+        (rng.choice([0, 0, 1, rng.randrange(30), None]), rng.choice([None, 7, rng.randrange(99)])) for _ in range(n)
+    ]
     return spark.createDataFrame(rows, f"key int, {name} int")
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = [
+        row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -34,11 +38,15 @@ def test_spread_join_matches_keys_of_different_widths(spark):
 
 
 def test_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark):
-    facts = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    facts = spark.range(60_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id"
+    )
     lookup = tally(spark.range(120_000), (F.col("id") % 60_000).alias("key"), count="n")
 
     def is_split(joined):
-        return any("skew=true" in step for step in executed_steps(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("n")))))
+        return any(
+            "skew=true" in step for step in executed_steps(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("n"))))
+        )
 
     with settings(spark, AS_IF_LARGE):
         assert not is_split(facts.join(lookup, "key"))
@@ -61,7 +69,9 @@ def test_fan_out_join_equals_a_plain_join(spark, lane_rows):
 
 
 def test_fan_out_join_spreads_one_crowded_key(spark):
-    left, right = (spark.range(400, numPartitions=1).select((F.col("id") * 0).alias("key"), F.col("id").alias(n)) for n in "ab")
+    left, right = (
+        spark.range(400, numPartitions=1).select((F.col("id") * 0).alias("key"), F.col("id").alias(n)) for n in "ab"
+    )
     assert largest_task_share(fan_out_join(left, right, "key", lane_rows=20)) < 0.25
 
 

@@ -18,7 +18,9 @@ SLICES = [1, 3, 40]
 
 def scored(spark):
     rng = random.Random(5)
-    rows = [(rng.choice(["hot", "hot", None, f"g{i % 9}"]), i, rng.choice([5, 5, rng.randrange(100)])) for i in range(200)]
+    rows = [
+        (rng.choice(["hot", "hot", None, f"g{i % 9}"]), i, rng.choice([5, 5, rng.randrange(100)])) for i in range(200)
+    ]
     return spark.createDataFrame(rows, "g string, id int, score int")
 
 

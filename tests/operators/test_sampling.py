@@ -30,7 +30,10 @@ def test_every_copy_of_a_row_is_as_likely_as_any_other_row(spark):
 def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark):
     n, slot = 400_000, F.col("id") % 1_000
     value = F.when(slot < 330, -1).when(slot < 340, -2).when(slot < 345, -3).otherwise(F.col("id"))
-    found = {row.x: row for row in heavy_hitters(spark.range(n, numPartitions=6).select(value.alias("x")), "x", 0.01, 0.002).collect()}
+    found = {
+        row.x: row
+        for row in heavy_hitters(spark.range(n, numPartitions=6).select(value.alias("x")), "x", 0.01, 0.002).collect()
+    }
     assert set(found) == {-1, -2}
     for x, share in {-1: 0.33, -2: 0.01}.items():
         assert abs(found[x].estimate - share * n) <= 0.002 * n and found[x].total == n

@@ -27,7 +27,9 @@ def test_folded_ties_are_listed_by_name_with_null_last(spark):
 
 def test_a_real_other_stays_apart_and_the_folded_slice_comes_last(spark):
     folded = fold_minor(counts(spark, {"a": 90, "Other": 4, "b": 2, "c": 2, "d": 2}), "name", "n")
-    assert_same_rows(folded, [(1, "a", 90, 90.0, False, 1), (2, "Other", 4, 4.0, False, 1), (3, "Other", 6, 6.0, True, 3)])
+    assert_same_rows(
+        folded, [(1, "a", 90, 90.0, False, 1), (2, "Other", 4, 4.0, False, 1), (3, "Other", 6, 6.0, True, 3)]
+    )
 
 
 def test_shares_of_a_zero_total_are_null(spark):

@@ -37,7 +37,7 @@ def write_shop(folder: Path, **tables: list[tuple]) -> str:
 
 STATUSES = ["delivered"] * 30 + ["canceled", "shipped"] * 4 + ["unavailable", "Delivered", "delivered ", "Other", ""]
 STATES = ["AA"] * 8 + ["BB"] * 4 + ["CC", "aa", " AA", "", "ÇA", "\U0001f600", "Ａ"]
-CITIES = ["são luís", "SÃO LUÍS", "são  luis\t", "vila, \"velha\"", "vila\nnova", "  ", "", "x" * 3000]
+CITIES = ["são luís", "SÃO LUÍS", "sa\u0303o\u00a0 luis\t", "vila, \"velha\"", "vila\nnova", "  ", "", "x" * 3000]
 METHODS = ["card"] * 30 + ["slip"] * 8 + ["voucher", "Other", "", " slip"]
 LABELS = [
     ("c0", "toys"),
@@ -119,17 +119,25 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return 1 if rng.random() < 1 / 3 else rng.randrange(limit)
 
     def money() -> Decimal:
-        return Decimal(rng.choice([0, -1, -700, 1, 500, 5000, 5000, rng.randrange(30_000), int(rng.lognormvariate(8, 2))])) / 100
+        return Decimal(
+            rng.choice([0, -1, -700, 1, 500, 5000, 5000, rng.randrange(30_000), int(rng.lognormvariate(8, 2))])
+        ) / 100
 
     def details() -> tuple:
-        bought = start + timedelta(days=rng.choice([0, 0, -600, -400, -100, -93, 45, 300, 380]), hours=rng.choice([0, 7, 700]))
+        bought = start + timedelta(
+            days=rng.choice([0, 0, -600, -400, -100, -93, 45, 300, 380]), hours=rng.choice([0, 7, 700])
+        )
         arrived = bought + timedelta(days=rng.uniform(-2, 30)) if rng.random() < 0.85 else None
         promised = (bought + timedelta(days=rng.randrange(-3, 25))).replace(hour=0, minute=0)
         return key(70), rng.choice(STATUSES), bought, arrived, promised
 
-    orders = dirty([(rng.randrange(400), *details()) for _ in range(500)] + [(-(2**63), *details()), (2**63 - 1, *details())])
+    orders = dirty(
+        [(rng.randrange(400), *details()) for _ in range(500)] + [(-(2**63), *details()), (2**63 - 1, *details())]
+    )
     items = dirty([(key(420), key(110), key(14), money(), money()) for _ in range(1500)])
     items += [(2, 2, 2, Decimal("9999999999.99"), Decimal("-9999999999.99")), (3, 500, 2, None, None)]
+    customers = dirty([(rng.randrange(60), rng.choice(CITIES), rng.choice(STATES)) for _ in range(90)])
+    products = dirty([(rng.randrange(100), f"c{rng.choice([*range(9), 77])}") for _ in range(140)])
     changes = []
     for change_id in rng.sample(range(10_000), 400):
         changed = start + timedelta(hours=rng.choice([-72, -1, 0, 0, 1, 200, rng.randrange(900)]))
@@ -146,9 +154,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "orders": orders,
         "items": items,
-        "payments": dirty([(rng.choice([2, *rng.sample(range(420), 9)]), rng.choice(METHODS), money()) for _ in range(600)]),
-        "customers": dirty([(rng.randrange(60), rng.choice(CITIES), rng.choice(STATES)) for _ in range(90)]) + [(1, "rio", "AA")],
-        "products": dirty([(rng.randrange(100), f"c{rng.choice([*range(9), 77])}") for _ in range(140)]) + [(500, "c9"), (1, "c0")],
+        "payments": dirty(
+            [(rng.choice([2, *rng.sample(range(420), 9)]), rng.choice(METHODS), money()) for _ in range(600)]
+        ),
+        "customers": [*customers, (1, "rio", "AA")],
+        "products": [*products, (500, "c9"), (1, "c0")],
         "sellers": dirty([(rng.randrange(16),) for _ in range(24)]),
         "category_labels": LABELS,
         "order_changes": changes + rng.choices(changes, k=40),

@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.shops import write_shop
 from tillroll import open_shop
-from tillroll.plans import baskets, categories, customers, delivery, payments, prices, products, sales, samples, shipping
+from tillroll.plans import (
+    baskets,
+    categories,
+    customers,
+    delivery,
+    payments,
+    prices,
+    products,
+    sales,
+    samples,
+    shipping,
+)
 from tillroll.sources.schemas import OPAQUE_KEYS, REPORT_SCHEMAS
 
 MAY = "2024-05-10 12:00"
@@ -37,7 +48,9 @@ def test_an_order_without_purchase_time(spark, tmp_path):
 
 
 def test_a_canceled_order_of_an_unknown_customer_counts_by_item(spark, tmp_path):
-    shop = write_shop(tmp_path, orders=[(1, 9, "canceled", MAY)], items=[(1, 1, 1, "10")] * 3 + [(1, 2, 1, "5")], **CATALOGUE)
+    shop = write_shop(
+        tmp_path, orders=[(1, 9, "canceled", MAY)], items=[(1, 1, 1, "10")] * 3 + [(1, 2, 1, "5")], **CATALOGUE
+    )
     assert rows_of(categories.top_canceled_categories(spark, shop)) == [("toys", 3)]
     assert rows_of(categories.top_revenue_categories(spark, shop)) == [("toys", 30)]
     assert rows_of(categories.cancellation_rate_by_category(spark, shop)) == [("toys", 1, 1, 100.0, 30)]
@@ -66,7 +79,9 @@ def test_items_and_payments_multiply_only_where_they_are_meant_to(spark, tmp_pat
     assert shipping.freight_vs_payment(spark, shop).count() == 4
     assert samples.orders_sample(spark, shop).count() == 3
     assert rows_of(payments.payment_reconciliation(spark, shop)) == [(1, 43, 40, -3, "underpaid")]
-    assert_same_rows(categories.payments_by_category(spark, shop), [("c", "card", 30.0), ("untranslated", "card", 10.0)])
+    assert_same_rows(
+        categories.payments_by_category(spark, shop), [("c", "card", 30.0), ("untranslated", "card", 10.0)]
+    )
 
 
 def test_null_revenue_leads_and_ties_go_by_name(spark, tmp_path):

@@ -30,7 +30,9 @@ def test_list_shows_parameters_and_purposes(run):
 
 def test_an_analysis_takes_parameters_and_is_stored(spark, run, awkward_shop, tmp_path):
     for _ in range(2):
-        assert "unpriced" in run("run", "top_revenue_categories", "k=2", "--parquet", awkward_shop, "--output", tmp_path)
+        assert "unpriced" in run(
+            "run", "top_revenue_categories", "k=2", "--parquet", awkward_shop, "--output", tmp_path
+        )
     folder = tmp_path / "top_revenue_categories"
     assert_same_rows(Table(spark, folder).read(), ask(awkward_shop, sql_definition(top_revenue_categories))[:2])
     assert run("superseded", folder).startswith(f"{folder}/write=00000001-")
@@ -50,13 +52,17 @@ def test_extract_reads_the_database_the_environment_names(spark, run, tmp_path,
     monkeypatch.setenv("DB_USER", database.user)
     names = tmp_path / "names.json"
     names.write_text(json.dumps({"shop_sellers": "vendors"}))
-    assert run("extract", "--tables", "shop_sellers", "--names", names, "--output", tmp_path) == "shop_sellers: 2 rows\n"
+    assert run(
+        "extract", "--tables", "shop_sellers", "--names", names, "--output", tmp_path
+    ) == "shop_sellers: 2 rows\n"
 
 
 def test_a_stream_catches_up_and_ends(run, awkward_shop, tmp_path):
     (tmp_path / "shop_order_changes").mkdir()
     shutil.copy(f"{awkward_shop}/shop_order_changes.parquet", tmp_path / "shop_order_changes")
-    assert "delivered" in run("stream", "status_counts", "--inbox", tmp_path, "--parquet", awkward_shop, "--output", tmp_path)
+    assert "delivered" in run(
+        "stream", "status_counts", "--inbox", tmp_path, "--parquet", awkward_shop, "--output", tmp_path
+    )
 
 
 @pytest.mark.parametrize(

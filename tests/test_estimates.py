@@ -25,7 +25,11 @@ def test_approximate_medians(spark, any_shop):
     for column, table in {"price": "shop_items", "freight": "shop_items", "amount": "shop_payments"}.items():
         values = [value for (value,) in ask(any_shop, f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL")]
         row = profile.pop(column)
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values, default=None), max(values, default=None))
+        assert (row.n_values, row.min_value, row.max_value) == (
+            len(values),
+            min(values, default=None),
+            max(values, default=None),
+        )
         assert (row.median_value is None) == (not values)
         assert sum(float(value) < row.median_value for value in values) <= 0.501 * len(values)
         assert sum(float(value) > row.median_value for value in values) <= 0.501 * len(values)
@@ -37,7 +41,8 @@ def test_approximate_delivery_quantiles(spark, any_shop):
         WITH spans AS (
             SELECT order_id, (epoch_us(max(delivered_at)) - epoch_us(max(purchased_at))) / 86400e6 AS span
             FROM shop_orders WHERE status = 'delivered' GROUP BY order_id)
-        SELECT seller_id, list(span) FROM (SELECT DISTINCT seller_id, order_id FROM shop_items) JOIN spans USING (order_id)
+        SELECT seller_id, list(span)
+        FROM (SELECT DISTINCT seller_id, order_id FROM shop_items) JOIN spans USING (order_id)
         WHERE seller_id IS NOT NULL AND span IS NOT NULL GROUP BY seller_id"""
     spans = dict(ask(any_shop, statement))
     for seller, n, median, tail in rows_of(approx_delivery_quantiles(spark, any_shop)):

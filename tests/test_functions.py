@@ -21,7 +21,10 @@ def test_wall_clock_functions_ignore_the_session_zone(spark, zone):
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         times = spark.createDataFrame([(skipped, next_day)], "a timestamp_ntz, b timestamp_ntz")
         result = times.select(
-            calendar.month_label("a"), calendar.hour_of("a"), calendar.seconds_between("b", "a"), calendar.month_start("2023-09", 1)
+            calendar.month_label("a"),
+            calendar.hour_of("a"),
+            calendar.seconds_between("b", "a"),
+            calendar.month_start("2023-09", 1),
         )
         assert rows_of(result) == [("2023-10", datetime(2023, 10, 1), Decimal("-86400.000001"), datetime(2023, 10, 1))]
 
@@ -54,7 +57,18 @@ def test_percent_text_rounds_the_exact_double(spark):
 
 
 # Made-up spellings with unusual accents, spaces and case rules.
-SPELLINGS = ["São  Luís\t", "SÃO\nLUÍS", "İZMİR", "Işık", "ΟΔΌΣ", "straße", "서울", "a 　b\u0085", " ́", ""]
+SPELLINGS = [
+    "São\u00a0 Luís\t",
+    "SA\u0303O\nLUI\u0301S",
+    "İZMİR",
+    "Işık",
+    "ΟΔΌΣ",
+    "straße",
+    "서울",
+    "a\u2003\u3000b\u0085",
+    " \u0301",
+    "",
+]
 
 
 @pytest.mark.parametrize("locale", ["en", "tr"])
@@ -68,7 +82,9 @@ def test_plain_spelling_agrees_with_python_in_any_locale(spark, locale):
     locales.setDefault(locales.forLanguageTag(locale))
     try:
         cleaned = text.plain_spelling(F.col("x"))
-        both_cases = apply(spark, F.array(text.lower_case(cleaned), text.upper_case(cleaned)), "string", [*SPELLINGS, None])
+        both_cases = apply(
+            spark, F.array(text.lower_case(cleaned), text.upper_case(cleaned)), "string", [*SPELLINGS, None]
+        )
     finally:
         locales.setDefault(before)
     assert both_cases == [[plain(s).lower() or None, plain(s).upper() or None] for s in [*SPELLINGS, ""]]

@@ -27,11 +27,16 @@ def months_by_version(table):
 def test_import_stores_typed_records_and_reasons(spark, tmp_path):
     # The damaged lines are made up for this test.
     texts = ["order_id,method,amount", '007,"a ""b"", c",-1.5', ',"",', "", '1,a"b,2', "1,card", "1,card,2.005"]
-    lines = [(n, "p.csv", "shop_payments", n, text) for n, text in enumerate(texts, start=1)] + [(9, "s.csv", "stock", 2, None)]
+    lines = [(n, "p.csv", "shop_payments", n, text) for n, text in enumerate(texts, start=1)]
+    lines.append((9, "s.csv", "stock", 2, None))
     dataset_import(spark, write_shop(tmp_path / "in", import_lines=lines), str(tmp_path))
-    assert_same_rows(Shop.from_tables(spark, str(tmp_path)).payments, [(7, 'a "b", c', Decimal("-1.50")), (None, None, None)])
+    assert_same_rows(
+        Shop.from_tables(spark, str(tmp_path)).payments, [(7, 'a "b", c', Decimal("-1.50")), (None, None, None)]
+    )
     reasons = ["blank", "bad_shape", "bad_shape", "bad_value", "unknown_table"]
-    assert_same_rows(Table(spark, tmp_path / "quarantine").read(), [(*line, why) for line, why in zip(lines[3:], reasons)])
+    assert_same_rows(
+        Table(spark, tmp_path / "quarantine").read(), [(*line, why) for line, why in zip(lines[3:], reasons)]
+    )
 
 
 def test_a_stopped_and_repeated_import_loads_nothing_twice(spark, awkward_shop, tmp_path, monkeypatch):
@@ -46,22 +51,33 @@ def test_a_stopped_and_repeated_import_loads_nothing_twice(spark, awkward_shop,
         patch.setattr(Table, "publish", fail_for_payments)
         dataset_import(spark, awkward_shop, str(tmp_path))
     for _ in range(2):
-        assert_same_rows(dataset_import(spark, awkward_shop, str(tmp_path)), ask(awkward_shop, sql_definition(dataset_import)))
+        assert_same_rows(
+            dataset_import(spark, awkward_shop, str(tmp_path)), ask(awkward_shop, sql_definition(dataset_import))
+        )
 
 
 def test_importing_orders_again_adds_nothing_and_existing_rows_stay(spark, awkward_shop, tmp_path):
     added = rows_of(import_orders(spark, awkward_shop, str(tmp_path)))
-    assert sorted(row[:3] for row in added) == [(901, 2, 'ship,ped "x"'), (902, None, None), (903, 3, " spaced "), (917, 1, 'long " text ' * 20_000)]
+    assert sorted(row[:3] for row in added) == [
+        (901, 2, 'ship,ped "x"'),
+        (902, None, None),
+        (903, 3, " spaced "),
+        (917, 1, 'long " text ' * 20_000),
+    ]
     quarantine = Table(spark, tmp_path / "imported_orders_quarantine")
     refused = rows_of(quarantine.read())
     assert import_orders(spark, awkward_shop, str(tmp_path)).isEmpty()
     assert_same_rows(quarantine.read(), refused)
-    assert_same_rows(Table(spark, tmp_path / "imported_orders").read(), [(*row, None) for row in awkward_tables()["orders"]] + added)
+    assert_same_rows(
+        Table(spark, tmp_path / "imported_orders").read(), [(*row, None) for row in awkward_tables()["orders"]] + added
+    )
 
 
 def test_clean_orders_have_one_row_each_and_nothing_is_lost(spark, awkward_shop, tmp_path):
     order_validation(spark, awkward_shop, str(tmp_path))
-    clean, quarantined = (rows_of(Table(spark, tmp_path / name).read()) for name in ("clean_orders", "order_quarantine"))
+    clean, quarantined = (
+        rows_of(Table(spark, tmp_path / name).read()) for name in ("clean_orders", "order_quarantine")
+    )
     assert len({row[0] for row in clean}) == len(clean) > 0
     assert_same_rows(clean + [row[:-1] for row in quarantined], awkward_tables()["orders"])
 

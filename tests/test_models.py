@@ -74,7 +74,9 @@ def test_outcomes_after_the_cutoff_affect_neither_training_nor_stored_scoring(sp
     new = shop.orders.filter(F.col("purchased_at") >= wall_clock(CUTOFF)).select("order_id").dropna()
     is_new = F.col("order_id").isin([row.order_id for row in new.collect()])
     blinded = shop.replacing(
-        shop_orders=shop.orders.withColumns({name: F.when(~is_new, F.col(name)) for name in ("status", "delivered_at")}),
+        shop_orders=shop.orders.withColumns(
+            {name: F.when(~is_new, F.col(name)) for name in ("status", "delivered_at")}
+        ),
         shop_items=shop.items.withColumn("freight", F.when(~is_new, F.col("freight"))),
     )
     from_blinded = [(row[0], row[-1]) for row in model(spark, blinded).collect()]
@@ -89,7 +91,9 @@ def test_delivery_days_beat_the_median(spark, typical_shop):
 
 
 def test_freight_estimates_beat_the_median_and_agree_for_equal_items(spark, typical_shop):
-    [(median,)] = ask(typical_shop, f"SELECT median(freight) FROM shop_items JOIN {ORDERS} USING (order_id) WHERE bought < '{CUTOFF}'")
+    [(median,)] = ask(
+        typical_shop, f"SELECT median(freight) FROM shop_items JOIN {ORDERS} USING (order_id) WHERE bought < '{CUTOFF}'"
+    )
     estimates = freight_estimate(spark, typical_shop)
     assert error_against_constant(estimates, median) <= 0.7
     rows = set(rows_of(estimates))
@@ -114,7 +118,8 @@ def test_forecast_covers_every_state_with_history(spark, any_shop):
     statement = f"""
         WITH sold AS (SELECT state, price, purchased_at FROM {PURCHASES} JOIN shop_customers USING (customer_id))
         SELECT state, month, (SELECT coalesce(sum(price), 0) FROM sold
-                              WHERE sold.state IS NOT DISTINCT FROM grid.state AND strftime(purchased_at, '%Y-%m') = month)
+                              WHERE sold.state IS NOT DISTINCT FROM grid.state
+                                AND strftime(purchased_at, '%Y-%m') = month)
         FROM (SELECT DISTINCT state, unnest(['2024-10', '2024-11', '2024-12']) AS month
               FROM sold WHERE purchased_at < '2024-10-01') grid"""
     forecast = rows_of(state_sales_forecast(spark, any_shop))
@@ -126,14 +131,17 @@ def test_forecast_continues_a_trend_and_ignores_later_sales(spark, tmp_path):
     orders = [(month, 1, "delivered", f"2024-{month:02d}-15") for month in range(5, 11)]
     items = [(month, 1, 1, str(month * 10 if month < 10 else 9_999)) for month in range(5, 11)]
     forecast = state_sales_forecast(spark, write_shop(tmp_path, orders=orders, items=items, customers=[(1, "x", None)]))
-    assert_same_rows(forecast, [(None, "2024-10", 9_999, 100.0), (None, "2024-11", 0, 110.0), (None, "2024-12", 0, 120.0)])
+    assert_same_rows(
+        forecast, [(None, "2024-10", 9_999, 100.0), (None, "2024-11", 0, 110.0), (None, "2024-12", 0, 120.0)]
+    )
 
 
 def test_segments_describe_each_customer_exactly(spark, any_shop):
     statement = f"""
         SELECT customer_id, max(max(purchased_at::DATE)) OVER () - max(purchased_at::DATE), count(DISTINCT order_id),
                coalesce(sum(price), 0)
-        FROM {PURCHASES} WHERE status = 'delivered' AND customer_id IS NOT NULL AND purchased_at IS NOT NULL GROUP BY 1"""
+        FROM {PURCHASES}
+        WHERE status = 'delivered' AND customer_id IS NOT NULL AND purchased_at IS NOT NULL GROUP BY 1"""
     segmented = rows_of(customer_segments(spark, any_shop))
     assert_same_rows([row[:-1] for row in segmented], ask(any_shop, statement))
     assert {row[-1] for row in segmented} <= set(range(5))
@@ -194,11 +202,20 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
 def test_reading_only_the_best_rules_loses_nothing(spark):
     rng = random.Random(4)
     rules = [(cause, product, rng.randrange(1, 30) / 30) for cause in [None, *range(6)] for product in range(90)]
-    owned = {customer: set(rng.sample(range(90), size)) | {0} for customer, size in enumerate([0, 1, 11, 12, 13, 40, 88, 90])}
+    owned = {
+        customer: set(rng.sample(range(90), size)) | {0} for customer, size in enumerate([0, 1, 11, 12, 13, 40, 88, 90])
+    }
     expected = []
     for customer, own in owned.items():
-        scores = {p: max(s for cause, product, s in rules if product == p and cause in {None, *own}) for p in set(range(90)) - own}
+        scores = {
+            p: max(s for cause, product, s in rules if product == p and cause in {None, *own})
+            for p in set(range(90)) - own
+        }
         best = sorted(scores, key=lambda product: (-scores[product], product))[:3]
         expected += [(customer, place + 1, product, scores[product]) for place, product in enumerate(best)]
-    owned_rows = spark.createDataFrame([(c, p) for c, own in owned.items() for p in own], "customer_id int, product_id int")
-    assert_same_rows(best_unowned(owned_rows, spark.createDataFrame(rules, "cause int, product_id int, score double"), 3), expected)
+    owned_rows = spark.createDataFrame(
+        [(c, p) for c, own in owned.items() for p in own], "customer_id int, product_id int"
+    )
+    assert_same_rows(
+        best_unowned(owned_rows, spark.createDataFrame(rules, "cause int, product_id int, score double"), 3), expected
+    )

@@ -33,5 +33,6 @@ def test_filters_and_column_choice_reach_the_scan(spark, awkward_shop):
         steps = executed_steps(shipping_cost_range(spark, awkward_shop))
     [orders] = [step for step in steps if "shop_orders.parquet" in step]
     pushed, _, columns = orders.partition("PushedFilters")[2].partition("ReadSchema")
-    assert "(status,delivered)" in pushed and "GreaterThanOrEqual(purchased_at" in pushed and "LessThan(purchased_at" in pushed
+    assert "(status,delivered)" in pushed
+    assert "GreaterThanOrEqual(purchased_at" in pushed and "LessThan(purchased_at" in pushed
     assert "customer_id" not in columns and "promised_at" not in columns

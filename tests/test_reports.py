@@ -82,7 +82,9 @@ def test_export_stores_sheets_in_order_their_anchors_and_the_frames(spark, awkwa
 
 
 def test_small_and_large_sheets_get_the_same_anchors(spark):
-    sheet = spark.createDataFrame([(1, "a", n, None) for n in (1, 2, 3, 10, None)], "order_id int, t string, x int, y int")
+    sheet = spark.createDataFrame(
+        [(1, "a", n, None) for n in (1, 2, 3, 10, None)], "order_id int, t string, x int, y int"
+    )
     anchors = {"x": {"min_value": 1, "median_value": 2.5, "max_value": 10}, "y": dict.fromkeys(ANCHORS)}
     for n_rows in (5, workbook.SMALL_SHEET_ROWS + 1):
         assert workbook.scale_anchors(sheet, n_rows) == {"anchors": anchors}
@@ -153,14 +155,16 @@ def test_statements_in_the_database_dialect_equal_the_analyses(shop_sql, awkward
 
 
 def test_quoted_text_is_left_alone_and_casts_keep_their_fraction(shop_sql):
-    statement = r"""select 'desc; it''s a\n' as "order desc", 1.25::numeric, 7::text, cast(2 as double precision) /* ; */"""
+    statement = r"""select 'desc; it''s a\n' as "order desc", 1.25::numeric,
+        7::text, cast(2 as double precision) /* ; */"""
     assert rows_of(shop_sql.query(statement)) == [(r"desc; it's a\n", Decimal("1.25"), "7", 2.0)]
 
 
 def test_nulls_sort_as_the_largest_value(shop_sql):
     ordered = "select x from (values (1), (null)) t(x) order by x "
     assert rows_of(shop_sql.query(ordered + "desc")) == [(None,), (1,)]
-    assert rows_of(shop_sql.query(ordered + "asc")) == rows_of(shop_sql.query(ordered + "desc nulls last")) == [(1,), (None,)]
+    assert rows_of(shop_sql.query(ordered + "asc")) == [(1,), (None,)]
+    assert rows_of(shop_sql.query(ordered + "desc nulls last")) == [(1,), (None,)]
 
 
 def test_statements_cannot_change_anything_or_leak_views(spark, shop_sql):

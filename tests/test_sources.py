@@ -36,9 +36,8 @@ def database(spark):
 
 def test_columns_are_found_by_name_and_converted(spark):
     row = (date(2024, 1, 2), "ab12", 5, "x", datetime(2023, 10, 1, 0, 30, 0, 7, timezone.utc), None, 1.5)
-    stored = spark.createDataFrame(
-        [row], "promised_at date, ORDER_ID string, buyer int, status string, purchased_at timestamp, delivered_at void, x double"
-    )
+    columns = "promised_at date, ORDER_ID string, buyer int, status string, purchased_at timestamp, delivered_at void"
+    stored = spark.createDataFrame([row], f"{columns}, unused double")
     orders = conform(stored, "shop_orders", {"shop_orders.customer_id": "buyer"})
     assert orders.columns == SCHEMAS["shop_orders"].names
     assert rows_of(orders) == [("ab12", 5, "x", datetime(2023, 10, 1, 0, 30, 0, 7), None, datetime(2024, 1, 2))]
@@ -100,7 +99,9 @@ def test_slices_are_balanced_although_the_ids_are_clustered(spark, database):
 
 def test_database_with_text_keys_and_other_names(spark, database):
     names = {"shop_payments": "receipts", "shop_payments.order_id": "ref", "shop_payments.method": "kind"}
-    assert_same_rows(Shop.from_database(spark, database, names).payments, [(f"o'{n}", "card", Decimal(n)) for n in range(9)])
+    assert_same_rows(
+        Shop.from_database(spark, database, names).payments, [(f"o'{n}", "card", Decimal(n)) for n in range(9)]
+    )
     with pytest.raises(SchemaError, match=r"shop_payments\.order_id is missing"):
         database.read_table(spark, "shop_payments", names={"shop_payments": "receipts"})
     with pytest.raises(ValueError, match="plain table name"):

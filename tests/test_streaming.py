@@ -22,7 +22,9 @@ from tillroll.streaming.payments import OrderBalances, PaymentImport
 from tillroll.streaming.sales import StateSales
 
 TABLES = awkward_tables()
-CHANGES = sorted({(*change, *[None] * (10 - len(change))) for change in TABLES["order_changes"]}, key=lambda c: (c[3], c[0]))
+CHANGES = sorted(
+    {(*change, *[None] * (10 - len(change))) for change in TABLES["order_changes"]}, key=lambda c: (c[3], c[0])
+)
 LAST_CHANGES = {change[1]: change for change in CHANGES}
 
 
@@ -72,7 +74,9 @@ def run_with_failures(monkeypatch):
 def test_status_counts(spark, awkward_shop, tmp_path, feed, run_with_failures):
     counts = Counter(order[2] for order in TABLES["orders"] if order[0] not in LAST_CHANGES)
     counts.update(change[6] for change in LAST_CHANGES.values() if change[2] != "delete")
-    result = run_with_failures(StatusCounts(spark, tmp_path), feed("shop_order_changes"), open_shop(spark, awkward_shop).orders)
+    result = run_with_failures(
+        StatusCounts(spark, tmp_path), feed("shop_order_changes"), open_shop(spark, awkward_shop).orders
+    )
     assert_same_rows(result, [(status, n, n / counts.total() * 100) for status, n in counts.items()])
 
 
@@ -96,7 +100,8 @@ def test_overdue_orders(spark, tmp_path, feed, run_with_failures):
     expected = [
         (order, status, promised, (clock - promised) / timedelta(days=1))
         for _, order, op, _, _, _, status, _, delivered, promised in LAST_CHANGES.values()
-        if op != "delete" and not delivered and promised and promised < clock and status not in ("delivered", "canceled", "unavailable")
+        if op != "delete" and not delivered and promised and promised < clock
+        if status not in ("delivered", "canceled", "unavailable")
     ]
     assert expected
     assert_same_rows(run_with_failures(OverdueOrders(spark, tmp_path), feed("shop_order_changes")), expected)
@@ -135,11 +140,19 @@ def test_order_balances(spark, tmp_path, feed, run_with_failures):
     for order, _, amount in TABLES["payments"]:
         balances[order] += amount or 0
     expected = [
-        (order, n_items[order], n_payments[order], balance, order in n_items & n_payments and abs(balance) <= Decimal("0.01"))
+        (
+            order,
+            n_items[order],
+            n_payments[order],
+            balance,
+            order in n_items & n_payments and abs(balance) <= Decimal("0.01"),
+        )
         for order, balance in balances.items()
         if order is not None
     ]
-    assert_same_rows(run_with_failures(OrderBalances(spark, tmp_path), feed("shop_items"), feed("shop_payments")), expected)
+    assert_same_rows(
+        run_with_failures(OrderBalances(spark, tmp_path), feed("shop_items"), feed("shop_payments")), expected
+    )
 
 
 def test_every_payment_line_is_stored_exactly_once(spark, tmp_path, feed, run_with_failures):

@@ -55,8 +55,13 @@ def test_splits_are_replaced_one_by_one_and_pruned_on_reading(spark, tmp_path):
     table.replace(frame(spark, ("01", 1), ("a/b=c", 2), ("03", 3), (None, 4)))
     table.replace_splits(frame(spark, (None, 40)), ["a/b=c", None])
     assert_same_rows(table.read(), [("01", 1), ("03", 3), (None, 40)])
-    assert any("PartitionFilters: [isnotnull(month" in step for step in executed_steps(table.read().filter("month = '01'")))
-    assert [Path(folder).name for folder in table.superseded()] == ["month=__HIVE_DEFAULT_PARTITION__", "month=a%2Fb%3Dc"]
+    assert any(
+        "PartitionFilters: [isnotnull(month" in step for step in executed_steps(table.read().filter("month = '01'"))
+    )
+    assert [Path(folder).name for folder in table.superseded()] == [
+        "month=__HIVE_DEFAULT_PARTITION__",
+        "month=a%2Fb%3Dc",
+    ]
 
 
 def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
@@ -69,7 +74,26 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
 
 def test_csv_gives_back_every_text(spark, tmp_path):
     # Deliberately troublesome texts, made up for this test.
-    texts = [None, "", " ", '""', '"', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "a\rb", "#x", "\t", "\x00", "﻿x", "null", "é" * 50_000]
+    texts = [
+        None,
+        "",
+        " ",
+        '""',
+        '"',
+        "a,b",
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "a\rb",
+        "#x",
+        "\t",
+        "\x00",
+        "\ufeffx",
+        "null",
+        "é" * 50_000,
+    ]
     table = Table(spark, tmp_path, file_format=CSV)
     rows = [(text, text) for text in texts]
     assert_same_rows(table.read(table.replace(spark.createDataFrame(rows, "a string, b string").coalesce(1))), rows)

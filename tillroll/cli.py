@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import batch_jobs
 from tillroll.maintenance.extract import extract_table
@@ -148,8 +148,11 @@ def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session()
     kind, inputs = STREAMS[arguments.job]
     job = kind(spark, f"{arguments.output}/{arguments.job}", arguments.interval)
-    opened = inputs(lambda table: read_feed(spark, f"{arguments.inbox}/{table}", table), lambda: _shop(spark, arguments))
-    job.start(*opened).awaitTermination()
+
+    def feed(table: str) -> DataFrame:
+        return read_feed(spark, f"{arguments.inbox}/{table}", table)
+
+    job.start(*inputs(feed, lambda: _shop(spark, arguments))).awaitTermination()
     job.read().show(truncate=60)
 
 

@@ -41,8 +41,9 @@ def order_status_history(spark: SparkSession, source: Source, output: str | None
 
     Changes that leave the status as it was start no new period; a deletion is a period of its own.
     """
+    status = F.when(~is_deletion(), F.col("status"))
     states = open_shop(spark, source).order_changes.select(
-        "order_id", *CHANGE_ORDER, F.when(~is_deletion(), F.col("status")).alias("status"), is_deletion().alias("is_deleted")
+        "order_id", *CHANGE_ORDER, status.alias("status"), is_deletion().alias("is_deleted")
     )
     periods = collapse_runs(states.distinct(), "order_id", CHANGE_ORDER, ["status", "is_deleted"])
     return store(periods, f"{output or new_folder(spark, 'order_status_history')}/order_status_history")

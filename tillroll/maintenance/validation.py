@@ -35,7 +35,8 @@ def order_validation(spark: SparkSession, source: Source, output: str | None = N
         "clean_orders": judged.filter(verdict == OK).drop("verdict", "copies"),
         "order_quarantine": stack([judged.filter(verdict != OK).drop("copies"), repeat_rows(surplus, "copies")]),
     }
-    clean, quarantined = run_together(spark, [partial(store, rows, f"{output}/{name}") for name, rows in tables.items()])
+    writes = [partial(store, rows, f"{output}/{name}") for name, rows in tables.items()]
+    clean, quarantined = run_together(spark, writes)
     return stack([clean.withColumn("verdict", F.lit(OK)), quarantined])
 
 

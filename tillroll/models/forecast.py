@@ -18,15 +18,19 @@ SHARE_HALF_LIFE = 12
 FITTING_PASSES = 2
 
 
-def state_sales_forecast(spark: SparkSession, source: Source, first_month: str = "2024-10", months: int = 3) -> DataFrame:
+def state_sales_forecast(
+    spark: SparkSession, source: Source, first_month: str = "2024-10", months: int = 3
+) -> DataFrame:
     """Forecast ``months`` months from ``first_month`` on, using earlier sales only, beside the actual sales.
 
     Most states sell too little to show a season of their own. So the whole shop is forecast, as a
     straight trend times a factor per calendar month, and each state gets its recent share of that.
     """
     start = month_start(first_month)
-    sales = materialize(sales_by_month_and_state(open_shop(spark, source)).withColumn("step", months_apart(start, "month")))
-    history = sales.filter(F.col("step") < 0).withColumn("sold", F.greatest(F.col("total_sales").cast("double"), F.lit(0.0)))
+    sales = sales_by_month_and_state(open_shop(spark, source))
+    sales = materialize(sales.withColumn("step", months_apart(start, "month")))
+    sold = F.greatest(F.col("total_sales").cast("double"), F.lit(0.0))
+    history = sales.filter(F.col("step") < 0).withColumn("sold", sold)
 
     recent = F.sum(F.col("sold") * F.pow(2.0, F.col("step") / SHARE_HALF_LIFE))
     states = attach(history.groupBy("state").agg(recent.alias("recent")), history.agg(recent.alias("recent_overall")))

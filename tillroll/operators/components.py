@@ -40,7 +40,8 @@ def _new_names(edges: DataFrame, step: int) -> DataFrame:
     neighbours = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     picks = neighbours.groupBy("node").agg(F.min_by("neighbour", lot("neighbour")).alias("pick"))
     lower = F.when(lot("pick") < lot("next_pick"), F.col("pick")).otherwise(F.col("next_pick"))
-    return spread_join(picks, picks.toDF("pick", "next_pick"), "pick", null_safe=True).select("node", lower.alias("name"))
+    two_hops = spread_join(picks, picks.toDF("pick", "next_pick"), "pick", null_safe=True)
+    return two_hops.select("node", lower.alias("name"))
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:

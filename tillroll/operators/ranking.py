@@ -17,7 +17,9 @@ from tillroll.workspace import materialize
 SLICE = "_slice"
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
     """The first ``k`` rows of every group, numbered from 1 in ``rank``.
 
     For ``k`` up to 1,000 Spark applies the limit in every task before the shuffle, so a group

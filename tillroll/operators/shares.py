@@ -46,7 +46,8 @@ def share_labels(rows: DataFrame, key: str, value: str, min_percent: float = MIN
     lines = F.sort_array(F.collect_list(F.when(F.col("is_other"), line))).getField("text")
     listing = F.when(F.col("is_other"), F.concat_ws("\n", F.lit("---"), "_lines"))
     slices = _slices(rows, key, value, (), min_percent, lines.alias("_lines"))
-    return slices.select("position", key, value, "percent", "is_other", F.concat_ws("\n", name, size, listing).alias("label"))
+    label = F.concat_ws("\n", name, size, listing)
+    return slices.select("position", key, value, "percent", "is_other", label.alias("label"))
 
 
 def _slices(
@@ -56,10 +57,11 @@ def _slices(
         raise ValueError("min_percent must be above 0")
     # A group has at most 100 / min_percent + 1 slices, so this window is tiny.
     by_size = Window.partitionBy(*groups).orderBy("is_other", F.desc(value), F.asc_nulls_last(key))
+    slice_name = F.when(F.col("is_other"), OTHER).otherwise(plain_text(key))
     return (
         _with_total(rows, value, groups)
         .withColumn("is_other", F.coalesce(_percent(value) < min_percent, F.lit(True)))
-        .groupBy(*groups, "_total", "is_other", F.when(F.col("is_other"), OTHER).otherwise(plain_text(key)).alias("_slice"))
+        .groupBy(*groups, "_total", "is_other", slice_name.alias("_slice"))
         .agg(F.sum(value).alias("_size"), extra)
         .withColumnsRenamed({"_slice": key, "_size": value})
         .withColumns({"percent": _percent(value), "position": F.row_number().over(by_size)})

@@ -48,7 +48,10 @@ def trim_extremes(
     schema = f"{values.select(*groups).schema.toNullable().toDDL()}, {_PROGRESS}"
 
     unsettled = values.groupBy(*groups).agg(
-        F.sum("weight").alias("n_values"), F.lit(0).alias("n_trims"), F.min(number).alias("low"), F.max(number).alias("high")
+        F.sum("weight").alias("n_values"),
+        F.lit(0).alias("n_trims"),
+        F.min(number).alias("low"),
+        F.max(number).alias("high"),
     )
     settled = []
     while not settled or not unsettled.isEmpty():

@@ -22,11 +22,13 @@ def top_canceled_categories(spark: SparkSession, source: Source, k: int = TOP_CA
     """
     shop = open_shop(spark, source)
     canceled = tally(shop.orders.filter(has_status(CANCELED)), "order_id", count="order_rows")
-    per_product = spread_join(shop.items, canceled, "order_id").groupBy("product_id").agg(F.sum("order_rows").alias("n"))
     return (
-        per_product.join(product_labels(shop), "product_id")
+        spread_join(shop.items, canceled, "order_id")
+        .groupBy("product_id")
+        .agg(F.sum("order_rows").alias("n_items"))
+        .join(product_labels(shop), "product_id")
         .groupBy("category_name")
-        .agg(F.sum(F.col("n") * F.col("label_rows")).alias("canceled_orders"))
+        .agg(F.sum(F.col("n_items") * F.col("label_rows")).alias("canceled_orders"))
         .transform(_leading, "canceled_orders", k)
     )
 

@@ -35,7 +35,9 @@ def delivery_time_by_state(spark: SparkSession, source: Source, min_orders: int
 def _mean_days_by_state(shop: Shop, orders: DataFrame, since: str, name: str, min_orders: int) -> DataFrame:
     """An order without the ``since`` time counts toward ``min_orders`` but not toward the mean."""
     arrived = orders.filter(F.col("delivered_at").isNotNull()).select(
-        "customer_id", F.col("order_id").isNotNull().alias("has_id"), seconds_between(since, "delivered_at").alias("seconds")
+        "customer_id",
+        F.col("order_id").isNotNull().alias("has_id"),
+        seconds_between(since, "delivered_at").alias("seconds"),
     )
     copies, seconds = F.col("customer_rows"), F.col("seconds")
     mean = rounded_mean(F.sum(seconds * copies), F.sum(F.when(seconds.isNotNull(), copies)), SECONDS_PER_DAY)
@@ -52,7 +54,8 @@ def _mean_days_by_state(shop: Shop, orders: DataFrame, since: str, name: str, mi
 def delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact median, 90th and 99th percentile of delivery days, and late orders, per purchase month and state."""
     shop = open_shop(spark, source)
-    spans = delivered_orders(shop).filter(F.col("purchased_at").isNotNull() & F.col("delivered_at").isNotNull()).select(
+    orders = delivered_orders(shop).filter(F.col("purchased_at").isNotNull() & F.col("delivered_at").isNotNull())
+    spans = orders.select(
         "customer_id",
         month_of("purchased_at").alias("month"),
         days_between("purchased_at", "delivered_at").alias("days"),

@@ -12,7 +12,8 @@ WITH sales AS (
            sum(total_sales) OVER (PARTITION BY grid.state ORDER BY grid.first_day)::DECIMAL(22,2) AS running_sales
     FROM grid LEFT JOIN sales ON sales.first_day = grid.first_day AND sales.state IS NOT DISTINCT FROM grid.state
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY month ORDER BY running_sales DESC, state NULLS LAST)::INTEGER AS state_rank
+    SELECT *,
+           row_number() OVER (PARTITION BY month ORDER BY running_sales DESC, state NULLS LAST)::INTEGER AS state_rank
     FROM running
 )
 SELECT *, lag(state_rank) OVER (PARTITION BY state ORDER BY month) - state_rank AS rank_change

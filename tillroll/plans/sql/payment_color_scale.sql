@@ -1,6 +1,8 @@
 -- x is in half cents, so the median is whole. Channels fall from FF at the median toward AA or 00.
 WITH sheet AS (
-    SELECT amount, (amount * 200)::BIGINT AS x FROM shop_payments JOIN shop_orders USING (order_id) WHERE amount IS NOT NULL
+    SELECT amount, (amount * 200)::BIGINT AS x
+    FROM shop_payments JOIN shop_orders USING (order_id)
+    WHERE amount IS NOT NULL
 ), anchors AS (
     SELECT *, min(x) OVER () AS lo, median(x) OVER ()::BIGINT AS mid, max(x) OVER () AS hi FROM sheet
 ), placed AS (

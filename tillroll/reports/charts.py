@@ -87,7 +87,9 @@ READABLE_DATASETS = {
     "delivery_delay_by_state": ReadableDataset(delivery_delay_by_state, "state", "avg_delay_days"),
     "top_canceled_categories": ReadableDataset(top_canceled_categories, "category_name", "canceled_orders"),
     "status_share": ReadableDataset(status_share, "status", "percent", percent_text),
-    "monthly_shipping_cost": ReadableDataset(monthly_shipping_cost, "month", "avg_shipping_cost", money_text, month_label),
+    "monthly_shipping_cost": ReadableDataset(
+        monthly_shipping_cost, "month", "avg_shipping_cost", money_text, month_label
+    ),
     "delivered_item_prices": ReadableDataset(delivered_item_prices, None, "price", money_text),
     "basket_size_vs_value": ReadableDataset(basket_size_vs_value, "product_count", "total_order_value", money_text),
 }

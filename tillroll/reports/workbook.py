@@ -23,7 +23,14 @@ from tillroll.sources.schemas import OPAQUE_KEYS
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.workspace import new_folder
 
-WORKBOOK_TABLES = ("shop_orders", "shop_items", "shop_payments", "shop_customers", "shop_products", "shop_category_labels")
+WORKBOOK_TABLES = (
+    "shop_orders",
+    "shop_items",
+    "shop_payments",
+    "shop_customers",
+    "shop_products",
+    "shop_category_labels",
+)
 
 SHEETS = {
     "payment_analysis": payment_method_counts,

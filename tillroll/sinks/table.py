@@ -68,7 +68,8 @@ class Table:
 
     def read_newest_write(self, version: Version) -> DataFrame:
         """Only the rows that ``version`` added."""
-        return self.read(dataclasses.replace(version, parts=[p for p in version.parts if _number_of(p) == version.number]))
+        added = [part for part in version.parts if _number_of(part) == version.number]
+        return self.read(dataclasses.replace(version, parts=added))
 
     def replace(self, rows: DataFrame, **note: Any) -> Version:
         """Make ``rows`` the whole table."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,20 +47,18 @@ class StatusCounts(StreamJob):
         after = last_changes(arrived.unionByName(before), ["status"])
         # The counts go first: they are worked out from the last changes as those stood before this batch.
         if not holds_batch(self.counts, batch_id):
-            first_changed = arrived.join(before, "order_id", "left_anti").select("order_id")
-            moves = [
-                (spread_join(self.starting_orders.read(), first_changed, "order_id", "left_semi"), -1),
-                (before.filter(~is_deletion()), -1),
-                (after.filter(~is_deletion()), 1),
-            ]
-            counts = (
-                stack([self.counts.read(), *(rows.select("status", F.lit(step).alias("status_count")) for rows, step in moves)])
-                .groupBy("status")
-                .agg(F.sum("status_count").alias("status_count"))
-            )
-            self.counts.replace(counts.filter(F.col("status_count") > 0), batch_id=batch_id)
+            self.counts.replace(self._moved_counts(before, after), batch_id=batch_id)
         self.last_changes.upsert(after, batch_id=batch_id)
 
+    def _moved_counts(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The stored counts, less what the batch's orders counted as so far, plus what they count as now."""
+        first_changed = after.join(before, "order_id", "left_anti").select("order_id")
+        starting_rows = spread_join(self.starting_orders.read(), first_changed, "order_id", "left_semi")
+        moves = [(starting_rows, -1), (before.filter(~is_deletion()), -1), (after.filter(~is_deletion()), 1)]
+        steps = [rows.select("status", F.lit(step).alias("status_count")) for rows, step in moves]
+        counts = stack([self.counts.read(), *steps]).groupBy("status").agg(F.sum("status_count").alias("status_count"))
+        return counts.filter(F.col("status_count") > 0)
+
 
 class HourlyChanges(UpsertJob):
     """Changes per hour in which they happened, operation and status; one sent again counts once."""
@@ -71,7 +69,8 @@ class HourlyChanges(UpsertJob):
         """Follow ``changes``. Those received over ``late_after_hours`` after the fact are counted apart."""
         too_late = seconds_between("changed_at", "received_at") > late_after_hours * SECONDS_PER_HOUR
         counts = (
-            changes.select("change_id", hour_of("changed_at").alias("hour_start"), "op", "status", too_late.alias("too_late"))
+            changes.withColumns({"hour_start": hour_of("changed_at"), "too_late": too_late})
+            .select("change_id", *self.keys, "too_late")
             .dropDuplicates(["change_id"])
             .groupBy(*self.keys)
             .agg(F.count_if(~F.col("too_late")).alias("n_changes"), F.count_if("too_late").alias("n_too_late"))
@@ -86,11 +85,14 @@ class TransitTimes(UpsertJob):
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow ``changes``. An order's state is two times, however many changes it has."""
-        firsts = {"shipped_at": SHIPPED, "arrived_at": DELIVERED}
+
+        def first_time(status: str) -> Column:
+            return F.min(F.when(has_status(status), F.col("changed_at")))
+
         transits = (
-            changes.filter(~is_deletion() & F.col("status").isin(*firsts.values()))
+            changes.filter(~is_deletion() & F.col("status").isin(SHIPPED, DELIVERED))
             .groupBy("order_id")
-            .agg(*(F.min(F.when(has_status(status), F.col("changed_at"))).alias(name) for name, status in firsts.items()))
+            .agg(first_time(SHIPPED).alias("shipped_at"), first_time(DELIVERED).alias("arrived_at"))
             .withColumn("transit_hours", hours_between("shipped_at", "arrived_at"))
             .filter(F.col("transit_hours").isNotNull())
         )
@@ -117,9 +119,9 @@ class OverdueOrders(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
-        closed = F.col("delivered_at").isNotNull() | has_status(DELIVERED) | has_status(CANCELED) | has_status(UNAVAILABLE)
-        still_open = changed.filter(~is_deletion() & ~closed & F.col("promised_at").isNotNull())
-        still_open = still_open.select("order_id", "status", "promised_at")
+        closed = is_deletion() | has_status(DELIVERED) | has_status(CANCELED) | has_status(UNAVAILABLE)
+        awaited = ~closed & F.col("delivered_at").isNull() & F.col("promised_at").isNotNull()
+        still_open = changed.filter(awaited).select("order_id", "status", "promised_at")
         stored = self.open_orders.current()
         if stored:
             unchanged = self.open_orders.read(stored).join(changed, "order_id", "left_anti")

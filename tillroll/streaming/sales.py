@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.calendar import month_label
 from tillroll.functions.numbers import total
-from tillroll.operators.weights import stack
+from tillroll.operators.joins import spread_join
 from tillroll.plans.lookups import dated_orders, item_totals, order_places
 from tillroll.sinks.table import KeyedTable, Table
 from tillroll.sources.shop import Shop
 from tillroll.streaming.job import StreamJob, holds_batch
 from tillroll.workspace import materialize
 
+PLACE = ("month", "state")
+
 
 class StateSales(StreamJob):
     """Items and sales per purchase month and state, as sold items arrive for orders that stand still."""
@@ -22,7 +24,7 @@ class StateSales(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self.places = Table(spark, f"{self.folder}/order_places")
-        self.totals = KeyedTable(spark, f"{self.folder}/totals", ["month", "state"])
+        self.totals = KeyedTable(spark, f"{self.folder}/totals", PLACE)
 
     def start(self, items: DataFrame, shop: Shop) -> StreamingQuery:
         """Follow ``items``. The shop's orders and customers are joined once, on the first start."""
@@ -37,16 +39,19 @@ class StateSales(StreamJob):
         if holds_batch(self.totals, batch_id):
             return
         # A stored batch has a known size: if it is small, the orders are scanned but not shuffled.
-        sold = self.places.read().join(materialize(item_totals(batch)), "order_id").select(
-            "month",
-            "state",
-            (F.col("n_items") * F.col("order_rows")).alias("n_items"),
-            (F.col("sales") * F.col("order_rows")).alias("total_sales"),
-            F.lit(True).alias("changed"),
-        )
-        totals = (
-            stack([sold, self.totals.read()] if self.totals.current() else [sold])
-            .groupBy("month", "state")
-            .agg(F.sum("n_items").alias("n_items"), total("total_sales").alias("total_sales"), F.max("changed").alias("changed"))
+        arrived = materialize(item_totals(batch))
+        copies = F.col("order_rows")
+        sold = materialize(
+            self.places.read()
+            .join(arrived, "order_id")
+            .withColumns({"n_items": F.col("n_items") * copies, "total_sales": F.col("sales") * copies})
+            .transform(_add_up)
         )
-        self.totals.upsert(totals.filter("changed").drop("changed"), batch_id=batch_id)
+        if self.totals.current():
+            so_far = spread_join(self.totals.read(), sold.select(*PLACE), PLACE, "left_semi", null_safe=True)
+            sold = _add_up(sold.unionByName(so_far))
+        self.totals.upsert(sold, batch_id=batch_id)
+
+
+def _add_up(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*PLACE).agg(F.sum("n_items").alias("n_items"), total("total_sales").alias("total_sales"))
