@@ -7,30 +7,36 @@ from collections import Counter
 
 import pytest
 
-from tests.support.compare import settings
+from tests.support.parallel import side_by_side
 from tests.support.plans import AS_IF_LARGE, executed_steps
 from tillroll.jobs import batch_jobs
 from tillroll.plans.shipping import shipping_cost_range
+from tillroll.session import side_session
 
 ANALYSES = {name: job for name, job in batch_jobs().items() if job.__module__.startswith("tillroll.plans.")}
 
-# These read a table twice for different columns or rows, which is cheaper than storing a join.
-SECOND_SCAN = {"delivery_percentiles", "numeric_profile", "payment_color_scale", "price_outliers"}
+
+@pytest.fixture(scope="module")
+def large(spark):
+    return side_session(spark, AS_IF_LARGE)
+
+
+@pytest.fixture(scope="module")
+def steps_of(request, large, awkward_shop):
+    yield from side_by_side(request, lambda name: executed_steps(ANALYSES[name](large, awkward_shop)))
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_cross_join_no_python_per_row_and_no_column_read_twice(spark, awkward_shop, name):
-    with settings(spark, AS_IF_LARGE):
-        steps = executed_steps(ANALYSES[name](spark, awkward_shop))
+def test_no_cross_join_no_python_per_row_and_no_column_read_twice(steps_of, name):
+    steps = steps_of(name=name)
     assert not [step for step in steps if re.match("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", step)]
     scans = [re.search(r"(shop_\w+)\.parquet.*ReadSchema: (.*)", step) for step in steps]
     reads = Counter((scan[1], column) for scan in scans if scan for column in re.findall(r"(\w+):", scan[2]))
-    assert max(reads.values(), default=1) <= (2 if name in SECOND_SCAN else 1), reads
+    assert max(reads.values(), default=1) == 1, reads
 
 
-def test_filters_and_column_choice_reach_the_scan(spark, awkward_shop):
-    with settings(spark, AS_IF_LARGE):
-        steps = executed_steps(shipping_cost_range(spark, awkward_shop))
+def test_filters_and_column_choice_reach_the_scan(large, awkward_shop):
+    steps = executed_steps(shipping_cost_range(large, awkward_shop))
     [orders] = [step for step in steps if "shop_orders.parquet" in step]
     pushed, _, columns = orders.partition("PushedFilters")[2].partition("ReadSchema")
     assert "(status,delivered)" in pushed

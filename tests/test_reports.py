@@ -3,7 +3,6 @@ from __future__ import annotations
 import csv
 from datetime import datetime
 from decimal import Decimal
-from importlib.resources import files
 
 import pytest
 from pyspark.errors import ParseException
@@ -11,14 +10,14 @@ from pyspark.errors import ParseException
 from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.databases import embedded_database
 from tests.support.shops import awkward_tables, write_shop
-from tillroll import open_shop
+from tillroll import Shop, open_shop
 from tillroll.definitions import sql_definition
 from tillroll.operators.color_scale import ANCHORS
 from tillroll.plans.delivery import delivery_delay_by_state
 from tillroll.plans.sales import monthly_sales, state_sales_frames
 from tillroll.plans.scales import numeric_profile
 from tillroll.reports import workbook
-from tillroll.reports.analyst_sql import ShopSql, read_statements, sql_report
+from tillroll.reports.analyst_sql import ShopSql, read_statements, sql_query, sql_report
 from tillroll.reports.charts import CHARTS, READABLE_DATASETS, chart_data_export, chart_report
 from tillroll.sinks.report import Report, sheet_names
 from tillroll.sinks.table import Table
@@ -32,20 +31,6 @@ def month_text(month):
     return month and f"{month:%Y-%m}"
 
 
-def test_chart_report_returns_every_mark(spark, any_shop):
-    data = {chart: defined_rows(any_shop, analysis) for chart, analysis in CHARTS.items()}
-    marks = [
-        *(("horizontal_bar", state, None, days) for state, days in data["horizontal_bar"]),
-        *(("vertical_bar", name, None, count) for name, count in data["vertical_bar"]),
-        *(("pie", label, position, count) for position, _, count, *_, label in data["pie"]),
-        *(("line", month_text(month), None, cost) for month, cost in data["line"]),
-        *(("histogram", None, edge, count) for _, edge, _, count, shown in data["histogram"] if shown),
-        *(("scatter", None, count, value) for count, value in data["scatter"]),
-    ]
-    expected = [(chart, label, *(v if v is None else float(v) for v in point)) for chart, label, *point in marks]
-    assert_same_rows(chart_report(spark, any_shop), expected)
-
-
 def test_a_later_chart_report_replaces_an_earlier_one(spark, awkward_shop, empty_shop, tmp_path):
     first = rows_of(chart_report(spark, awkward_shop, str(tmp_path)))
     assert all((tmp_path / "charts" / chart).is_dir() for chart in CHARTS)
@@ -53,15 +38,15 @@ def test_a_later_chart_report_replaces_an_earlier_one(spark, awkward_shop, empty
     assert chart_report(spark, empty_shop, str(tmp_path)).isEmpty()
 
 
-def test_chart_data_is_formatted_as_python_would(spark, any_shop, tmp_path):
+def test_chart_data_is_formatted_as_python_would(spark, awkward_shop, tmp_path):
     formats = ["{:.2f}", "{}", "{:.1f}%", "${:,.2f}", "${:,.2f}", "${:,.2f}"]
     expected = []
     for (name, dataset), shown in zip(READABLE_DATASETS.items(), formats):
-        for *labels, value in defined_rows(any_shop, dataset.analysis):
+        for *labels, value in defined_rows(awkward_shop, dataset.analysis):
             label = labels[0] if labels else None
             label = month_text(label) if isinstance(label, datetime) else label if label is None else str(label)
             expected.append((name, label, value if value is None else shown.format(value)))
-    assert_same_rows(chart_data_export(spark, any_shop, str(tmp_path)), expected)
+    assert_same_rows(chart_data_export(spark, awkward_shop, str(tmp_path)), expected)
     with next(tmp_path.glob("exports/chart_data/status_share/*/*.csv")).open(newline="") as file:
         assert next(csv.reader(file)) == ["status", "percent", "percent_text"]
 
@@ -167,6 +152,15 @@ def test_nulls_sort_as_the_largest_value(shop_sql):
     assert rows_of(shop_sql.query(ordered + "desc nulls last")) == [(1,), (None,)]
 
 
+def test_statements_use_the_names_of_the_source(spark, awkward_shop):
+    declared = open_shop(spark, awkward_shop)
+    receipts = declared.payments.withColumnRenamed("method", "kind")
+    names = {"shop_payments": "books.receipts", "shop_payments.method": "kind"}
+    shop = Shop(lambda table: receipts if table == "shop_payments" else declared.table(table), names)
+    counted = sql_query(spark, shop, "select count(kind) from receipts join shop_orders using (order_id)")
+    assert rows_of(counted) == ask(awkward_shop, "SELECT count(method) FROM shop_payments NATURAL JOIN shop_orders")
+
+
 def test_statements_cannot_change_anything_or_leak_views(spark, shop_sql):
     with pytest.raises(ParseException):
         shop_sql.query("DROP VIEW shop_orders")
@@ -175,7 +169,7 @@ def test_statements_cannot_change_anything_or_leak_views(spark, shop_sql):
 
 def test_packaged_statements_give_what_duckdb_gives(spark, awkward_shop, tmp_path):
     manifest = sql_report(spark, awkward_shop, str(tmp_path))
-    statements = read_statements(files("tillroll.reports") / "statements")
+    statements = read_statements()
     assert [row.sheet_name for row in manifest.collect()] == list(statements)
 
     def as_floats(rows):

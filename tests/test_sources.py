@@ -119,8 +119,8 @@ def test_csv_files_are_numbered_across_splits_and_staged_once(spark, tmp_path):
     assert_same_rows(first, expected)
 
     # The second line is deliberately not UTF-8.
-    (inbox / "shop_items.csv.gz").write_bytes(gzip.compress(b"header\n\xff\xfe\n"))
-    later = [(503, "shop_items.csv.gz", "shop_items", 1, "header"), (504, "shop_items.csv.gz", "shop_items", 2, None)]
+    (inbox / "shop_items.[1].csv.gz").write_bytes(gzip.compress(b"header\n\xff\xfe\n"))
+    later = [(502 + n, "shop_items.[1].csv.gz", "shop_items", n, text) for n, text in [(1, "header"), (2, None)]]
     assert_same_rows(stage_csv_files(spark, inbox, output), later)
     assert stage_csv_files(spark, inbox, output).isEmpty()
     assert_same_rows(Shop.from_tables(spark, output).import_lines, expected + later)

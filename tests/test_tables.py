@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import executed_steps
+from tillroll.sinks.files import Journal
 from tillroll.sinks.formats import CSV
-from tillroll.sinks.table import KeyedTable, Table
+from tillroll.sinks.table import Table
 from tillroll.workspace import materialize, shared_folder, short_lived
 
 
@@ -65,11 +66,19 @@ def test_splits_are_replaced_one_by_one_and_pruned_on_reading(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["month"], max_writes=2)
+    table = Table(spark, tmp_path, keys=["month"])
     for step, key in enumerate(["a", None, "a", "b", None]):
-        version = table.upsert(frame(spark, (key, step if step < 4 else None)))
-        assert len(version.parts) <= 2
-    assert_same_rows(table.read(), [("a", 2), ("b", 3), (None, None)])
+        version = table.upsert(frame(spark, (key, step if step < 4 else None)), max_upserts=3)
+        assert len(version.parts) <= 3
+    assert_same_rows(Table(spark, tmp_path).read(), [("a", 2), ("b", 3), (None, None)])
+    assert_same_rows(table.read(matching=frame(spark, (None, 0), ("b", 0))), [("b", 3), (None, None)])
+
+
+def test_a_journal_finds_its_last_record(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.last_number() == 0
+    assert [journal.add({"step": step}) for step in range(18)] == list(range(1, 19))
+    assert journal.read(journal.last_number()) == {"step": 17}
 
 
 def test_csv_gives_back_every_text(spark, tmp_path):

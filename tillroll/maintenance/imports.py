@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.weights import stack, tally
+from tillroll.operators.reshape import union_all
+from tillroll.operators.weights import tally
 from tillroll.session import run_together
 from tillroll.sinks.table import Table
 from tillroll.sources.csv_lines import LOADED, accepted, parse_lines, record_lines, rejected
@@ -34,7 +35,7 @@ def dataset_import(spark: SparkSession, source: Source, output: str | None = Non
     lines = _not_yet_in(open_shop(spark, source).import_lines, *targets.values(), quarantine)
 
     strays = record_lines(lines).filter(~F.col("table_name").isin(*targets)).withColumn("outcome", F.lit(UNKNOWN_TABLE))
-    parsed = materialize(stack([*(parse_lines(lines, name) for name in targets), strays]))
+    parsed = materialize(union_all([*(parse_lines(lines, name) for name in targets), strays]))
     writes = [partial(quarantine.append, rejected(parsed))]
     for name, table in targets.items():
         records = accepted(parsed).filter(F.col("table_name") == name)
@@ -46,7 +47,7 @@ def dataset_import(spark: SparkSession, source: Source, output: str | None = Non
         for name, table in targets.items()
     ]
     refused = quarantine.read().select("file_name", "table_name", F.col("reason").alias("outcome"))
-    return tally(stack([*loaded, refused]), "file_name", "table_name", "outcome", count="n_lines")
+    return tally(union_all([*loaded, refused]), "file_name", "table_name", "outcome", count="n_lines")
 
 
 def import_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -77,4 +78,4 @@ def import_orders(spark: SparkSession, source: Source, output: str | None = None
 
 def _not_yet_in(lines: DataFrame, *tables: Table) -> DataFrame:
     stored = [table.read().select("line_id") for table in tables if table.current()]
-    return lines.join(stack(stored), "line_id", "left_anti") if stored else lines
+    return lines.join(union_all(stored), "line_id", "left_anti") if stored else lines

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread_join
-from tillroll.operators.weights import repeat_rows, stack, tally
+from tillroll.operators.reshape import union_all
+from tillroll.operators.weights import repeat_rows, tally
 from tillroll.plans.lookups import has_status
 from tillroll.session import run_together
 from tillroll.sinks.table import store
@@ -33,17 +34,19 @@ def order_validation(spark: SparkSession, source: Source, output: str | None = N
     )
     tables = {
         "clean_orders": judged.filter(verdict == OK).drop("verdict", "copies"),
-        "order_quarantine": stack([judged.filter(verdict != OK).drop("copies"), repeat_rows(surplus, "copies")]),
+        "order_quarantine": union_all([judged.filter(verdict != OK).drop("copies"), repeat_rows(surplus, "copies")]),
     }
     writes = [partial(store, rows, f"{output}/{name}") for name, rows in tables.items()]
     clean, quarantined = run_together(spark, writes)
-    return stack([clean.withColumn("verdict", F.lit(OK)), quarantined])
+    return union_all([clean.withColumn("verdict", F.lit(OK)), quarantined])
 
 
 def _judge_different_rows(shop: Shop) -> DataFrame:
     """Every different order row with its number of ``copies`` and the verdict on the first of them."""
     rows = tally(shop.orders, *shop.orders.columns, count="copies")
-    conflicts = tally(rows, "order_id", count="n_variants").filter(F.col("n_variants") > 1)
+    # Reading the same columns and rows as the join below lets both share the shuffle that counted the copies.
+    variants = rows.groupBy("order_id").agg(F.count_if(F.col("copies") > 0).alias("n_variants"))
+    flagged = spread_join(rows, variants.filter(F.col("n_variants") > 1), "order_id", "left", null_safe=True)
     customers = tally(shop.customers, "customer_id", count="customer_rows")
     purchased = F.col("purchased_at")
     verdict = (
@@ -55,5 +58,5 @@ def _judge_different_rows(shop: Shop) -> DataFrame:
         .when(has_status(DELIVERED) & F.col("delivered_at").isNull(), "no_delivery_time")
         .otherwise(OK)
     )
-    known = spread_join(spread_join(rows, conflicts, "order_id", "left"), customers, "customer_id", "left")
+    known = spread_join(flagged, customers, "customer_id", "left")
     return known.select(*shop.orders.columns, verdict.alias("verdict"), "copies")

@@ -10,7 +10,8 @@ from tillroll.models.features import CUTOFF
 from tillroll.operators.cooccurrence import Baskets, repeated_pairs
 from tillroll.operators.joins import spread_join
 from tillroll.operators.ranking import number_within_groups, top_per_group
-from tillroll.operators.weights import stack, tally
+from tillroll.operators.reshape import union_all
+from tillroll.operators.weights import tally
 from tillroll.sources.shop import Source, open_shop
 from tillroll.workspace import materialize
 
@@ -43,7 +44,7 @@ def purchase_rules(baskets: Baskets) -> DataFrame:
     confidence = (F.col("n_shared") - 1) / (F.col("n_orders") + PRIOR_ORDERS)
     caused = spread_join(repeated_pairs(baskets).select(both_ways, "n_shared"), popularity, "cause")
     general = popularity.select(F.col("cause").alias("product_id"), (F.col("n_orders") / baskets.count).alias("score"))
-    return stack([caused.select("cause", "product_id", confidence.alias("score")), general])
+    return union_all([caused.select("cause", "product_id", confidence.alias("score")), general])
 
 
 def best_unowned(owned: DataFrame, rules: DataFrame, k: int) -> DataFrame:
@@ -62,14 +63,14 @@ def best_unowned(owned: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     )
     depths = materialize(owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth")))
     requests = (
-        stack([spread_join(owned.withColumnRenamed("product_id", "cause"), depths, "customer_id"), depths])
+        union_all([spread_join(owned.withColumnRenamed("product_id", "cause"), depths, "customer_id"), depths])
         .withColumn("page", F.explode(F.sequence(F.lit(_FIRST_PAGE_BITS), _page_of(F.col("depth")))))
         .withColumn("lane", F.pmod(F.xxhash64("customer_id"), lanes))
     )
     offers = spread_join(requests, ranked, ["cause", "page", "lane"], null_safe=True)
     offers = offers.filter(F.col("place") <= F.col("depth"))
     candidates = (
-        stack([offers.select("customer_id", "product_id", "score"), owned])
+        union_all([offers.select("customer_id", "product_id", "score"), owned])
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.max(F.isnull("score")).alias("is_owned"))
         .filter(~F.col("is_owned"))

@@ -73,7 +73,7 @@ class Regression:
             means = dict(zip(examples.numbers, number_means))
             weights = _fit_weights(rows, examples.features(means), is_probability=outcome is not None)
             fitted = {"effects": versions, "means": means, **weights}
-        self._fits.add(self._fits.last_number() + 1, fitted)
+        self._fits.add(fitted)
 
     def predict(self, examples: Examples) -> DataFrame:
         """The examples' rows with a ``prediction``, which is null if there was nothing to learn from."""

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import fan_out_join, spread_join
 from tillroll.operators.ranking import top_per_group
-from tillroll.operators.weights import stack, tally
+from tillroll.operators.reshape import union_all
+from tillroll.operators.weights import tally
 from tillroll.workspace import materialize
 
 MAX_BASKET = 64
@@ -66,8 +67,9 @@ def _counts_with_bulk(members: DataFrame, bulk_baskets: DataFrame, listed_basket
     lists = materialize(listed.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("baskets")))
 
     ordinary = _ordinary_pairs(spread_join(members, bulk_baskets, "basket", "left_anti"))
-    seen = stack([ordinary, _unlisted_pairs(unlisted, listed)]).withColumn("seen", F.lit(True))
-    candidates = stack([seen, _overlap_pairs(lists)]).groupBy("item_a", "item_b").agg(F.count("seen").alias("n_seen"))
+    seen = union_all([ordinary, _unlisted_pairs(unlisted, listed)]).withColumn("seen", F.lit(True))
+    candidates = union_all([seen, _overlap_pairs(lists)])
+    candidates = candidates.groupBy("item_a", "item_b").agg(F.count("seen").alias("n_seen"))
     for side in ("a", "b"):
         candidates = spread_join(candidates, lists.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}", "left")
     n_listed = F.zeroifnull(F.array_size(F.array_intersect("baskets_a", "baskets_b")))
@@ -81,7 +83,7 @@ def _ordinary_pairs(members: DataFrame) -> DataFrame:
 
 def _unlisted_pairs(unlisted: DataFrame, listed: DataFrame) -> DataFrame:
     """A row for every bulk basket and pair of its items of which at least one does not list it."""
-    partners = stack([listed.withColumn("is_listed", F.lit(True)), unlisted.withColumn("is_listed", F.lit(False))])
+    partners = union_all([listed.withColumn("is_listed", F.lit(True)), unlisted.withColumn("is_listed", F.lit(False))])
     return (
         fan_out_join(partners.withColumnRenamed("item", "partner"), unlisted, "basket")
         .filter(F.col("is_listed") | (F.col("item") < F.col("partner")))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import whole_quotient
 from tillroll.operators.joins import attach
-from tillroll.operators.weights import stack, value_counts
+from tillroll.operators.reshape import union_all
+from tillroll.operators.weights import value_counts
 from tillroll.workspace import materialize
 
 MAX_BLOCKS = 2**18
@@ -71,7 +72,7 @@ def trim_extremes(
         progress = materialize(progress)
         settled.append(progress.filter("settled"))
         unsettled = progress.filter(~F.col("settled")).select(*unsettled.columns)
-    return stack(settled).select(
+    return union_all(settled).select(
         *groups,
         "n_values",
         "n_kept",

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import CENT, MONEY_TOTAL, total_or_zero
 from tillroll.operators.joins import fan_out_join, spread_join
+from tillroll.operators.reshape import union_all
 from tillroll.operators.shares import MIN_PERCENT, fold_minor
-from tillroll.operators.weights import stack, tally
+from tillroll.operators.weights import tally
 from tillroll.plans.shipping import stated_payments
 from tillroll.sources.shop import Shop, Source, open_shop
 
@@ -60,7 +61,7 @@ def order_accounts(items: DataFrame, payments: DataFrame) -> DataFrame:
     charges = items.select("order_id", (F.zeroifnull("price") + F.zeroifnull("freight")).alias("charge"))
     receipts = payments.select("order_id", F.zeroifnull("amount").alias("receipt"))
     return (
-        stack([charges, receipts])
+        union_all([charges, receipts])
         .filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(

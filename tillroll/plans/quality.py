@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillroll.operators.weights import stack, tally
+from tillroll.operators.reshape import summary_rows, union_all
+from tillroll.operators.weights import tally
 from tillroll.sources.schemas import REPORT_SCHEMAS, TEXT
 from tillroll.sources.shop import Source, open_shop
 
@@ -19,7 +20,7 @@ def table_check(spark: SparkSession, source: Source) -> DataFrame:
     Raises ``SchemaError``, naming table and column, if a declared column is missing or unusable.
     """
     shop = open_shop(spark, source)
-    return stack(
+    return union_all(
         profile_columns(shop.table(name)).select(F.lit(name).alias("table_name"), "*") for name in REPORT_SCHEMAS
     )
 
@@ -40,7 +41,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
             (n_rows - F.count("*")).alias("n_repeated_rows"),
         )
 
-    return _as_rows(tally(table, *table.columns, count="_copies"), [profile(field) for field in table.schema])
+    return summary_rows(tally(table, *table.columns, count="_copies"), [profile(field) for field in table.schema])
 
 
 def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,14 +66,14 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
         "seller_id": [("items", "sellers")],
         "category": [("products", "labels")],
     }
-    return stack(_audit_links(tables, key, links) for key, links in links_by_key.items())
+    return union_all(_audit_links(tables, key, links) for key, links in links_by_key.items())
 
 
 def _audit_links(tables: Mapping[str, DataFrame], key: str, links: Sequence[tuple[str, str]]) -> DataFrame:
     """Links on the same key share one shuffle."""
     names = sorted({name for link in links for name in link})
     rows_per_key = (
-        stack(tables[name].select(key, F.lit(number).alias("table")) for number, name in enumerate(names))
+        union_all(tables[name].select(key, F.lit(number).alias("table")) for number, name in enumerate(names))
         .groupBy(key)
         .agg(*(F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(names)))
     )
@@ -89,13 +90,8 @@ def _audit_links(tables: Mapping[str, DataFrame], key: str, links: Sequence[tupl
             _sum_where(has_key, left * right).alias("n_joined"),
         )
 
-    return _as_rows(rows_per_key, [audit(*link) for link in links])
+    return summary_rows(rows_per_key, [audit(*link) for link in links])
 
 
 def _sum_where(condition: Column, count: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, count)))
-
-
-def _as_rows(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
-    """Compute several structs of aggregates in one pass and return a row for each."""
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

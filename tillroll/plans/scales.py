@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.color_scale import cell_anchors, color_scale, with_color
 from tillroll.operators.joins import spread_join
-from tillroll.operators.weights import repeat_rows, stack, value_counts
+from tillroll.operators.reshape import summary_rows, union_all
+from tillroll.operators.weights import repeat_rows, value_counts
 from tillroll.plans.payments import payment_values
 from tillroll.plans.sales import monthly_sales
 from tillroll.plans.shipping import charged_items, stated_payments
+from tillroll.session import shuffle_width
 from tillroll.sources.shop import Source, open_shop
 from tillroll.workspace import materialize
 
@@ -22,14 +24,14 @@ def numeric_profile(spark: SparkSession, source: Source) -> DataFrame:
     an amount once per item and row of its order, so the values are weighted by those counts.
     """
     shop = open_shop(spark, source)
-    cells = stack(
+    cells = union_all(
         rows.select("order_id", F.lit(name).alias("column_name"), F.col(name).alias("cell"))
         for name, rows in {"freight": charged_items(shop), "amount": stated_payments(shop)}.items()
     )
     is_freight = F.col("column_name") == "freight"
     order_rows = F.count_if(F.col("column_name").isNull())
     repeats = (
-        stack([cells, shop.orders.select("order_id")])
+        union_all([cells, shop.orders.select("order_id")])
         .groupBy("order_id")
         .agg(
             (F.count_if(~is_freight) * order_rows).alias("freight_copies"),
@@ -59,9 +61,10 @@ def approx_numeric_profile(spark: SparkSession, source: Source, rank_error: floa
             )
             for name in columns
         ]
-        return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+        # One task merges the sketches, so their number is tied to the cluster and not to the input's splits.
+        return summary_rows(table.coalesce(shuffle_width(spark)), summaries)
 
-    return stack([profile(shop.items, "price", "freight"), profile(shop.payments, "amount")])
+    return union_all([profile(shop.items, "price", "freight"), profile(shop.payments, "amount")])
 
 
 def payment_color_scale(spark: SparkSession, source: Source) -> DataFrame:

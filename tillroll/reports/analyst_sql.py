@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from tillroll.reports.workbook import export_sheets, manifest_of
 from tillroll.session import side_session
 from tillroll.sinks.report import Report
 from tillroll.sources.database import Database
-from tillroll.sources.schemas import REPORT_SCHEMAS, TIME
+from tillroll.sources.schemas import REPORT_SCHEMAS, TIME, stored_name
 from tillroll.sources.shop import Source, open_shop
 from tillroll.workspace import new_folder
 
@@ -51,7 +50,10 @@ _QUOTED_OR_COMMENT = re.compile(r"""('[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/)""", re.
 
 
 class ShopSql:
-    """Runs PostgreSQL-flavoured queries over a shop, in a session that leaves the caller's untouched."""
+    """Runs PostgreSQL-flavoured queries over a shop, in a session that leaves the caller's untouched.
+
+    Tables and columns go by the names they have in the source, so existing statements need no editing.
+    """
 
     def __init__(self, spark: SparkSession, source: Source):
         shop = open_shop(spark, source).checked(REPORT_SCHEMAS)
@@ -60,11 +62,13 @@ class ShopSql:
             "CREATE TEMPORARY FUNCTION interval_seconds(span INTERVAL DAY TO SECOND) RETURN CAST(span AS DECIMAL(18,6))"
         )
         shared_views = spark.conf.get("spark.sql.globalTempDatabase")
-        for table in REPORT_SCHEMAS:
+        for table, schema in REPORT_SCHEMAS.items():
+            view = stored_name(shop.names, table).rpartition(".")[2]
+            columns = [stored_name(shop.names, table, column) for column in schema.names]
             # A global view is the one way to hand a DataFrame to another session.
             handover = f"{table}_{uuid.uuid4().hex}"
-            shop.table(table).createGlobalTempView(handover)
-            self._session.table(f"{shared_views}.{handover}").createTempView(table)
+            shop.table(table).toDF(*columns).createGlobalTempView(handover)
+            self._session.table(f"{shared_views}.{handover}").createTempView(view)
             spark.catalog.dropGlobalTempView(handover)
 
     def query(self, statement: str) -> DataFrame:
@@ -82,12 +86,18 @@ def to_spark_sql(statement: str) -> str:
     return "".join(piece.replace("\\", "\\\\") if piece.startswith("'") else piece for piece in pieces)
 
 
-def read_statements(folder: Traversable) -> dict[str, str]:
-    """The text of every ``<name>.sql`` in a local folder, by name."""
-    found = sorted((entry for entry in folder.iterdir() if entry.name.endswith(".sql")), key=lambda entry: entry.name)
+def read_statements(folder: str | None = None) -> dict[str, str]:
+    """The text of every ``<name>.sql`` in a local folder, or of the packaged statements, by name."""
+    entries = (Path(folder) if folder else files(__package__) / "statements").iterdir()
+    found = sorted((entry for entry in entries if entry.name.endswith(".sql")), key=lambda entry: entry.name)
     return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in found}
 
 
+def sql_query(spark: SparkSession, source: Source, statement: str | None = None) -> DataFrame:
+    """The rows of one statement, by default the packaged one on how far ahead of their promise orders arrive."""
+    return ShopSql(spark, source).query(statement or read_statements()["promise_margin_by_quarter"])
+
+
 def sql_report(
     spark: SparkSession,
     source: Source | Database,
@@ -100,7 +110,7 @@ def sql_report(
     If ``source`` is a ``Database``, it gets the statements unchanged and runs them itself.
     """
     if not isinstance(statements, Mapping):
-        statements = read_statements(Path(statements) if statements else files(__package__) / "statements")
+        statements = read_statements(statements)
     query = partial(source.query, spark) if isinstance(source, Database) else ShopSql(spark, source).query
     # Every statement is analysed first, so that a mistake in one shows before any sheet is computed.
     results = {name: query(statement) for name, statement in statements.items()}

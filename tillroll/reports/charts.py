@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_label
 from tillroll.functions.text import money_text, percent_text, plain_text
-from tillroll.operators.weights import stack
+from tillroll.operators.reshape import union_all
 from tillroll.plans.baskets import basket_size_vs_value
 from tillroll.plans.categories import top_canceled_categories
 from tillroll.plans.delivery import delivery_delay_by_state
@@ -54,7 +54,7 @@ def chart_report(spark: SparkSession, source: Source, output: str | None = None)
             F.col(y).cast("double").alias("y"),
         )
 
-    return stack(
+    return union_all(
         [
             marks("horizontal_bar", "avg_delay_days", label=F.col("state")),
             marks("vertical_bar", "canceled_orders", label=F.col("category_name")),
@@ -104,7 +104,7 @@ def chart_data_export(spark: SparkSession, source: Source, output: str | None =
     report = Report(spark, f"{output or new_folder(spark, 'chart_data_export')}/exports/chart_data", CSV)
     report.export({name: partial(dataset.formatted, spark, shop) for name, dataset in READABLE_DATASETS.items()})
     stored = report.read()
-    return stack(
+    return union_all(
         stored[name].select(
             F.lit(name).alias("dataset"),
             (F.col(dataset.label) if dataset.label else F.lit(None)).alias("label"),

@@ -1,7 +1,7 @@
 -- How many days ahead of their promise orders arrive, by quarter of purchase.
 SELECT date_trunc('quarter', purchased_at) AS quarter,
        count(*) AS n_orders,
-       round((avg(extract(epoch FROM promised_at - delivered_at)) / 86400)::numeric, 1) AS days_to_spare
+       (avg(extract(epoch FROM promised_at - delivered_at)) / 86400)::numeric(8, 1) AS days_to_spare
 FROM shop_orders
 WHERE delivered_at IS NOT NULL
 GROUP BY 1

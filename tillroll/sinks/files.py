@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_RECORD_NAME = re.compile(r"(\d+)\.json")
-
 
 class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
@@ -27,6 +25,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -58,18 +59,31 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON records in a folder. Records are only ever added; the highest one is current."""
+    """JSON records in a folder, numbered from 1 without gaps. Records are only ever added."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def last_number(self) -> int:
-        """The number of the newest record, 0 if there is none."""
-        matches = map(_RECORD_NAME.fullmatch, self._folder.names())
-        return max((int(match[1]) for match in matches if match), default=0)
+        """The number of the newest record, 0 if there is none. It bisects, as a stream's journal is long to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.holds(_record_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def read(self, number: int) -> Any:
-        return json.loads(self._folder.read_text(f"{number:08d}.json"))
+        return json.loads(self._folder.read_text(_record_name(number)))
+
+    def add(self, record: Any, number: int | None = None) -> int:
+        """Add the next record and return its number. Given a ``number``, fail if that one is taken."""
+        number = number or self.last_number() + 1
+        self._folder.publish_text(_record_name(number), json.dumps(record, indent=1))
+        return number
+
 
-    def add(self, number: int, record: Any) -> None:
-        self._folder.publish_text(f"{number:08d}.json", json.dumps(record, indent=1))
+def _record_name(number: int) -> str:
+    return f"{number:08d}.json"

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.weights import stack
+from tillroll.operators.reshape import union_all
 from tillroll.session import run_together
 from tillroll.sinks.files import Folder, Journal
 from tillroll.sinks.formats import PARQUET, FileFormat
@@ -70,8 +70,7 @@ class Report:
         export resumes. Without a snapshot everything is written anew.
         """
         names = sheet_names(datasets)
-        run = self._runs.last_number() + 1
-        self._runs.add(run, {"snapshot": snapshot})
+        run = self._runs.add({"snapshot": snapshot})
 
         def finish(name: str) -> Sheet:
             table = self.table(names[name])
@@ -87,7 +86,7 @@ class Report:
 
         finished = run_together(self.spark, [partial(finish, name) for name in datasets], workers)
         sheets = [sheet for name, sheet in zip(datasets, finished) if sheet.n_rows or name not in drop_if_empty]
-        self._manifests.add(run, [asdict(sheet) for sheet in sheets])
+        self._manifests.add([asdict(sheet) for sheet in sheets])
         log.info("Published %s: %d sheets, %d rows", self.folder, len(sheets), sum(sheet.n_rows for sheet in sheets))
         return sheets
 
@@ -129,7 +128,7 @@ def sheet_names(names: Iterable[str]) -> dict[str, str]:
 
 def count_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """``name``, ``sheet_name`` and ``n_rows`` of every dataset, without writing any."""
-    return stack(
+    return union_all(
         datasets[name].agg(F.lit(name).alias("name"), F.lit(sheet).alias("sheet_name"), F.count("*").alias("n_rows"))
         for name, sheet in sheet_names(datasets).items()
     )

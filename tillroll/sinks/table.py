@@ -24,33 +24,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.joins import spread_join
 from tillroll.sinks.files import Folder, Journal
 from tillroll.sinks.formats import FORMATS, PARQUET, FileFormat
 
-WRITE = "write"
+MAX_UPSERTS = 32
+
+_WRITE = "write"
 _NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders and whatever its writer noted about it."""
+    """One state of a table: all a reader needs, and whatever its writer noted about it."""
 
     number: int
     file_format: str
     schema: dict[str, Any]
+    keys: list[str]
     parts: list[str]
     note: dict[str, Any]
 
 
 class Table:
-    """A table in ``folder``, optionally split into one subfolder per value of ``split_by``."""
+    """The table in ``folder``. Only writers need the other arguments.
+
+    ``split_by`` gives each value of that column a subfolder of its own. With ``keys``, a row takes
+    the place of any earlier row with the same keys.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, split_by: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        folder: str,
+        split_by: str | None = None,
+        keys: Sequence[str] = (),
+        file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.split_by = split_by
+        self.keys = list(keys)
         self.file_format = file_format
         self._versions = Journal(spark, f"{self.folder}/_versions")
 
@@ -62,9 +76,30 @@ class Table:
     def version(self, number: int) -> Version:
         return Version(**self._versions.read(number))
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect them."""
-        return self._read_writes(version).drop(WRITE)
+    def read(self, version: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not affect them.
+
+        Of a table with keys, ``matching`` picks the rows whose keys it holds before any are shuffled.
+        """
+        version = version or self.current()
+        if version is None:
+            raise FileNotFoundError(f"no table has been written to {self.folder}")
+        columns = StructType.fromJson(version.schema)
+        file_format = FORMATS[version.file_format]
+        rows = self.spark.read.load(
+            [f"{self.folder}/{part}" for part in version.parts],
+            file_format.name,
+            StructType([*columns]).add(_WRITE, "string"),
+            basePath=self.folder,
+            **file_format.read_options,
+        )
+        if matching is not None:
+            rows = spread_join(rows, matching.select(*version.keys), version.keys, "left_semi", null_safe=True)
+        if version.keys:
+            values = F.struct(*(name for name in columns.names if name not in version.keys))
+            newest = rows.groupBy(*version.keys).agg(F.max_by(values, _WRITE).alias("newest"))
+            rows = newest.select(*version.keys, "newest.*")
+        return rows.to(columns.toNullable())
 
     def read_newest_write(self, version: Version) -> DataFrame:
         """Only the rows that ``version`` added."""
@@ -79,6 +114,15 @@ class Table:
         """Add ``rows``; existing files are not touched."""
         return self.publish(self.stage(rows, keep=lambda part: True), **note)
 
+    def upsert(self, rows: DataFrame, max_upserts: int = MAX_UPSERTS, **note: Any) -> Version:
+        """Store ``rows``, at most one per key, in a table with keys.
+
+        Only these rows are written, and readers take each key's newest row. After ``max_upserts``
+        the table is rewritten as one, which bounds the readers' work.
+        """
+        version = self.append(rows, **note)
+        return self.replace(self.read(version), **note) if len(version.parts) > max_upserts else version
+
     def replace_splits(self, rows: DataFrame, splits: Collection[str | None], **note: Any) -> Version:
         """Make ``rows`` the content of ``splits``, keeping the other splits' files.
 
@@ -93,20 +137,20 @@ class Table:
         if kept and StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.folder}")
         number = current.number + 1 if current else 1
-        write = f"{WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
+        write = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
         if self.split_by:
             # Rebalancing gives a small split one file and spreads a large one over many tasks.
             writer = rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by)
         else:
             writer = rows.write
-        writer.format(self.file_format.name).options(**self.file_format.write_options).save(f"{self.folder}/{write}")
+        writer.save(f"{self.folder}/{write}", self.file_format.name, **self.file_format.write_options)
         parts = self._splits_in(write) if self.split_by else [write]
-        return Version(number, self.file_format.name, rows.schema.jsonValue(), kept + parts, note={})
+        return Version(number, self.file_format.name, rows.schema.jsonValue(), self.keys, kept + parts, note={})
 
     def publish(self, staged: Version, **note: Any) -> Version:
         """Put a staged version in force. Fails if another writer has published since it was staged."""
         version = dataclasses.replace(staged, note=note)
-        self._versions.add(version.number, dataclasses.asdict(version))
+        self._versions.add(dataclasses.asdict(version), version.number)
         return version
 
     def superseded(self, oldest_needed: Version | None = None) -> list[str]:
@@ -114,66 +158,25 @@ class Table:
         version = oldest_needed or self.current()
         if version is None:
             return []
-        unused = []
+        folders = []
         for write in Folder(self.spark, self.folder).names():
-            if not write.startswith(f"{WRITE}=") or _number_of(write) > version.number or write in version.parts:
-                continue
-            partly_used = any(part.startswith(f"{write}/") for part in version.parts)
-            unused += [part for part in self._splits_in(write) if part not in version.parts] if partly_used else [write]
-        return [f"{self.folder}/{part}" for part in unused]
-
-    def _read_writes(self, version: Version | None) -> DataFrame:
-        """The rows, each with the name of the write that stored it; names sort by age."""
-        version = version or self.current()
-        if version is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder}")
-        schema = StructType.fromJson(version.schema).add(WRITE, "string")
-        file_format = FORMATS[version.file_format]
-        reader = self.spark.read.format(file_format.name).schema(schema)
-        reader = reader.options(basePath=self.folder, **file_format.read_options)
-        return reader.load([f"{self.folder}/{part}" for part in version.parts]).to(schema.toNullable())
+            if write.startswith(f"{_WRITE}=") and _number_of(write) <= version.number:
+                is_split = any(part.startswith(f"{write}/") for part in version.parts)
+                folders += self._splits_in(write) if is_split else [write]
+        return [f"{self.folder}/{folder}" for folder in folders if folder not in version.parts]
 
     def _splits_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.folder}/{write}").names() if "=" in name]
 
 
-class KeyedTable(Table):
-    """A table with one row per key, for frequent small updates.
-
-    An upsert stores only the changed rows and readers take each key's newest row. Every
-    ``max_writes`` upserts the table is rewritten as one, which bounds the readers' work.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_writes: int = 32):
-        super().__init__(spark, folder)
-        self.keys = list(keys)
-        self.max_writes = max_writes
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        return self._newest(self._read_writes(version))
-
-    def upsert(self, rows: DataFrame, **note: Any) -> Version:
-        """Store ``rows``, at most one per key, in place of earlier rows with the same keys."""
-        version = self.append(rows, **note)
-        if len(version.parts) > self.max_writes:
-            return self.replace(self.read(version), **note)
-        return version
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != WRITE]
-        values = F.struct(*(name for name in columns if name not in self.keys))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, WRITE).alias("newest"))
-        return newest.select(*self.keys, "newest.*").select(*columns)
-
-
 def store(rows: DataFrame, folder: str, split_by: str | None = None) -> DataFrame:
     """Make ``rows`` the table in ``folder`` and return the stored rows."""
     table = Table(rows.sparkSession, folder, split_by)
     return table.read(table.replace(rows))
 
 
-def _number_of(write: str) -> int:
-    return int(write.removeprefix(f"{WRITE}=").partition("-")[0])
+def _number_of(part: str) -> int:
+    return int(part.removeprefix(f"{_WRITE}=").partition("-")[0])
 
 
 def _split_of(part: str) -> str | None:

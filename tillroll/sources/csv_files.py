@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillroll.workspace import materialize
 # A file is named for its table, with an optional number or date: shop_orders_2025-01-31.csv.
 _AFTER_TABLE_NAME = r"([_-][0-9].*|\..*)"
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _SPLIT = ["file_name", "offset"]
 
 
@@ -24,15 +27,19 @@ def stage_csv_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """
     staged = Table(spark, f"{output}/shop_import_lines")
     current = staged.current()
-    lines = spark.read.text(str(inbox), pathGlobFilter="*.csv*").select(
-        "_metadata.file_name",
+    # Spark reports names as in a URI, where a plus is not a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    files = spark.read.load(str(inbox), "binaryFile", pathGlobFilter="*.csv*").select("path", file_name)
+    if current:
+        files = files.join(staged.read(current).select("file_name").distinct(), "file_name", "left_anti")
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
+    lines = spark.read.text(paths).select(
+        file_name,
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("place"),
         F.try_validate_utf8("value").alias("line_text"),
     )
-    if current:
-        lines = spread_join(lines, staged.read(current).select("file_name").distinct(), "file_name", "left_anti")
     lines = materialize(lines)
 
     n_staged = current.note["n_lines"] if current else 0

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.schemas import TIME, conform, stored_fields
+from tillroll.sources.schemas import TIME, Names, stored_fields, stored_name
 
 # Environment variables that locate the database, with their defaults. DB_PASSWORD has none.
 CONNECTION_DEFAULTS = {"DB_HOST": "localhost", "DB_PORT": "5432", "DB_NAME": "postgres", "DB_USER": "postgres"}
@@ -50,10 +50,8 @@ class Database:
         body = statement.strip().rstrip(";")
         return spark.read.jdbc(self.url, f"({body}\n) answer", properties=self.properties())
 
-    def read_table(
-        self, spark: SparkSession, table: str, slices: int = 4, names: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """A shop table in its declared schema, read as ``slices`` ranges of its first column.
+    def read_table(self, spark: SparkSession, table: str, slices: int = 4, names: Names = None) -> DataFrame:
+        """The stored columns behind a shop table, read as ``slices`` ranges of the first of them.
 
         Times cross the connection as text: as JDBC timestamps they would pass through the JVM's
         time zone, which has no place for the hour that daylight saving skips. Each slice is its own
@@ -61,8 +59,7 @@ class Database:
         """
         if slices < 1:
             raise ValueError("slices must be at least 1")
-        names = names or {}
-        relation = _table_name(names.get(table, table))
+        relation = _table_name(stored_name(names, table))
         whole = spark.read.jdbc(self.url, relation, properties=self.properties())
         fields = stored_fields(whole.schema, table, names).values()
         times = [field.name for field in fields if field.dataType == TIME]
@@ -75,7 +72,7 @@ class Database:
         rows = spark.read.jdbc(
             self.url, f"(SELECT {selected} FROM {relation}) source", predicates=ranges, properties=self.properties()
         )
-        return conform(rows.withColumns({name: rows[f"`{name}`"].cast(TIME) for name in times}), table, names)
+        return rows.withColumns({name: rows[f"`{name}`"].cast(TIME) for name in times})
 
     def _boundaries(self, spark: SparkSession, relation: str, key: str, slices: int) -> list:
         """Fewer than ``slices`` keys that cut the table into equal shares, in the database's order.

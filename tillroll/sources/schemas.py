@@ -56,22 +56,29 @@ SCHEMAS = {
     "shop_import_lines": _schema(line_id=ID, file_name=TEXT, table_name=TEXT, line_no=ID, line_text=TEXT),
 }
 
+# Maps "table" and "table.column" to what a source calls them, where that differs.
+Names = Mapping[str, str] | None
+
 
 class SchemaError(ValueError):
     """A table is missing, lacks a declared column or holds it in an unusable type."""
 
 
-def stored_fields(stored: T.StructType, table: str, names: Mapping[str, str] | None = None) -> dict[str, T.StructField]:
+def stored_name(names: Names, table: str, column: str | None = None) -> str:
+    """What the source calls a declared table, or one of its columns."""
+    return (names or {}).get(f"{table}.{column}" if column else table, column or table)
+
+
+def stored_fields(stored: T.StructType, table: str, names: Names = None) -> dict[str, T.StructField]:
     """The stored field behind each declared column of ``table``, found whatever its case.
 
-    ``names`` maps ``table.column`` to the name the source uses for it. A ``SchemaError`` reports all
-    of the table's problems together.
+    A ``SchemaError`` reports all of the table's problems together.
     """
     by_name = {field.name.lower(): field for field in stored}
     fields, problems = {}, []
     for declared in SCHEMAS[table]:
         qualified = f"{table}.{declared.name}"
-        field = fields[declared.name] = by_name.get((names or {}).get(qualified, declared.name).lower())
+        field = fields[declared.name] = by_name.get(stored_name(names, table, declared.name).lower())
         if field is None:
             problems.append(f"{qualified} is missing")
         elif not _can_stand_for(field.dataType, declared):
@@ -81,7 +88,7 @@ def stored_fields(stored: T.StructType, table: str, names: Mapping[str, str] | N
     return fields
 
 
-def conform(stored: DataFrame, table: str, names: Mapping[str, str] | None = None) -> DataFrame:
+def conform(stored: DataFrame, table: str, names: Names = None) -> DataFrame:
     """The declared columns of ``table`` in their declared types; other columns are left out."""
     if stored.schema == SCHEMAS[table] and not names:
         return stored

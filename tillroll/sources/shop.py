@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.errors import AnalysisException
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sinks.table import Table, Version
 from tillroll.sources.database import Database
-from tillroll.sources.schemas import SchemaError, conform
+from tillroll.sources.schemas import Names, SchemaError, conform, stored_name
 
 _NO_SUCH_TABLE = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -20,31 +20,33 @@ _NO_SUCH_TABLE = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_
 class Shop:
     """The shop's tables, each opened on first use and checked against its declared schema.
 
-    ``load`` returns the stored table of a given name. ``names`` adapts a source that calls things
+    ``load`` returns the stored table for a declared name. ``names`` adapts a source that calls things
     differently: ``{"shop_orders": "orders", "shop_orders.status": "order_status"}``. ``describe``
-    returns a text that changes whenever one of the named stored tables does.
+    returns a text that changes whenever one of the given tables does.
     """
 
     def __init__(
         self,
         load: Callable[[str], DataFrame],
-        names: Mapping[str, str] | None = None,
-        describe: Callable[[list[str]], str] | None = None,
+        names: Names = None,
+        describe: Callable[[Iterable[str]], str] | None = None,
     ):
+        self.names = names
         self._load = load
         self._describe = describe
-        self._names = dict(names or {})
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None) -> Shop:
+    def from_folder(cls, spark: SparkSession, folder: str, names: Names = None) -> Shop:
         """Parquet files or folders named ``<table>.parquet``."""
 
-        def path(name: str) -> str:
-            return f"{folder.rstrip('/')}/{name}.parquet"
+        def path(table: str) -> str:
+            return f"{folder.rstrip('/')}/{stored_name(names, table)}.parquet"
 
         return cls(
-            lambda name: spark.read.parquet(path(name)), names, lambda stored: _digest_files(spark, map(path, stored))
+            load=lambda table: spark.read.parquet(path(table)),
+            names=names,
+            describe=lambda tables: _digest_files(spark, map(path, tables)),
         )
 
     @classmethod
@@ -52,28 +54,25 @@ class Shop:
         """Tables that an extract or an import stored as ``folder/<table>``, each as it is when first used."""
 
         @cache
-        def pinned(name: str) -> tuple[Table, Version]:
-            table = Table(spark, f"{folder}/{name}")
-            if (version := table.current()) is None:
-                raise SchemaError(f"{name} is missing")
-            return table, version
+        def version(table: str) -> Version:
+            if (current := Table(spark, f"{folder}/{table}").current()) is None:
+                raise SchemaError(f"{table} is missing")
+            return current
 
         return cls(
-            lambda name: Table.read(*pinned(name)),
-            describe=lambda stored: " ".join(version.parts[-1] for _, version in map(pinned, stored)),
+            load=lambda table: Table(spark, f"{folder}/{table}").read(version(table)),
+            describe=lambda tables: " ".join(version(table).parts[-1] for table in tables),
         )
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None) -> Shop:
+    def from_catalog(cls, spark: SparkSession, namespace: str, names: Names = None) -> Shop:
         """Tables of one namespace of the session's catalog."""
-        return cls(lambda name: spark.table(f"{namespace}.{name}"), names)
+        return cls(lambda table: spark.table(f"{namespace}.{stored_name(names, table)}"), names)
 
     @classmethod
-    def from_database(
-        cls, spark: SparkSession, database: Database, names: Mapping[str, str] | None = None, slices: int = 4
-    ) -> Shop:
-        """Tables of a relational database, each read over ``slices`` connections."""
-        return cls(lambda table: database.read_table(spark, table, slices=slices, names=names))
+    def from_database(cls, spark: SparkSession, database: Database, names: Names = None, slices: int = 4) -> Shop:
+        """Tables of a relational database, each read in ``slices`` parallel ranges."""
+        return cls(lambda table: database.read_table(spark, table, slices, names), names)
 
     def replacing(self, **tables: DataFrame) -> Shop:
         """This shop with some tables swapped, as in ``shop.replacing(shop_orders=cleaned)``."""
@@ -83,12 +82,12 @@ class Shop:
         """A table by its declared name."""
         if table not in self._tables:
             try:
-                stored = self._load(self._names.get(table, table))
+                stored = self._load(table)
             except AnalysisException as error:
                 if error.getCondition() in _NO_SUCH_TABLE:
                     raise SchemaError(f"{table} is missing") from error
                 raise
-            self._tables[table] = conform(stored, table, self._names)
+            self._tables[table] = conform(stored, table, self.names)
         return self._tables[table]
 
     def checked(self, tables: Iterable[str]) -> Shop:
@@ -99,7 +98,7 @@ class Shop:
 
     def snapshot(self, tables: Iterable[str]) -> str | None:
         """A name for the present content of ``tables``, or None if the source cannot tell when they change."""
-        return self._describe([self._names.get(table, table) for table in tables]) if self._describe else None
+        return f"{self._describe(tables)} as {sorted((self.names or {}).items())}" if self._describe else None
 
     @property
     def orders(self) -> DataFrame:

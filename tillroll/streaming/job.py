@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sinks.table import KeyedTable, Table
+from tillroll.sinks.table import Table
 from tillroll.workspace import short_lived
 
 # State grows with the number of orders, so it is kept on disk and checkpointed as a change log.
@@ -69,8 +69,8 @@ class UpsertJob(StreamJob):
     keys: tuple[str, ...]
 
     @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", self.keys)
+    def table(self) -> Table:
+        return Table(self.spark, f"{self.folder}/table", keys=self.keys)
 
     def read(self) -> DataFrame:
         return self.table.read()

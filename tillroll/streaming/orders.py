@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.calendar import SECONDS_PER_HOUR, days_between, hour_of, hours_between, seconds_between
 from tillroll.maintenance.changes import is_deletion, last_changes
 from tillroll.operators.joins import spread_join
+from tillroll.operators.reshape import union_all
 from tillroll.operators.shares import share_of_total
-from tillroll.operators.weights import stack
 from tillroll.plans.lookups import has_status
 from tillroll.plans.status import count_statuses
-from tillroll.sinks.table import KeyedTable, Table
+from tillroll.sinks.table import Table
 from tillroll.sources.schemas import CANCELED, DELIVERED, SHIPPED, TIME, UNAVAILABLE
 from tillroll.streaming.job import StreamJob, UpsertJob, holds_batch
 from tillroll.workspace import materialize
@@ -26,7 +26,7 @@ class StatusCounts(StreamJob):
         super().__init__(spark, folder, interval)
         self.counts = Table(spark, f"{self.folder}/counts")
         self.starting_orders = Table(spark, f"{self.folder}/starting_orders")
-        self.last_changes = KeyedTable(spark, f"{self.folder}/last_changes", ["order_id"])
+        self.last_changes = Table(spark, f"{self.folder}/last_changes", keys=["order_id"])
 
     def start(self, changes: DataFrame, orders: DataFrame) -> StreamingQuery:
         """Follow ``changes``. ``orders`` is the state before them; it is read on the first start only."""
@@ -42,8 +42,8 @@ class StatusCounts(StreamJob):
         if holds_batch(self.last_changes, batch_id):
             return
         arrived = materialize(last_changes(batch, ["status"]))
-        known = self.last_changes.read() if self.last_changes.current() else arrived.filter(F.lit(False))
-        before = materialize(known.join(arrived, "order_id", "left_semi"))
+        is_first = self.last_changes.current() is None
+        before = arrived.filter(F.lit(False)) if is_first else materialize(self.last_changes.read(matching=arrived))
         after = last_changes(arrived.unionByName(before), ["status"])
         # The counts go first: they are worked out from the last changes as those stood before this batch.
         if not holds_batch(self.counts, batch_id):
@@ -56,8 +56,12 @@ class StatusCounts(StreamJob):
         starting_rows = spread_join(self.starting_orders.read(), first_changed, "order_id", "left_semi")
         moves = [(starting_rows, -1), (before.filter(~is_deletion()), -1), (after.filter(~is_deletion()), 1)]
         steps = [rows.select("status", F.lit(step).alias("status_count")) for rows, step in moves]
-        counts = stack([self.counts.read(), *steps]).groupBy("status").agg(F.sum("status_count").alias("status_count"))
-        return counts.filter(F.col("status_count") > 0)
+        return (
+            union_all([self.counts.read(), *steps])
+            .groupBy("status")
+            .agg(F.sum("status_count").alias("status_count"))
+            .filter(F.col("status_count") > 0)
+        )
 
 
 class HourlyChanges(UpsertJob):
@@ -102,31 +106,33 @@ class TransitTimes(UpsertJob):
 class OverdueOrders(StreamJob):
     """Open orders whose promise has passed, by the clock of the newest change read so far.
 
-    The table holds all open orders with a promise, so one falls due without a change of its own.
-    Closed orders leave it, which keeps it small enough to rewrite as the clock moves.
+    The table holds the open orders in two lists, ``overdue`` and ``awaited``, so an order falls due
+    without a change of its own. Closed orders leave it, which keeps it small enough to rewrite as the
+    clock moves.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
-        self.open_orders = Table(spark, f"{self.folder}/open_orders")
+        self.open_orders = Table(spark, f"{self.folder}/open_orders", split_by="list")
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow ``changes``."""
         return self._start(last_changes(changes, ["status", "delivered_at", "promised_at"]))
 
     def read(self) -> DataFrame:
-        return self.open_orders.read().filter(F.col("overdue_days") > 0)
+        return self.open_orders.read().filter(F.col("list") == "overdue").drop("list")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
         closed = is_deletion() | has_status(DELIVERED) | has_status(CANCELED) | has_status(UNAVAILABLE)
-        awaited = ~closed & F.col("delivered_at").isNull() & F.col("promised_at").isNotNull()
-        still_open = changed.filter(awaited).select("order_id", "status", "promised_at")
+        is_open = ~closed & F.col("delivered_at").isNull() & F.col("promised_at").isNotNull()
+        still_open = changed.filter(is_open).select("order_id", "status", "promised_at")
         stored = self.open_orders.current()
         if stored:
             unchanged = self.open_orders.read(stored).join(changed, "order_id", "left_anti")
-            still_open = unchanged.drop("overdue_days").unionByName(still_open)
+            still_open = unchanged.select(*still_open.columns).unionByName(still_open)
         earlier_clock = F.lit(stored.note["clock"] if stored else None).cast(TIME)
         clock = changed.agg(F.greatest(F.max("changed_at"), earlier_clock).cast("string")).first()[0]
         overdue_days = days_between("promised_at", F.lit(clock).cast(TIME))
-        self.open_orders.replace(still_open.withColumn("overdue_days", overdue_days), clock=clock, batch_id=batch_id)
+        standing = {"overdue_days": overdue_days, "list": F.when(overdue_days > 0, "overdue").otherwise("awaited")}
+        self.open_orders.replace(still_open.withColumns(standing), clock=clock, batch_id=batch_id)

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.calendar import month_label
 from tillroll.functions.numbers import total
-from tillroll.operators.joins import spread_join
 from tillroll.plans.lookups import dated_orders, item_totals, order_places
-from tillroll.sinks.table import KeyedTable, Table
+from tillroll.sinks.table import Table
 from tillroll.sources.shop import Shop
 from tillroll.streaming.job import StreamJob, holds_batch
 from tillroll.workspace import materialize
@@ -24,7 +23,7 @@ class StateSales(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self.places = Table(spark, f"{self.folder}/order_places")
-        self.totals = KeyedTable(spark, f"{self.folder}/totals", PLACE)
+        self.totals = Table(spark, f"{self.folder}/totals", keys=PLACE)
 
     def start(self, items: DataFrame, shop: Shop) -> StreamingQuery:
         """Follow ``items``. The shop's orders and customers are joined once, on the first start."""
@@ -48,8 +47,7 @@ class StateSales(StreamJob):
             .transform(_add_up)
         )
         if self.totals.current():
-            so_far = spread_join(self.totals.read(), sold.select(*PLACE), PLACE, "left_semi", null_safe=True)
-            sold = _add_up(sold.unionByName(so_far))
+            sold = _add_up(sold.unionByName(self.totals.read(matching=sold)))
         self.totals.upsert(sold, batch_id=batch_id)
 
 
