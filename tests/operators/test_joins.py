@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, rows_of, settings
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import AS_IF_LARGE, executed_steps
 from tillroll.operators.joins import attach, fan_out_join, spread_join
 from tillroll.operators.weights import repeat_rows, tally
+from tillroll.session import changed_settings
 
 
 def keyed(spark, name, n, seed):
@@ -48,7 +49,7 @@ def test_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark):
             "skew=true" in step for step in executed_steps(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("n"))))
         )
 
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         assert not is_split(facts.join(lookup, "key"))
         assert is_split(spread_join(facts, lookup, "key"))
 

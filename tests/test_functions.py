@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import rows_of, settings
+from tests.support.compare import rows_of
 from tillroll.functions import calendar, numbers, text
+from tillroll.session import changed_settings
 
 
 def apply(spark, expression, kind, values):
@@ -18,7 +19,7 @@ def apply(spark, expression, kind, values):
 @pytest.mark.parametrize("zone", ["UTC", "America/Asuncion", "Asia/Kathmandu"])
 def test_wall_clock_functions_ignore_the_session_zone(spark, zone):
     skipped, next_day = datetime(2023, 10, 1, 0, 30), datetime(2023, 10, 2, 0, 30, 0, 1)
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         times = spark.createDataFrame([(skipped, next_day)], "a timestamp_ntz, b timestamp_ntz")
         result = times.select(
             calendar.month_label("a"),

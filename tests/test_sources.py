@@ -8,11 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import ask, assert_same_rows, rows_of, settings
+from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.databases import embedded_database
 from tillroll import Shop, open_shop
 from tillroll.maintenance.extract import extract_table
 from tillroll.plans.quality import table_check
+from tillroll.session import changed_settings
 from tillroll.sources.csv_files import stage_csv_files
 from tillroll.sources.database import Database
 from tillroll.sources.schemas import SCHEMAS, SchemaError, conform
@@ -113,7 +114,7 @@ def test_csv_files_are_numbered_across_splits_and_staged_once(spark, tmp_path):
     inbox.mkdir()
     texts = ["order_id,method,amount", "", *(f"{number},card,1.00" for number in range(500))]
     (inbox / "shop_payments_2025-01-31.csv").write_bytes("\r\n".join(texts).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         first = stage_csv_files(spark, inbox, output)
     expected = [(n, "shop_payments_2025-01-31.csv", "shop_payments", n, text) for n, text in enumerate(texts, start=1)]
     assert_same_rows(first, expected)

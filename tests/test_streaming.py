@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import ask, assert_same_rows, rows_of, settings
+from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.shops import awkward_tables, write_shop
 from tillroll import open_shop
+from tillroll.session import changed_settings
 from tillroll.sinks.table import Table
 from tillroll.sources.feeds import read_feed
 from tillroll.streaming.job import ON_DISK_STATE
@@ -41,7 +42,7 @@ def feed(spark, awkward_shop, tmp_path):
             pq.write_table(rows.take(order[number::3]), inbox / f"{number}.parquet")
         return read_feed(spark, inbox, table, files_per_batch=1)
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield open_feed
 
 
@@ -165,11 +166,12 @@ def test_every_payment_line_is_stored_exactly_once(spark, tmp_path, feed, run_wi
 
 
 def test_a_job_with_an_interval_keeps_running_with_its_state_on_disk(spark, tmp_path, feed):
-    query = TransitTimes(spark, tmp_path, interval="100 milliseconds").start(feed("shop_order_changes"))
+    query = TransitTimes(spark, tmp_path, "100 milliseconds", state_partitions=3).start(feed("shop_order_changes"))
     try:
         query.processAllAvailable()
         assert query.isActive
-        assert any("rocksdb" in name for name in query.recentProgress[0].stateOperators[0].customMetrics)
+        [state] = query.recentProgress[0].stateOperators
+        assert state.numShufflePartitions == 3 and any("rocksdb" in name for name in state.customMetrics)
     finally:
         query.stop()
     assert all(spark.conf.get(name, None) is None for name in ON_DISK_STATE)

@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_source_options(stream)
     stream.add_argument("--output", required=True)
     stream.add_argument("--interval", help='such as "5 minutes"; without it the job catches up and ends')
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
 
     command("superseded", _superseded).add_argument("folder", help="a table's or a report's folder")
     return parser
@@ -147,7 +148,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     spark = build_session()
     kind, inputs = STREAMS[arguments.job]
-    job = kind(spark, f"{arguments.output}/{arguments.job}", arguments.interval)
+    job = kind(spark, f"{arguments.output}/{arguments.job}", arguments.interval, arguments.state_partitions)
 
     def feed(table: str) -> DataFrame:
         return read_feed(spark, f"{arguments.inbox}/{table}", table)

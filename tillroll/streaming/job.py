@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import changed_settings
 from tillroll.sinks.table import Table
 from tillroll.workspace import short_lived
 
@@ -21,17 +25,19 @@ ON_DISK_STATE = {
 }
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together in ``folder``; starting it again resumes it.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it works off what
-    has arrived and ends, which suits a scheduler.
+    has arrived and ends, which suits a scheduler. State is divided into ``state_partitions`` for good
+    at the first start; the default is the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.interval = interval
+    spark: SparkSession
+    folder: str
+    interval: str | None = None
+    state_partitions: int | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -41,6 +47,9 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. After a failure Spark delivers the last batch again, under the same id."""
 
+    def _table(self, name: str, **layout: Any) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", **layout)
+
     def _start(self, rows: DataFrame) -> StreamingQuery:
         def apply(batch: DataFrame, batch_id: int) -> None:
             with short_lived():
@@ -48,16 +57,12 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        settings = {name: value for name, value in ON_DISK_STATE.items() if self.spark.conf.get(name, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies its session's settings as it starts, so they are needed only for that moment.
-        settings = rows.sparkSession.conf
-        borrowed = {name: value for name, value in ON_DISK_STATE.items() if settings.get(name, None) is None}
-        for name, value in borrowed.items():
-            settings.set(name, value)
-        try:
+        with changed_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
-        finally:
-            for name in borrowed:
-                settings.unset(name)
 
 
 class UpsertJob(StreamJob):
@@ -68,9 +73,9 @@ class UpsertJob(StreamJob):
 
     keys: tuple[str, ...]
 
-    @property
+    @cached_property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.folder}/table", keys=self.keys)
+        return self._table("table", keys=self.keys)
 
     def read(self) -> DataFrame:
         return self.table.read()

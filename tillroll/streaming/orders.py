@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +24,17 @@ from tillroll.workspace import materialize
 class StatusCounts(StreamJob):
     """Orders per status: the counts of a starting table, moved by each order's last change."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self.counts = Table(spark, f"{self.folder}/counts")
-        self.starting_orders = Table(spark, f"{self.folder}/starting_orders")
-        self.last_changes = Table(spark, f"{self.folder}/last_changes", keys=["order_id"])
+    @cached_property
+    def counts(self) -> Table:
+        return self._table("counts")
+
+    @cached_property
+    def starting_orders(self) -> Table:
+        return self._table("starting_orders")
+
+    @cached_property
+    def last_changes(self) -> Table:
+        return self._table("last_changes", keys=["order_id"])
 
     def start(self, changes: DataFrame, orders: DataFrame) -> StreamingQuery:
         """Follow ``changes``. ``orders`` is the state before them; it is read on the first start only."""
@@ -111,9 +119,9 @@ class OverdueOrders(StreamJob):
     clock moves.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self.open_orders = Table(spark, f"{self.folder}/open_orders", split_by="list")
+    @cached_property
+    def open_orders(self) -> Table:
+        return self._table("open_orders", split_by="list")
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow ``changes``."""

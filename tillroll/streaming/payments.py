@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,10 +37,13 @@ class OrderBalances(UpsertJob):
 class PaymentImport(StreamJob):
     """Lines of payment files, each appended exactly once to the payments or to the quarantine."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self.payments = Table(spark, f"{self.folder}/payments")
-        self.quarantine = Table(spark, f"{self.folder}/quarantine")
+    @cached_property
+    def payments(self) -> Table:
+        return self._table("payments")
+
+    @cached_property
+    def quarantine(self) -> Table:
+        return self._table("quarantine")
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Follow ``lines``; those meant for other tables are passed over."""

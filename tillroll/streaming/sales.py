@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +22,13 @@ PLACE = ("month", "state")
 class StateSales(StreamJob):
     """Items and sales per purchase month and state, as sold items arrive for orders that stand still."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        super().__init__(spark, folder, interval)
-        self.places = Table(spark, f"{self.folder}/order_places")
-        self.totals = Table(spark, f"{self.folder}/totals", keys=PLACE)
+    @cached_property
+    def places(self) -> Table:
+        return self._table("order_places")
+
+    @cached_property
+    def totals(self) -> Table:
+        return self._table("totals", keys=PLACE)
 
     def start(self, items: DataFrame, shop: Shop) -> StreamingQuery:
         """Follow ``items``. The shop's orders and customers are joined once, on the first start."""
