@@ -81,3 +81,8 @@ def test_repeat_rows_makes_many_copies_in_many_tasks(spark):
     repeated = repeat_rows(spark.createDataFrame(list(counts.items()), "name string, n long"), "n", chunk=10)
     assert_same_rows(repeated, [(name,) for name, n in counts.items() for _ in range(n)])
     assert largest_task_share(repeated) < 0.25
+
+
+def test_repeat_rows_spreads_a_small_table_of_moderate_counts(spark):
+    counts = spark.range(200, numPartitions=1).withColumn("n", F.lit(50))
+    assert largest_task_share(repeat_rows(counts, "n")) < 0.25

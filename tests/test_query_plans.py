@@ -7,9 +7,13 @@ from collections import Counter
 
 import pytest
 
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.parallel import side_by_side
 from tests.support.plans import AS_IF_LARGE, executed_steps
+from tillroll import open_shop
 from tillroll.jobs import batch_jobs
+from tillroll.maintenance.bucketing import bucket_tables
+from tillroll.plans.sales import monthly_sales
 from tillroll.plans.shipping import shipping_cost_range
 from tillroll.session import side_session
 
@@ -42,3 +46,10 @@ def test_filters_and_column_choice_reach_the_scan(large, awkward_shop):
     assert "(status,delivered)" in pushed
     assert "GreaterThanOrEqual(purchased_at" in pushed and "LessThan(purchased_at" in pushed
     assert "customer_id" not in columns and "promised_at" not in columns
+
+
+def test_bucketed_tables_meet_on_their_key_without_a_shuffle(large, awkward_shop):
+    bucketed = bucket_tables(large, open_shop(large, awkward_shop), "bucketed_shop", buckets=4)
+    assert_same_rows(monthly_sales(large, bucketed), rows_of(monthly_sales(large, awkward_shop)))
+    assert not any("hashpartitioning(order_id" in step for step in executed_steps(monthly_sales(large, bucketed)))
+    assert any("hashpartitioning(order_id" in step for step in executed_steps(monthly_sales(large, awkward_shop)))

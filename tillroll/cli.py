@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import batch_jobs
+from tillroll.maintenance.bucketing import bucket_tables
 from tillroll.maintenance.extract import extract_table
 from tillroll.session import build_session
 from tillroll.sinks.report import Report
@@ -79,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("inbox", help="folder of files named <table>_<number>.csv")
     stage.add_argument("--output", required=True)
 
+    bucket = command("bucket", _bucket)
+    bucket.add_argument("namespace", help="catalog namespace for the new tables")
+    _add_source_options(bucket)
+    bucket.add_argument("--buckets", type=int, required=True, help="aim at about 1 GB of items per bucket")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive under <table>/")
@@ -144,6 +150,12 @@ def _stage(arguments: argparse.Namespace) -> None:
     print(f"{stage_csv_files(build_session(), arguments.inbox, arguments.output).count()} new lines")
 
 
+def _bucket(arguments: argparse.Namespace) -> None:
+    """Copy the report tables into the catalog, bucketed by their keys."""
+    spark = build_session()
+    bucket_tables(spark, _shop(spark, arguments), arguments.namespace, arguments.buckets)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     spark = build_session()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import day_of
 from tillroll.functions.numbers import total_or_zero
 from tillroll.models.features import to_log
-from tillroll.operators.joins import attach
-from tillroll.plans.lookups import delivered_orders, with_item_totals
+from tillroll.operators.joins import attach, spread_join
+from tillroll.plans.lookups import delivered_orders, item_totals
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.workspace import materialize
 
@@ -46,7 +46,7 @@ def customer_activity(shop: Shop) -> DataFrame:
         .agg(F.max(day_of("purchased_at")).alias("day"), F.count("*").alias("order_rows"))
     )
     customers = materialize(
-        with_item_totals(orders, shop)
+        spread_join(orders, item_totals(shop.items), "order_id")
         .groupBy("customer_id")
         .agg(
             F.max("day").alias("last_day"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.session import shuffle_width
 from tillroll.workspace import materialize
 
+COPIES_IN_PLACE = 4
 COPIES_PER_CHUNK = 100_000
 
 
@@ -36,13 +37,15 @@ def value_counts(
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Every row ``count`` times, without that column. Many copies of one row are made by many tasks.
+    """Every row ``count`` times, without that column. ``rows`` is read twice.
 
-    ``rows`` is read twice.
+    A small table can stand for a huge one, so rows with more than a few copies are cut into chunks
+    and dealt out to all tasks before they are copied.
     """
     copies = F.col(count)
-    few = rows.filter(copies.between(1, chunk))
-    chunks = rows.filter(copies > chunk).withColumn("_made", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk))))
+    few = rows.filter(copies.between(1, COPIES_IN_PLACE))
+    chunk_starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk)))
+    chunks = rows.filter(copies > COPIES_IN_PLACE).withColumn("_made", chunk_starts)
     many = (
         chunks.repartition(shuffle_width(rows.sparkSession), *chunks.columns)
         .withColumn(count, F.least(copies - F.col("_made"), F.lit(chunk)))

@@ -9,14 +9,14 @@ from tillroll.functions.calendar import month_label, months_apart
 from tillroll.functions.numbers import percent_of, total
 from tillroll.functions.text import lower_case, plain_spelling, upper_case
 from tillroll.operators.weights import tally
-from tillroll.plans.lookups import dated_orders, with_item_totals
+from tillroll.plans.lookups import dated_orders, order_sales
 from tillroll.sources.shop import Source, open_shop
 
 
 def city_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Sales and buyers per city, with spellings that differ only in case, accents or spacing taken as one."""
     shop = open_shop(spark, source)
-    spend = with_item_totals(shop.orders, shop).groupBy("customer_id").agg(total("sales").alias("sales"))
+    spend = order_sales(shop.orders, shop, "customer_id").groupBy("customer_id").agg(total("sales").alias("sales"))
     addresses = tally(shop.customers, "customer_id", "state", F.col("city").alias("spelling"), count="customer_rows")
     return (
         addresses.join(spend, "customer_id")

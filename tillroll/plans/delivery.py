@@ -34,17 +34,20 @@ def delivery_time_by_state(spark: SparkSession, source: Source, min_orders: int
 
 def _mean_days_by_state(shop: Shop, orders: DataFrame, since: str, name: str, min_orders: int) -> DataFrame:
     """An order without the ``since`` time counts toward ``min_orders`` but not toward the mean."""
-    arrived = orders.filter(F.col("delivered_at").isNotNull()).select(
-        "customer_id",
-        F.col("order_id").isNotNull().alias("has_id"),
-        seconds_between(since, "delivered_at").alias("seconds"),
+    per_customer = (
+        orders.filter(F.col("delivered_at").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count("order_id").alias("n_orders"),
+            F.count(since).alias("n_spans"),
+            F.sum(seconds_between(since, "delivered_at")).alias("seconds"),
+        )
     )
-    copies, seconds = F.col("customer_rows"), F.col("seconds")
-    mean = rounded_mean(F.sum(seconds * copies), F.sum(F.when(seconds.isNotNull(), copies)), SECONDS_PER_DAY)
+    n_orders, n_spans, seconds = (F.sum(F.col(c) * F.col("customer_rows")) for c in ("n_orders", "n_spans", "seconds"))
     return (
-        spread_join(arrived, customer_states(shop), "customer_id")
+        per_customer.join(customer_states(shop), "customer_id")
         .groupBy("state")
-        .agg(mean.alias(name), F.sum(F.when(F.col("has_id"), copies).otherwise(0)).alias("n_orders"))
+        .agg(rounded_mean(seconds, n_spans, SECONDS_PER_DAY).alias(name), n_orders.alias("n_orders"))
         .filter(F.col("n_orders") >= min_orders)
         .select("state", name)
         .orderBy(F.desc_nulls_first(name), F.asc_nulls_last("state"))

@@ -63,20 +63,16 @@ def item_totals(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(F.count("*").alias("n_items"), total("price").alias("sales"))
 
 
-def with_item_totals(orders: DataFrame, shop: Shop) -> DataFrame:
-    """The rows of ``orders`` that have items, with the columns of ``item_totals``."""
-    return spread_join(orders, item_totals(shop.items), "order_id")
+def order_sales(orders: DataFrame, shop: Shop, *columns: str) -> DataFrame:
+    """``order_id``, ``columns`` and ``sales`` of the ``orders`` that have items.
+
+    Both sides are reduced before they meet, so neither an order's items nor its copies can crowd a task.
+    """
+    joined = tally(orders, "order_id", *columns, count="order_rows").join(item_totals(shop.items), "order_id")
+    return joined.select("order_id", *columns, (F.col("sales") * F.col("order_rows")).alias("sales"))
 
 
 def order_places(orders: DataFrame, shop: Shop) -> DataFrame:
     """``order_id``, ``month``, ``state`` and the number of joined ``order_rows`` that put it there."""
     placed = spread_join(orders, customer_states(shop), "customer_id")
     return placed.groupBy("order_id", "month", "state").agg(F.sum("customer_rows").alias("order_rows"))
-
-
-def delivered_items(shop: Shop, *product_columns: str) -> DataFrame:
-    """The items of delivered orders and known products; each stands for ``copies`` joined rows."""
-    orders = tally(delivered_orders(shop), "order_id", count="order_rows")
-    products = tally(shop.products, "product_id", *product_columns, count="product_rows")
-    items = spread_join(spread_join(shop.items, orders, "order_id"), products, "product_id")
-    return items.withColumn("copies", F.col("order_rows") * F.col("product_rows"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import CENT, MONEY, to_cents
 from tillroll.operators.histogram import bins_in_range, histogram, overlaps
-from tillroll.operators.joins import fan_out_join, spread_join
+from tillroll.operators.joins import spread_join
 from tillroll.operators.quantiles import midpoint, quantile_bounds
 from tillroll.operators.trimming import trim_extremes
-from tillroll.operators.weights import value_counts
-from tillroll.plans.lookups import delivered_items, delivered_orders
+from tillroll.operators.weights import repeat_rows, tally, value_counts
+from tillroll.plans.lookups import delivered_orders
 from tillroll.sources.shop import Shop, Source, open_shop
+from tillroll.workspace import materialize
 
 # The price chart's number of bins and the part of its axis that is shown.
 PRICE_BINS = 50
@@ -22,9 +23,22 @@ VISIBLE_HIGH = 500
 
 def delivered_item_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The price of every delivered item of a known product, nulls and repeats included."""
-    shop = open_shop(spark, source)
-    items = fan_out_join(shop.items.drop("seller_id", "freight"), delivered_orders(shop).select("order_id"), "order_id")
-    return fan_out_join(items.drop("order_id"), shop.products.select("product_id"), "product_id").select("price")
+    counts = _delivered_prices(open_shop(spark, source)).groupBy("price").agg(F.sum("copies").alias("copies"))
+    return repeat_rows(materialize(counts), "copies")
+
+
+def _delivered_prices(shop: Shop, *product_columns: str) -> DataFrame:
+    """The prices of delivered items of known products; each row stands for ``copies`` joined rows.
+
+    A product sells at few different prices, so counting them first leaves little to join with the products.
+    """
+    sold = (
+        spread_join(shop.items, tally(delivered_orders(shop), "order_id", count="order_rows"), "order_id")
+        .groupBy("product_id", "price")
+        .agg(F.sum("order_rows").alias("n_items"))
+    )
+    known = spread_join(sold, tally(shop.products, "product_id", *product_columns, count="product_rows"), "product_id")
+    return known.withColumn("copies", F.col("n_items") * F.col("product_rows"))
 
 
 def price_histogram(
@@ -47,7 +61,7 @@ def price_histogram_by_category(spark: SparkSession, source: Source, bins: int =
 
 
 def _price_bins(shop: Shop, bins: int, *groups: str) -> DataFrame:
-    counted = histogram(delivered_items(shop, *groups), "price", bins, groups, weight="copies")
+    counted = histogram(_delivered_prices(shop, *groups), "price", bins, groups, weight="copies")
     return counted.withColumnRenamed("n_values", "n_items")
 
 
@@ -56,7 +70,7 @@ def price_axis_range(spark: SparkSession, source: Source, deviations: int = 3) -
 
     Prices over ``deviations`` standard deviations from the mean are trimmed until none is left.
     """
-    items = delivered_items(open_shop(spark, source), "category").withColumn("cents", to_cents(F.col("price")))
+    items = _delivered_prices(open_shop(spark, source), "category").withColumn("cents", to_cents(F.col("price")))
     return trim_extremes(items, "cents", ["category"], deviations, weight="copies").select(
         "category",
         F.col("n_values").alias("n_items"),

@@ -37,10 +37,12 @@ def _mean_freight_by_month(shop: Shop, orders: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum(freight * copies).alias("freight"), F.sum(F.when(freight.isNotNull(), copies)).alias("n_charges"))
     )
+    charged, n_charges = (F.sum(F.col(name) * F.col("order_rows")) for name in ("freight", "n_charges"))
     return (
-        spread_join(orders.select("order_id", month_of("purchased_at").alias("month")), per_order, "order_id")
+        tally(orders, "order_id", month_of("purchased_at").alias("month"), count="order_rows")
+        .join(per_order, "order_id")
         .groupBy("month")
-        .agg(rounded_mean(F.sum("freight"), F.sum("n_charges")).alias("avg_shipping_cost"))
+        .agg(rounded_mean(charged, n_charges).alias("avg_shipping_cost"))
         .withColumn("month", F.col("month").cast(TIME))
         .orderBy(F.asc_nulls_last("month"))
     )
