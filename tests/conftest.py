@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Asuncion",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -156,10 +156,12 @@ def test_segments_are_tight_and_numbered_by_spend(spark, typical_shop):
     assert ((points - segments.transform("mean")) ** 2).sum().sum() <= 0.42 * (points**2).sum().sum()
 
 
-def test_equal_customers_share_one_segment(spark, tmp_path):
-    orders = [(number, number, "delivered", "2024-05-01") for number in range(3)]
-    shop = write_shop(tmp_path, orders=orders, items=[(number, 1, 1, "0.10") for number in range(3)])
-    assert [row.segment for row in customer_segments(spark, shop).collect()] == [0, 0, 0]
+@pytest.mark.parametrize("spends", [["5"], ["0.10"] * 3, ["5", "5", "9"], ["1", "2", "3", "3", "4"]])
+def test_few_kinds_of_customer_get_a_segment_each(spark, tmp_path, spends):
+    orders = [(number, number, "delivered", "2024-05-01") for number in range(len(spends))]
+    shop = write_shop(tmp_path, orders=orders, items=[(number, 1, 1, spend) for number, spend in enumerate(spends)])
+    segments = [row.segment for row in sorted(customer_segments(spark, shop).collect())]
+    assert segments == [sorted(set(spends)).index(spend) for spend in spends]
 
 
 def purchases(shop, comparison):

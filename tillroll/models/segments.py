@@ -30,7 +30,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
         return customers.withColumn("segment", F.lit(0))
     point = F.array(*((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)))
     points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+    # The block solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points)
     spend_at_centre = [centre[MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend_at_centre)), key=spend_at_centre.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1
