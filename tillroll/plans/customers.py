@@ -8,26 +8,32 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_label, months_apart
 from tillroll.functions.numbers import percent_of, total
 from tillroll.functions.text import lower_case, plain_spelling, upper_case
+from tillroll.operators.joins import attach, spread_join
 from tillroll.operators.weights import tally
-from tillroll.plans.lookups import dated_orders, order_sales
+from tillroll.plans.lookups import dated_orders, with_item_totals
 from tillroll.sources.shop import Source, open_shop
+from tillroll.workspace import materialize
 
 
 def city_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Sales and buyers per city, with spellings that differ only in case, accents or spacing taken as one."""
     shop = open_shop(spark, source)
-    spend = order_sales(shop.orders, shop, "customer_id").groupBy("customer_id").agg(total("sales").alias("sales"))
-    addresses = tally(shop.customers, "customer_id", "state", F.col("city").alias("spelling"), count="customer_rows")
+    spend = with_item_totals(shop.orders, shop).groupBy("customer_id").agg(total("sales").alias("sales"))
+    # Cleaning text is slow and spellings repeat, so each is cleaned once.
+    spellings = shop.customers.select("state", "city").distinct()
+    cleaned = {
+        "clean_state": upper_case(plain_spelling(F.col("state"))),
+        "clean_city": lower_case(plain_spelling(F.col("city"))),
+    }
     return (
-        addresses.join(spend, "customer_id")
-        .withColumns(
-            {"state": upper_case(plain_spelling(F.col("state"))), "city": lower_case(plain_spelling(F.col("spelling")))}
-        )
-        .groupBy("state", "city")
+        spread_join(shop.customers, spend, "customer_id")
+        .transform(attach, materialize(spellings.withColumns(cleaned)), spellings.columns)
+        .withColumnRenamed("city", "spelling")
+        .groupBy(F.col("clean_state").alias("state"), F.col("clean_city").alias("city"))
         .agg(
             F.count_distinct("customer_id").alias("n_customers"),
             F.count_distinct("spelling").alias("n_spellings"),
-            total(F.col("sales") * F.col("customer_rows")).alias("total_sales"),
+            total("sales").alias("total_sales"),
         )
     )
 

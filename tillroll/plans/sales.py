@@ -9,7 +9,15 @@ from tillroll.functions.calendar import month_label, month_of
 from tillroll.functions.numbers import MONEY_TOTAL, percent_of, total
 from tillroll.operators.joins import spread_join
 from tillroll.operators.periods import animation_frames, fill_months, rank_within_period
-from tillroll.plans.lookups import customer_states, dated_orders, order_places, order_sales, product_labels
+from tillroll.operators.weights import tally
+from tillroll.plans.lookups import (
+    customer_states,
+    dated_orders,
+    item_totals,
+    order_places,
+    product_labels,
+    with_item_totals,
+)
 from tillroll.sources.schemas import TIME
 from tillroll.sources.shop import Shop, Source, open_shop
 
@@ -18,13 +26,17 @@ MOVING_MEAN_MONTHS = 3
 
 def sales_by_month(shop: Shop) -> DataFrame:
     """``month`` as a date and ``total_sales``, in no order. Orders of unknown customers count."""
-    return order_sales(dated_orders(shop), shop, "month").groupBy("month").agg(total("sales").alias("total_sales"))
+    return (
+        tally(dated_orders(shop), "order_id", "month", count="order_rows")
+        .join(item_totals(shop.items), "order_id")
+        .groupBy("month")
+        .agg(total(F.col("sales") * F.col("order_rows")).alias("total_sales"))
+    )
 
 
 def sales_by_month_and_state(shop: Shop) -> DataFrame:
     """``month`` as a date, ``state`` and ``total_sales``, in no order."""
-    sold = order_sales(dated_orders(shop), shop, "customer_id", "month")
-    placed = spread_join(sold, customer_states(shop), "customer_id")
+    placed = spread_join(with_item_totals(dated_orders(shop), shop), customer_states(shop), "customer_id")
     return placed.groupBy("month", "state").agg(total(F.col("sales") * F.col("customer_rows")).alias("total_sales"))
 
 
