@@ -1,4 +1,4 @@
-"""The plans of the analyses have the shape that large tables need."""
+"""The final plans of the analyses have the shape that large tables need."""
 
 from __future__ import annotations
 
@@ -19,9 +19,6 @@ from tillroll.session import side_session
 
 ANALYSES = {name: job for name, job in batch_jobs().items() if job.__module__.startswith("tillroll.plans.")}
 
-# This one first lists the different spellings, which costs far less than cleaning every customer's.
-SECOND_SCAN = {"city_sales"}
-
 
 @pytest.fixture(scope="module")
 def large(spark):
@@ -39,7 +36,7 @@ def test_no_cross_join_no_python_per_row_and_no_column_read_twice(steps_of, name
     assert not [step for step in steps if re.match("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", step)]
     scans = [re.search(r"(shop_\w+)\.parquet.*ReadSchema: (.*)", step) for step in steps]
     reads = Counter((scan[1], column) for scan in scans if scan for column in re.findall(r"(\w+):", scan[2]))
-    assert max(reads.values(), default=1) == (2 if name in SECOND_SCAN else 1), reads
+    assert max(reads.values(), default=1) == 1, reads
 
 
 def test_filters_and_column_choice_reach_the_scan(large, awkward_shop):

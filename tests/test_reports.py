@@ -51,8 +51,10 @@ def test_chart_data_is_formatted_as_python_would(spark, awkward_shop, tmp_path):
         assert next(csv.reader(file)) == ["status", "percent", "percent_text"]
 
 
-def test_export_stores_sheets_in_order_their_anchors_and_the_frames(spark, awkward_shop, tmp_path):
-    workbook.export_with_frames(spark, awkward_shop, str(tmp_path))
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_export_stores_sheets_in_order_their_anchors_and_the_frames(spark, awkward_shop, tmp_path, file_format):
+    workbook.export_with_frames(spark, awkward_shop, str(tmp_path), file_format=file_format)
+    assert any(tmp_path.glob(f"exports/workbook/monthly_sales/*/*.{file_format}"))
     report = workbook.workbook_in(spark, str(tmp_path))
     sheets = report.read()
     assert list(sheets) == list(workbook.SHEETS)

@@ -108,6 +108,11 @@ def test_csv_gives_back_every_text(spark, tmp_path):
     assert_same_rows(table.read(table.replace(spark.createDataFrame(rows, "a string, b string").coalesce(1))), rows)
 
 
+def test_csv_refuses_the_one_row_it_would_lose(spark, tmp_path):
+    with pytest.raises(Exception, match="cannot hold a null"):
+        Table(spark, tmp_path, file_format=CSV).replace(frame(spark, ("a", 1), ("b", None)).select("n"))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -47,12 +47,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def days_between(start: Column | str, end: Column | str) -> Column:
     """The signed span in fractional days."""
-    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
+    return _in_units(seconds_between(start, end), SECONDS_PER_DAY)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """The signed span in fractional hours."""
-    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
+    return _in_units(seconds_between(start, end), SECONDS_PER_HOUR)
 
 
 def wall_clock(time: str | dt.date) -> Column:
@@ -66,5 +66,10 @@ def month_start(month: str, months_later: int = 0) -> Column:
     return wall_clock(first) + F.make_ym_interval(months=F.lit(months_later))
 
 
+def _in_units(seconds: Column, unit: int) -> Column:
+    """Whole microseconds are exact as doubles, so only the division rounds."""
+    return F.rint(seconds.cast("double") * 1e6) / (unit * 1e6)
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

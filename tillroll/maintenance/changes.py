@@ -12,7 +12,7 @@ from tillroll.operators.ranking import collapse_runs
 from tillroll.sinks.table import store
 from tillroll.sources.schemas import ORDER_DETAILS
 from tillroll.sources.shop import Source, open_shop
-from tillroll.workspace import new_folder
+from tillroll.workspace import new_folder, short_lived
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -36,6 +36,7 @@ def apply_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
     return untouched.unionByName(last.filter(~is_deletion()).select(*orders.columns))
 
 
+@short_lived()
 def order_status_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store each order's statuses with the time span of each in ``output/order_status_history``.
 

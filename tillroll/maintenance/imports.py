@@ -14,7 +14,7 @@ from tillroll.sinks.table import Table
 from tillroll.sources.csv_lines import LOADED, accepted, parse_lines, record_lines, rejected
 from tillroll.sources.schemas import ORDER_DETAILS, SCHEMAS
 from tillroll.sources.shop import Source, open_shop
-from tillroll.workspace import materialize, new_folder
+from tillroll.workspace import materialize, new_folder, short_lived
 
 IMPORT_TARGETS = ("shop_orders", "shop_items", "shop_payments", "shop_customers")
 
@@ -22,6 +22,7 @@ UNKNOWN_TABLE = "unknown_table"
 NO_ID = "no_id"
 
 
+@short_lived()
 def dataset_import(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load every waiting line into ``output/<table>`` or, with its reason, into ``output/quarantine``.
 
@@ -50,6 +51,7 @@ def dataset_import(spark: SparkSession, source: Source, output: str | None = Non
     return tally(union_all([*loaded, refused]), "file_name", "table_name", "outcome", count="n_lines")
 
 
+@short_lived()
 def import_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Add the waiting orders that are new to ``output/imported_orders`` and return those that were added.
 

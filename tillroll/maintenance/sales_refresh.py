@@ -12,7 +12,7 @@ from tillroll.operators.periods import between_months
 from tillroll.plans.sales import sales_by_month_and_state
 from tillroll.sinks.table import Table
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.workspace import materialize, new_folder
+from tillroll.workspace import materialize, new_folder, short_lived
 
 
 def state_sales_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -28,6 +28,7 @@ def state_sales_refresh(spark: SparkSession, source: Source, output: str | None
     return table.read()
 
 
+@short_lived()
 def refresh_months(table: Table, shop: Shop) -> list[str]:
     """Recompute the months that hold a changed order before or after a change, and return them.
 

@@ -14,7 +14,7 @@ from tillroll.operators.joins import spread_join
 from tillroll.sinks.table import Table
 from tillroll.sources.schemas import ORDER_DETAILS, SCHEMAS
 from tillroll.sources.shop import Source, open_shop
-from tillroll.workspace import materialize, new_folder
+from tillroll.workspace import materialize, new_folder, short_lived
 
 
 class CurrentOrders:
@@ -34,6 +34,7 @@ class CurrentOrders:
             unchanged = {name: F.lit(None).cast(log[name].dataType) for name in (*CHANGE_ORDER, "op")}
             self.table.replace(_as_stored(orders.withColumns(unchanged)))
 
+    @short_lived()
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes as one new version. A batch with nothing new writes nothing."""
         stored = self.table.read()

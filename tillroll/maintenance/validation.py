@@ -15,12 +15,13 @@ from tillroll.session import run_together
 from tillroll.sinks.table import store
 from tillroll.sources.schemas import DELIVERED
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.workspace import materialize, new_folder
+from tillroll.workspace import materialize, new_folder, short_lived
 
 OK = "ok"
 NO_ID = "no_id"
 
 
+@short_lived()
 def order_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the orders into ``output/clean_orders``, one row per order, and ``output/order_quarantine``.
 

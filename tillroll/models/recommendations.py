@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import wall_clock
-from tillroll.models.features import CUTOFF
+from tillroll.models.features import CUTOFF, bought_before
 from tillroll.operators.cooccurrence import Baskets, repeated_pairs
 from tillroll.operators.joins import spread_join
 from tillroll.operators.ranking import number_within_groups, top_per_group
@@ -29,9 +28,11 @@ def product_recommendations(spark: SparkSession, source: Source, k: int = 10, cu
     products, and at least its share of all orders, so a customer without rules gets best sellers.
     """
     shop = open_shop(spark, source)
-    orders = shop.orders.filter(F.col("purchased_at") < wall_clock(cutoff)).select("order_id", "customer_id").dropna()
-    baskets = Baskets.of(spread_join(shop.items, orders, "order_id", "left_semi"), "order_id", "product_id")
-    bought = spread_join(baskets.members, orders.toDF("basket", "customer_id").distinct(), "basket")
+    history = shop.orders.filter(bought_before(cutoff))
+    buyers = materialize(history.select("order_id", "customer_id").dropna().distinct())
+    items = spread_join(shop.items, buyers.select("order_id").distinct(), "order_id", "left_semi")
+    baskets = Baskets.of(items, "order_id", "product_id")
+    bought = spread_join(baskets.members, buyers.toDF("basket", "customer_id"), "basket")
     owned = materialize(bought.select("customer_id", F.col("item").alias("product_id")).distinct())
     return best_unowned(owned, purchase_rules(baskets), k)
 

@@ -30,7 +30,8 @@ def spread_join(
     ``greatest(key, key)`` and hands on ``least(key, key)``: the same values, but to the planner a
     partitioning that no other step shares.
 
-    With ``null_safe``, null keys match each other, as the nulls of a grouping do.
+    Only an inner join can split its right side, so give the other kinds one row per key there. With
+    ``null_safe``, null keys match each other, as the nulls of a grouping do.
     """
     aliases = {key: f"_right_{key}" for key in _names(on)}
     conditions = []

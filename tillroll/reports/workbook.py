@@ -17,6 +17,7 @@ from tillroll.plans.payments import payment_method_counts, payment_values
 from tillroll.plans.sales import monthly_sales, state_sales_frames
 from tillroll.plans.samples import orders_sample
 from tillroll.plans.shipping import freight_vs_payment
+from tillroll.sinks.formats import FORMATS
 from tillroll.sinks.report import Datasets, Report, count_rows
 from tillroll.sinks.table import store
 from tillroll.sources.schemas import OPAQUE_KEYS
@@ -50,27 +51,35 @@ _MANIFEST_ROW = "struct<sheet_name: string, position: int, n_rows: bigint, scale
 
 
 def workbook_export(
-    spark: SparkSession, source: Source, output: str | None = None, snapshot: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    snapshot: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Publish the workbook under ``output/exports/workbook`` and return its manifest.
+    """Publish the workbook as ``parquet`` or ``csv`` under ``output/exports/workbook``; return its manifest.
 
     Sheets already finished from the same input are kept, so running it again resumes a stopped
     export. A Parquet folder is recognised by its files; name the state of any other source with
     ``snapshot``, or pass a new name to force a rewrite.
     """
     shop = open_shop(spark, source).checked(WORKBOOK_TABLES)
-    report = workbook_in(spark, output or new_folder(spark, "workbook_export"))
+    report = workbook_in(spark, output or new_folder(spark, "workbook_export"), file_format)
     export_sheets(report, workbook_sheets(spark, shop), snapshot or workbook_snapshot(shop))
     return manifest_of(report)
 
 
 def export_with_frames(
-    spark: SparkSession, source: Source, output: str | None = None, snapshot: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    snapshot: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The whole export: publish the workbook, then the time slider's frames. Returns the manifest."""
     shop = open_shop(spark, source)
     output = output or new_folder(spark, "export")
-    manifest = workbook_export(spark, shop, output, snapshot)
+    manifest = workbook_export(spark, shop, output, snapshot, file_format)
     store(state_sales_frames(spark, shop), f"{output}/exports/state_sales_frames")
     return manifest
 
@@ -80,9 +89,11 @@ def report_manifest(spark: SparkSession, source: Source) -> DataFrame:
     return count_rows({name: build() for name, build in workbook_sheets(spark, open_shop(spark, source)).items()})
 
 
-def workbook_in(spark: SparkSession, output: str) -> Report:
-    """The workbook of an output folder."""
-    return Report(spark, f"{output}/exports/workbook")
+def workbook_in(spark: SparkSession, output: str, file_format: str = "parquet") -> Report:
+    """The workbook of an output folder. The format matters only for writing."""
+    if file_format not in FORMATS:
+        raise ValueError(f"file_format must be one of {', '.join(FORMATS)}")
+    return Report(spark, f"{output}/exports/workbook", FORMATS[file_format])
 
 
 def workbook_sheets(spark: SparkSession, shop: Shop) -> Datasets:

@@ -6,6 +6,9 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 SPREADSHEET_ROWS = 1_048_576
 
 
@@ -17,6 +20,13 @@ class FileFormat:
     write_options: Mapping[str, object] = field(default_factory=dict)
     read_options: Mapping[str, object] = field(default_factory=dict)
 
+    def guarded(self, rows: DataFrame) -> DataFrame:
+        """``rows``, made to fail rather than be written with loss: a lone null is a blank line, which CSV drops."""
+        if self.name != "csv" or len(rows.columns) > 1:
+            return rows
+        refusal = F.raise_error("a CSV file of one column cannot hold a null")
+        return rows.select(F.coalesce(rows[0], refusal).alias(rows.columns[0]))
+
 
 PARQUET = FileFormat("parquet")
 

@@ -22,6 +22,7 @@ from tillroll.session import run_together
 from tillroll.sinks.files import Folder, Journal
 from tillroll.sinks.formats import PARQUET, FileFormat
 from tillroll.sinks.table import Table
+from tillroll.workspace import short_lived
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +73,12 @@ class Report:
         names = sheet_names(datasets)
         run = self._runs.add({"snapshot": snapshot})
 
+        @short_lived()
         def finish(name: str) -> Sheet:
             table = self.table(names[name])
             version = table.current()
-            if snapshot is None or version is None or version.note["snapshot"] != snapshot:
+            made_from = version and (version.note["snapshot"], version.file_format)
+            if snapshot is None or made_from != (snapshot, self.file_format.name):
                 staged = table.stage(datasets[name]())
                 stored = table.read(staged)
                 n_rows = stored.count()

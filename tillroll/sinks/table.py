@@ -138,6 +138,7 @@ class Table:
             raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.folder}")
         number = current.number + 1 if current else 1
         write = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
+        rows = self.file_format.guarded(rows)
         if self.split_by:
             # Rebalancing gives a small split one file and spreads a large one over many tasks.
             writer = rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread_join
 from tillroll.sinks.table import Table
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, short_lived
 
 # A file is named for its table, with an optional number or date: shop_orders_2025-01-31.csv.
 _AFTER_TABLE_NAME = r"([_-][0-9].*|\..*)"
@@ -18,6 +18,7 @@ _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _SPLIT = ["file_name", "offset"]
 
 
+@short_lived()
 def stage_csv_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Append the lines of the inbox's new files to ``output/shop_import_lines`` and return those lines.
 

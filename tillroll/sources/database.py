@@ -51,7 +51,7 @@ class Database:
         return spark.read.jdbc(self.url, f"({body}\n) answer", properties=self.properties())
 
     def read_table(self, spark: SparkSession, table: str, slices: int = 4, names: Names = None) -> DataFrame:
-        """The stored columns behind a shop table, read as ``slices`` ranges of the first of them.
+        """The stored columns behind a shop table, read as ``slices`` ranges of the first of them, and its nulls.
 
         Times cross the connection as text: as JDBC timestamps they would pass through the JVM's
         time zone, which has no place for the hour that daylight saving skips. Each slice is its own

@@ -55,7 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived() -> Iterator[None]:
-    """Remove what ``materialize`` stores in this block when it ends, so a long-running job leaves no trail."""
+    """Remove what ``materialize`` stores in this block, or decorated function, as soon as it ends.
+
+    For work whose results are stored by then, so that long-running applications leave no trail.
+    """
     made: list[Folder] = []
     outer = _made_in_block.set(made)
     try:
