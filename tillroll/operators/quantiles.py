@@ -65,7 +65,7 @@ def quantile_bounds(
         F.struct(
             F.max(F.when(holds(below), F.col("value"))).alias("below"),
             F.max(F.when(holds(above), F.col("value"))).alias("above"),
-            (positions[name] - below).cast("double").alias("share"),
+            (last * float(fractions[name]) - below).alias("share"),
         ).alias(name)
         for name, (below, above) in ranks.items()
     ]
@@ -86,9 +86,9 @@ def exact_quantiles(
 
 
 def interpolated(bounds: str) -> Column:
-    """The quantile as a double, on the line between the two values around it."""
-    below, above, share = (F.col(bounds)[field] for field in ("below", "above", "share"))
-    return below.cast("double") + (above - below).cast("double") * share
+    """The quantile as a double, weighted between the two values around it as Spark's ``percentile`` does."""
+    below, above, share = (F.col(bounds)[field].cast("double") for field in ("below", "above", "share"))
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
 
 
 def midpoint(bounds: str) -> Column:

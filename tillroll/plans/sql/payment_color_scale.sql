@@ -10,6 +10,6 @@ WITH sheet AS (
            (511 * span - 170 * gap) // (2 * span) AS toward_aa, (511 * span - 510 * gap) // (2 * span) AS toward_00
     FROM anchors
 )
-SELECT amount, 0.5 + 0.5 * ((x - mid) / span) AS scale,
+SELECT amount, if(x < mid, 0.5 * ((x - lo) / span), 0.5 + 0.5 * (gap / span)) AS scale,
        printf('%02X%02X00', if(x < mid, toward_aa, toward_00), if(x < mid, toward_00, toward_aa)) AS color
 FROM placed
