@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import shutil
+from datetime import datetime
 
 import pytest
 
@@ -11,6 +12,7 @@ from tillroll.cli import main
 from tillroll.definitions import sql_definition
 from tillroll.plans.categories import top_revenue_categories
 from tillroll.sinks.table import Table
+from tillroll.sources.schemas import SCHEMAS, declared_schema
 
 
 @pytest.fixture
@@ -57,12 +59,39 @@ def test_extract_reads_the_database_the_environment_names(spark, run, tmp_path,
     ) == "shop_sellers: 2 rows\n"
 
 
-def test_a_stream_catches_up_and_ends(run, awkward_shop, tmp_path):
-    (tmp_path / "shop_order_changes").mkdir()
-    shutil.copy(f"{awkward_shop}/shop_order_changes.parquet", tmp_path / "shop_order_changes")
-    assert "delivered" in run(
-        "stream", "status_counts", "--inbox", tmp_path, "--parquet", awkward_shop, "--output", tmp_path
-    )
+@pytest.mark.parametrize(
+    ("job", "shown"),
+    [
+        ("status_counts", "delivered"),
+        ("state_sales", "AA|"),
+        ("order_balances", "false"),
+        ("import_payments", "card"),
+    ],
+)
+def test_a_stream_catches_up_and_ends(run, awkward_shop, tmp_path, job, shown):
+    for table in SCHEMAS:
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{awkward_shop}/{table}.parquet", tmp_path / table)
+    assert shown in run("stream", job, "--inbox", tmp_path, "--parquet", awkward_shop, "--output", tmp_path)
+
+
+def test_text_ids_are_imported_and_streamed_when_asked_for(spark, run, tmp_path):
+    (tmp_path / "shop_orders_1.csv").write_text("header\nab12,cd34,shipped,,,\n")
+    output = tmp_path / "out"
+    run("stage", tmp_path, "--output", output)
+    assert "loaded" in run("run", "dataset_import", "text_ids=true", "--stored", output, "--output", output)
+    (tmp_path / "shop_orders_2.csv").write_text("header\nef56,cd34,created,,,\n")
+    run("stage", tmp_path, "--output", output)
+    added = run("run", "import_orders", "--stored", output)
+    assert "ef56" in added and "ab12" not in added
+
+    changes = [
+        (day, "ab12", "update", datetime(2025, 1, day), None, None, status, None, None, None)
+        for day, status in [(1, "shipped"), (2, "delivered")]
+    ]
+    feed = spark.createDataFrame(changes, declared_schema("shop_order_changes", text_ids=True))
+    feed.write.parquet(str(tmp_path / "shop_order_changes"))
+    assert "ab12" in run("stream", "transit_times", "--text-ids", "--inbox", tmp_path, "--output", output)
 
 
 @pytest.mark.parametrize(

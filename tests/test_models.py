@@ -15,6 +15,7 @@ from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.shops import write_shop
 from tillroll import open_shop
 from tillroll.functions.calendar import wall_clock
+from tillroll.models.accuracy import model_accuracy, roc_area
 from tillroll.models.cancellation import cancellation_risk, score_cancellation
 from tillroll.models.delivery import delivery_days_model, late_delivery_risk, score_delivery_days, score_late_delivery
 from tillroll.models.features import CUTOFF
@@ -85,6 +86,27 @@ def test_outcomes_after_the_cutoff_affect_neither_training_nor_stored_scoring(sp
     assert_same_rows(from_stored, from_blinded)
 
 
+def test_roc_area_counts_ties_as_half(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice([True, False, False, None]), rng.choice([0.5, 0.5, rng.random(), None])) for _ in range(200)]
+    risks = {outcome: [risk for o, risk in rows if o is outcome and risk is not None] for outcome in (True, False)}
+    wins = [(a > b) + (a == b) / 2 for a in risks[True] for b in risks[False]]
+    scored = spark.createDataFrame(rows, "outcome boolean, risk double")
+    expected = ("roc_area", len(risks[True]) + len(risks[False]), sum(wins) / len(wins))
+    assert_same_rows(roc_area(scored, "outcome", "risk"), [expected])
+    assert rows_of(roc_area(scored.filter("false"), "outcome", "risk")) == [("roc_area", 0, None)]
+
+
+def test_accuracy_covers_the_models_that_are_stored(spark, data_dir, tmp_path):
+    shop, output = data_dir / "sf0.001", str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        model_accuracy(spark, shop, output)
+    estimates = freight_estimate(spark, shop, output).filter("freight IS NOT NULL").collect()
+    errors = [abs(float(row.freight) - row.estimated_freight) for row in estimates]
+    expected = ("freight", "mean_absolute_error", len(errors), sum(errors) / len(errors))
+    assert_same_rows(model_accuracy(spark, shop, output), [expected])
+
+
 def test_delivery_days_beat_the_median(spark, typical_shop):
     [(median,)] = ask(typical_shop, f"SELECT median(span) FROM {ORDERS} WHERE greatest(bought, arrived) < '{CUTOFF}'")
     assert error_against_constant(delivery_days_model(spark, typical_shop), median) <= 0.85

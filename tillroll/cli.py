@@ -26,15 +26,14 @@ from tillroll.streaming.orders import HourlyChanges, OverdueOrders, StatusCounts
 from tillroll.streaming.payments import OrderBalances, PaymentImport
 from tillroll.streaming.sales import StateSales
 
-# Each streaming job with the arguments of its ``start``, given a way to open a feed and one to open the shop.
 STREAMS = {
-    "status_counts": (StatusCounts, lambda feed, shop: [feed("shop_order_changes"), shop().orders]),
-    "hourly_changes": (HourlyChanges, lambda feed, shop: [feed("shop_order_changes")]),
-    "transit_times": (TransitTimes, lambda feed, shop: [feed("shop_order_changes")]),
-    "overdue_orders": (OverdueOrders, lambda feed, shop: [feed("shop_order_changes")]),
-    "state_sales": (StateSales, lambda feed, shop: [feed("shop_items"), shop()]),
-    "order_balances": (OrderBalances, lambda feed, shop: [feed("shop_items"), feed("shop_payments")]),
-    "import_payments": (PaymentImport, lambda feed, shop: [feed("shop_import_lines")]),
+    "status_counts": StatusCounts,
+    "hourly_changes": HourlyChanges,
+    "transit_times": TransitTimes,
+    "overdue_orders": OverdueOrders,
+    "state_sales": StateSales,
+    "order_balances": OrderBalances,
+    "import_payments": PaymentImport,
 }
 
 
@@ -91,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_source_options(stream)
     stream.add_argument("--output", required=True)
     stream.add_argument("--interval", help='such as "5 minutes"; without it the job catches up and ends')
+    stream.add_argument("--text-ids", action="store_true", help="the arriving ids are text, not integers")
     stream.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
 
     command("superseded", _superseded).add_argument("folder", help="a table's or a report's folder")
@@ -159,13 +159,24 @@ def _bucket(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     spark = build_session()
-    kind, inputs = STREAMS[arguments.job]
-    job = kind(spark, f"{arguments.output}/{arguments.job}", arguments.interval, arguments.state_partitions)
+    folder = f"{arguments.output}/{arguments.job}"
+    job = STREAMS[arguments.job](spark, folder, arguments.interval, arguments.state_partitions)
 
     def feed(table: str) -> DataFrame:
-        return read_feed(spark, f"{arguments.inbox}/{table}", table)
-
-    job.start(*inputs(feed, lambda: _shop(spark, arguments))).awaitTermination()
+        return read_feed(spark, f"{arguments.inbox}/{table}", table, text_ids=arguments.text_ids)
+
+    # A job's ``start`` names the inputs it needs, and only those are opened.
+    inputs = {
+        "changes": lambda: feed("shop_order_changes"),
+        "items": lambda: feed("shop_items"),
+        "payments": lambda: feed("shop_payments"),
+        "lines": lambda: feed("shop_import_lines"),
+        "shop": lambda: _shop(spark, arguments),
+        "orders": lambda: _shop(spark, arguments).orders,
+        "text_ids": lambda: arguments.text_ids,
+    }
+    needed = inspect.signature(job.start).parameters.keys() & inputs.keys()
+    job.start(**{name: inputs[name]() for name in needed}).awaitTermination()
     job.read().show(truncate=60)
 
 
@@ -200,7 +211,12 @@ def _settable(job: Callable) -> dict[str, inspect.Parameter]:
 
 def _parse_parameters(given: Sequence[str], settable: Mapping[str, inspect.Parameter]) -> dict[str, object]:
     """Read each value as the type its parameter is annotated with; a sequence is separated by commas."""
-    readers = {"int": int, "float": float, "Sequence[str]": lambda text: [part for part in text.split(",") if part]}
+    readers = {
+        "int": int,
+        "float": float,
+        "bool": lambda text: bool(["false", "true"].index(text.lower())),
+        "Sequence[str]": lambda text: [part for part in text.split(",") if part],
+    }
     parameters = {}
     for name, has_value, text in (pair.partition("=") for pair in given):
         if not has_value or name not in settable:

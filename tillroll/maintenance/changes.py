@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import hours_between
 from tillroll.operators.joins import spread_join
+from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.ranking import collapse_runs
 from tillroll.sinks.table import store
 from tillroll.sources.schemas import ORDER_DETAILS
@@ -36,15 +38,36 @@ def apply_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
     return untouched.unionByName(last.filter(~is_deletion()).select(*orders.columns))
 
 
-@short_lived()
-def order_status_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store each order's statuses with the time span of each in ``output/order_status_history``.
+def status_periods(changes: DataFrame) -> DataFrame:
+    """Each order's numbered periods of one status, from ``valid_from`` until ``valid_to``.
 
     Changes that leave the status as it was start no new period; a deletion is a period of its own.
     """
     status = F.when(~is_deletion(), F.col("status"))
-    states = open_shop(spark, source).order_changes.select(
-        "order_id", *CHANGE_ORDER, status.alias("status"), is_deletion().alias("is_deleted")
-    )
-    periods = collapse_runs(states.distinct(), "order_id", CHANGE_ORDER, ["status", "is_deleted"])
+    states = changes.select("order_id", *CHANGE_ORDER, status.alias("status"), is_deletion().alias("is_deleted"))
+    return collapse_runs(states.distinct(), "order_id", CHANGE_ORDER, ["status", "is_deleted"])
+
+
+@short_lived()
+def order_status_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store each order's statuses with the time span of each in ``output/order_status_history``."""
+    periods = status_periods(open_shop(spark, source).order_changes)
     return store(periods, f"{output or new_folder(spark, 'order_status_history')}/order_status_history")
+
+
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """Where orders wait: how often each status gives way to each other one, and after how many hours.
+
+    The median and 90th percentile are exact. Deletions are left out.
+    """
+    periods = status_periods(open_shop(spark, source).order_changes).filter(~F.col("is_deleted"))
+    ended = periods.select(
+        "order_id",
+        (F.col("version") + 1).alias("version"),
+        F.col("status").alias("from_status"),
+        hours_between("valid_from", "valid_to").alias("hours"),
+    )
+    moves = ended.join(periods.withColumnRenamed("status", "to_status"), ["order_id", "version"])
+    fractions = {"p50_hours": 0.5, "p90_hours": 0.9}
+    waits = exact_quantiles(moves, "hours", fractions, ["from_status", "to_status"])
+    return waits.select("from_status", "to_status", F.col("n_values").alias("n_moves"), *fractions)

@@ -12,7 +12,7 @@ from tillroll.operators.weights import tally
 from tillroll.session import run_together
 from tillroll.sinks.table import Table
 from tillroll.sources.csv_lines import LOADED, accepted, parse_lines, record_lines, rejected
-from tillroll.sources.schemas import ORDER_DETAILS, SCHEMAS
+from tillroll.sources.schemas import ORDER_DETAILS, SCHEMAS, TEXT
 from tillroll.sources.shop import Source, open_shop
 from tillroll.workspace import materialize, new_folder, short_lived
 
@@ -23,12 +23,12 @@ NO_ID = "no_id"
 
 
 @short_lived()
-def dataset_import(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def dataset_import(spark: SparkSession, source: Source, output: str | None = None, text_ids: bool = False) -> DataFrame:
     """Load every waiting line into ``output/<table>`` or, with its reason, into ``output/quarantine``.
 
     Returns the number of lines per file and outcome, counted from what is stored. Every stored row
     keeps its ``line_id`` and a line that is stored anywhere is skipped, so a repeated or resumed run
-    loads nothing twice.
+    loads nothing twice. Ids must be digits unless ``text_ids`` is set.
     """
     output = output or new_folder(spark, "dataset_import")
     targets = {name: Table(spark, f"{output}/{name}") for name in IMPORT_TARGETS}
@@ -36,7 +36,7 @@ def dataset_import(spark: SparkSession, source: Source, output: str | None = Non
     lines = _not_yet_in(open_shop(spark, source).import_lines, *targets.values(), quarantine)
 
     strays = record_lines(lines).filter(~F.col("table_name").isin(*targets)).withColumn("outcome", F.lit(UNKNOWN_TABLE))
-    parsed = materialize(union_all([*(parse_lines(lines, name) for name in targets), strays]))
+    parsed = materialize(union_all([*(parse_lines(lines, name, text_ids) for name in targets), strays]))
     writes = [partial(quarantine.append, rejected(parsed))]
     for name, table in targets.items():
         records = accepted(parsed).filter(F.col("table_name") == name)
@@ -66,7 +66,8 @@ def import_orders(spark: SparkSession, source: Source, output: str | None = None
         orders.replace(shop.orders.withColumn("line_id", F.lit(None).cast("long")))
 
     outcome = F.when((F.col("outcome") == LOADED) & F.col("order_id").isNull(), NO_ID).otherwise(F.col("outcome"))
-    parsed = materialize(parse_lines(shop.import_lines, "shop_orders").withColumn("outcome", outcome))
+    text_ids = shop.orders.schema["order_id"].dataType == TEXT
+    parsed = materialize(parse_lines(shop.import_lines, "shop_orders", text_ids).withColumn("outcome", outcome))
     quarantine.append(_not_yet_in(rejected(parsed), quarantine))
     new_orders = (
         accepted(parsed)

@@ -57,6 +57,10 @@ class Regression:
         self.folder = str(folder).rstrip("/")
         self._fits = Journal(spark, f"{self.folder}/_fits")
 
+    def exists(self) -> bool:
+        """Whether a fit has been stored."""
+        return self._fits.last_number() > 0
+
     @short_lived()
     def fit(self, examples: Examples, target: Column, prior_weight: float, outcome: Column | None = None) -> None:
         """Learn to predict ``target``, or the probability of ``outcome`` from the effects on ``target``.
@@ -77,9 +81,9 @@ class Regression:
 
     def predict(self, examples: Examples) -> DataFrame:
         """The examples' rows with a ``prediction``, which is null if there was nothing to learn from."""
-        if not (number := self._fits.last_number()):
+        if not self.exists():
             raise FileNotFoundError(f"no model has been stored in {self.folder}")
-        fitted = self._fits.read(number)
+        fitted = self._fits.read(self._fits.last_number())
         if fitted is None:
             return examples.rows.withColumn("prediction", F.lit(None).cast("double"))
         rows = examples.rows

@@ -10,7 +10,7 @@ from tillroll.functions.numbers import percent_of, total
 from tillroll.functions.text import lower_case, plain_spelling, upper_case
 from tillroll.operators.joins import attach, spread_join
 from tillroll.operators.weights import tally
-from tillroll.plans.lookups import dated_orders, with_item_totals
+from tillroll.plans.lookups import dated_orders, is_late, with_item_totals
 from tillroll.sources.shop import Source, open_shop
 from tillroll.workspace import materialize
 
@@ -56,3 +56,29 @@ def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
         cohort_size.alias("cohort_size"),
         percent_of(F.col("n_customers"), cohort_size).alias("retained_percent"),
     )
+
+
+def first_delivery_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """What a late first delivery costs: per cohort, how many customers bought again after a late or punctual one.
+
+    A customer counts if their earliest order has both a delivery time and a promise, and has returned
+    if they bought after that delivery. Comparing within a cohort gives both groups the same time to return.
+    """
+    first_order = F.min(F.struct("purchased_at", "delivered_at", "promised_at"))
+    customers = (
+        dated_orders(open_shop(spark, source))
+        .filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(first_order.alias("first"), F.max("purchased_at").alias("last_purchase"))
+        .select("first.*", "last_purchase")
+    )
+    n_customers, n_returned = F.count("*"), F.count_if(F.col("last_purchase") > F.col("delivered_at"))
+    return (
+        customers.filter(is_late().isNotNull())
+        .groupBy(month_label("purchased_at").alias("cohort"), is_late().alias("was_late"))
+        .agg(
+            n_customers.alias("n_customers"),
+            n_returned.alias("n_returned"),
+            percent_of(n_returned, n_customers).alias("returned_percent"),
+        )
+    )

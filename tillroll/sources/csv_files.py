@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread_join
+from tillroll.sinks.files import Folder
 from tillroll.sinks.table import Table
 from tillroll.workspace import materialize, short_lived
 
 # A file is named for its table, with an optional number or date: shop_orders_2025-01-31.csv.
 _AFTER_TABLE_NAME = r"([_-][0-9].*|\..*)"
 
+_CSV_NAME = re.compile(r"[^._].*\.csv(\.gz|\.bz2)?")
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _SPLIT = ["file_name", "offset"]
 
@@ -28,14 +30,11 @@ def stage_csv_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """
     staged = Table(spark, f"{output}/shop_import_lines")
     current = staged.current()
-    # Spark reports names as in a URI, where a plus is not a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-    files = spark.read.load(str(inbox), "binaryFile", pathGlobFilter="*.csv*").select("path", file_name)
-    if current:
-        files = files.join(staged.read(current).select("file_name").distinct(), "file_name", "left_anti")
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]
-    lines = spark.read.text(paths).select(
-        file_name,
+    known = {row.file_name for row in staged.read(current).select("file_name").distinct().collect()} if current else ()
+    names = [name for name in Folder(spark, str(inbox)).names() if _CSV_NAME.fullmatch(name) and name not in known]
+    lines = spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", f"{inbox}/{name}") for name in names]).select(
+        # Spark reports names as in a URI, where a plus is not a space.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("place"),

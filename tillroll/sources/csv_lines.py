@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillroll.sources.schemas import AMOUNT, ID, SCHEMAS, TIME
+from tillroll.sources.schemas import AMOUNT, ID, SCHEMAS, TIME, declared_schema
 
 LOADED = "loaded"
 BLANK = "blank"
@@ -37,13 +37,13 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") > 1)
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+def parse_lines(lines: DataFrame, table: str, text_ids: bool = False) -> DataFrame:
     """The record lines meant for ``table``, each with that table's typed columns and an ``outcome``.
 
     Nothing is trimmed and an empty field is null. Store the result before filtering on the outcome:
     Spark would copy the parsing into the filter once for every field.
     """
-    schema = SCHEMAS[table]
+    schema = declared_schema(table, text_ids)
     line, fields = F.col("line_text"), F.col("_fields")
     texts = {field.name: F.col(f"_text_{field.name}") for field in schema}
     unreadable = reduce(operator.or_, (text.isNotNull() & F.col(name).isNull() for name, text in texts.items()))

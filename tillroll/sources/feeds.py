@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.schemas import declared_schema
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000, text_ids: bool = False
+) -> DataFrame:
     """The rows of every file that appears in ``folder``, in the declared schema of ``table``.
 
     Files must appear whole. ``files_per_batch`` bounds a batch when the stream has fallen behind.
     """
     # By default Spark ignores a file that is a week older than the newest it has seen.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(folder))
+    return spark.readStream.schema(declared_schema(table, text_ids)).options(**options).parquet(str(folder))

@@ -64,6 +64,12 @@ class SchemaError(ValueError):
     """A table is missing, lacks a declared column or holds it in an unusable type."""
 
 
+def declared_schema(table: str, text_ids: bool = False) -> T.StructType:
+    """The schema for input that carries none to inspect, such as a stream or CSV, with integer or text ids."""
+    as_text = OPAQUE_KEYS if text_ids else ()
+    return _schema(**{field.name: TEXT if field.name in as_text else field.dataType for field in SCHEMAS[table]})
+
+
 def stored_name(names: Names, table: str, column: str | None = None) -> str:
     """What the source calls a declared table, or one of its columns."""
     return (names or {}).get(f"{table}.{column}" if column else table, column or table)

@@ -45,9 +45,9 @@ class PaymentImport(StreamJob):
     def quarantine(self) -> Table:
         return self._table("quarantine")
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
+    def start(self, lines: DataFrame, text_ids: bool = False) -> StreamingQuery:
         """Follow ``lines``; those meant for other tables are passed over."""
-        return self._start(parse_lines(lines, "shop_payments"))
+        return self._start(parse_lines(lines, "shop_payments", text_ids))
 
     def read(self) -> DataFrame:
         return self.payments.read()
