@@ -42,6 +42,7 @@ class UsageError(ValueError):
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Mistakes in the arguments or the tables end it with a message instead of a trace."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")

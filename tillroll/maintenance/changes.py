@@ -20,6 +20,7 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def is_deletion() -> Column:
+    """Whether a change removes its order. Any other operation carries the whole order as it then is."""
     return F.col("op").eqNullSafe("delete")
 
 

@@ -40,6 +40,7 @@ class Examples:
     links: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def where(self, condition: Column) -> Examples:
+        """Only the examples whose row meets ``condition``."""
         return replace(self, rows=self.rows.filter(condition))
 
     def features(self, means: Mapping[str, float | None]) -> dict[str, Column]:

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers all different values of a group in one task. Here the value axis is
 cut into blocks instead. Block counts tell which block holds a wanted rank, and only those blocks
-are sorted. A task sees one group's block counts or one block's different values, and neither grows
-with the number of rows.
+are sorted. A task sees one group's block counts, or its different values in one block: a range of
+less than a thousandth of their size.
 """
 
 from __future__ import annotations

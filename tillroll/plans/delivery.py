@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import SECONDS_PER_DAY, day_of, days_between, month_label, month_of, seconds_between
 from tillroll.functions.numbers import rounded_mean
-from tillroll.operators.joins import spread_join
-from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.joins import attach, spread_join
+from tillroll.operators.quantiles import interpolated, quantile_bounds
 from tillroll.plans.lookups import customer_states, delivered_orders, has_status, is_late
 from tillroll.sources.schemas import CANCELED, DELIVERED, UNAVAILABLE
 from tillroll.sources.shop import Shop, Source, open_shop
+from tillroll.workspace import materialize
 
 # A state's mean is reported only if it rests on this many orders.
 MIN_ORDERS = 50
@@ -61,20 +62,23 @@ def delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     spans = orders.select(
         "customer_id",
         month_of("purchased_at").alias("month"),
-        days_between("purchased_at", "delivered_at").alias("days"),
+        days_between("purchased_at", "delivered_at").alias("value"),
         is_late().alias("is_late"),
     )
-    placed = spread_join(spans, customer_states(shop), "customer_id")
-    place = ["month", "state"]
+    place, copies = ["month", "state"], F.col("customer_rows")
+    counts = materialize(
+        spread_join(spans, customer_states(shop), "customer_id")
+        .groupBy(*place, "value")
+        .agg(F.sum(copies).alias("weight"), F.sum(F.when(F.col("is_late"), copies).otherwise(0)).alias("n_late"))
+    )
     fractions = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    quantiles = exact_quantiles(placed, "days", fractions, place, weight="customer_rows")
-    late = placed.filter("is_late").groupBy(*place).agg(F.sum("customer_rows").alias("n_late"))
-    return spread_join(quantiles, late, place, "left", null_safe=True).select(
+    late = counts.groupBy(*place).agg(F.sum("n_late").alias("n_late"))
+    return attach(quantile_bounds(counts.drop("n_late"), fractions), late, place).select(
         month_label("month").alias("month"),
         "state",
         F.col("n_values").alias("n_orders"),
-        F.zeroifnull("n_late").alias("n_late"),
-        *fractions,
+        "n_late",
+        *(interpolated(name).alias(name) for name in fractions),
     )
 
 

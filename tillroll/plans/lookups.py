@@ -28,6 +28,7 @@ def is_late() -> Column:
 
 
 def delivered_orders(shop: Shop) -> DataFrame:
+    """The order rows whose status says delivered, with or without a delivery time."""
     return shop.orders.filter(has_status(DELIVERED))
 
 

@@ -74,6 +74,7 @@ class Table:
         return self.version(number) if number else None
 
     def version(self, number: int) -> Version:
+        """A published version by its number, from 1."""
         return Version(**self._versions.read(number))
 
     def read(self, version: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
