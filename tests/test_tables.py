@@ -117,6 +117,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_intermediate_results_are_marked_for_removal_at_exit(spark):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(materialize(spark.range(3)).inputFiles()[0]).getParent()
+    assert folder.getFileSystem(spark._jsc.hadoopConfiguration()).cancelDeleteOnExit(folder)
+
+
 def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
     def exists(rows):
         return Path(rows.inputFiles()[0].removeprefix("file:")).exists()

@@ -51,8 +51,8 @@ class Folder:
         self._files.delete(self._location, True)
 
     def discard_on_exit(self) -> None:
-        """``discard`` the folder when the application ends."""
-        self._files.deleteOnExit(self._location)
+        """``discard`` the folder when the application ends. This has no effect unless it exists by now."""
+        self._files.deleteOnExit(self._files.makeQualified(self._location))
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._location, name)

@@ -45,11 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "intermediate"))
-    if (made_in_block := _made_in_block.get()) is None:
-        folder.discard_on_exit()
-    else:
-        made_in_block.append(folder)
-    rows.write.parquet(folder.path)
+    try:
+        rows.write.parquet(folder.path)
+    finally:
+        if (made_in_block := _made_in_block.get()) is None:
+            folder.discard_on_exit()
+        else:
+            made_in_block.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
