@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from tillroll.models.forecast import state_sales_forecast
 from tillroll.models.freight import freight_estimate, score_freight
 from tillroll.models.recommendations import best_unowned, product_recommendations
 from tillroll.models.segments import MEASURES, customer_segments
+from tillroll.session import run_together
 
 ORDERS = """(SELECT order_id, max(purchased_at) AS bought, max(delivered_at) AS arrived, max(promised_at) AS promised,
     coalesce(bool_or(status = 'canceled'), false) AS canceled, (epoch_us(arrived) - epoch_us(bought)) / 86400e6 AS span
@@ -36,7 +38,12 @@ MODELS = {
     cancellation_risk: (score_cancellation, f"SELECT order_id, canceled FROM {ORDERS}", 1),
     freight_estimate: (score_freight, f"SELECT shop_items.* FROM shop_items JOIN {ORDERS} USING (order_id)", math.inf),
 }
-each_model = pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
+
+
+def train_all(spark, source, output=None):
+    """Each model's scored rows."""
+    results = run_together(spark, [partial(model, spark, source, output) for model in MODELS])
+    return dict(zip(MODELS, map(rows_of, results)))
 
 
 def area_under_roc(frame):
@@ -51,26 +58,23 @@ def error_against_constant(frame, constant):
     return np.abs(actual - predicted).mean() / np.abs(actual - float(constant)).mean()
 
 
-@each_model
-def test_every_new_order_gets_a_prediction_in_range(spark, awkward_shop, model):
-    _, statement, limit = MODELS[model]
-    scored = rows_of(model(spark, awkward_shop))
-    assert_same_rows([row[:-1] for row in scored], ask(awkward_shop, f"{statement} WHERE bought >= '{CUTOFF}'"))
-    assert all(math.isfinite(row[-1]) and 0 <= row[-1] <= limit for row in scored)
+def test_every_new_order_gets_a_prediction_in_range(spark, awkward_shop):
+    for model, scored in train_all(spark, awkward_shop).items():
+        _, statement, limit = MODELS[model]
+        assert_same_rows([row[:-1] for row in scored], ask(awkward_shop, f"{statement} WHERE bought >= '{CUTOFF}'"))
+        assert all(math.isfinite(row[-1]) and 0 <= row[-1] <= limit for row in scored), model.__name__
 
 
-@each_model
 @pytest.mark.parametrize("n_past", [0, 1])
-def test_no_history_predicts_null_and_one_order_is_enough(spark, tmp_path, model, n_past):
+def test_no_history_predicts_null_and_one_order_is_enough(spark, tmp_path, n_past):
     past = [(1, 1, "delivered", "2024-01-01", "2024-01-05", "2024-01-09")] * n_past
     shop = write_shop(tmp_path, orders=[*past, (2, None, None, "2024-08-01")], items=[(1, 1, 1, "5", "4"), (2,)])
-    [scored] = rows_of(model(spark, shop))
-    learned = 0 if MODELS[model][2] == 1 else 4
-    assert scored[-1] == (pytest.approx(learned) if n_past else None)
+    for model, [scored] in train_all(spark, shop).items():
+        learned = 0 if MODELS[model][2] == 1 else 4
+        assert scored[-1] == (pytest.approx(learned) if n_past else None), model.__name__
 
 
-@each_model
-def test_outcomes_after_the_cutoff_affect_neither_training_nor_stored_scoring(spark, data_dir, tmp_path, model):
+def test_outcomes_after_the_cutoff_affect_neither_training_nor_stored_scoring(spark, data_dir, tmp_path):
     shop = open_shop(spark, data_dir / "sf0.001")
     new = shop.orders.filter(F.col("purchased_at") >= wall_clock(CUTOFF)).select("order_id").dropna()
     is_new = F.col("order_id").isin([row.order_id for row in new.collect()])
@@ -80,10 +84,10 @@ def test_outcomes_after_the_cutoff_affect_neither_training_nor_stored_scoring(sp
         ),
         shop_items=shop.items.withColumn("freight", F.when(~is_new, F.col("freight"))),
     )
-    from_blinded = [(row[0], row[-1]) for row in model(spark, blinded).collect()]
-    model(spark, shop, str(tmp_path))
-    from_stored = [(row[0], row[-1]) for row in MODELS[model][0](spark, shop, str(tmp_path)).collect()]
-    assert_same_rows(from_stored, from_blinded)
+    train_all(spark, shop, str(tmp_path))
+    for model, from_blinded in train_all(spark, blinded).items():
+        from_stored = MODELS[model][0](spark, shop, str(tmp_path)).collect()
+        assert_same_rows([(row[0], row[-1]) for row in from_stored], [(row[0], row[-1]) for row in from_blinded])
 
 
 def test_roc_area_counts_ties_as_half(spark):
