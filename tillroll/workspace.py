@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +69,10 @@ def short_lived() -> Iterator[None]:
         _made_in_block.reset(outer)
         for folder in made:
             folder.discard()
+
+
+def distil(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the rows that ``build`` returns, and remove the copies it stored on the way."""
+    outside = copy_context()
+    with short_lived():
+        return outside.run(materialize, build())
