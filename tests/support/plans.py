@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.workspace import observed_steps
 
 # Without broadcasts and with tiny size limits, test data is planned as data of any size would be.
 AS_IF_LARGE = {
@@ -18,23 +24,47 @@ AS_IF_LARGE = {
 def executed_steps(frame: DataFrame) -> list[str]:
     """Run ``frame`` and describe every step of its final plan. Steps whose output was shared appear once."""
     frame.collect()
-    steps, seen = [], set()
+    return [node.simpleString(200) for node in _nodes(frame)]
+
+
+def shuffled_rows(frame: DataFrame, by: str) -> int:
+    """The rows that a collected ``frame`` has sent through shuffles whose key mentions ``by``."""
+    shuffles = [node for node in _nodes(frame) if node.nodeName() == "Exchange" and by in node.simpleString(200)]
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task produces."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
 
-    def visit(node) -> None:
+
+def recorded_plans(build: Callable[[], DataFrame]) -> list[str]:
+    """The physical plans of every step that ``build`` stores, and then that of its result."""
+    plans = []
+
+    def record(rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    with observed_steps(record):
+        record(build())
+    return plans
+
+
+def _nodes(frame: DataFrame) -> Iterator[Any]:
+    waiting, seen = [frame._jdf.queryExecution().executedPlan()], set()
+    while waiting:
+        node = waiting.pop()
         if node.id() in seen:
-            return
+            continue
         seen.add(node.id())
-        steps.append(node.simpleString(200))
+        yield node
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            visit(node.executedPlan())
+            waiting.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
-            visit(node.plan())
+            waiting.append(node.plan())
         elif kind.startswith("Reused"):
-            visit(node.child())
+            waiting.append(node.child())
         for nodes in (node.children(), node.subqueries()):
-            for index in range(nodes.size()):
-                visit(nodes.apply(index))
-
-    visit(frame._jdf.queryExecution().executedPlan())
-    return steps
+            waiting += [nodes.apply(index) for index in range(nodes.size())]

@@ -17,20 +17,25 @@ from tillroll.workspace import materialize
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``component_size`` for every node on an edge."""
+    names = materialize(component_names(edges, one_end, other_end))
+    components = names.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return spread_join(names, components, "name").drop("name")
+
+
+def component_names(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Every ``node`` on an edge with the ``name`` of its component, which is any one of its nodes."""
     edges = materialize(edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b")).dropna())
     renamings: list[DataFrame] = []
-    while not renamings or not edges.isEmpty():
-        renamings.append(materialize(_new_names(edges, step=len(renamings))))
-        edges = materialize(_contract(edges, renamings[-1]))
+    while (n_edges := edges.count()) or not renamings:
+        renamings.append(materialize(_new_names(edges, step=len(renamings)), at_most=2 * n_edges))
+        edges = materialize(_contract(edges, renamings[-1]), at_most=n_edges)
 
     # Going from the last and smallest renaming to the first keeps all but the final join small.
     names = renamings.pop()
     for earlier in reversed(renamings):
         joined = spread_join(earlier, names.toDF("name", "final_name"), "name", "left")
         names = joined.select("node", F.coalesce("final_name", "name").alias("name"))
-    names = materialize(names)
-    components = names.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return spread_join(names, components, "name").drop("name")
+    return names
 
 
 def _new_names(edges: DataFrame, step: int) -> DataFrame:

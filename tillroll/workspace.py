@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sinks.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_FILE = 250_000
 
 _made_in_block: ContextVar[list[Folder] | None] = ContextVar("made_in_block", default=None)
+_observer: ContextVar[Callable[[DataFrame], object]] = ContextVar("observer", default=lambda rows: None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,12 +39,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillroll/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the stored copy.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size of the
     rows. The copy is removed when the application ends, or an enclosing ``short_lived`` block does.
+    If the number of narrow rows is known to be ``at_most`` so many, they go to no more files than they fill.
     """
+    if at_most is not None:
+        rows = rows.coalesce(at_most // ROWS_PER_FILE + 1)
+    _observer.get()(rows)
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "intermediate"))
     try:
@@ -76,3 +82,16 @@ def distil(build: Callable[[], DataFrame]) -> DataFrame:
     outside = copy_context()
     with short_lived():
         return outside.run(materialize, build())
+
+
+@contextmanager
+def observed_steps(observe: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Hand ``observe`` every step that this block is about to ``materialize``.
+
+    A result's own plan begins at its last stored step; ``observed_steps(lambda rows: rows.explain())`` shows the rest.
+    """
+    outer = _observer.set(observe)
+    try:
+        yield
+    finally:
+        _observer.reset(outer)
