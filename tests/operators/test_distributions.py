@@ -12,11 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import AS_IF_LARGE, largest_task_share
 from tillroll.operators.color_scale import color_scale, column_anchors
 from tillroll.operators.histogram import bins_in_range, histogram
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.trendline import line_from_sums
 from tillroll.operators.trimming import trim_extremes
+from tillroll.session import side_session
+from tillroll.workspace import observed_steps
 
 rng = random.Random(3)
 
@@ -127,3 +130,17 @@ def test_trend_line_survives_large_offsets_and_knows_constants(spark):
     lines = line_from_sums(sums.agg(*(F.expr(f"sum({term})").alias(name) for name, term in terms.items())))
     expected = [("line", -3.0, 4.0 * far, -1.0), ("flat", 0.0, 7.0, None), ("upright", None, None, None)]
     assert_same_rows(lines.select("g", "slope", "intercept", "correlation"), expected)
+
+
+def test_nan_is_the_largest_value(spark):
+    rows = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 4, 5, "nan", "nan", "-inf", "inf")], "x double")
+    [(_, n_values, least, median, greatest)] = column_anchors(rows).collect()
+    assert (n_values, least, median) == (9, -math.inf, 4) and math.isnan(greatest)
+
+
+def test_values_that_lie_close_together_are_still_spread_over_many_tasks(spark):
+    times = side_session(spark, AS_IF_LARGE).range(1_700_000_000, 1_700_050_001, numPartitions=2)
+    shares = []
+    with observed_steps(lambda blocks: shares.append(largest_task_share(blocks))):
+        assert exact_quantiles(times, "id", {"median": 0.5}).first().median == 1_700_025_000
+    assert max(shares) < 0.2

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType
+from pyspark.sql.types import DecimalType, NumericType, StructType
 
 from tillroll.operators.joins import attach
 from tillroll.operators.quantiles import midpoint, quantile_bounds
@@ -18,30 +18,37 @@ MEDIAN_COLOR = "FFFF00"
 MAX_COLOR = "00AA00"
 
 ANCHORS = ("min_value", "median_value", "max_value")
+ANCHOR_COLORS = {"min_color": MIN_COLOR, "median_color": MEDIAN_COLOR, "max_color": MAX_COLOR}
 
 
-def numeric_columns(rows: DataFrame, skip: Collection[str] = ()) -> list[str]:
+def numeric_columns(schema: StructType, skip: Collection[str] = ()) -> list[str]:
     """The names of the columns that can carry a colour scale, in column order."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in skip]
+    return [field.name for field in schema if isinstance(field.dataType, NumericType) and field.name not in skip]
 
 
 def column_anchors(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``cell_anchors`` of the named columns of a table, by default of all numeric ones."""
-    columns = numeric_columns(rows) if columns is None else columns
-    numbers = rows.select(*(F.col(f"`{name}`").cast("double").alias(name) for name in columns))
-    return cell_anchors(numbers.unpivot([], None, "column_name", "cell"), columns)
+    columns = numeric_columns(rows.schema) if columns is None else columns
+    return cell_anchors(cells_of(rows, columns), columns)
+
+
+def cells_of(rows: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFrame:
+    """Every ``cell`` of one or more columns as a double, with its ``column_name`` after ``prefix``."""
+    numbers = rows.select(*(F.col(f"`{name.replace('`', '``')}`").cast("double") for name in columns))
+    return numbers.toDF(*(prefix + name for name in columns)).unpivot([], None, "column_name", "cell")
 
 
 def cell_anchors(cells: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """``column_name``, ``n_values`` and the exact minimum, median and maximum of each of ``columns``.
 
-    ``cells`` holds ``column_name`` and ``cell``. Nulls are ignored, and a column without values has
-    null anchors.
+    ``cells`` holds ``column_name`` and ``cell``. Nulls are ignored, NaN is the largest value, and a column
+    without values has null anchors.
     """
     found = quantile_bounds(value_counts(cells, F.col("cell"), ["column_name"], weight), {"median": 0.5})
     found = found.withColumn("median_value", midpoint("median"))
-    names = cells.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return names.join(found, "column_name", "left").select(
+    names = F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name")
+    listed = cells.sparkSession.range(1, numPartitions=1).select(names).join(found, "column_name", "left")
+    return listed.select(
         "column_name", F.zeroifnull("n_values").alias("n_values"), *(F.col(name).cast("double") for name in ANCHORS)
     )
 
@@ -53,7 +60,7 @@ def color_scale(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     maximum. Null cells stay null.
     """
     scaled = rows
-    for column in numeric_columns(rows) if columns is None else columns:
+    for column in numeric_columns(rows.schema) if columns is None else columns:
         scaled = with_color(scaled, column, value_counts(rows, F.col(column)))
     return scaled
 

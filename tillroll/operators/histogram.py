@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
 from tillroll.operators.weights import value_counts
+from tillroll.workspace import materialize
 
 
 def histogram(
@@ -21,7 +22,7 @@ def histogram(
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    values = value_counts(rows, F.col(value).cast("double"), groups, weight)
+    values = materialize(value_counts(rows, F.col(value).cast("double"), groups, weight))
     least, greatest = F.min("value"), F.max("value")
     margin = F.when(least == greatest, 0.5).otherwise(0.0)
     ranges = values.groupBy(*groups).agg((least - margin).alias("low"), (greatest + margin).alias("high"))

@@ -1,9 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all different values of a group in one task. Here the value axis is
-cut into blocks instead. Block counts tell which block holds a wanted rank, and only those blocks
-are sorted. A task sees one group's block counts, or its different values in one block: a range of
-less than a thousandth of their size.
+Spark's ``percentile`` gathers all different values of a group in one task. Here they are cut by rank
+into blocks of about equal length, however closely they lie together. Block counts tell which block
+holds a wanted rank, and only those blocks are sorted. NaN is the largest value, as in any sort.
 """
 
 from __future__ import annotations
@@ -17,25 +16,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
+from tillroll.operators.ranking import SLICE, in_slices
 from tillroll.operators.weights import value_counts
 
-BLOCKS_PER_DOUBLING = 1_024
 
-
-def quantile_bounds(
-    counts: DataFrame, fractions: Mapping[str, float], blocks_per_doubling: int = BLOCKS_PER_DOUBLING
-) -> DataFrame:
+def quantile_bounds(counts: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
     """Per group of ``value_counts``: ``n_values``, ``min_value``, ``max_value`` and a struct per named fraction.
 
     Fraction p lies at position ``p * (n - 1)`` of the n sorted values. Its struct holds the values
     ``below`` and ``above`` that position, in their own type, and the ``share`` of the way between
-    them; ``interpolated`` and ``midpoint`` turn it into a number. Fewer ``blocks_per_doubling`` suit
-    many small groups; the result is the same.
+    them; ``interpolated`` and ``midpoint`` turn it into a number.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("fractions must lie between 0 and 1")
     groups = [name for name in counts.columns if name not in ("value", "weight")]
-    values = counts.withColumn("block", _block_of(F.col("value").cast("double"), blocks_per_doubling))
+    values = in_slices(counts, [*groups, "value"]).withColumnRenamed(SLICE, "block")
 
     last = F.col("n_values") - 1
     positions = {name: F.lit(Decimal(str(fraction))) * last for name, fraction in fractions.items()}
@@ -96,10 +91,5 @@ def midpoint(bounds: str) -> Column:
     return (F.col(bounds)["below"] + F.col(bounds)["above"]) * F.lit(Decimal("0.5"))
 
 
-def _block_of(number: Column, blocks_per_doubling: int) -> Column:
-    """A block number that never falls as the value rises. Blocks widen away from 0, like the data's gaps."""
-    return F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * blocks_per_doubling)
-
-
 def _weight_before(ordered: WindowSpec) -> Column:
     return F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("weight")

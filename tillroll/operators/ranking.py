@@ -33,7 +33,7 @@ def number_within_groups(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], rank: str, slices: int | None = None
 ) -> DataFrame:
     """Number all rows of every group from 1 in ``rank``; a null is a group like any other."""
-    sliced = _in_slices(rows, [*groups, *order], slices)
+    sliced = in_slices(rows, [*groups, *order], slices)
     earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # Only the group that a slice begins with can have earlier rows, so this is one row per slice at most.
     offsets = sliced.groupBy(*groups, SLICE).count().withColumn("_rows_before", F.sum("count").over(earlier))
@@ -46,7 +46,7 @@ def number_within_groups(
 
 def running_total(rows: DataFrame, order: Sequence[Column | str], value: str, slices: int | None = None) -> DataFrame:
     """Add ``rank`` from 1 in ``order``, the ``running_total`` of ``value`` and its ``grand_total``."""
-    sliced = _in_slices(rows, order, slices)
+    sliced = in_slices(rows, order, slices)
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(SLICE)
@@ -78,7 +78,7 @@ def collapse_runs(
     and ``valid_to``: the start of the next run, or null.
     """
     time = order[0]
-    sliced = _in_slices(events.select(key, *order, F.struct(*state).alias("_state")), [key, *order], slices)
+    sliced = in_slices(events.select(key, *order, F.struct(*state).alias("_state")), [key, *order], slices)
     piece = Window.partitionBy(key, SLICE).orderBy(*order)
     runs = (
         sliced.withColumn("_starts", ~F.col("_state").eqNullSafe(F.lag("_state").over(piece)))
@@ -128,8 +128,8 @@ def _seams(runs: DataFrame, key: str, time: str) -> DataFrame:
     )
 
 
-def _in_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
-    """Number consecutive ranges of the sorted rows.
+def in_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
+    """Number consecutive, about equally long ranges of the sorted rows in ``SLICE``.
 
     Spark draws the range boundaries anew whenever it runs the plan, so the numbering is stored.
     """
