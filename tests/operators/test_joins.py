@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plans import AS_IF_LARGE, executed_steps
+from tests.support.plans import AS_IF_LARGE, executed_steps, largest_task_share
 from tillroll.operators.joins import attach, fan_out_join, spread_join
 from tillroll.operators.weights import repeat_rows, tally
 from tillroll.session import changed_settings
@@ -20,13 +20,6 @@ def keyed(spark, name, n, seed):
     return spark.createDataFrame(rows, f"key int, {name} int")
 
 
-def largest_task_share(rows):
-    sizes = [
-        row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
-    ]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, how):
     left, right = keyed(spark, "a", 60, 1), keyed(spark, "b", 40, 2)
@@ -65,15 +58,15 @@ def test_attach_matches_null_groups_and_needs_no_join_for_one_row(spark):
 
 @pytest.mark.parametrize("lane_rows", [3, 1_000])
 def test_fan_out_join_equals_a_plain_join(spark, lane_rows):
-    left, right = keyed(spark, "a", 120, 3), keyed(spark, "b", 90, 4)
-    assert_same_rows(fan_out_join(left, right, "key", lane_rows), rows_of(left.join(right, "key")))
+    a, b, c = keyed(spark, "a", 120, 3), keyed(spark, "b", 90, 4), keyed(spark, "c", 9, 5)
+    assert_same_rows(fan_out_join([a, b, c], "key", lane_rows), rows_of(a.join(b, "key").join(c, "key")))
 
 
 def test_fan_out_join_spreads_one_crowded_key(spark):
     left, right = (
         spark.range(400, numPartitions=1).select((F.col("id") * 0).alias("key"), F.col("id").alias(n)) for n in "ab"
     )
-    assert largest_task_share(fan_out_join(left, right, "key", lane_rows=20)) < 0.25
+    assert largest_task_share(fan_out_join([left, right], "key", lane_rows=20)) < 0.25
 
 
 def test_repeat_rows_makes_many_copies_in_many_tasks(spark):

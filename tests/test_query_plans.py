@@ -1,4 +1,4 @@
-"""The final plans of the analyses have the shape that large tables need."""
+"""The plans of the analyses, stored steps included, have the shape that large tables need."""
 
 from __future__ import annotations
 
@@ -10,14 +10,18 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.parallel import side_by_side
 from tests.support.plans import AS_IF_LARGE, executed_steps
+from tests.support.shops import write_shop
 from tillroll import open_shop
 from tillroll.jobs import batch_jobs
 from tillroll.maintenance.bucketing import bucket_tables
 from tillroll.plans.sales import monthly_sales
-from tillroll.plans.shipping import shipping_cost_range
+from tillroll.plans.samples import stratified_orders_sample
+from tillroll.plans.shipping import freight_vs_payment, shipping_cost_range
 from tillroll.session import side_session
+from tillroll.workspace import observed_steps
 
 ANALYSES = {name: job for name, job in batch_jobs().items() if job.__module__.startswith("tillroll.plans.")}
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -27,16 +31,22 @@ def large(spark):
 
 @pytest.fixture(scope="module")
 def steps_of(request, large, awkward_shop):
-    yield from side_by_side(request, lambda name: executed_steps(ANALYSES[name](large, awkward_shop)))
+    def run(name):
+        stored = []
+        with observed_steps(lambda rows: stored.append(executed_steps(rows))):
+            result = ANALYSES[name](large, awkward_shop)
+        return [*stored, executed_steps(result)]
+
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_cross_join_no_python_per_row_and_no_column_read_twice(steps_of, name):
-    steps = steps_of(name=name)
-    assert not [step for step in steps if re.match("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", step)]
-    scans = [re.search(r"(shop_\w+)\.parquet.*ReadSchema: (.*)", step) for step in steps]
-    reads = Counter((scan[1], column) for scan in scans if scan for column in re.findall(r"(\w+):", scan[2]))
-    assert max(reads.values(), default=1) == 1, reads
+def test_no_cross_join_no_python_per_row_and_no_column_read_twice_in_a_plan(steps_of, name):
+    for steps in steps_of(name=name):
+        assert not [step for step in steps if step.startswith(SLOW_STEPS)]
+        scans = [re.search(r"(shop_\w+)\.parquet.*ReadSchema: (.*)", step) for step in steps]
+        reads = Counter((scan[1], column) for scan in scans if scan for column in re.findall(r"(\w+):", scan[2]))
+        assert max(reads.values(), default=1) == 1, reads
 
 
 def test_filters_and_column_choice_reach_the_scan(large, awkward_shop):
@@ -50,6 +60,18 @@ def test_filters_and_column_choice_reach_the_scan(large, awkward_shop):
 
 def test_bucketed_tables_meet_on_their_key_without_a_shuffle(large, awkward_shop):
     bucketed = bucket_tables(large, open_shop(large, awkward_shop), "bucketed_shop", buckets=4)
-    assert_same_rows(monthly_sales(large, bucketed), rows_of(monthly_sales(large, awkward_shop)))
-    assert not any("hashpartitioning(order_id" in step for step in executed_steps(monthly_sales(large, bucketed)))
-    assert any("hashpartitioning(order_id" in step for step in executed_steps(monthly_sales(large, awkward_shop)))
+
+    def shuffles(rows):
+        return sum(step.startswith("Exchange") and "order_id" in step for step in executed_steps(rows))
+
+    for analysis in (monthly_sales, freight_vs_payment):
+        assert_same_rows(analysis(large, bucketed), rows_of(analysis(large, awkward_shop)))
+        assert (shuffles(analysis(large, bucketed)), shuffles(analysis(large, awkward_shop))) == (0, 3)
+
+
+def test_the_sample_of_an_order_with_many_rows_and_payments_is_drawn_from_tiles(spark, tmp_path):
+    many = range(1_500)
+    tables = dict(orders=[(1, 1, f"status {n}") for n in many], payments=[(1, "card", str(n)) for n in many])
+    sample = stratified_orders_sample(spark, write_shop(tmp_path, customers=[(1, "x", "AA")], **tables))
+    assert any(step.startswith("Exchange") and "_lane" in step for step in executed_steps(sample))
+    assert [row.weight for row in sample.collect()] == [1_500**2 / 100] * 100

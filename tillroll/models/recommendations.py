@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.features import CUTOFF, bought_before
 from tillroll.operators.cooccurrence import Baskets, repeated_pairs
-from tillroll.operators.joins import spread_join
+from tillroll.operators.joins import fan_out_join, spread_join
 from tillroll.operators.ranking import number_within_groups, top_per_group
 from tillroll.operators.reshape import union_all
 from tillroll.operators.weights import tally
@@ -32,7 +32,7 @@ def product_recommendations(spark: SparkSession, source: Source, k: int = 10, cu
     buyers = materialize(history.select("order_id", "customer_id").dropna().distinct())
     items = spread_join(shop.items, buyers.select("order_id").distinct(), "order_id", "left_semi")
     baskets = Baskets.of(items, "order_id", "product_id")
-    bought = spread_join(baskets.members, buyers.toDF("basket", "customer_id"), "basket")
+    bought = fan_out_join([baskets.members, buyers.toDF("basket", "customer_id")], "basket")
     owned = materialize(bought.select("customer_id", F.col("item").alias("product_id")).distinct())
     return best_unowned(owned, purchase_rules(baskets), k)
 

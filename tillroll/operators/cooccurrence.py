@@ -85,7 +85,7 @@ def _unlisted_pairs(unlisted: DataFrame, listed: DataFrame) -> DataFrame:
     """A row for every bulk basket and pair of its items of which at least one does not list it."""
     partners = union_all([listed.withColumn("is_listed", F.lit(True)), unlisted.withColumn("is_listed", F.lit(False))])
     return (
-        fan_out_join(partners.withColumnRenamed("item", "partner"), unlisted, "basket")
+        fan_out_join([partners.withColumnRenamed("item", "partner"), unlisted], "basket")
         .filter(F.col("is_listed") | (F.col("item") < F.col("partner")))
         .select(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
     )
@@ -94,8 +94,8 @@ def _unlisted_pairs(unlisted: DataFrame, listed: DataFrame) -> DataFrame:
 def _overlap_pairs(lists: DataFrame) -> DataFrame:
     """The pairs of items whose lists have two baskets in common."""
     overlaps = _pairs_in(lists, "baskets", "basket_a", "basket_b")
-    sides = (overlaps.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
-    pairs = fan_out_join(*sides, ["basket_a", "basket_b"])
+    sides = [overlaps.withColumnRenamed("item", name) for name in ("item_a", "item_b")]
+    pairs = fan_out_join(sides, ["basket_a", "basket_b"])
     return pairs.filter(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
 
 

@@ -7,10 +7,12 @@ threshold and shuffles it otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.reshape import union_all
 from tillroll.operators.weights import repeat_rows, tally
 from tillroll.session import shuffle_width
 from tillroll.workspace import materialize
@@ -53,23 +55,27 @@ def attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> D
     return rows.withColumn("_summary", only_row).select(*rows.columns, "_summary.*")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], lane_rows: int = LANE_ROWS) -> DataFrame:
-    """An inner many-to-many join in which no task has to produce all rows of one key.
+def fan_out_join(
+    sides: Sequence[DataFrame], on: str | Sequence[str], lane_rows: int = LANE_ROWS, probes: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """An inner many-to-many join of all ``sides`` in which no task has to produce all rows of one key.
 
     Adaptive execution judges a partition by its input, and a key with 100,000 rows on each side is
-    small in input and vast in output. So keys with about ``lane_rows`` rows or more on the right are
-    looked for first, and joined tile by tile. The search counts only a fraction of the rows, as it
-    merely decides which way a key goes: both ways join all of its rows.
+    small in input and vast in output. So keys with about ``lane_rows`` rows or more are looked for first,
+    and joined tile by tile. The others take a plain join, which shuffles each side once, or not at all if
+    it is bucketed. The search counts only a fraction of the keys, as it merely decides which way a key
+    goes: both ways join all of its rows. If the sides are costly, name the tables behind them as ``probes``.
     """
     keys = _names(on)
-    sighted = right.select(*keys).dropna().sample(min(_SIGHTINGS / lane_rows, 1.0), seed=0)
-    crowded = tally(sighted, *keys, count="_rows").filter(F.col("_rows") >= min(_SIGHTINGS, lane_rows)).select(*keys)
+    sighted = union_all(rows.select(*keys) for rows in probes or sides).dropna()
+    sightings = tally(sighted.sample(min(_SIGHTINGS / lane_rows, 1.0), seed=0), *keys, count="_rows")
+    crowded = materialize(sightings.filter(F.col("_rows") >= min(_SIGHTINGS, lane_rows)).select(*keys))
+    plain_join = partial(reduce, lambda left, right: left.join(right, keys))
     if crowded.isEmpty():
-        return spread_join(left, right, keys)
-    crowded = materialize(crowded)
-    ordinary = spread_join(left, spread_join(right, crowded, keys, "left_anti"), keys)
-    sides = (spread_join(side, crowded, keys, "left_semi") for side in (left, right))
-    return ordinary.unionByName(_tiled_join(*sides, keys, lane_rows))
+        return plain_join(sides)
+    ordinary = plain_join(spread_join(side, crowded, keys, "left_anti") for side in sides)
+    of_crowded = (spread_join(side, crowded, keys, "left_semi") for side in sides)
+    return ordinary.unionByName(reduce(partial(_tiled_join, keys=keys, lane_rows=lane_rows), of_crowded))
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], lane_rows: int) -> DataFrame:

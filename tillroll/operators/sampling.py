@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
 from tillroll.operators.ranking import top_per_group
-from tillroll.workspace import materialize
+from tillroll.operators.weights import tally
 
 _RANDOM_BITS = 52
 
@@ -24,7 +24,22 @@ def stratified_sample(
     the values, so input order, partitioning and task retries do not change the sample.
     """
     columns = [name for name in rows.columns if name != copies]
-    counted = materialize(rows.groupBy(*columns).agg((F.sum(copies) if copies else F.count("*")).alias("_copies")))
+    counted = rows.groupBy(*columns).agg((F.sum(copies) if copies else F.count("*")).alias("_copies"))
+    return sample_of_counts(counted, "_copies", strata, size, seed)
+
+
+def sample_of_counts(
+    counted: DataFrame, copies: str, strata: Sequence[str], size: int, seed: int = 0, totals: DataFrame | None = None
+) -> DataFrame:
+    """``stratified_sample`` of rows that all differ and each stand for ``copies`` equal ones.
+
+    ``totals`` is any cheaper table whose ``copies`` add up to the same in each stratum.
+    """
+    n_rows = F.sum(copies)
+    totals = counted if totals is None else totals
+    weights = totals.groupBy(*strata).agg((n_rows / F.least(n_rows, F.lit(size))).alias("weight"))
+    columns = [name for name in counted.columns if name != copies]
+    counted = counted.withColumnRenamed(copies, "_copies")
     # A hash skips nulls, so the null flags keep (x, null) apart from (null, x).
     identity = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
 
@@ -40,5 +55,4 @@ def stratified_sample(
         .withColumn("_lot", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda lot, k: lot + gap(k)))
     )
     drawn = top_per_group(lots, strata, ["_lot", *columns], size, "_place").select(*columns)
-    n_rows = F.sum("_copies")
-    return attach(drawn, counted.groupBy(*strata).agg((n_rows / F.least(n_rows, F.lit(size))).alias("weight")), strata)
+    return attach(drawn, weights, strata)

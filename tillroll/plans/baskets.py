@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import MONEY_TOTAL
@@ -23,17 +23,26 @@ from tillroll.workspace import materialize
 def basket_size_vs_value(spark: SparkSession, source: Source) -> DataFrame:
     """One point per delivered order: its number of items of known products, and the sum of their prices."""
     shop = open_shop(spark, source)
-    baskets = (
-        spread_join(shop.items, tally(shop.products, "product_id", count="product_rows"), "product_id")
-        .groupBy("order_id")
-        .agg(F.sum("product_rows").alias("n_items"), F.sum(F.col("price") * F.col("product_rows")).alias("value"))
-    )
+    baskets = _basket_totals(shop, shop.items, F.lit(1))
     return baskets.join(tally(delivered_orders(shop), "order_id", count="order_rows"), "order_id").select(
         (F.col("n_items") * F.col("order_rows")).alias("product_count"),
         (F.col("value") * F.col("order_rows")).cast(MONEY_TOTAL).alias("total_order_value"),
     )
 
 
+def basket_points(shop: Shop, items: DataFrame) -> DataFrame:
+    """The points of ``basket_size_vs_value`` for ``items_of`` some orders that are at hand already."""
+    return _basket_totals(shop, items, F.col("order_rows")).select(
+        F.col("n_items").alias("product_count"), F.col("value").cast(MONEY_TOTAL).alias("total_order_value")
+    )
+
+
+def _basket_totals(shop: Shop, items: DataFrame, copies: Column) -> DataFrame:
+    known = spread_join(items, tally(shop.products, "product_id", count="product_rows"), "product_id")
+    joined = copies * F.col("product_rows")
+    return known.groupBy("order_id").agg(F.sum(joined).alias("n_items"), F.sum(F.col("price") * joined).alias("value"))
+
+
 def basket_value_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """A box plot of order value per basket size, for when ``basket_size_vs_value`` has too many points to draw."""
     quartiles = {"q1_value": 0.25, "median_value": 0.5, "q3_value": 0.75}

@@ -63,11 +63,15 @@ def first_delivery_retention(spark: SparkSession, source: Source) -> DataFrame:
 
     A customer counts if their earliest order has both a delivery time and a promise, and has returned
     if they bought after that delivery. Comparing within a cohort gives both groups the same time to return.
+    An order with several rows has the latest of each of its times, so a stale row hides no delivery.
     """
-    first_order = F.min(F.struct("purchased_at", "delivered_at", "promised_at"))
+    latest = (F.max(name).alias(name) for name in ("purchased_at", "delivered_at", "promised_at"))
+    first_order = F.min(F.struct("purchased_at", "order_id", "delivered_at", "promised_at"))
     customers = (
-        dated_orders(open_shop(spark, source))
-        .filter(F.col("customer_id").isNotNull())
+        open_shop(spark, source)
+        .orders.groupBy("customer_id", "order_id")
+        .agg(*latest)
+        .dropna(subset=["customer_id", "order_id", "purchased_at"])
         .groupBy("customer_id")
         .agg(first_order.alias("first"), F.max("purchased_at").alias("last_purchase"))
         .select("first.*", "last_purchase")

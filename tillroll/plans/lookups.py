@@ -32,6 +32,12 @@ def delivered_orders(shop: Shop) -> DataFrame:
     return shop.orders.filter(has_status(DELIVERED))
 
 
+def items_of(orders: DataFrame, shop: Shop) -> DataFrame:
+    """The items of ``orders``, with their purchase ``month`` and the number of ``order_rows`` that each one joins."""
+    counted = tally(orders, "order_id", month_of("purchased_at").alias("month"), count="order_rows")
+    return spread_join(shop.items, counted, "order_id")
+
+
 def dated_orders(shop: Shop) -> DataFrame:
     """The orders that have a purchase time, with its ``month``."""
     return shop.orders.filter(F.col("purchased_at").isNotNull()).withColumn("month", month_of("purchased_at"))

@@ -49,7 +49,7 @@ def payment_values(spark: SparkSession, source: Source) -> DataFrame:
     """The amount of every payment of a known order: one row per payment, not per order."""
     shop = open_shop(spark, source)
     payments = stated_payments(shop).select("order_id", "amount")
-    return fan_out_join(payments, shop.orders.select("order_id"), "order_id").select("amount")
+    return fan_out_join([payments, shop.orders.select("order_id")], "order_id").select("amount")
 
 
 def order_accounts(items: DataFrame, payments: DataFrame) -> DataFrame:

@@ -23,45 +23,57 @@ VISIBLE_HIGH = 500
 
 def delivered_item_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The price of every delivered item of a known product, nulls and repeats included."""
-    counts = _delivered_prices(open_shop(spark, source)).groupBy("price").agg(F.sum("copies").alias("copies"))
-    return repeat_rows(materialize(counts), "copies")
+    return one_row_per_price(_delivered_prices(open_shop(spark, source)))
 
 
-def _delivered_prices(shop: Shop, *product_columns: str) -> DataFrame:
-    """The prices of delivered items of known products; each row stands for ``copies`` joined rows.
+def known_prices(shop: Shop, items: DataFrame, *product_columns: str) -> DataFrame:
+    """The prices of those ``items`` whose product is known; each row stands for ``copies`` joined rows.
 
     A product sells at few different prices, so counting them first leaves little to join with the products.
     """
-    sold = (
-        spread_join(shop.items, tally(delivered_orders(shop), "order_id", count="order_rows"), "order_id")
-        .groupBy("product_id", "price")
-        .agg(F.sum("order_rows").alias("n_items"))
-    )
+    sold = items.groupBy("product_id", "price").agg(F.sum("order_rows").alias("n_items"))
     known = spread_join(sold, tally(shop.products, "product_id", *product_columns, count="product_rows"), "product_id")
     return known.withColumn("copies", F.col("n_items") * F.col("product_rows"))
 
 
+def one_row_per_price(prices: DataFrame) -> DataFrame:
+    """Every price of ``known_prices`` as often as it occurs."""
+    return repeat_rows(materialize(prices.groupBy("price").agg(F.sum("copies").alias("copies"))), "copies")
+
+
+def price_chart(
+    prices: DataFrame, bins: int = PRICE_BINS, low: float = VISIBLE_LOW, high: float = VISIBLE_HIGH
+) -> DataFrame:
+    """The bins of ``price_histogram`` for any ``known_prices``."""
+    return _price_bins(prices, bins).withColumn("in_range", overlaps(low, high))
+
+
+def _delivered_prices(shop: Shop, *product_columns: str) -> DataFrame:
+    items = spread_join(shop.items, tally(delivered_orders(shop), "order_id", count="order_rows"), "order_id")
+    return known_prices(shop, items, *product_columns)
+
+
 def price_histogram(
     spark: SparkSession, source: Source, bins: int = PRICE_BINS, low: float = VISIBLE_LOW, high: float = VISIBLE_HIGH
 ) -> DataFrame:
     """The histogram of ``delivered_item_prices``; ``in_range`` marks the bins between ``low`` and ``high``."""
-    return _price_bins(open_shop(spark, source), bins).withColumn("in_range", overlaps(low, high))
+    return price_chart(_delivered_prices(open_shop(spark, source)), bins, low, high)
 
 
 def price_histogram_range(
     spark: SparkSession, source: Source, bins: int = PRICE_BINS, low: float = VISIBLE_LOW, high: float = VISIBLE_HIGH
 ) -> DataFrame:
     """The bins of ``price_histogram`` that the chart shows. Their widths still come from all prices."""
-    return bins_in_range(_price_bins(open_shop(spark, source), bins), low, high)
+    return bins_in_range(_price_bins(_delivered_prices(open_shop(spark, source)), bins), low, high)
 
 
 def price_histogram_by_category(spark: SparkSession, source: Source, bins: int = PRICE_BINS) -> DataFrame:
     """A histogram of delivered prices for each category, over that category's own range."""
-    return _price_bins(open_shop(spark, source), bins, "category")
+    return _price_bins(_delivered_prices(open_shop(spark, source), "category"), bins, "category")
 
 
-def _price_bins(shop: Shop, bins: int, *groups: str) -> DataFrame:
-    counted = histogram(_delivered_prices(shop, *groups), "price", bins, groups, weight="copies")
+def _price_bins(prices: DataFrame, bins: int, *groups: str) -> DataFrame:
+    counted = histogram(prices, "price", bins, groups, weight="copies")
     return counted.withColumnRenamed("n_values", "n_items")
 
 
@@ -90,7 +102,7 @@ def price_outliers(spark: SparkSession, source: Source, factor: int = 3, min_ite
     items = open_shop(spark, source).items.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
     price, median = F.col("price"), F.col("median_price")
     medians = (
-        quantile_bounds(value_counts(items, price, ["product_id"]), {"median": 0.5}, blocks_per_doubling=8)
+        quantile_bounds(value_counts(items, price, ["product_id"]), {"median": 0.5})
         .filter(F.col("n_values") >= min_items)
         .withColumn("median_price", midpoint("median").cast("decimal(13,3)"))
         .filter((median > 0) & ((F.col("max_value") > median * factor) | (F.col("min_value") * factor < median)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import spread_join
-from tillroll.operators.sampling import stratified_sample
+from tillroll.operators.joins import fan_out_join, spread_join
+from tillroll.operators.sampling import sample_of_counts
+from tillroll.operators.weights import tally
 from tillroll.plans.lookups import customer_states
 from tillroll.sources.shop import Source, open_shop
 
@@ -24,11 +25,20 @@ def orders_sample(spark: SparkSession, source: Source, n: int = PREVIEW_ROWS) ->
 
 
 def stratified_orders_sample(spark: SparkSession, source: Source, per_state: int = 100, seed: int = 0) -> DataFrame:
-    """A repeatable random draw of ``per_state`` payments from every state, weighted for estimating totals."""
+    """A repeatable random draw of ``per_state`` payments from every state, weighted for estimating totals.
+
+    The joined rows only pass through each task's draw; the states' sizes come from counts per order.
+    """
     shop = open_shop(spark, source)
     orders = (
         spread_join(shop.orders, customer_states(shop), "customer_id")
         .groupBy("order_id", "status", "purchased_at", "state")
-        .agg(F.sum("customer_rows").alias("copies"))
+        .agg(F.sum("customer_rows").alias("order_rows"))
     )
-    return stratified_sample(spread_join(orders, shop.payments, "order_id"), ["state"], per_state, seed, "copies")
+    copies = (F.col("order_rows") * F.col("payment_rows")).alias("copies")
+    payments = tally(shop.payments, "order_id", "method", "amount", count="payment_rows")
+    joined = fan_out_join([orders, payments], "order_id", probes=[shop.orders, shop.payments])
+    payments_per_order = payments.groupBy("order_id").agg(F.sum("payment_rows").alias("payment_rows"))
+    totals = spread_join(orders, payments_per_order, "order_id")
+    counted = joined.select("order_id", "status", "purchased_at", "state", "method", "amount", copies)
+    return sample_of_counts(counted, "copies", ["state"], per_state, seed, totals.select("state", copies))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.color_scale import cell_anchors, color_scale, with_color
 from tillroll.operators.joins import spread_join
 from tillroll.operators.reshape import summary_rows, union_all
-from tillroll.operators.weights import repeat_rows, value_counts
-from tillroll.plans.payments import payment_values
+from tillroll.operators.weights import repeat_rows, tally, value_counts
 from tillroll.plans.sales import monthly_sales
 from tillroll.plans.shipping import charged_items, stated_payments
 from tillroll.session import shuffle_width
@@ -28,18 +27,20 @@ def numeric_profile(spark: SparkSession, source: Source) -> DataFrame:
         rows.select("order_id", F.lit(name).alias("column_name"), F.col(name).alias("cell"))
         for name, rows in {"freight": charged_items(shop), "amount": stated_payments(shop)}.items()
     )
+    # Both uses below read the one shuffle that counts the cells.
+    cells = tally(cells.dropna(), "order_id", "column_name", "cell", count="n_cells")
     is_freight = F.col("column_name") == "freight"
     order_rows = F.count_if(F.col("column_name").isNull())
     repeats = (
         union_all([cells, shop.orders.select("order_id")])
         .groupBy("order_id")
         .agg(
-            (F.count_if(~is_freight) * order_rows).alias("freight_copies"),
-            (F.count_if(is_freight) * order_rows).alias("amount_copies"),
+            (F.sum(F.when(~is_freight, F.col("n_cells"))) * order_rows).alias("freight_copies"),
+            (F.sum(F.when(is_freight, F.col("n_cells"))) * order_rows).alias("amount_copies"),
         )
     )
     copies = F.when(is_freight, F.col("freight_copies")).otherwise(F.col("amount_copies"))
-    weighted = spread_join(cells, repeats, "order_id").withColumn("copies", copies)
+    weighted = spread_join(cells, repeats, "order_id").withColumn("copies", copies * F.col("n_cells"))
     return cell_anchors(weighted, ["freight", "amount"], weight="copies")
 
 
@@ -69,7 +70,9 @@ def approx_numeric_profile(spark: SparkSession, source: Source, rank_error: floa
 
 def payment_color_scale(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of ``payment_values`` with its place and colour on the red, yellow and green scale."""
-    amounts = value_counts(payment_values(spark, source), F.col("amount"))
+    shop = open_shop(spark, source)
+    paid = spread_join(stated_payments(shop), tally(shop.orders, "order_id", count="order_rows"), "order_id")
+    amounts = materialize(value_counts(paid, F.col("amount"), weight="order_rows"))
     return repeat_rows(with_color(amounts, "value", amounts), "weight").toDF("amount", "scale", "color")
 
 

@@ -19,7 +19,7 @@ from tillroll.sources.shop import Shop, Source, open_shop
 def monthly_shipping_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Mean freight per delivered item of a known seller, by purchase month; an unknown month comes last."""
     shop = open_shop(spark, source)
-    return _mean_freight_by_month(shop, delivered_orders(shop))
+    return mean_freight_by_month(shop, items_of(delivered_orders(shop), shop))
 
 
 def shipping_cost_range(
@@ -27,20 +27,19 @@ def shipping_cost_range(
 ) -> DataFrame:
     """``monthly_shipping_cost`` for the months a reader picks, both ends included."""
     shop = open_shop(spark, source)
-    return _mean_freight_by_month(shop, between_months(delivered_orders(shop), "purchased_at", first_month, last_month))
+    orders = between_months(delivered_orders(shop), "purchased_at", first_month, last_month)
+    return mean_freight_by_month(shop, items_of(orders, shop))
 
 
-def _mean_freight_by_month(shop: Shop, orders: DataFrame) -> DataFrame:
-    freight, copies = F.col("freight"), F.col("seller_rows")
-    per_order = (
-        spread_join(shop.items, tally(shop.sellers, "seller_id", count="seller_rows"), "seller_id")
-        .groupBy("order_id")
-        .agg(F.sum(freight * copies).alias("freight"), F.sum(F.when(freight.isNotNull(), copies)).alias("n_charges"))
+def mean_freight_by_month(shop: Shop, items: DataFrame) -> DataFrame:
+    """The series of ``monthly_shipping_cost`` for any ``items_of`` some orders."""
+    freight, copies = F.col("freight"), F.col("order_rows")
+    per_seller = items.groupBy("seller_id", "month").agg(
+        F.sum(freight * copies).alias("freight"), F.sum(F.when(freight.isNotNull(), copies)).alias("n_charges")
     )
-    charged, n_charges = (F.sum(F.col(name) * F.col("order_rows")) for name in ("freight", "n_charges"))
+    charged, n_charges = (F.sum(F.col(name) * F.col("seller_rows")) for name in ("freight", "n_charges"))
     return (
-        tally(orders, "order_id", month_of("purchased_at").alias("month"), count="order_rows")
-        .join(per_order, "order_id")
+        spread_join(per_seller, tally(shop.sellers, "seller_id", count="seller_rows"), "seller_id")
         .groupBy("month")
         .agg(rounded_mean(charged, n_charges).alias("avg_shipping_cost"))
         .withColumn("month", F.col("month").cast(TIME))
@@ -64,9 +63,8 @@ def freight_vs_payment(spark: SparkSession, source: Source) -> DataFrame:
     The analyses that summarise these rows do so from per-order counts and never produce them.
     """
     shop = open_shop(spark, source)
-    payments = stated_payments(shop).select("order_id", "amount")
-    items = fan_out_join(charged_items(shop), shop.orders.select("order_id"), "order_id")
-    return fan_out_join(items, payments, "order_id").select("freight", "amount")
+    sides = [shop.orders.select("order_id"), stated_payments(shop).select("order_id", "amount"), charged_items(shop)]
+    return fan_out_join(sides, "order_id").select("freight", "amount")
 
 
 def freight_payment_density(
