@@ -12,29 +12,22 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_label
 from tillroll.functions.text import money_text, percent_text, plain_text
 from tillroll.operators.reshape import union_all
-from tillroll.plans.baskets import basket_size_vs_value
+from tillroll.plans.baskets import basket_points
 from tillroll.plans.categories import top_canceled_categories
 from tillroll.plans.delivery import delivery_delay_by_state
-from tillroll.plans.prices import delivered_item_prices, price_histogram
-from tillroll.plans.shipping import monthly_shipping_cost
+from tillroll.plans.lookups import delivered_orders, items_of
+from tillroll.plans.prices import known_prices, one_row_per_price, price_chart
+from tillroll.plans.shipping import mean_freight_by_month
 from tillroll.plans.status import status_labels, status_share
 from tillroll.sinks.formats import CSV
 from tillroll.sinks.report import Report
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.workspace import new_folder
+from tillroll.workspace import materialize, new_folder, short_lived
 
 CHART_TABLES = ("shop_orders", "shop_items", "shop_customers", "shop_products", "shop_sellers", "shop_category_labels")
 
-CHARTS = {
-    "horizontal_bar": delivery_delay_by_state,
-    "vertical_bar": top_canceled_categories,
-    "pie": status_labels,
-    "line": monthly_shipping_cost,
-    "histogram": price_histogram,
-    "scatter": basket_size_vs_value,
-}
-
 
+@short_lived()
 def chart_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish each chart's dataset under ``output/charts`` and return every mark to plot.
 
@@ -42,8 +35,18 @@ def chart_report(spark: SparkSession, source: Source, output: str | None = None)
     """
     shop = open_shop(spark, source).checked(CHART_TABLES)
     report = Report(spark, f"{output or new_folder(spark, 'chart_report')}/charts")
-    report.export({name: partial(analysis, spark, shop) for name, analysis in CHARTS.items()})
-    stored = report.read()
+    items = _delivered_items(shop)
+    report.export(
+        {
+            "horizontal_bar": lambda: delivery_delay_by_state(spark, shop),
+            "vertical_bar": lambda: top_canceled_categories(spark, shop),
+            "pie": lambda: status_labels(spark, shop),
+            "line": lambda: mean_freight_by_month(shop, items),
+            "histogram": lambda: price_chart(known_prices(shop, items)),
+            "scatter": lambda: basket_points(shop, items),
+        }
+    )
+    stored = report.read(in_order=False)
     stored["histogram"] = stored["histogram"].filter("in_range")
 
     def marks(chart: str, y: str, x: str | None = None, label: Column | None = None) -> DataFrame:
@@ -68,33 +71,31 @@ def chart_report(spark: SparkSession, source: Source, output: str | None = None)
 
 @dataclass(frozen=True)
 class ReadableDataset:
-    """An analysis with the way its label and its value are shown to readers."""
+    """How the label and the value of a chart's data are shown to readers."""
 
-    analysis: Callable[[SparkSession, Source], DataFrame]
     label: str | None
     value: str
     show_value: Callable[[str], Column] = plain_text
     show_label: Callable[[str], Column] = plain_text
 
-    def formatted(self, spark: SparkSession, shop: Shop) -> DataFrame:
+    def formatted(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The label, the value as a number to sort and filter by, and the value as text."""
         label = [self.show_label(self.label).alias(self.label)] if self.label else []
         shown = self.show_value(self.value).alias(f"{self.value}_text")
-        return self.analysis(spark, shop).select(*label, self.value, shown)
+        return build().select(*label, self.value, shown)
 
 
 READABLE_DATASETS = {
-    "delivery_delay_by_state": ReadableDataset(delivery_delay_by_state, "state", "avg_delay_days"),
-    "top_canceled_categories": ReadableDataset(top_canceled_categories, "category_name", "canceled_orders"),
-    "status_share": ReadableDataset(status_share, "status", "percent", percent_text),
-    "monthly_shipping_cost": ReadableDataset(
-        monthly_shipping_cost, "month", "avg_shipping_cost", money_text, month_label
-    ),
-    "delivered_item_prices": ReadableDataset(delivered_item_prices, None, "price", money_text),
-    "basket_size_vs_value": ReadableDataset(basket_size_vs_value, "product_count", "total_order_value", money_text),
+    "delivery_delay_by_state": ReadableDataset("state", "avg_delay_days"),
+    "top_canceled_categories": ReadableDataset("category_name", "canceled_orders"),
+    "status_share": ReadableDataset("status", "percent", percent_text),
+    "monthly_shipping_cost": ReadableDataset("month", "avg_shipping_cost", money_text, month_label),
+    "delivered_item_prices": ReadableDataset(None, "price", money_text),
+    "basket_size_vs_value": ReadableDataset("product_count", "total_order_value", money_text),
 }
 
 
+@short_lived()
 def chart_data_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the data behind each chart as formatted CSV under ``output/exports/chart_data``.
 
@@ -102,8 +103,17 @@ def chart_data_export(spark: SparkSession, source: Source, output: str | None =
     """
     shop = open_shop(spark, source).checked(CHART_TABLES)
     report = Report(spark, f"{output or new_folder(spark, 'chart_data_export')}/exports/chart_data", CSV)
-    report.export({name: partial(dataset.formatted, spark, shop) for name, dataset in READABLE_DATASETS.items()})
-    stored = report.read()
+    items = _delivered_items(shop)
+    data = {
+        "delivery_delay_by_state": lambda: delivery_delay_by_state(spark, shop),
+        "top_canceled_categories": lambda: top_canceled_categories(spark, shop),
+        "status_share": lambda: status_share(spark, shop),
+        "monthly_shipping_cost": lambda: mean_freight_by_month(shop, items),
+        "delivered_item_prices": lambda: one_row_per_price(known_prices(shop, items)),
+        "basket_size_vs_value": lambda: basket_points(shop, items),
+    }
+    report.export({name: partial(dataset.formatted, data[name]) for name, dataset in READABLE_DATASETS.items()})
+    stored = report.read(in_order=False)
     return union_all(
         stored[name].select(
             F.lit(name).alias("dataset"),
@@ -112,3 +122,8 @@ def chart_data_export(spark: SparkSession, source: Source, output: str | None =
         )
         for name, dataset in READABLE_DATASETS.items()
     )
+
+
+def _delivered_items(shop: Shop) -> DataFrame:
+    """Three of the charts start from the largest join, so it is made once."""
+    return materialize(items_of(delivered_orders(shop), shop))

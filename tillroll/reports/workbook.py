@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillroll
-from tillroll.operators.color_scale import ANCHORS, column_anchors, numeric_columns
+from tillroll.functions.numbers import MONEY_TOTAL, total
+from tillroll.operators.color_scale import ANCHOR_COLORS, cell_anchors, cells_of, numeric_columns
+from tillroll.operators.reshape import union_all
 from tillroll.plans.categories import top_revenue_categories
 from tillroll.plans.delivery import delivery_time_by_state
 from tillroll.plans.payments import payment_method_counts, payment_values
 from tillroll.plans.sales import monthly_sales, state_sales_frames
 from tillroll.plans.samples import orders_sample
 from tillroll.plans.shipping import freight_vs_payment
-from tillroll.sinks.formats import FORMATS
+from tillroll.sinks.formats import FORMATS, FileFormat
 from tillroll.sinks.report import Datasets, Report, count_rows
-from tillroll.sinks.table import store
 from tillroll.sources.schemas import OPAQUE_KEYS
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.workspace import new_folder
@@ -42,10 +42,9 @@ SHEETS = {
     "freight_vs_payment": freight_vs_payment,
     "orders_sample": orders_sample,
 }
-KEPT_WHEN_EMPTY = ("orders_sample",)
-
-# Up to this many rows, one task can hold a column to take its median.
-SMALL_SHEET_ROWS = 50_000
+# A preview has arbitrary rows: it is written even when empty, and nothing is concluded from it.
+PREVIEWS = ("orders_sample",)
+ANCHORS_DATASET = "color_scale_anchors"
 
 _MANIFEST_ROW = "struct<sheet_name: string, position: int, n_rows: bigint, scaled_columns: string, total_rows: bigint>"
 
@@ -76,12 +75,51 @@ def export_with_frames(
     snapshot: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The whole export: publish the workbook, then the time slider's frames. Returns the manifest."""
+    """The whole export: publish the workbook, then the time slider's frames under ``output/exports/time_slider``.
+
+    Returns what was written, one row per sheet and per frame: ``kind``, ``position``, ``name``, ``n_rows``, the
+    ``total`` of a sheet's last column or a frame's sales, and a frame's ``top_state``. If the frames fail, the
+    workbook stays published.
+    """
     shop = open_shop(spark, source)
     output = output or new_folder(spark, "export")
-    manifest = workbook_export(spark, shop, output, snapshot, file_format)
-    store(state_sales_frames(spark, shop), f"{output}/exports/state_sales_frames")
-    return manifest
+    workbook_export(spark, shop, output, snapshot, file_format)
+    slider = Report(spark, f"{output}/exports/time_slider", _file_format(file_format))
+    slider.export({"state_sales_frames": partial(state_sales_frames, spark, shop)})
+
+    sheets = [
+        rows.agg(
+            F.lit("sheet").alias("kind"),
+            F.lit(position).alias("position"),
+            F.lit(name).alias("name"),
+            F.count("*").alias("n_rows"),
+            (F.lit(None) if name in PREVIEWS else F.sum(rows.columns[-1])).cast(MONEY_TOTAL).alias("total"),
+        )
+        for position, (name, rows) in enumerate(workbook_in(spark, output).read(in_order=False).items(), start=1)
+    ]
+    frames = (
+        slider.read(in_order=False)["state_sales_frames"]
+        .groupBy(F.lit("frame").alias("kind"), F.col("frame").alias("position"), F.col("month").alias("name"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            total("total_sales").alias("total"),
+            F.min_by("state", "state_rank").alias("top_state"),
+        )
+    )
+    return union_all([*sheets, frames])
+
+
+def workbook_anchors(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    snapshot: str | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Publish the workbook and return the colour-scale anchors stored beside its sheets, except the preview's."""
+    output = output or new_folder(spark, "workbook_anchors")
+    workbook_export(spark, source, output, snapshot, file_format)
+    return workbook_in(spark, output).appendix(ANCHORS_DATASET).filter(~F.col("sheet_name").isin(*PREVIEWS))
 
 
 def report_manifest(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,9 +129,7 @@ def report_manifest(spark: SparkSession, source: Source) -> DataFrame:
 
 def workbook_in(spark: SparkSession, output: str, file_format: str = "parquet") -> Report:
     """The workbook of an output folder. The format matters only for writing."""
-    if file_format not in FORMATS:
-        raise ValueError(f"file_format must be one of {', '.join(FORMATS)}")
-    return Report(spark, f"{output}/exports/workbook", FORMATS[file_format])
+    return Report(spark, f"{output}/exports/workbook", _file_format(file_format))
 
 
 def workbook_sheets(spark: SparkSession, shop: Shop) -> Datasets:
@@ -111,32 +147,42 @@ def export_sheets(
     report: Report,
     sheets: Datasets,
     snapshot: str | None = None,
-    kept_when_empty: Collection[str] = KEPT_WHEN_EMPTY,
+    kept_when_empty: Collection[str] = PREVIEWS,
     workers: int = 8,
 ) -> None:
     """Publish any sheets as a workbook: empty ones are left out and numeric columns get their anchors."""
     droppable = [name for name in sheets if name not in kept_when_empty]
-    report.export(sheets, drop_if_empty=droppable, summarize=scale_anchors, snapshot=snapshot, workers=workers)
+    appendices = {ANCHORS_DATASET: partial(sheet_anchors, report.spark)}
+    report.export(sheets, drop_if_empty=droppable, appendices=appendices, snapshot=snapshot, workers=workers)
+
 
+def sheet_anchors(spark: SparkSession, sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact minimum, median and maximum, and their colours, of every numeric column that is not an id.
 
-def scale_anchors(sheet: DataFrame, n_rows: int) -> dict[str, Any]:
-    """The exact minimum, median and maximum of every numeric column that is not an id, in column order."""
-    columns = numeric_columns(sheet, skip=OPAQUE_KEYS)
-    if columns and n_rows > SMALL_SHEET_ROWS:
-        found = {row.column_name: [row[name] for name in ANCHORS] for row in column_anchors(sheet, columns).collect()}
-    else:
-        numbers = [F.col(f"`{name}`").cast("double") for name in columns]
-        anchors = F.array(*(F.array(F.min(number), F.median(number), F.max(number)) for number in numbers))
-        found = dict(zip(columns, sheet.agg(anchors).first()[0]))
-    return {"anchors": {column: dict(zip(ANCHORS, found[column])) for column in columns}}
+    One pass serves all sheets. Its columns go by ``sheet/column``, as a sheet's name has no slash.
+    """
+    scaled = {name: numeric_columns(rows.schema, skip=OPAQUE_KEYS) for name, rows in sheets.items()}
+    cells = [cells_of(sheets[name], columns, f"{name}/") for name, columns in scaled.items() if columns]
+    paths = [f"{name}/{column}" for name, columns in scaled.items() for column in columns]
+    anchors = cell_anchors(union_all(cells or [cells_of(spark.range(0), ["id"])]), paths)
+    path = F.split("column_name", "/", 2)
+    colors = (F.lit(color).alias(name) for name, color in ANCHOR_COLORS.items())
+    return anchors.select(path[0].alias("sheet_name"), path[1].alias("column_name"), *anchors.columns[1:], *colors)
 
 
 def manifest_of(report: Report) -> DataFrame:
     """One row per published sheet of a workbook, each with the total rows of all sheets."""
     sheets = report.manifest()
     total_rows = sum(sheet.n_rows for sheet in sheets)
+    scaled = {sheet.name: ",".join(numeric_columns(sheet.columns(), skip=OPAQUE_KEYS)) for sheet in sheets}
     entries = [
-        F.struct(*map(F.lit, (sheet.name, position, sheet.n_rows, ",".join(sheet.summary["anchors"]), total_rows)))
+        F.struct(*map(F.lit, (sheet.name, position, sheet.n_rows, scaled[sheet.name], total_rows)))
         for position, sheet in enumerate(sheets, start=1)
     ]
     return report.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries).cast(f"array<{_MANIFEST_ROW}>")))
+
+
+def _file_format(name: str) -> FileFormat:
+    if name not in FORMATS:
+        raise ValueError(f"file_format must be one of {', '.join(FORMATS)}")
+    return FORMATS[name]

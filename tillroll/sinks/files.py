@@ -15,10 +15,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._location):
@@ -28,6 +33,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -37,15 +46,26 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft, final = self._draft(text), self._child(name)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def update_text(self, name: str, text: str) -> None:
+        """Give a file its first or a new content; readers see the old text or the new, never a part."""
+        context = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+        rename = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        files = context.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(self._draft(text), self._child(name), options)
+
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that is still free."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._location, target):
+            raise OSError(f"{self.path} could not be moved to {path}")
+
     def discard(self) -> None:
         """Remove the folder. Only for the intermediate results that this run has stored under a new name."""
         self._files.delete(self._location, True)
@@ -54,6 +74,15 @@ class Folder:
         """``discard`` the folder when the application ends. This has no effect unless it exists by now."""
         self._files.deleteOnExit(self._files.makeQualified(self._location))
 
+    def _draft(self, text: str) -> Any:
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return draft
+
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._location, name)
 

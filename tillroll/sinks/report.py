@@ -1,37 +1,48 @@
-"""A report: named datasets that are published together.
+"""A report: named datasets that are published together, in a form that any tool can read.
 
-Each dataset is a table under its name, and a manifest then lists the version of each that belongs to
-the report. Readers go by the newest manifest, so they see one run's report whole, never a dataset
-left from an earlier run and never a run that stopped midway.
+Every report is a tree of its own with one plain folder per sheet, and a small text file names the current tree::
+
+    workbook/CURRENT.txt
+    workbook/run-00000002/manifest.json
+    workbook/run-00000002/monthly_sales/part-00000-....csv
+
+A sheet is written as a draft outside the tree and moved in when it is finished, and a tree becomes current when
+all its sheets are. So no folder ever mixes two runs or holds half a write. Earlier trees stay for their readers
+until a retention job removes what ``superseded`` lists. A report has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators.reshape import union_all
 from tillroll.session import run_together
 from tillroll.sinks.files import Folder, Journal
-from tillroll.sinks.formats import PARQUET, FileFormat
-from tillroll.sinks.table import Table
+from tillroll.sinks.formats import FORMATS, PARQUET, FileFormat
 from tillroll.workspace import short_lived
 
 log = logging.getLogger(__name__)
 
+CURRENT = "CURRENT.txt"
+MANIFEST = "manifest.json"
+
 # Spreadsheets allow this many characters in a sheet's name.
 SHEET_NAME_LENGTH = 31
 
 _SHEET_NAME = re.compile(r"[^\W_][\w .-]*")
 
 Datasets = Mapping[str, Callable[[], DataFrame]]
+Appendices = Mapping[str, Callable[[Mapping[str, DataFrame]], DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -39,93 +50,131 @@ class Sheet:
     """A manifest's entry for one dataset."""
 
     name: str
-    version: int
     n_rows: int
     written_in_run: int
-    summary: dict[str, Any]
+    file_format: str
+    schema: dict[str, Any]
+
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Report:
-    """The report in ``folder``."""
+    """The report in ``folder``. Only writers need the ``file_format``."""
 
     def __init__(self, spark: SparkSession, folder: str, file_format: FileFormat = PARQUET):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, str(folder))
         self.file_format = file_format
-        self._runs = Journal(spark, f"{self.folder}/_runs")
-        self._manifests = Journal(spark, f"{self.folder}/_manifests")
+        self._runs = Journal(spark, f"{self.folder.path}/_runs")
 
     def export(
         self,
         datasets: Datasets,
         *,
         drop_if_empty: Collection[str] = (),
-        summarize: Callable[[DataFrame, int], dict[str, Any]] = lambda stored, n_rows: {},
+        appendices: Appendices | None = None,
         snapshot: str | None = None,
         workers: int = 8,
     ) -> list[Sheet]:
         """Write the datasets, ``workers`` at a time, and publish them in place of the previous report.
 
-        ``summarize`` describes a stored dataset for the manifest. ``snapshot`` names the input: a
-        dataset that some run has finished from the same snapshot is kept, which is how a stopped
-        export resumes. Without a snapshot everything is written anew.
+        ``appendices`` are further datasets, each made from the stored sheets. ``snapshot`` names the input: a
+        run with the snapshot and sheets of the one before carries on in that one's tree and keeps what is
+        finished there, which is how a stopped export resumes. Without a snapshot everything is written anew.
         """
-        names = sheet_names(datasets)
-        run = self._runs.add({"snapshot": snapshot})
-
-        @short_lived()
-        def finish(name: str) -> Sheet:
-            table = self.table(names[name])
-            version = table.current()
-            made_from = version and (version.note["snapshot"], version.file_format)
-            if snapshot is None or made_from != (snapshot, self.file_format.name):
-                staged = table.stage(datasets[name]())
-                stored = table.read(staged)
-                n_rows = stored.count()
-                summary = summarize(stored, n_rows)
-                version = table.publish(staged, snapshot=snapshot, run=run, n_rows=n_rows, summary=summary)
-            note = version.note
-            return Sheet(names[name], version.number, note["n_rows"], note["run"], note["summary"])
-
-        finished = run_together(self.spark, [partial(finish, name) for name in datasets], workers)
-        sheets = [sheet for name, sheet in zip(datasets, finished) if sheet.n_rows or name not in drop_if_empty]
-        self._manifests.add([asdict(sheet) for sheet in sheets])
-        log.info("Published %s: %d sheets, %d rows", self.folder, len(sheets), sum(sheet.n_rows for sheet in sheets))
+        appendices = appendices or {}
+        names = sheet_names([*datasets, *appendices, MANIFEST])
+        run, tree = self._begin(snapshot and [snapshot, self.file_format.name, list(names), sorted(drop_if_empty)])
+        finish = partial(self._finish, run, tree)
+        jobs = [partial(finish, names[name], datasets[name], name in drop_if_empty) for name in datasets]
+        sheets = [sheet for sheet in run_together(self.spark, jobs, workers) if tree.holds(sheet.name)]
+        stored = {sheet.name: self._load(tree / sheet.name, sheet) for sheet in sheets if appendices}
+        added = [finish(names[name], partial(build, stored), False) for name, build in appendices.items()]
+
+        manifest = {"sheets": list(map(asdict, sheets)), "appendices": list(map(asdict, added))}
+        if not tree.holds(MANIFEST):
+            tree.publish_text(MANIFEST, json.dumps(manifest, indent=1))
+        self.folder.update_text(CURRENT, f"{tree.name}\n")
+        log.info("Published %s: %d sheets, %d rows", tree.path, len(sheets), sum(sheet.n_rows for sheet in sheets))
         return sheets
 
+    def current(self) -> Folder:
+        """The tree of the published report."""
+        if not self.folder.holds(CURRENT):
+            raise FileNotFoundError(f"no report has been published in {self.folder.path}")
+        return self.folder / self.folder.read_text(CURRENT).strip()
+
     def manifest(self) -> list[Sheet]:
         """The published sheets, in order."""
-        number = self._manifests.last_number()
-        if not number:
-            raise FileNotFoundError(f"no report has been published in {self.folder}")
-        return [Sheet(**entry) for entry in self._manifests.read(number)]
+        return _listed(self.current(), "sheets")
 
-    def read(self) -> dict[str, DataFrame]:
-        """The published sheets' rows by sheet name, in order."""
-        tables = [(sheet, self.table(sheet.name)) for sheet in self.manifest()]
-        return {sheet.name: table.read(table.version(sheet.version)) for sheet, table in tables}
+    def read(self, in_order: bool = True) -> dict[str, DataFrame]:
+        """The published sheets' rows by sheet name. Spark reads large files first, so their order costs a sort."""
+        sheets = self._read_all("sheets")
+        return {name: rows.orderBy(*stored_order()) for name, rows in sheets.items()} if in_order else sheets
 
-    def table(self, sheet_name: str) -> Table:
-        """The table that holds every version of a sheet, published or not."""
-        return Table(self.spark, f"{self.folder}/{sheet_name}", file_format=self.file_format)
+    def appendix(self, name: str) -> DataFrame:
+        return self._read_all("appendices")[name]
 
     def superseded(self) -> list[str]:
-        """Data folders that neither the published report nor a resumed export needs."""
-        published = {sheet.name: sheet.version for sheet in self.manifest()}
-        unused = []
-        for name in filter(_SHEET_NAME.fullmatch, Folder(self.spark, self.folder).names()):
-            table = self.table(name)
-            unused += table.superseded(table.version(published[name]) if name in published else None)
-        return unused
+        """The trees before the current one, and the drafts of runs before the last."""
+        current, drafts = self.current().name, self.folder / "_drafts"
+        last_run = _run_name(self._runs.last_number())
+        unused = [self.folder / name for name in self.folder.names() if _run_name(0) < name < current]
+        return [folder.path for folder in unused + [drafts / name for name in drafts.names() if name < last_run]]
+
+    def _begin(self, content: list | None) -> tuple[int, Folder]:
+        run = self._runs.last_number() + 1
+        record = {"content": content, "tree": _run_name(run)}
+        if content and run > 1 and (before := self._runs.read(run - 1)).get("content") == content:
+            record = before
+        self._runs.add(record, run)
+        return run, self.folder / record["tree"]
+
+    @short_lived()
+    def _finish(self, run: int, tree: Folder, name: str, build: Callable[[], DataFrame], drop_if_empty: bool) -> Sheet:
+        records = tree / "_finished"
+        if records.holds(f"{name}.json"):
+            return Sheet(**json.loads(records.read_text(f"{name}.json")))
+        draft = self.folder / "_drafts" / _run_name(run) / name
+        rows = self.file_format.guarded(build())
+        rows.write.save(draft.path, self.file_format.name, **self.file_format.write_options)
+        sheet = Sheet(name, 0, run, self.file_format.name, rows.schema.jsonValue())
+        sheet = replace(sheet, n_rows=self._load(draft, sheet).count())
+        if tree.holds(name):
+            # An earlier run stopped while moving this sheet in; on an object store that takes many steps.
+            (tree / name).move_to(f"{draft.path}+interrupted")
+        if sheet.n_rows or not drop_if_empty:
+            draft.move_to(f"{tree.path}/{name}")
+        else:
+            draft.discard()
+        records.publish_text(f"{name}.json", json.dumps(asdict(sheet)))
+        return sheet
+
+    def _read_all(self, section: str) -> dict[str, DataFrame]:
+        tree = self.current()
+        return {sheet.name: self._load(tree / sheet.name, sheet) for sheet in _listed(tree, section)}
+
+    def _load(self, folder: Folder, sheet: Sheet) -> DataFrame:
+        file_format = FORMATS[sheet.file_format]
+        return self.spark.read.load(folder.path, file_format.name, sheet.columns(), **file_format.read_options)
+
+
+def stored_order() -> list[Column]:
+    """Sort keys that put the rows read from one of Spark's writes back in the order they were written."""
+    task, sequel = (F.regexp_extract("_metadata.file_name", r"part-(\d+)-.*-c(\d+)\.", group) for group in (1, 2))
+    return [task.cast("int"), sequel.cast("int"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
 
 
 def sheet_names(names: Iterable[str]) -> dict[str, str]:
     """Each dataset's name cut to a sheet's length. Names that are unsafe as folders or then clash are refused."""
-    cut = {name: name[:SHEET_NAME_LENGTH] for name in names}
-    if unsafe := [name for name in cut if not _SHEET_NAME.fullmatch(name)]:
+    names = list(names)
+    if unsafe := [name for name in names if not _SHEET_NAME.fullmatch(name)]:
         raise ValueError(f"names must start with a letter or digit and go on with those, spaces or _.-: {unsafe}")
-    if len({sheet.casefold() for sheet in cut.values()}) < len(cut):
-        raise ValueError(f"names must differ in their first {SHEET_NAME_LENGTH} characters, case aside: {list(cut)}")
+    cut = {name: name[:SHEET_NAME_LENGTH] for name in names}
+    if len({sheet.casefold() for sheet in cut.values()}) < len(names):
+        raise ValueError(f"names must differ in their first {SHEET_NAME_LENGTH} characters, case aside: {names}")
     return cut
 
 
@@ -135,3 +184,11 @@ def count_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
         datasets[name].agg(F.lit(name).alias("name"), F.lit(sheet).alias("sheet_name"), F.count("*").alias("n_rows"))
         for name, sheet in sheet_names(datasets).items()
     )
+
+
+def _run_name(run: int) -> str:
+    return f"run-{run:08d}"
+
+
+def _listed(tree: Folder, section: str) -> list[Sheet]:
+    return [Sheet(**entry) for entry in json.loads(tree.read_text(MANIFEST))[section]]
