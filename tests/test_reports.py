@@ -12,15 +12,18 @@ from tests.support.databases import embedded_database
 from tests.support.shops import awkward_tables, write_shop
 from tillroll import Shop, open_shop
 from tillroll.definitions import sql_definition
-from tillroll.operators.color_scale import ANCHORS
+from tillroll.jobs import batch_jobs
 from tillroll.plans.delivery import delivery_delay_by_state
 from tillroll.plans.sales import monthly_sales, state_sales_frames
 from tillroll.plans.scales import numeric_profile
 from tillroll.reports import workbook
 from tillroll.reports.analyst_sql import ShopSql, read_statements, sql_query, sql_report
-from tillroll.reports.charts import CHARTS, READABLE_DATASETS, chart_data_export, chart_report
+from tillroll.reports.charts import READABLE_DATASETS, chart_data_export, chart_report
+from tillroll.reports.dialect import DialectError
+from tillroll.session import changed_settings
+from tillroll.sinks.files import Folder
+from tillroll.sinks.formats import FORMATS
 from tillroll.sinks.report import Report, sheet_names
-from tillroll.sinks.table import Table
 
 
 def defined_rows(shop, analysis):
@@ -31,9 +34,22 @@ def month_text(month):
     return month and f"{month:%Y-%m}"
 
 
+def current_tree(folder):
+    return folder / (folder / "CURRENT.txt").read_text().strip()
+
+
+def as_any_reader_finds_it(folder):
+    """The records of every CSV dataset of the current report, in order of file name."""
+    datasets = (path for path in current_tree(folder).glob("[!_]*") if path.is_dir())
+    return {
+        dataset.name: [row for path in sorted(dataset.rglob("*.csv")) for row in path.read_text().splitlines()[1:]]
+        for dataset in datasets
+    }
+
+
 def test_a_later_chart_report_replaces_an_earlier_one(spark, awkward_shop, empty_shop, tmp_path):
     first = rows_of(chart_report(spark, awkward_shop, str(tmp_path)))
-    assert all((tmp_path / "charts" / chart).is_dir() for chart in CHARTS)
+    assert all((current_tree(tmp_path / "charts") / chart).is_dir() for chart in {mark[0] for mark in first})
     assert_same_rows(chart_report(spark, awkward_shop, str(tmp_path)), first)
     assert chart_report(spark, empty_shop, str(tmp_path)).isEmpty()
 
@@ -41,41 +57,53 @@ def test_a_later_chart_report_replaces_an_earlier_one(spark, awkward_shop, empty
 def test_chart_data_is_formatted_as_python_would(spark, awkward_shop, tmp_path):
     formats = ["{:.2f}", "{}", "{:.1f}%", "${:,.2f}", "${:,.2f}", "${:,.2f}"]
     expected = []
-    for (name, dataset), shown in zip(READABLE_DATASETS.items(), formats):
-        for *labels, value in defined_rows(awkward_shop, dataset.analysis):
+    for name, shown in zip(READABLE_DATASETS, formats):
+        for *labels, value in defined_rows(awkward_shop, batch_jobs()[name]):
             label = labels[0] if labels else None
             label = month_text(label) if isinstance(label, datetime) else label if label is None else str(label)
             expected.append((name, label, value if value is None else shown.format(value)))
     assert_same_rows(chart_data_export(spark, awkward_shop, str(tmp_path)), expected)
-    with next(tmp_path.glob("exports/chart_data/status_share/*/*.csv")).open(newline="") as file:
+    with next(current_tree(tmp_path / "exports/chart_data").glob("status_share/*.csv")).open(newline="") as file:
         assert next(csv.reader(file)) == ["status", "percent", "percent_text"]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_export_stores_sheets_in_order_their_anchors_and_the_frames(spark, awkward_shop, tmp_path, file_format):
     workbook.export_with_frames(spark, awkward_shop, str(tmp_path), file_format=file_format)
-    assert any(tmp_path.glob(f"exports/workbook/monthly_sales/*/*.{file_format}"))
+    assert any(current_tree(tmp_path / "exports/workbook").glob(f"monthly_sales/*.{file_format}"))
     report = workbook.workbook_in(spark, str(tmp_path))
     sheets = report.read()
     assert list(sheets) == list(workbook.SHEETS)
     for name, analysis in workbook.SHEETS.items():
         if statement := sql_definition(analysis):
             assert_same_rows(sheets[name], ask(awkward_shop, statement), ordered="ORDER BY" in statement)
-    anchors = {sheet.name: sheet.summary["anchors"] for sheet in report.manifest()}["freight_vs_payment"]
-    expected = [(column, *values) for column, _, *values in defined_rows(awkward_shop, numeric_profile)]
-    assert_same_rows([(column, *values.values()) for column, values in anchors.items()], expected)
-    frames = Table(spark, tmp_path / "exports" / "state_sales_frames").read()
+    anchors = report.appendix(workbook.ANCHORS_DATASET).filter("sheet_name = 'freight_vs_payment'")
+    assert_same_rows([row[1:6] for row in anchors.collect()], defined_rows(awkward_shop, numeric_profile))
+    frames = Report(spark, tmp_path / "exports" / "time_slider").read()["state_sales_frames"]
     assert_same_rows(frames, defined_rows(awkward_shop, state_sales_frames), ordered=True)
 
 
-def test_small_and_large_sheets_get_the_same_anchors(spark):
-    sheet = spark.createDataFrame(
-        [(1, "a", n, None) for n in (1, 2, 3, 10, None)], "order_id int, t string, x int, y int"
-    )
-    anchors = {"x": {"min_value": 1, "median_value": 2.5, "max_value": 10}, "y": dict.fromkeys(ANCHORS)}
-    for n_rows in (5, workbook.SMALL_SHEET_ROWS + 1):
-        assert workbook.scale_anchors(sheet, n_rows) == {"anchors": anchors}
-        assert workbook.scale_anchors(sheet.select("t"), n_rows) == {"anchors": {}}
+def test_every_numeric_column_but_the_ids_has_anchors(spark):
+    rows = [(1, "a", n, None) for n in (1, 2, 3, 10, None)]
+    sheet = spark.createDataFrame(rows, "order_id int, t string, x int, `y/z` int")
+    colors = ("AA0000", "FFFF00", "00AA00")
+    anchors = workbook.sheet_anchors(spark, {"s": sheet, "texts": sheet.select("t")})
+    assert_same_rows(anchors, [("s", "x", 4, 1, 2.5, 10, *colors), ("s", "y/z", 0, None, None, None, *colors)])
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_sorted_sheet_of_several_files_reads_back_in_order(spark, tmp_path, file_format):
+    report = Report(spark, tmp_path, FORMATS[file_format])
+    report.export({"sorted": lambda: spark.range(3_000, numPartitions=12).selectExpr("id", "repeat(id, id div 100) t")})
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert [row.id for row in report.read()["sorted"].collect()] == list(range(3_000))
+
+
+def test_a_second_run_leaves_nothing_of_the_first_in_the_report(spark, tmp_path):
+    report = Report(spark, tmp_path, FORMATS["csv"])
+    report.export({"a": lambda: spark.range(5), "b": lambda: spark.range(5), "gone": lambda: spark.range(5)})
+    report.export({"a": lambda: spark.range(2), "b": lambda: spark.range(0)}, drop_if_empty=["b"])
+    assert as_any_reader_finds_it(tmp_path) == {"a": ["0", "1"]}
 
 
 def test_workbook_is_rewritten_only_when_its_input_changes(spark, tmp_path):
@@ -89,25 +117,30 @@ def test_workbook_is_rewritten_only_when_its_input_changes(spark, tmp_path):
     assert list(report.read()) == ["orders_sample"]
 
 
-def test_a_stopped_export_stays_invisible_and_resumes(spark, tmp_path):
-    report = Report(spark, tmp_path)
+@pytest.mark.parametrize("step", ["move_to", "publish_text"])
+def test_a_stopped_export_stays_invisible_and_resumes(spark, tmp_path, monkeypatch, step):
+    report, carry_out = Report(spark, tmp_path, FORMATS["csv"]), getattr(Folder, step)
 
     def datasets(size):
         return dict.fromkeys("abc", lambda: spark.range(size))
 
-    def stop(stored, n_rows):
-        if "/b/" in stored.inputFiles()[0]:
+    def stop_at_b(folder, target, *text):
+        if target.endswith(("/b", "b.json")):
             raise KeyboardInterrupt
-        return {}
+        carry_out(folder, target, *text)
 
     report.export(datasets(1), snapshot="old")
-    with pytest.raises(KeyboardInterrupt):
-        report.export(datasets(2), snapshot="new", summarize=stop, workers=1)
-    assert [rows.count() for rows in report.read().values()] == [1, 1, 1] and report.superseded() == []
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, step, stop_at_b)
+        report.export(datasets(2), snapshot="new", workers=1)
+    assert as_any_reader_finds_it(tmp_path) == dict.fromkeys("abc", ["0"])
+    assert str(current_tree(tmp_path)) not in report.superseded()
 
     resumed = report.export(datasets(2), snapshot="new")
     assert [(sheet.n_rows, sheet.written_in_run) for sheet in resumed] == [(2, 2), (2, 3), (2, 3)]
-    assert [rows.count() for rows in report.read().values()] == [2, 2, 2] and len(report.superseded()) == 4
+    assert as_any_reader_finds_it(tmp_path) == dict.fromkeys("abc", ["0", "1"])
+    unused = ["run-00000001", "_drafts/run-00000001", "_drafts/run-00000002"]
+    assert report.superseded() == [str(tmp_path / name) for name in unused]
     assert report.export(datasets(2), snapshot="new") == resumed
 
 
@@ -152,6 +185,68 @@ def test_nulls_sort_as_the_largest_value(shop_sql):
     assert rows_of(shop_sql.query(ordered + "desc")) == [(None,), (1,)]
     assert rows_of(shop_sql.query(ordered + "asc")) == [(1,), (None,)]
     assert rows_of(shop_sql.query(ordered + "desc nulls last")) == [(1,), (None,)]
+    assert rows_of(shop_sql.query(ordered + "-- a remark\n limit 1")) == [(1,)]
+    ranked = """select x, count(*) over (order by 0 + x rows unbounded preceding)
+        from (values (1), (null)) t(x) order by 1, 2"""
+    assert rows_of(shop_sql.query(ranked)) == [(1, 1), (None, 2)]
+
+
+def test_expressions_have_the_values_that_postgresql_documents(shop_sql):
+    answers = {
+        "extract(dow from date '2024-03-03')": 0,
+        "date_part('isodow', date '2024-03-03')": 7,
+        "extract(epoch from timestamp '1969-12-31 23:59:58.5')": Decimal("-1.5"),
+        "extract(epoch from date '1970-01-02')": 86_400,
+        "date_part('epoch', timestamp '2024-01-01' - timestamp '2024-01-02 01:00:01')": -90_001,
+        "log(100)": 2,
+        "log(2, (8))": 3,
+        "concat('a', null, 1)": "a1",
+        "ltrim('xxa', 'x')": "a",
+        "regexp_replace('aaa', 'a', 'b', 'g')": "bbb",
+        "16777217::float": 16_777_217,
+        "to_char(timestamp '2024-03-09 15:04:05', 'YYYY-MM-DD HH24:MI:SS Mon')": "2024-03-09 15:04:05 Mar",
+        "7::varchar": "7",
+        "'abc' ~ '^a' and 'abc' !~* 'D' and 'abc' ~* 'B'": True,
+        "round(2.7)::int": 3,
+        "7::float / 2": 3.5,
+        "7 / 2.0": Decimal("3.5"),
+        "div(7, 2)": 3,
+    }
+    assert dict(zip(answers, shop_sql.query(f"select {', '.join(answers)}").first())) == answers
+
+
+def test_a_mean_is_rounded_once(shop_sql):
+    amounts = "(select (case when id = 0 then 100 else 0 end)::numeric(12, 2) x from range(20001)) t"
+    assert rows_of(shop_sql.query(f"select round(avg(x), 2), avg(distinct x) from {amounts}")) == [(0, 50)]
+
+
+@pytest.mark.parametrize(
+    ("statement", "named"),
+    [
+        ("select 7 / 2", "between integers"),
+        ("with t as (select (select count(*) / 2 from shop_items) n) select n from t", "between integers"),
+        ("select 2.7::int", "fraction"),
+        ("select 2 ^ 3", "power"),
+        ("select date '2024-01-02' - date '2024-01-01'", "subtracting dates"),
+        ("select regexp_replace('aaa', 'a', 'b')", "regexp_replace"),
+        ("select 'a' ~ '[[:alpha:]]'", "named classes"),
+        ("select distinct on (status) * from shop_orders", "DISTINCT ON"),
+    ],
+)
+def test_what_would_get_another_answer_is_refused_by_name(shop_sql, statement, named):
+    with pytest.raises(DialectError, match=named):
+        shop_sql.query(statement)
+
+
+def test_an_unknown_time_format_fails(shop_sql):
+    with pytest.raises(Exception, match="does not support the format Month"):
+        shop_sql.query("select to_char(date '2024-01-01', 'Month')").collect()
+
+
+def test_columns_with_one_name_can_be_exported(spark, awkward_shop, tmp_path):
+    statement = "select * from shop_sellers a join shop_sellers b on a.seller_id = b.seller_id"
+    sql_report(spark, awkward_shop, str(tmp_path), {"both": statement})
+    assert Report(spark, tmp_path / "exports" / "statements").read()["both"].columns == ["seller_id", "seller_id_2"]
 
 
 def test_statements_use_the_names_of_the_source(spark, awkward_shop):

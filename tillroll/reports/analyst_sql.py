@@ -1,23 +1,22 @@
 """An analyst's own SQL over the seven report tables, published like the workbook.
 
 Statements are written for the shop's PostgreSQL database and run on Spark. Most of that dialect is
-Spark SQL already; ``SPELLINGS`` and ``DIALECT_SETTINGS`` cover the common rest. Two differences
-remain: ``/`` on integers keeps the fraction, and a sort key with neither ``ASC`` nor ``DESC`` puts
-nulls first. For anything else, let the database run the statements itself.
+Spark SQL already; ``dialect`` respells the common rest and refuses what would give another answer.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from importlib.resources import files
+from itertools import chain, count
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.reports import dialect
 from tillroll.reports.workbook import export_sheets, manifest_of
 from tillroll.session import side_session
 from tillroll.sinks.report import Report
@@ -26,28 +25,6 @@ from tillroll.sources.schemas import REPORT_SCHEMAS, TIME, stored_name
 from tillroll.sources.shop import Source, open_shop
 from tillroll.workspace import new_folder
 
-DIALECT_SETTINGS = {
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
-    "spark.sql.timestampType": "TIMESTAMP_NTZ",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-# PostgreSQL phrases and what Spark calls them.
-SPELLINGS = {
-    r"\bEXTRACT\s*\(\s*EPOCH\s+FROM\b": "interval_seconds(",
-    r"\bDESC\b(?!\s+NULLS\b)": "DESC NULLS FIRST",
-    r"\bASC\b(?!\s+NULLS\b)": "ASC NULLS LAST",
-    r"::\s*(?:NUMERIC|DECIMAL)\b(?!\s*\()": "::DECIMAL(38,12)",
-    r"\bAS\s+(?:NUMERIC|DECIMAL)\s*\)": "AS DECIMAL(38,12))",
-    r"::\s*TEXT\b": "::STRING",
-    r"\bAS\s+TEXT\s*\)": "AS STRING)",
-    r"\bDOUBLE\s+PRECISION\b": "DOUBLE",
-    r";": "",
-}
-
-_QUOTED_OR_COMMENT = re.compile(r"""('[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/)""", re.DOTALL)
-
 
 class ShopSql:
     """Runs PostgreSQL-flavoured queries over a shop, in a session that leaves the caller's untouched.
@@ -57,10 +34,9 @@ class ShopSql:
 
     def __init__(self, spark: SparkSession, source: Source):
         shop = open_shop(spark, source).checked(REPORT_SCHEMAS)
-        self._session = side_session(spark, DIALECT_SETTINGS)
-        self._session.sql(
-            "CREATE TEMPORARY FUNCTION interval_seconds(span INTERVAL DAY TO SECOND) RETURN CAST(span AS DECIMAL(18,6))"
-        )
+        self._session = side_session(spark, dialect.SETTINGS)
+        for definition in dialect.helper_functions():
+            self._session.sql(definition)
         shared_views = spark.conf.get("spark.sql.globalTempDatabase")
         for table, schema in REPORT_SCHEMAS.items():
             view = stored_name(shop.names, table).rpartition(".")[2]
@@ -72,20 +48,17 @@ class ShopSql:
             spark.catalog.dropGlobalTempView(handover)
 
     def query(self, statement: str) -> DataFrame:
-        """The lazy result of one query. Only a query can stand in parentheses, so commands are refused."""
-        result = self._session.sql(f"({to_spark_sql(statement)}\n)")
+        """The lazy result of one query. Only a query can stand in parentheses, so commands are refused.
+
+        Columns that repeat a name get ``_2``, ``_3`` and so on, as files need different names.
+        """
+        result = self._session.sql(f"({dialect.to_spark_sql(statement)})")
+        dialect.refuse_other_arithmetic(result)
+        result = result.toDF(*_distinct_names(result.columns))
         instants = [name for name, kind in result.dtypes if kind == "timestamp"]
         return result.withColumns({name: F.col(f"`{name}`").cast(TIME) for name in instants})
 
 
-def to_spark_sql(statement: str) -> str:
-    """Apply ``SPELLINGS`` outside quotes and comments, and keep backslashes in text literal."""
-    pieces = _QUOTED_OR_COMMENT.split(statement)
-    for pattern, replacement in SPELLINGS.items():
-        pieces[::2] = [re.sub(pattern, replacement, code, flags=re.IGNORECASE) for code in pieces[::2]]
-    return "".join(piece.replace("\\", "\\\\") if piece.startswith("'") else piece for piece in pieces)
-
-
 def read_statements(folder: str | None = None) -> dict[str, str]:
     """The text of every ``<name>.sql`` in a local folder, or of the packaged statements, by name."""
     entries = (Path(folder) if folder else files(__package__) / "statements").iterdir()
@@ -107,7 +80,8 @@ def sql_report(
     """Publish each named statement's result as a sheet under ``output/exports/statements``; return the manifest.
 
     ``statements`` maps names to SQL or is a folder of ``.sql`` files, by default the packaged ones.
-    If ``source`` is a ``Database``, it gets the statements unchanged and runs them itself.
+    If ``source`` is a ``Database``, it gets the statements unchanged and runs them itself, which suits
+    small results only; for large ones pass ``Shop.from_database``.
     """
     if not isinstance(statements, Mapping):
         statements = read_statements(statements)
@@ -117,3 +91,12 @@ def sql_report(
     report = Report(spark, f"{output or new_folder(spark, 'sql_report')}/exports/statements")
     export_sheets(report, {name: partial(results.get, name) for name in results}, kept_when_empty=())
     return manifest_of(report)
+
+
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    chosen: dict[str, str] = {}
+    for name in names:
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(candidate for candidate in candidates if candidate.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
