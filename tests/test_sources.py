@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.databases import embedded_database
+from tests.support.plans import largest_task_share
 from tillroll import Shop, open_shop
 from tillroll.maintenance.extract import extract_table
 from tillroll.plans.quality import table_check
@@ -98,6 +99,19 @@ def test_slices_are_balanced_although_the_ids_are_clustered(spark, database):
     assert max(row["count"] for row in sizes.collect()) <= len(ORDER_ROWS) / 3
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_the_rows_of_one_key_share_the_connections(spark, hot_key):
+    rows = [(hot_key, f"method {n}", 5) for n in range(100)] + [(hot_key, "card", n) for n in range(100)]
+    payments = "shop_payments (order_id BIGINT, method VARCHAR(20), amount DECIMAL(8,2))"
+    database = embedded_database(spark, {payments: rows})
+    assert largest_task_share(database.read_table(spark, "shop_payments", slices=4)) < 0.4
+
+
+def test_a_result_too_large_for_one_connection_is_refused(spark, database):
+    with pytest.raises(ValueError, match="124 rows are too many"):
+        database.query(spark, "SELECT order_id FROM shop_orders", max_rows=100)
+
+
 def test_database_with_text_keys_and_other_names(spark, database):
     names = {"shop_payments": "receipts", "shop_payments.order_id": "ref", "shop_payments.method": "kind"}
     assert_same_rows(

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from itertools import pairwise
+from bisect import bisect_left
+from functools import partial
+from itertools import accumulate, pairwise
+from string import ascii_letters, digits
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from tillroll.sources.schemas import TIME, Names, stored_fields, stored_name
 
@@ -17,17 +21,20 @@ CONNECTION_DEFAULTS = {"DB_HOST": "localhost", "DB_PORT": "5432", "DB_NAME": "po
 
 # Without a fetch size, the PostgreSQL client holds a whole slice in memory.
 FETCH_ROWS = 10_000
+# What one connection, and so one task, may be asked to carry.
+MAX_ANSWER_ROWS = 1_000_000
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
+_MODULUS = 32_749
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Database:
     """A JDBC database. The password travels as a connection property, never in the URL or a repr."""
 
     url: str
     user: str | None = None
-    password: str | None = field(default=None, repr=False)
+    password: str | None = dataclasses.field(default=None, repr=False)
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, str] = os.environ) -> Database:
@@ -45,63 +52,64 @@ class Database:
             **{name: value for name, value in credentials.items() if value is not None},
         }
 
-    def query(self, spark: SparkSession, statement: str) -> DataFrame:
-        """Have the database itself run a query, over one connection. Meant for small results."""
-        body = statement.strip().rstrip(";")
-        return spark.read.jdbc(self.url, f"({body}\n) answer", properties=self.properties())
+    def query(self, spark: SparkSession, statement: str, max_rows: int = MAX_ANSWER_ROWS) -> DataFrame:
+        """Have the database itself run a query, over one connection. A result of over ``max_rows`` is refused."""
+        answer = f"({statement.strip().rstrip(';')}\n) answer"
+        read = partial(spark.read.jdbc, self.url, properties=self.properties())
+        if (n_rows := read(f"(SELECT COUNT(*) AS n FROM {answer}) counted").first()[0]) > max_rows:
+            raise ValueError(f"{n_rows} rows are too many for one connection; run the statement on Shop.from_database")
+        return read(answer)
 
     def read_table(self, spark: SparkSession, table: str, slices: int = 4, names: Names = None) -> DataFrame:
-        """The stored columns behind a shop table, read as ``slices`` ranges of the first of them, and its nulls.
+        """The stored columns behind a shop table, read over ``slices`` connections at once.
 
-        Times cross the connection as text: as JDBC timestamps they would pass through the JVM's
-        time zone, which has no place for the hour that daylight saving skips. Each slice is its own
-        transaction, so read from a replica or a snapshot if the table changes meanwhile.
+        A row's slice follows from a hash of all its columns, so nothing is sorted or numbered, and a hot or
+        null key spreads like any other. Each slice scans the table in a transaction of its own, so read from a
+        replica or a snapshot if the table changes meanwhile. Times cross the connection as text: as JDBC
+        timestamps they would pass through the JVM's zone, which has no place for an hour that clocks skip.
         """
         if slices < 1:
             raise ValueError("slices must be at least 1")
         relation = _table_name(stored_name(names, table))
         whole = spark.read.jdbc(self.url, relation, properties=self.properties())
-        fields = stored_fields(whole.schema, table, names).values()
+        fields = list(stored_fields(whole.schema, table, names).values())
         times = [field.name for field in fields if field.dataType == TIME]
-        quoted = {field.name: '"' + field.name.replace('"', '""') + '"' for field in fields}
         selected = ", ".join(
-            f"CAST({column} AS VARCHAR(40)) AS {column}" if name in times else column for name, column in quoted.items()
-        )
-        key = next(iter(quoted.values()))
-        ranges = slice_conditions(key, self._boundaries(spark, relation, key, slices))
-        rows = spark.read.jdbc(
-            self.url, f"(SELECT {selected} FROM {relation}) source", predicates=ranges, properties=self.properties()
+            f"CAST({_quoted(field)} AS VARCHAR(40)) AS {_quoted(field)}" if field.name in times else _quoted(field)
+            for field in fields
         )
+        source = f"(SELECT {selected} FROM {relation}) source"
+        shares = self._equal_shares(spark, source, _row_hash(fields), slices) if slices > 1 else None
+        rows = spark.read.jdbc(self.url, source, predicates=shares, properties=self.properties())
         return rows.withColumns({name: rows[f"`{name}`"].cast(TIME) for name in times})
 
-    def _boundaries(self, spark: SparkSession, relation: str, key: str, slices: int) -> list:
-        """Fewer than ``slices`` keys that cut the table into equal shares, in the database's order.
-
-        Unlike equal steps from the least key to the greatest, this balances clustered ids and
-        works for text keys. The database answers from the key's index if it has one.
-        """
-        if slices == 1:
-            return []
-        n_keys = self.query(spark, f"SELECT COUNT({key}) AS n FROM {relation}").first()[0]
-        step = n_keys // slices + 1
-        ordered = f"SELECT {key} FROM {relation} WHERE {key} IS NOT NULL ORDER BY {key}"
-        numbered = f"SELECT {key}, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
-        cuts = f"SELECT {key}, place FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0"
-        found = sorted(self.query(spark, cuts).collect(), key=lambda row: row[1])
-        return list(dict.fromkeys(row[0] for row in found))
-
-
-def slice_conditions(key: str, boundaries: list) -> list[str]:
-    """SQL conditions of which every row, also one with a null key, meets exactly one."""
-    if not boundaries:
-        return ["1 = 1"]
-    cuts = [_literal(value) for value in boundaries]
-    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
-    return [f"{key} IS NULL", f"{key} <= {cuts[0]}", *inner, f"{key} > {cuts[-1]}"]
-
-
-def _literal(value: object) -> str:
-    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+    def _equal_shares(self, spark: SparkSession, source: str, row_hash: str, slices: int) -> list[str]:
+        """Conditions of which every row meets exactly one, from the rows per value of the hash: ``_MODULUS`` counts."""
+        counted = f"(SELECT lot, COUNT(*) AS n FROM (SELECT {row_hash} AS lot FROM {source}) lots GROUP BY lot) counted"
+        counts = sorted(spark.read.jdbc(self.url, counted, properties=self.properties()).collect())
+        so_far = list(accumulate(n_rows for _, n_rows in counts))
+        cuts = {counts[bisect_left(so_far, so_far[-1] * share / slices)][0] for share in range(1, slices) if counts}
+        return [f"{row_hash} BETWEEN {low + 1} AND {high}" for low, high in pairwise([-1, *sorted(cuts), _MODULUS])]
+
+
+def _row_hash(fields: list[StructField]) -> str:
+    """SQL for a number from 0, never null. Databases share no hash function, so it is plain arithmetic on each
+    number and on the last characters of each text and time."""
+    terms = []
+    for field in fields:
+        if isinstance(field.dataType, NumericType):
+            whole = _quoted(field) if isinstance(field.dataType, IntegralType) else f"CAST({_quoted(field)} AS BIGINT)"
+            terms.append(f"ABS(MOD({whole}, {_MODULUS}))")
+        else:
+            text = f"CAST({_quoted(field)} AS VARCHAR(32000))"
+            last = (f"CAST(SUBSTR('    ' || {text}, LENGTH({text}) + {at}, 1) AS VARCHAR(1))" for at in range(1, 5))
+            terms += [f"{{fn LOCATE({character}, '{digits + ascii_letters}')}}" for character in last]
+    weighted = (f"MOD(COALESCE({term}, 0) * {pow(1_021, n, _MODULUS)}, {_MODULUS})" for n, term in enumerate(terms, 2))
+    return f"MOD({' + '.join(weighted)}, {_MODULUS})"
+
+
+def _quoted(column: StructField) -> str:
+    return '"' + column.name.replace('"', '""') + '"'
 
 
 def _table_name(name: str) -> str:
