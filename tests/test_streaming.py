@@ -18,9 +18,10 @@ from tillroll.session import changed_settings
 from tillroll.sinks.table import Table
 from tillroll.sources.feeds import read_feed
 from tillroll.streaming.job import ON_DISK_STATE
-from tillroll.streaming.orders import HourlyChanges, OverdueOrders, StatusCounts, TransitTimes
+from tillroll.streaming.orders import HourlyChanges, OverdueOrders, TransitTimes
 from tillroll.streaming.payments import OrderBalances, PaymentImport
 from tillroll.streaming.sales import StateSales
+from tillroll.streaming.status import StatusCounts
 
 TABLES = awkward_tables()
 CHANGES = sorted(
@@ -133,6 +134,18 @@ def test_state_sales(spark, awkward_shop, tmp_path, feed, run_with_failures):
     assert_same_rows(result, ask(awkward_shop, statement))
 
 
+@pytest.mark.parametrize(("kind", "table"), [(StatusCounts, "shop_order_changes"), (StateSales, "shop_items")])
+def test_a_later_batch_reads_none_of_the_stored_orders(spark, awkward_shop, tmp_path, feed, kind, table):
+    shop, job = open_shop(spark, awkward_shop), kind(spark, tmp_path)
+    query = job.start(feed(table), shop.orders if kind is StatusCounts else shop)
+    query.awaitTermination()
+    orders_read = [
+        sum(source.numInputRows for source in progress.sources if "inbox" not in source.description)
+        for progress in query.recentProgress
+    ]
+    assert orders_read[0] > 0 and orders_read[1:] == [0, 0]
+
+
 def test_order_balances(spark, tmp_path, feed, run_with_failures):
     n_items, n_payments = (Counter(row[0] for row in TABLES[table]) for table in ("items", "payments"))
     balances = defaultdict(Decimal)

@@ -11,7 +11,7 @@ from tests.support.plans import executed_steps
 from tillroll.sinks.files import Journal
 from tillroll.sinks.formats import CSV
 from tillroll.sinks.table import Table
-from tillroll.workspace import materialize, shared_folder, short_lived
+from tillroll.workspace import distil, materialize, shared_folder, short_lived
 
 
 def frame(spark, *rows):
@@ -68,12 +68,23 @@ def test_splits_are_replaced_one_by_one_and_pruned_on_reading(spark, tmp_path):
 def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
     table = Table(spark, tmp_path, keys=["month"])
     for step, key in enumerate(["a", None, "a", "b", None]):
-        version = table.upsert(frame(spark, (key, step if step < 4 else None)), max_upserts=3)
+        version = table.append(frame(spark, (key, step if step < 4 else None)), max_parts=3)
         assert len(version.parts) <= 3
     assert_same_rows(Table(spark, tmp_path).read(), [("a", 2), ("b", 3), (None, None)])
     assert_same_rows(table.read(matching=frame(spark, (None, 0), ("b", 0))), [("b", 3), (None, None)])
 
 
+@pytest.mark.parametrize("keys", [[], ["id"]])
+def test_compaction_bounds_the_record_and_leaves_the_bulk_of_a_table_alone(spark, tmp_path, keys):
+    table = Table(spark, tmp_path, keys=keys)
+    [bulk] = table.replace(spark.range(50_000)).parts
+    for step in range(1, 6):
+        version = table.append(spark.range(-step, 1 - step, numPartitions=1), max_parts=3, step=step)
+        assert version.parts[0] == bulk and len(version.parts) <= 3
+    assert rows_of(table.read_newest_write(version)) == [(-5,)]
+    assert table.version(version.number - 1).note == {"step": 4} and table.read().count() == 50_005
+
+
 def test_a_journal_finds_its_last_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.last_number() == 0
@@ -132,6 +143,10 @@ def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
         assert exists(passing)
     assert exists(lasting) and not exists(passing)
 
+    steps = []
+    result = distil(lambda: steps.append(materialize(lasting)) or steps[0])
+    assert exists(lasting) and exists(result) and not exists(steps[0])
+
 
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master, conf):

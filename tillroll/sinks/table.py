@@ -28,7 +28,7 @@ from tillroll.operators.joins import spread_join
 from tillroll.sinks.files import Folder, Journal
 from tillroll.sinks.formats import FORMATS, PARQUET, FileFormat
 
-MAX_UPSERTS = 32
+MAX_PARTS = 32
 
 _WRITE = "write"
 _NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
@@ -107,22 +107,26 @@ class Table:
         added = [part for part in version.parts if _number_of(part) == version.number]
         return self.read(dataclasses.replace(version, parts=added))
 
+    def read_once(self) -> DataFrame:
+        """A table that was written in one go, as a stream that delivers all its rows in its first batch."""
+        version = self.current()
+        [part] = version.parts
+        columns = StructType.fromJson(version.schema)
+        return self.spark.readStream.load(f"{self.folder}/{part}", version.file_format, columns)
+
     def replace(self, rows: DataFrame, **note: Any) -> Version:
         """Make ``rows`` the whole table."""
         return self.publish(self.stage(rows), **note)
 
-    def append(self, rows: DataFrame, **note: Any) -> Version:
-        """Add ``rows``; existing files are not touched."""
-        return self.publish(self.stage(rows, keep=lambda part: True), **note)
-
-    def upsert(self, rows: DataFrame, max_upserts: int = MAX_UPSERTS, **note: Any) -> Version:
-        """Store ``rows``, at most one per key, in a table with keys.
+    def append(self, rows: DataFrame, max_parts: int = MAX_PARTS, **note: Any) -> Version:
+        """Add ``rows``; in a table with keys, at most one per key, which readers take in place of earlier ones.
 
-        Only these rows are written, and readers take each key's newest row. After ``max_upserts``
-        the table is rewritten as one, which bounds the readers' work.
+        A table that has reached ``max_parts`` is compacted first, which bounds its record and its readers' work.
         """
-        version = self.append(rows, **note)
-        return self.replace(self.read(version), **note) if len(version.parts) > max_upserts else version
+        current = self.current()
+        if current and not self.split_by and len(current.parts) >= max_parts:
+            self._compact(current)
+        return self.publish(self.stage(rows, keep=lambda part: True), **note)
 
     def replace_splits(self, rows: DataFrame, splits: Collection[str | None], **note: Any) -> Version:
         """Make ``rows`` the content of ``splits``, keeping the other splits' files.
@@ -167,6 +171,15 @@ class Table:
                 folders += self._splits_in(write) if is_split else [write]
         return [f"{self.folder}/{folder}" for folder in folders if folder not in version.parts]
 
+    def _compact(self, version: Version) -> None:
+        """Merge the newest parts. An older one joins them only once they are as large as it is, so the bulk of
+        a table is left alone and a row is rewritten about once for every doubling of the table."""
+        sizes = [Folder(self.spark, f"{self.folder}/{part}").size() for part in version.parts]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        merged = self.read(dataclasses.replace(version, parts=version.parts[first:]))
+        staged = self.stage(merged, keep=lambda part: part in version.parts[:first])
+        self.publish(staged, **version.note)
+
     def _splits_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self.spark, f"{self.folder}/{write}").names() if "=" in name]
 

@@ -50,6 +50,10 @@ class StreamJob(ABC):
     def _table(self, name: str, **layout: Any) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", **layout)
 
+    def _replay(self, batch: DataFrame) -> None:
+        """Compute a batch that is stored already, as keyed state only moves on when its rows are consumed."""
+        batch.write.format("noop").mode("append").save()
+
     def _start(self, rows: DataFrame) -> StreamingQuery:
         def apply(batch: DataFrame, batch_id: int) -> None:
             with short_lived():
@@ -81,7 +85,7 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id=batch_id)
+        self.table.append(batch, batch_id=batch_id)
 
 
 def holds_batch(table: Table, batch_id: int) -> bool:

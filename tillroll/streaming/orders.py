@@ -10,68 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.calendar import SECONDS_PER_HOUR, days_between, hour_of, hours_between, seconds_between
 from tillroll.maintenance.changes import is_deletion, last_changes
-from tillroll.operators.joins import spread_join
-from tillroll.operators.reshape import union_all
-from tillroll.operators.shares import share_of_total
 from tillroll.plans.lookups import has_status
-from tillroll.plans.status import count_statuses
 from tillroll.sinks.table import Table
 from tillroll.sources.schemas import CANCELED, DELIVERED, SHIPPED, TIME, UNAVAILABLE
 from tillroll.streaming.job import StreamJob, UpsertJob, holds_batch
 from tillroll.workspace import materialize
 
 
-class StatusCounts(StreamJob):
-    """Orders per status: the counts of a starting table, moved by each order's last change."""
-
-    @cached_property
-    def counts(self) -> Table:
-        return self._table("counts")
-
-    @cached_property
-    def starting_orders(self) -> Table:
-        return self._table("starting_orders")
-
-    @cached_property
-    def last_changes(self) -> Table:
-        return self._table("last_changes", keys=["order_id"])
-
-    def start(self, changes: DataFrame, orders: DataFrame) -> StreamingQuery:
-        """Follow ``changes``. ``orders`` is the state before them; it is read on the first start only."""
-        if self.counts.current() is None:
-            self.starting_orders.replace(orders.select("order_id", "status"))
-            self.counts.replace(count_statuses(self.starting_orders.read()))
-        return self._start(changes)
-
-    def read(self) -> DataFrame:
-        return share_of_total(self.counts.read(), "status_count")
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(self.last_changes, batch_id):
-            return
-        arrived = materialize(last_changes(batch, ["status"]))
-        is_first = self.last_changes.current() is None
-        before = arrived.filter(F.lit(False)) if is_first else materialize(self.last_changes.read(matching=arrived))
-        after = last_changes(arrived.unionByName(before), ["status"])
-        # The counts go first: they are worked out from the last changes as those stood before this batch.
-        if not holds_batch(self.counts, batch_id):
-            self.counts.replace(self._moved_counts(before, after), batch_id=batch_id)
-        self.last_changes.upsert(after, batch_id=batch_id)
-
-    def _moved_counts(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """The stored counts, less what the batch's orders counted as so far, plus what they count as now."""
-        first_changed = after.join(before, "order_id", "left_anti").select("order_id")
-        starting_rows = spread_join(self.starting_orders.read(), first_changed, "order_id", "left_semi")
-        moves = [(starting_rows, -1), (before.filter(~is_deletion()), -1), (after.filter(~is_deletion()), 1)]
-        steps = [rows.select("status", F.lit(step).alias("status_count")) for rows, step in moves]
-        return (
-            union_all([self.counts.read(), *steps])
-            .groupBy("status")
-            .agg(F.sum("status_count").alias("status_count"))
-            .filter(F.col("status_count") > 0)
-        )
-
-
 class HourlyChanges(UpsertJob):
     """Changes per hour in which they happened, operation and status; one sent again counts once."""
 

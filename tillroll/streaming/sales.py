@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.calendar import month_label
 from tillroll.functions.numbers import total
-from tillroll.plans.lookups import dated_orders, item_totals, order_places
+from tillroll.operators.reshape import union_all
+from tillroll.plans.lookups import dated_orders, order_places
 from tillroll.sinks.table import Table
 from tillroll.sources.shop import Shop
 from tillroll.streaming.job import StreamJob, holds_batch
@@ -20,7 +21,11 @@ PLACE = ("month", "state")
 
 
 class StateSales(StreamJob):
-    """Items and sales per purchase month and state, as sold items arrive for orders that stand still."""
+    """Items and sales per purchase month and state, as sold items arrive for orders that stand still.
+
+    Each order's months and states enter Spark's keyed state in the first batch. Later batches look up only
+    the orders of their own items there.
+    """
 
     @cached_property
     def places(self) -> Table:
@@ -33,27 +38,32 @@ class StateSales(StreamJob):
     def start(self, items: DataFrame, shop: Shop) -> StreamingQuery:
         """Follow ``items``. The shop's orders and customers are joined once, on the first start."""
         if self.places.current() is None:
-            self.places.replace(order_places(dated_orders(shop), shop).withColumn("month", month_label("month")))
-        return self._start(items)
+            placed = order_places(dated_orders(shop).dropna(subset="order_id"), shop)
+            places = F.collect_list(F.struct(month_label("month").alias("month"), "state", "order_rows"))
+            self.places.replace(placed.groupBy("order_id").agg(places.alias("places")))
+        # An aggregate in update mode emits the state of exactly the keys that a batch touches.
+        touches = union_all([self.places.read_once(), items.select("order_id")])
+        looked_up = touches.groupBy("order_id").agg(F.max("places").alias("places"))
+        return self._start(union_all([looked_up, items.select("order_id", "price", F.lit(1).alias("unit"))]))
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if holds_batch(self.totals, batch_id):
-            return
-        # A stored batch has a known size: if it is small, the orders are scanned but not shuffled.
-        arrived = materialize(item_totals(batch))
+            return self._replay(batch)
         copies = F.col("order_rows")
         sold = materialize(
-            self.places.read()
-            .join(arrived, "order_id")
+            batch.groupBy("order_id")
+            .agg(F.max("places").alias("places"), F.count("unit").alias("n_items"), total("price").alias("sales"))
+            .filter(F.col("n_items") > 0)
+            .select("n_items", "sales", F.inline("places"))
             .withColumns({"n_items": F.col("n_items") * copies, "total_sales": F.col("sales") * copies})
             .transform(_add_up)
         )
         if self.totals.current():
             sold = _add_up(sold.unionByName(self.totals.read(matching=sold)))
-        self.totals.upsert(sold, batch_id=batch_id)
+        self.totals.append(sold, batch_id=batch_id)
 
 
 def _add_up(sales: DataFrame) -> DataFrame:
