@@ -11,12 +11,15 @@ from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.shops import awkward_tables, write_shop
 from tillroll import Shop, open_shop
 from tillroll.definitions import sql_definition
+from tillroll.maintenance.arrivals import unseen_rows
+from tillroll.maintenance.extract import diff_extracts
 from tillroll.maintenance.facts import order_facts
 from tillroll.maintenance.imports import dataset_import, import_orders
 from tillroll.maintenance.sales_refresh import state_sales_refresh
 from tillroll.maintenance.upsert import CurrentOrders, orders_upsert
 from tillroll.maintenance.validation import order_validation
 from tillroll.sinks.table import Table
+from tillroll.workspace import observed_steps
 
 
 def months_by_version(table):
@@ -125,7 +128,56 @@ def test_a_late_change_revives_nothing_and_other_months_keep_their_files(spark,
 
 
 def test_refresh_rewrites_touched_months_only_and_drops_emptied_ones(spark, changing_shop, tmp_path):
-    for version in (2, 3):
+    for _ in range(2):
         refreshed = state_sales_refresh(spark, changing_shop, str(tmp_path))
         assert_same_rows(refreshed, [("2024-01", "AA", 10, 10), ("2024-04", "BB", 20, None)])
-        assert months_by_version(Table(spark, tmp_path / "state_sales")) == {"2024-01": 1, "2024-04": version}
+        assert months_by_version(Table(spark, tmp_path / "state_sales")) == {"2024-01": 1, "2024-04": 2}
+
+
+def test_an_order_that_moves_away_and_back_finds_its_first_sales_again(spark, tmp_path):
+    away = (1, 2, "update", "2025-01-02", "2025-01-02", 1, "shipped", "2024-01-10")
+    back = (2, 2, "update", "2025-01-03", "2025-01-03", 1, "shipped", "2024-02-10")
+
+    def refreshed(output, *changes):
+        orders = [(number, 1, "shipped", f"2024-0{number}-10") for number in (1, 2)]
+        tables = dict(orders=orders, items=[(1, 1, 1, "10"), (2, 1, 1, "20")], customers=[(1, "x", "AA")])
+        shop = write_shop(tmp_path / "in", order_changes=changes, **tables)
+        return state_sales_refresh(spark, shop, str(tmp_path / output))
+
+    as_at_first = [("2024-01", "AA", 10, 10), ("2024-02", "AA", 20, 20)]
+    assert_same_rows(refreshed("stepwise", away), [("2024-01", "AA", 30, 10)])
+    assert_same_rows(refreshed("stepwise", away, back), as_at_first)
+    assert_same_rows(refreshed("at_once", away, back), as_at_first)
+    assert months_by_version(Table(spark, tmp_path / "at_once" / "state_sales")) == {"2024-01": 1, "2024-02": 2}
+
+
+def test_a_row_that_turns_up_behind_the_bookmark_is_not_missed(spark):
+    rows = spark.range(10)
+    _, bookmark = unseen_rows(rows.filter("id IN (1, 5)"), "id", None)
+    assert rows_of(unseen_rows(rows.filter("id IN (1, 5, 8)"), "id", bookmark)[0]) == [(8,)]
+    assert (3,) in rows_of(unseen_rows(rows.filter("id IN (1, 3, 5)"), "id", bookmark)[0])
+
+
+def test_a_later_import_parses_only_the_new_lines(spark, tmp_path):
+    lines = [(n, "f.csv", "shop_orders", n, f"{n % 5},1,new,,,") for n in range(2, 8)]
+    import_orders(spark, write_shop(tmp_path / "in", import_lines=lines[:4]), str(tmp_path))
+    steps = []
+    with observed_steps(lambda rows: steps.append(rows.count())):
+        added = import_orders(spark, write_shop(tmp_path / "in", import_lines=lines), str(tmp_path))
+    assert [row.line_id for row in added.collect()] == [6] and max(steps) == 2
+
+
+def test_extracts_differ_by_whole_rows_and_their_copies(spark, tmp_path):
+    same = [(1, "a", None)] * 2
+    old = [*same, (2, "a", 1), (3, "a", 1), (4, "a", 1), (4, "b", 2), (5, "", 1), (None, "a", 1)]
+    new = [*same, (3, "a", 1), (3, "a", 1), (4, "a", 2), (4, "b", 1), (5, None, 2), (None, "A", 1), (6, "a", 1)]
+    extracts = (spark.createDataFrame(rows, "order_id long, status string, n int") for rows in (old, new))
+    expected = [
+        (2, "delete", 1, 0, None),
+        (3, "update", 1, 2, ""),
+        (4, "update", 2, 2, ""),
+        (5, "update", 1, 1, "status,n"),
+        (6, "insert", 0, 1, None),
+        (None, "update", 1, 1, "status"),
+    ]
+    assert_same_rows(diff_extracts(*extracts, str(tmp_path)), expected)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import batch_jobs
 from tillroll.maintenance.bucketing import bucket_tables
-from tillroll.maintenance.extract import extract_table
+from tillroll.maintenance.extract import diff_extracts, extract_table
+from tillroll.reports.dialect import DialectError
 from tillroll.session import build_session
 from tillroll.sinks.report import Report
 from tillroll.sinks.table import Table, store
@@ -22,9 +23,10 @@ from tillroll.sources.database import Database
 from tillroll.sources.feeds import read_feed
 from tillroll.sources.schemas import REPORT_SCHEMAS, SCHEMAS, SchemaError
 from tillroll.sources.shop import Shop
-from tillroll.streaming.orders import HourlyChanges, OverdueOrders, StatusCounts, TransitTimes
+from tillroll.streaming.orders import HourlyChanges, OverdueOrders, TransitTimes
 from tillroll.streaming.payments import OrderBalances, PaymentImport
 from tillroll.streaming.sales import StateSales
+from tillroll.streaming.status import StatusCounts
 
 STREAMS = {
     "status_counts": StatusCounts,
@@ -49,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (UsageError, SchemaError, FileNotFoundError) as error:
+    except (UsageError, SchemaError, DialectError, FileNotFoundError) as error:
         parser.exit(2, f"tillroll: {error}\n")
 
 
@@ -76,6 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_reading_options(extract)
     extract.add_argument("--output", required=True)
 
+    diff = command("diff", _diff)
+    diff.add_argument("old", help="folder of the earlier extract")
+    diff.add_argument("new", help="folder of the later extract")
+    diff.add_argument("--output", required=True)
+
     stage = command("stage", _stage)
     stage.add_argument("inbox", help="folder of files named <table>_<number>.csv")
     stage.add_argument("--output", required=True)
@@ -146,6 +153,13 @@ def _extract(arguments: argparse.Namespace) -> None:
         print(f"{table}: {stored.count()} rows")
 
 
+def _diff(arguments: argparse.Namespace) -> None:
+    """Find the orders that were added, removed or changed between two extracts."""
+    spark = build_session()
+    old, new = (Shop.from_tables(spark, folder).orders for folder in (arguments.old, arguments.new))
+    diff_extracts(old, new, arguments.output).groupBy("op").count().orderBy("op").show()
+
+
 def _stage(arguments: argparse.Namespace) -> None:
     """Number the lines of new CSV files, ready for the import jobs."""
     print(f"{stage_csv_files(build_session(), arguments.inbox, arguments.output).count()} new lines")

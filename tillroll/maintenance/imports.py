@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.maintenance.arrivals import unseen_rows
+from tillroll.operators.joins import spread_join
 from tillroll.operators.reshape import union_all
 from tillroll.operators.weights import tally
 from tillroll.session import run_together
@@ -57,6 +59,7 @@ def import_orders(spark: SparkSession, source: Source, output: str | None = None
 
     The table starts as a copy of the shop's orders, and no row of it is ever changed. Of several
     lines for one order the last to arrive wins. Invalid lines go to ``output/imported_orders_quarantine``.
+    A later run parses only the lines that have arrived since.
     """
     shop = open_shop(spark, source)
     output = output or new_folder(spark, "import_orders")
@@ -67,16 +70,15 @@ def import_orders(spark: SparkSession, source: Source, output: str | None = None
 
     outcome = F.when((F.col("outcome") == LOADED) & F.col("order_id").isNull(), NO_ID).otherwise(F.col("outcome"))
     text_ids = shop.orders.schema["order_id"].dataType == TEXT
-    parsed = materialize(parse_lines(shop.import_lines, "shop_orders", text_ids).withColumn("outcome", outcome))
+    lines, bookmark = unseen_rows(shop.import_lines, "line_id", orders.current().note.get("bookmark"))
+    parsed = materialize(parse_lines(lines, "shop_orders", text_ids).withColumn("outcome", outcome))
     quarantine.append(_not_yet_in(rejected(parsed), quarantine))
-    new_orders = (
-        accepted(parsed)
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*ORDER_DETAILS, "line_id"), "line_id").alias("last"))
-        .select("order_id", "last.*")
-        .join(orders.read().select("order_id").distinct(), "order_id", "left_anti")
-    )
-    return orders.read_newest_write(orders.append(new_orders))
+    last = F.max_by(F.struct(*ORDER_DETAILS, "line_id"), "line_id").alias("last")
+    offered = materialize(accepted(parsed).groupBy("order_id").agg(last).select("order_id", "last.*"))
+    # Stored lines have a known size: if they are few, the orders' ids are scanned but not shuffled.
+    existing = spread_join(orders.read().select("order_id"), offered.select("order_id"), "order_id", "left_semi")
+    new_orders = offered.join(existing.distinct(), "order_id", "left_anti")
+    return orders.read_newest_write(orders.append(new_orders, bookmark=bookmark))
 
 
 def _not_yet_in(lines: DataFrame, *tables: Table) -> DataFrame:

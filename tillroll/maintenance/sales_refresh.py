@@ -6,48 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_label
-from tillroll.maintenance.changes import apply_changes, is_deletion, last_changes
+from tillroll.maintenance.upsert import CurrentOrders
 from tillroll.operators.joins import spread_join
-from tillroll.operators.periods import between_months
 from tillroll.plans.sales import sales_by_month_and_state
 from tillroll.sinks.table import Table
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.workspace import materialize, new_folder, short_lived
 
 
+@short_lived()
 def state_sales_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bring ``output/state_sales`` up to date with the change log, storing the sales first if need be.
 
+    The log's new changes are merged into a copy of the orders. Only the months in which that alters an order, as
+    it was or as it is, are recomputed; all others keep their files, and a run with nothing new writes nothing.
     Returns the refreshed sales, each beside the ``previous_sales`` that were first stored.
     """
     shop = open_shop(spark, source)
-    table = Table(spark, f"{output or new_folder(spark, 'state_sales_refresh')}/state_sales", split_by="month")
-    if table.current() is None:
-        table.replace(_monthly_sales(shop).withColumn("previous_sales", F.col("total_sales")))
-    refresh_months(table, shop)
-    return table.read()
-
-
-@short_lived()
-def refresh_months(table: Table, shop: Shop) -> list[str]:
-    """Recompute the months that hold a changed order before or after a change, and return them.
-
-    Months are recomputed from the orders and the whole log, never adjusted, so a refresh can be
-    repeated as the log grows. All other months keep their files.
-    """
-    last = materialize(last_changes(shop.order_changes))
-    month = month_label("purchased_at").alias("month")
-    before = spread_join(shop.orders, last.select("order_id"), "order_id", "left_semi").select(month)
-    after = shop.order_changes.filter(~is_deletion()).select(month)
-    months = sorted(row.month for row in before.union(after).dropna().distinct().collect())
-    if not months:
-        return months
-
-    orders = between_months(apply_changes(shop.orders, last), "purchased_at", months[0], months[-1])
-    fresh = _monthly_sales(shop.replacing(shop_orders=orders.filter(month.isin(months))))
-    first_stored = table.read().filter(F.col("month").isin(months)).drop("total_sales")
-    table.replace_splits(spread_join(fresh, first_stored, ["month", "state"], "left", null_safe=True), months)
-    return months
+    output = output or new_folder(spark, "state_sales_refresh")
+    first_sales, sales = Table(spark, f"{output}/first_state_sales"), Table(spark, f"{output}/state_sales", "month")
+    orders = CurrentOrders(spark, f"{output}/state_sales_orders")
+    if sales.current() is None:
+        orders.start_from(shop.orders)
+        sales.replace(first_sales.read(first_sales.replace(_monthly_sales(shop))), orders_version=1)
+
+    orders.follow(shop.order_changes)
+    if months := orders.months_changed_since(sales.current().note["orders_version"]):
+        touched = materialize(orders.read(months))
+        items = spread_join(shop.items, touched.select("order_id").distinct(), "order_id", "left_semi")
+        fresh = _monthly_sales(shop.replacing(shop_orders=touched, shop_items=items))
+        sales.replace_splits(fresh, months, orders_version=orders.table.current().number)
+    previous = first_sales.read().withColumnRenamed("total_sales", "previous_sales")
+    return spread_join(sales.read(), previous, ["month", "state"], "left", null_safe=True)
 
 
 def _monthly_sales(shop: Shop) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_label, wall_clock
+from tillroll.maintenance.arrivals import Bookmark, unseen_rows
 from tillroll.maintenance.changes import CHANGE_ORDER, is_deletion, last_changes
 from tillroll.operators.joins import spread_join
 from tillroll.sinks.table import Table
@@ -34,31 +35,43 @@ class CurrentOrders:
             unchanged = {name: F.lit(None).cast(log[name].dataType) for name in (*CHANGE_ORDER, "op")}
             self.table.replace(_as_stored(orders.withColumns(unchanged)))
 
+    def follow(self, log: DataFrame) -> None:
+        """``merge`` what a growing change log has received since the last call."""
+        self.merge(*unseen_rows(log, "received_at", self.table.current().note.get("bookmark")))
+
     @short_lived()
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, bookmark: Bookmark | None = None) -> None:
         """Apply a batch of changes as one new version. A batch with nothing new writes nothing."""
         stored = self.table.read()
         arrived = materialize(_as_stored(last_changes(changes)))
         place = F.struct(*CHANGE_ORDER)
+        home = F.struct("month", _is_purchase().alias("is_purchase"))
         known = (
             spread_join(stored, arrived.select("order_id"), "order_id", "left_semi")
             .groupBy("order_id")
-            .agg(F.max(place).alias("stored_place"), F.collect_set(F.struct("month")).alias("stored_in"))
+            .agg(F.max(place).alias("stored_place"), F.collect_set(home).alias("stored_in"))
         )
         news = materialize(
             arrived.join(known, "order_id", "left").filter(F.coalesce(place > F.col("stored_place"), F.lit(True)))
         )
-        touched = news.select("month").union(news.select(F.inline("stored_in"))).distinct()
-        months = [row.month for row in touched.collect()]
+        touched = news.select(F.inline(F.array(home))).union(news.select(F.inline("stored_in"))).distinct().collect()
+        months = list({row.month for row in touched})
         if not months:
             return
         in_months = F.col("month").isin(months) | (F.col("month").isNull() & F.lit(None in months))
         unaffected = spread_join(stored.filter(in_months), news.select("order_id"), "order_id", "left_anti")
-        self.table.replace_splits(unaffected.unionByName(news.select(*stored.columns)), months)
+        note = {"bookmark": bookmark, "purchase_months": sorted(row.month for row in touched if row.is_purchase)}
+        self.table.replace_splits(unaffected.unionByName(news.select(*stored.columns)), months, **note)
+
+    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+        """The orders as they stand, or only those bought in ``months``, whose files alone are then read."""
+        wanted = ~is_deletion() if months is None else F.col("month").isin(*months) & _is_purchase()
+        return self.table.read().filter(wanted).select("order_id", *ORDER_DETAILS)
 
-    def read(self) -> DataFrame:
-        """The orders as they stand."""
-        return self.table.read().filter(~is_deletion()).select("order_id", *ORDER_DETAILS)
+    def months_changed_since(self, version: int) -> list[str]:
+        """The purchase months in which a later version of the table added, altered or removed an order."""
+        later = map(self.table.version, range(version + 1, self.table.current().number + 1))
+        return sorted({month for merged in later for month in merged.note["purchase_months"]})
 
 
 def orders_upsert(
@@ -81,6 +94,10 @@ def orders_upsert(
     return orders.read()
 
 
+def _is_purchase() -> Column:
+    return ~is_deletion() & F.col("purchased_at").isNotNull()
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     """A change without a purchase time, such as a deletion, is filed under the month it happened in."""
     month = month_label(F.coalesce("purchased_at", "changed_at"))

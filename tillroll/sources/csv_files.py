@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread_join
-from tillroll.sinks.files import Folder
 from tillroll.sinks.table import Table
 from tillroll.workspace import materialize, short_lived
 
 # A file is named for its table, with an optional number or date: shop_orders_2025-01-31.csv.
 _AFTER_TABLE_NAME = r"([_-][0-9].*|\..*)"
 
-_CSV_NAME = re.compile(r"[^._].*\.csv(\.gz|\.bz2)?")
+_CSV_NAMES = "*.{csv,csv.gz,csv.bz2}"
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 _SPLIT = ["file_name", "offset"]
 
@@ -30,11 +29,9 @@ def stage_csv_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """
     staged = Table(spark, f"{output}/shop_import_lines")
     current = staged.current()
-    known = {row.file_name for row in staged.read(current).select("file_name").distinct().collect()} if current else ()
-    names = [name for name in Folder(spark, str(inbox)).names() if _CSV_NAME.fullmatch(name) and name not in known]
+    names = _new_files(spark, str(inbox), _staged_files(staged, Table(spark, f"{output}/staged_files")))
     lines = spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", f"{inbox}/{name}") for name in names]).select(
-        # Spark reports names as in a URI, where a plus is not a space.
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("place"),
@@ -62,3 +59,24 @@ def stage_csv_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
         "line_text",
     )
     return staged.read_newest_write(staged.append(numbered, n_lines=n_staged + lines.count()))
+
+
+def _staged_files(lines: Table, files: Table) -> DataFrame | None:
+    """The names of all staged files, from an index that first catches up with the lines added since its last use."""
+    if lines.current() is None:
+        return None
+    n_lines, n_indexed = (table.current().note["n_lines"] if table.current() else 0 for table in (lines, files))
+    if n_indexed < n_lines or files.current() is None:
+        headers = lines.read().filter((F.col("line_id") > n_indexed) & (F.col("line_no") == 1))
+        files.append(headers.select("file_name"), n_lines=n_lines)
+    return files.read()
+
+
+def _new_files(spark: SparkSession, inbox: str, staged: DataFrame | None) -> list[str]:
+    names = spark.read.load(inbox, "binaryFile", pathGlobFilter=_CSV_NAMES).select(_file_name())
+    return [row.file_name for row in (names if staged is None else names.subtract(staged)).collect()]
+
+
+def _file_name() -> Column:
+    # Spark reports names as in a URI, where a plus is not a space.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
