@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_label
 from tillroll.maintenance.upsert import CurrentOrders

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
 from tillroll.operators.ranking import top_per_group
-from tillroll.operators.weights import tally
 
 _RANDOM_BITS = 52
 

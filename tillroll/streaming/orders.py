@@ -13,7 +13,7 @@ from tillroll.maintenance.changes import is_deletion, last_changes
 from tillroll.plans.lookups import has_status
 from tillroll.sinks.table import Table
 from tillroll.sources.schemas import CANCELED, DELIVERED, SHIPPED, TIME, UNAVAILABLE
-from tillroll.streaming.job import StreamJob, UpsertJob, holds_batch
+from tillroll.streaming.job import StreamJob, UpsertJob
 from tillroll.workspace import materialize
 
 
