@@ -12,24 +12,31 @@ What is normal depends on the language, so each language and script has rejectio
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pretokenizer import BYTE_LEVEL_PATTERN
-from tillroll.llm.words import Words, chunked_udf, offsets, run_sums, split_words, struct_array, take_runs, window_hashes
+from tillroll.llm.vocabularies import WordTokenizer, word_tokenizer
+from tillroll.llm.words import (
+    LARGE_CHUNK_BYTES,
+    Words,
+    chunked_udf,
+    chunks,
+    offsets,
+    run_sums,
+    split_words,
+    struct_array,
+    take_runs,
+    window_hashes,
+)
 from tillroll.operators.joins import spread_join
 from tillroll.workspace import materialize
 
@@ -41,6 +48,7 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 ENTROPY_WINDOW = 64
 _LONGEST_WORD = 1_000
+_SPELLING_BYTES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -70,9 +78,9 @@ def check_fertility(
     A null or empty text has counts and measures of 0 and is not kept. A text on the edge of a band is inside it.
     Repeated rows each count, other columns are ignored, and an empty table gives no rows.
     """
-    vocabularies = [_RankFile(path) if Path(path).suffix == ".tiktoken" else _PieceModel(path) for path in vocabulary_files]
+    tokenizers = [word_tokenizer(path) for path in vocabulary_files]
     fields = [*(f"{name} long" for name in COUNTS), "script string", *(f"{name} double" for name in MEASURES)]
-    measure = chunked_udf(partial(_measure, vocabularies=vocabularies), ", ".join(fields))
+    measure = chunked_udf(partial(_measure, tokenizers=tokenizers), ", ".join(fields), LARGE_CHUNK_BYTES)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = materialize(
         docs.select("doc_id", "lang", measure("text").alias("measured"))
@@ -104,56 +112,43 @@ def _leaves_band(measure: str, norm: Column, rules: FertilityRules) -> Column:
     return ~F.col(measure).between(lower - slack, upper + slack)
 
 
-class _PieceModel:
-    def __init__(self, path: str | Path):
-        self._model = sentencepiece.SentencePieceProcessor(model_file=str(path))
-        self.is_byte = np.array([self._model.is_byte(token) for token in range(len(self._model))])
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return self._model.encode(words, num_threads=1)
-
-
-class _RankFile:
-    def __init__(self, path: str | Path):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
-        self._model = tiktoken.Encoding(Path(path).name, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.is_byte = np.zeros(self._model.n_vocab, bool)
-        self.is_byte[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [self._model.encode_ordinary(" " + word) for word in words]
-
-
-def _measure(texts: pa.Array, vocabularies: Sequence[_PieceModel | _RankFile]) -> pa.StructArray:
+def _measure(texts: pa.Array, tokenizers: Sequence[WordTokenizer]) -> pa.StructArray:
     words = split_words(texts)
-    lengths = pc.utf8_length(words.distinct).to_numpy()
-    word_chars = words.totals(lengths)
-    spellings = words.distinct.to_numpy(zero_copy_only=False).tolist()
-    for long in np.flatnonzero(lengths > _LONGEST_WORD):
-        # Tokenisers slow down with the square of a word's length, so they get such a word in stretches.
-        spellings[long] = " ".join(spellings[long][at : at + _LONGEST_WORD] for at in range(0, lengths[long], _LONGEST_WORD))
-    measures = np.mean([_fertility(words, spellings, word_chars, vocabulary) for vocabulary in vocabularies], axis=0)
-    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    lengths, hashes = pc.utf8_length(words.distinct).to_numpy(), words.distinct_hashes()
+    word_chars = np.concatenate([few.totals(lengths) for few in words.few_at_a_time()])
+    measures = np.mean([_fertility(words, word_chars, tokenizer) for tokenizer in tokenizers], axis=0)
+    encoded = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+    n_symbols, n_dup_lines = zip(*((len(text) - len(text.translate(None, SYMBOLS)), _repeated_lines(text)) for text in encoded))
     return struct_array(
         n_words=words.counts(),
         word_chars=word_chars,
-        n_symbols=np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in encoded], np.int64),
-        n_dup_lines=np.array([_repeated_lines(text) for text in encoded], np.int64),
-        n_repeat_words=_words_in_repeated_windows(words),
+        n_symbols=n_symbols,
+        n_dup_lines=n_dup_lines,
+        n_repeat_words=np.concatenate([_words_in_repeated_windows(few, hashes) for few in words.few_at_a_time()]),
         script=_main_scripts(words, lengths),
         **dict(zip(MEASURES, measures)),
     )
 
 
-def _fertility(
-    words: Words, spellings: list[str], word_chars: np.ndarray, vocabulary: _PieceModel | _RankFile
-) -> list[np.ndarray]:
-    encoded = vocabulary.encode(spellings)
-    tokens, starts = np.fromiter(chain.from_iterable(encoded), np.int32), offsets(list(map(len, encoded)))
-    n_bytes = words.totals(run_sums(vocabulary.is_byte[tokens], starts))
-    tokens, starts = take_runs(tokens, starts, words.codes)
-    n_tokens = np.diff(starts[words.starts])
-    return [word_chars / np.maximum(n_tokens, 1), n_bytes / np.maximum(n_tokens, 1), _entropy(tokens, n_tokens)]
+def _fertility(words: Words, word_chars: np.ndarray, tokenizer: WordTokenizer) -> list[np.ndarray]:
+    encoded = [tokenizer.encode(_in_stretches(chunk)) for chunk in chunks(words.distinct, _SPELLING_BYTES_AT_ONCE)]
+    word_tokens, lengths = map(np.concatenate, zip(*encoded))
+    word_starts, parts = offsets(lengths), []
+    for few in words.few_at_a_time():
+        tokens, starts = take_runs(word_tokens, word_starts, few.codes)
+        starts = starts[few.starts]
+        parts.append([np.diff(starts), run_sums(tokenizer.is_byte[tokens], starts), _entropy(tokens, np.diff(starts))])
+    n_tokens, n_bytes, entropy = np.hstack(parts)
+    return [word_chars / np.maximum(n_tokens, 1), n_bytes / np.maximum(n_tokens, 1), entropy]
+
+
+def _in_stretches(words: pa.Array) -> list[str]:
+    """Tokenisers slow down with the square of a word's length, so a very long word gets spaces."""
+    spellings = words.to_numpy(zero_copy_only=False).tolist()
+    for long in np.flatnonzero(pc.binary_length(words).to_numpy() > _LONGEST_WORD):
+        word = spellings[long]
+        spellings[long] = " ".join(word[at : at + _LONGEST_WORD] for at in range(0, len(word), _LONGEST_WORD))
+    return spellings
 
 
 def _entropy(tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
@@ -180,8 +175,8 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _words_in_repeated_windows(words: Words) -> np.ndarray:
-    windows, present = window_hashes(words, REPEAT_WINDOW)
+def _words_in_repeated_windows(words: Words, distinct_hashes: np.ndarray) -> np.ndarray:
+    windows, present = window_hashes(words, distinct_hashes, REPEAT_WINDOW)
     in_text = windows + words.owners().astype(np.uint64)
     begun = offsets(pd.Series(in_text).duplicated(keep=False).to_numpy() & (present == REPEAT_WINDOW))
     ended = np.concatenate([np.zeros(REPEAT_WINDOW - 1, np.int64), begun])[: len(windows)]
@@ -190,12 +185,14 @@ def _words_in_repeated_windows(words: Words) -> np.ndarray:
 
 def _main_scripts(words: Words, lengths: np.ndarray) -> pa.Array:
     """The script with the most characters in each text; a word belongs to the first of ``SCRIPTS`` it has a letter of."""
-    script_of = np.zeros(len(lengths), np.int64)
+    script_of = np.zeros(len(lengths), np.int8)
     unplaced = np.arange(len(lengths))
     for number, letters in enumerate([*SCRIPTS, "L"], 1):
         found = pc.match_substring_regex(words.distinct.take(unplaced), rf"\p{{{letters}}}").to_numpy(zero_copy_only=False)
         script_of[unplaced[found]], unplaced = number, unplaced[~found]
-    names = ["Other", *SCRIPTS, "Other"]
-    cells = words.owners() * len(names) + script_of[words.codes]
-    votes = np.bincount(cells, (lengths * (script_of > 0))[words.codes], len(words.counts()) * len(names))
-    return pa.array(names).take(votes.reshape(-1, len(names)).argmax(axis=1))
+    names, weights, winners = ["Other", *SCRIPTS, "Other"], lengths * (script_of > 0), []
+    for few in words.few_at_a_time():
+        cells = few.owners() * len(names) + script_of[few.codes]
+        votes = np.bincount(cells, weights[few.codes], len(few.counts()) * len(names))
+        winners.append(votes.reshape(-1, len(names)).argmax(axis=1))
+    return pa.array(names).take(np.concatenate(winners))

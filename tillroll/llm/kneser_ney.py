@@ -17,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.words import offsets, run_sums
+from tillroll.llm.words import chunks, offsets, run_sums
 
 DISCOUNT = 0.75
 MAX_ORDER = 8
+_SPELLING_BYTES_AT_ONCE = 3 << 20
 
 
 def word_ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,7 +29,7 @@ def word_ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
     A space marks both ends of a word; n-grams near its start are shorter, as nothing precedes the mark.
     """
-    plain = pc.utf8_trim(pc.utf8_lower(words.cast(pa.string())), string.punctuation)
+    plain = _plain(words)
     lengths = pc.binary_length(plain).to_numpy() + 1
     starts = offsets(lengths)
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), " ")[0].as_buffer()
@@ -38,6 +39,10 @@ def word_ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return last_eight & _last_bytes(np.minimum(places + 2, order)), starts
 
 
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.utf8_trim(pc.utf8_lower(words.cast(pa.string())), string.punctuation)
+
+
 def _last_bytes(count: int | np.ndarray) -> np.ndarray:
     return ~np.uint64(0) >> np.asarray(8 * (MAX_ORDER - count), np.uint64)
 
@@ -92,10 +97,13 @@ class ClassModels(NamedTuple):
         below = self._shared_probabilities(distinct, len(self.shared))
         return [level.interpolate(distinct, below)[places] for level in self.by_class]
 
-    def log_likelihoods(self, words: pa.Array) -> list[np.ndarray]:
+    def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """For each class, the log-likelihood of every word."""
-        ngrams, starts = word_ngrams(words, len(self.shared) + 1)
-        return [run_sums(np.log(of_class), starts) for of_class in self.probabilities(ngrams)]
+        plain, parts = _plain(words).dictionary_encode(), []
+        for chunk in chunks(plain.dictionary, _SPELLING_BYTES_AT_ONCE):
+            ngrams, starts = word_ngrams(chunk, len(self.shared) + 1)
+            parts.append([run_sums(np.log(of_class), starts) for of_class in self.probabilities(ngrams)])
+        return np.hstack(parts)[:, plain.indices.to_numpy()]
 
     def _shared_probabilities(self, ngrams: np.ndarray, length: int) -> np.ndarray:
         if not length:

@@ -156,7 +156,7 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: S
 def sketch_texts(texts: pa.Array, shingle_words: int, coordinates: int) -> pa.StructArray:
     """Each text's number of shingles, and its MinHash signature with the coordinate mixed into every value."""
     words = split_words(pc.ascii_lower(texts))
-    windows, _ = window_hashes(words, shingle_words)
+    windows, _ = window_hashes(words, words.distinct_hashes(), shingle_words)
     factors = scramble(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)
     sizes = np.zeros(len(texts), np.int64)
     minima = np.full((len(texts), coordinates), ~np.uint64(0))

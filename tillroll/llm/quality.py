@@ -78,7 +78,7 @@ def word_vectors(docs: DataFrame, rows: int = 1 << 15, dimensions: int = 48, win
     Neighbours are the words up to ``window`` places away. Each task adds up one table, and Spark adds those.
     """
     tables = docs.select("text").mapInArrow(
-        partial(_sum_contexts, rows=rows, dimensions=dimensions, window=window), "row long, sums array<long>"
+        partial(_sum_contexts, rows=rows, dimensions=dimensions, window=window), "row long, sums array<int>"
     )
     sums = F.array(*(F.sum(F.col("sums")[dimension]) for dimension in range(dimensions)))
     table = tables.groupBy("row").agg(sums.alias("sums")).toArrow()
@@ -90,7 +90,7 @@ def word_vectors(docs: DataFrame, rows: int = 1 << 15, dimensions: int = 48, win
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Per text: the mean and the standard deviation of its words' vectors, then the mean cosine of neighbours."""
     words = split_words(texts)
-    rows = (words.hashes() % len(vectors)).astype(np.int64)
+    rows = (words.distinct_hashes() % len(vectors)).astype(np.int64)[words.codes]
     sums, squares = np.zeros((2, len(texts), vectors.shape[1]))
     likeness = np.zeros((len(texts), 1))
     for text, (start, end) in enumerate(zip(words.starts, words.starts[1:])):
@@ -107,18 +107,19 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
 def _sum_contexts(batches: Iterator[pa.RecordBatch], rows: int, dimensions: int, window: int) -> Iterator[pa.RecordBatch]:
     """An index vector is +1 in one dimension and -1 in another, both taken from the word's hash."""
-    sums = np.zeros(rows * dimensions, np.int64)
+    sums = np.zeros(rows * dimensions, np.int32)
     for batch in batches:
         for texts in chunks(batch["text"]):
             words = split_words(texts)
-            hashes, owners = words.hashes(), words.owners()
-            row_starts = (hashes % rows).astype(np.int64) * dimensions
-            plus, minus = (((hashes >> shift) % dimensions).astype(np.int64) for shift in (24, 44))
+            hashes, owners = words.distinct_hashes(), words.owners()
+            row_starts = (hashes % rows * dimensions).astype(np.int64)[words.codes]
+            plus, minus = (((hashes >> shift) % dimensions).astype(np.int64)[words.codes] for shift in (24, 44))
             for distance in range(1, window + 1):
-                left = np.flatnonzero(owners[:-distance] == owners[distance:])
-                for word, neighbour in ((left, left + distance), (left + distance, left)):
-                    np.add.at(sums, row_starts[word] + plus[neighbour], 1)
-                    np.add.at(sums, row_starts[word] + minus[neighbour], -1)
+                left, right = slice(-distance), slice(distance, None)
+                in_one_text = (owners[left] == owners[right]).astype(np.int32)
+                for word, neighbour in ((left, right), (right, left)):
+                    np.add.at(sums, row_starts[word] + plus[neighbour], in_one_text)
+                    np.add.at(sums, row_starts[word] + minus[neighbour], -in_one_text)
     table = sums.reshape(rows, dimensions)
     used = np.flatnonzero(table.any(axis=1))
     lists = pa.ListArray.from_arrays(np.arange(len(used) + 1) * dimensions, table[used].ravel())

@@ -6,6 +6,7 @@ A word is a run of characters other than space, tab, line feed, vertical tab, fo
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 4 << 20
+# For work whose cost goes by distinct words, of which ten times the text has less than five times as many.
+LARGE_CHUNK_BYTES = 40 << 20
+_WORDS_IN_CACHE = 1 << 15
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -45,19 +49,29 @@ class Words(NamedTuple):
         """For every text, the sum over its words of a value given for each distinct word."""
         return run_sums(of_distinct[self.codes], self.starts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same on every machine."""
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, the same on every machine."""
         spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    def few_at_a_time(self) -> Iterator[Words]:
+        """Consecutive whole texts, so few that arrays with a value per word stay in the processor's cache."""
+        firsts = np.flatnonzero(np.diff(self.starts[:-1] // _WORDS_IN_CACHE, prepend=-1))
+        for first, end in pairwise([*firsts, len(self.starts) - 1]):
+            starts = self.starts[first : end + 1]
+            yield Words(self.distinct, self.codes[starts[0] : starts[-1]], starts - starts[0])
 
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts into words, so that costly work can be done once for each distinct word."""
-    parts = pc.ascii_split_whitespace(texts.fill_null(""))
-    flat = parts.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    encoded = flat.filter(is_word).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets(is_word)[parts.offsets.to_numpy()])
+    words, counts = [], []
+    for chunk in chunks(texts):
+        parts = pc.ascii_split_whitespace(chunk.fill_null(""))
+        is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+        words.append(parts.flatten() if is_word.all() else parts.flatten().filter(is_word))
+        counts.append(run_sums(is_word, parts.offsets.to_numpy()))
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets(np.concatenate(counts)))
 
 
 def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -75,9 +89,10 @@ def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def take_runs(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ``chosen`` runs of ``values`` one after another, and where they start."""
-    lengths = np.diff(starts)[chosen]
+    old_starts = starts[chosen]
+    lengths = starts[1:][chosen] - old_starts
     new_starts = offsets(lengths)
-    places = np.repeat(starts[chosen] - new_starts[:-1], lengths)
+    places = np.repeat(old_starts - new_starts[:-1], lengths)
     places += np.arange(len(places))
     return values[places], new_starts
 
@@ -89,9 +104,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(words: Words, distinct_hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For every word, a hash of the ``width`` words from there on, and how many of them its text still has."""
-    hashes = words.hashes()
+    hashes = distinct_hashes[words.codes]
     present = np.minimum(words.starts[1:][words.owners()] - np.arange(len(hashes)), width)
     factors = scramble(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     windows = np.zeros_like(hashes)
