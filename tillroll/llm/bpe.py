@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,19 +18,24 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.merges import NO_PART, Merges
 from tillroll.llm.pretokenizer import Pretokenizer
-from tillroll.llm.words import Words, chunked_udf, offsets, split_words, take_runs
+from tillroll.llm.words import LARGE_CHUNK_BYTES, chunked_udf, chunks, offsets, run_sums, split_words, take_runs
 
 # Among the pieces of a text, a special token is its id after this byte, which UTF-8 never uses.
 _SPECIAL_MARK = 0xFF
+# A private-use character, which no normaliser changes. A run longer than any in the text marks a word's end.
+_WORD_MARK = "\ue000"
+_WORDS_AT_ONCE = 256
 
 
 def encode_documents(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``token_ids`` of its whole text, with nothing added or cut.
 
     A null text counts as empty and has no ids. The spelling of a special token in a text becomes that token.
-    Repeated rows repeat, other columns are ignored, and an empty table gives no rows.
+    Repeated rows repeat, other columns are ignored, and an empty table gives no rows. Store the result before
+    passing the ids to several Python functions, or Spark encodes once for each.
     """
-    return docs.select("doc_id", chunked_udf(vocabulary.encode, "array<int>")("text").alias("token_ids"))
+    encode = chunked_udf(vocabulary.encode, "array<int>", LARGE_CHUNK_BYTES)
+    return docs.select("doc_id", encode("text").alias("token_ids"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -62,26 +66,45 @@ class BpeVocabulary:
         self._spellings = _spellings({**ids, **self._specials}, self._specials, self._decodes_bytes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._pretokenizer.drops_white_space():
-            segments = split_words(texts)
-        else:
-            segments = Words(texts.fill_null(""), np.arange(len(texts)), np.arange(len(texts) + 1))
-        pieces = [self._pieces(segment) for segment in segments.distinct.to_numpy(zero_copy_only=False)]
-        words = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
-
-        tokens, starts = self._merges.apply(*self._symbols_of(words.dictionary))
-        tokens, starts = take_runs(tokens, starts, words.indices.to_numpy())
-        tokens, starts = take_runs(tokens, starts[offsets(list(map(len, pieces)))], segments.codes)
-        return pa.ListArray.from_arrays(starts[segments.starts], tokens)
+        if not self._pretokenizer.drops_white_space():
+            return pa.concat_arrays([self._encode_whole(chunk) for chunk in chunks(texts)])
+        words = split_words(texts)
+        tokens, starts = self._tokens_of(*self._pieces_of_words(words.distinct))
+        spelled_out = ((few, *take_runs(tokens, starts, few.codes)) for few in words.few_at_a_time())
+        return pa.concat_arrays([pa.ListArray.from_arrays(firsts[few.starts], ids) for few, ids, firsts in spelled_out])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
-        known = tokens.is_valid().to_numpy(zero_copy_only=False)
-        starts = offsets(known)[offsets(token_ids.value_lengths().fill_null(0).to_numpy())]
+        starts = offsets(token_ids.value_lengths().fill_null(0).to_numpy())
+        starts = offsets(run_sums(tokens.is_valid().to_numpy(zero_copy_only=False), starts))
         joined = pc.binary_join(pa.ListArray.from_arrays(starts, tokens.drop_null()), b"" if self._decodes_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        pieces = pa.array([self._pieces(text or "") for text in texts.to_pylist()], pa.list_(pa.binary()))
+        tokens, starts = self._tokens_of(pieces.values, pieces.offsets.to_numpy())
+        return pa.ListArray.from_arrays(starts, tokens)
+
+    def _pieces_of_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pieces, and where each word's start. Many words are cut in one go, with a mark between them."""
+        pieces, is_mark = [], []
+        for first in range(0, len(words) + 1, _WORDS_AT_ONCE):
+            spellings = words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            mark = _WORD_MARK * ("".join(spellings).count(_WORD_MARK) + 1)
+            pieces.append(pa.array(self._pieces(f" {mark} ".join([*spellings, ""])), pa.binary()))
+            is_mark.append(pc.equal(pieces[-1], mark.encode()))
+        is_piece = pc.invert(pa.concat_arrays(is_mark))
+        marks = np.flatnonzero(~is_piece.to_numpy(zero_copy_only=False))
+        return pa.concat_arrays(pieces).filter(is_piece), np.append(0, marks - np.arange(len(marks)))
+
+    def _tokens_of(self, pieces: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all pieces, and where those of each group of pieces start."""
+        encoded = pieces.dictionary_encode()
+        tokens, starts = self._merges.apply(*self._symbols_of(encoded.dictionary))
+        tokens, starts = take_runs(tokens, starts, encoded.indices.to_numpy())
+        return tokens, starts[groups]
+
     def _pieces(self, text: str) -> list[str | bytes]:
         first, *others = self._special_pattern.split(text)
         pieces = self._pretokenizer.pieces(first)

@@ -7,13 +7,14 @@ some of them. Every job reads all documents and returns one row for each.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import BpeVocabulary, decode_documents, encode_documents
+from tillroll.llm.bpe import BpeVocabulary, encode_documents
 from tillroll.llm.exact_dedup import exact_copy_groups
 from tillroll.llm.fertility import check_fertility
 from tillroll.llm.licenses import scan_licenses
@@ -23,7 +24,7 @@ from tillroll.llm.near_dedup import Similarity, near_copy_groups
 from tillroll.llm.quality import fit_quality, score_quality
 from tillroll.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillroll.llm.vocabularies import vocabulary_file
-from tillroll.llm.words import chunked_udf
+from tillroll.llm.words import chunked_udf, struct_array
 
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 ENCODING_VOCABULARY = "word_bpe_49k.json"
@@ -75,13 +76,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of the text they decode to."""
     vocabulary = training_vocabulary(tokenizer_dir)
-    both_ways = decode_documents(encode_documents(read_table(spark, folder, "documents"), vocabulary), vocabulary)
-    return both_ways.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        chunked_udf(_checksums, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    # One function for all digests: Spark would encode anew for each function that takes the ids.
+    digests = chunked_udf(partial(_digests, vocabulary), "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
+    return encoded.select("doc_id", digests("token_ids").alias("digests")).select("doc_id", "digests.*")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,5 +135,9 @@ def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataF
     return scores.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "score", predicted)
 
 
-def _checksums(token_ids: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids], pa.string())
+def _digests(vocabulary: BpeVocabulary, token_ids: pa.ListArray) -> pa.StructArray:
+    return struct_array(
+        n_tokens=token_ids.value_lengths().cast(pa.int64()),
+        ids_sha256=[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids],
+        decoded_sha256=[hashlib.sha256(text.as_buffer()).hexdigest() for text in vocabulary.decode(token_ids)],
+    )

@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections.abc import Callable
 from functools import partial
+from itertools import groupby
 
 import regex
 from tokenizers import Tokenizer
@@ -21,8 +22,7 @@ class Pretokenizer:
     def __init__(self, declared: dict, trained_with: Tokenizer):
         self._normalizers = [_normalizer(step) for step in _steps(declared["normalizer"], "normalizers")]
         self._pattern = regex.compile(_piece_pattern(_steps(declared["pre_tokenizer"], "pretokenizers")))
-        settled = "".join(chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) != "Cn")
-        self._recent_character = re.compile(f"[^{re.escape(settled)}]")
+        self._recent_character = re.compile(f"[^{_settled_ranges()}]")
         self._library_normalizer, self._library_cutter = trained_with.normalizer, trained_with.pre_tokenizer
 
     def pieces(self, text: str) -> list[str]:
@@ -37,6 +37,12 @@ class Pretokenizer:
         return self.pieces("a b\tc\nd\ve\ff\rg  h") == list("abcdefgh")
 
 
+def _settled_ranges() -> str:
+    runs = groupby(range(0x10000), lambda code: unicodedata.ucd_3_2_0.category(chr(code)) != "Cn")
+    settled = [list(codes) for is_assigned, codes in runs if is_assigned]
+    return "".join(rf"\u{codes[0]:04x}-\u{codes[-1]:04x}" for codes in settled)
+
+
 def _steps(declared: dict | None, key: str) -> list[dict]:
     return declared.get(key, [declared]) if declared else []
 
@@ -46,7 +52,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
             return partial(unicodedata.normalize, form)
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            return partial(regex.compile(pattern).sub, lambda _: content)
+            return partial(regex.compile(pattern).sub, content.replace("\\", "\\\\"))
         case {"type": "Lowercase"}:
             # Letter by letter: a capital sigma does not take its final form at the end of a word.
             return lambda text: text.replace("Σ", "σ").lower()
