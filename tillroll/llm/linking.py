@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bloom import BloomFilter
-from tillroll.operators.components import connected_components
+from tillroll.operators.components import component_names
 from tillroll.operators.joins import spread_join
 from tillroll.session import shuffle_width
 from tillroll.workspace import materialize
@@ -29,28 +29,35 @@ def shared_postings(postings: DataFrame) -> DataFrame:
 
 
 def linked_groups(
-    postings: DataFrame, may_match: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]
+    postings: DataFrame,
+    may_match: Callable[[Column, Column], Column],
+    confirm: Callable[[DataFrame], DataFrame],
+    narrow: Callable[[DataFrame], DataFrame] = lambda members: members,
 ) -> DataFrame:
     """``node`` and its ``group``, named by one of its nodes, for every node with a confirmed link.
 
-    ``postings`` has ``bucket``, ``node`` and two properties of the node: its ``weight``, as the heaviest
-    member leads, and a small ``sketch``. ``may_match`` rules out a pair by its two sketches, and
-    ``confirm`` returns those of the remaining pairs ``(a, b)`` that are links.
+    ``postings`` is read twice. It has ``bucket``, ``node`` and two properties of the node: its ``weight``, as the
+    heaviest member leads, and a small ``sketch``. ``may_match`` rules out a pair by its two sketches, and
+    ``confirm`` returns those of the remaining pairs ``(a, b)`` that are links, with all their columns.
+    Before the second step, ``narrow`` may drop postings whose node can match nothing outside its ``group``, and
+    sharpen the sketches of the others.
     """
 
-    def links(pairs: DataFrame) -> DataFrame:
-        ends = [F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")]
-        candidates = materialize(pairs.filter(may_match(F.col("sketch"), F.col("other.sketch"))).select(*ends).distinct())
-        return candidates if candidates.isEmpty() else confirm(candidates).select("a", "b")
+    def links(pairs: DataFrame, *carried: Column) -> DataFrame:
+        plausible = pairs.filter(may_match(F.col("sketch"), F.col("other.sketch")))
+        return confirm(plausible.select(F.col("node").alias("a"), F.col("other.node").alias("b"), *carried).distinct())
 
-    postings = materialize(postings.select("bucket", "node", "weight", "sketch"))
+    postings = postings.select("bucket", "node", "weight", "sketch")
     leaders = postings.groupBy("bucket").agg(F.max(F.struct("weight", "node", "sketch")).alias("other"))
     followers = materialize(spread_join(postings, leaders, "bucket").filter(F.col("node") != F.col("other.node")))
-    groups = _components(links(followers))
+    groups = materialize(component_names(links(followers), "a", "b").toDF("node", "group"))
 
-    members = spread_join(followers.drop("other"), groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    late_links = materialize(links(_pairs_across_groups(members)))
-    return groups if late_links.isEmpty() else _components(late_links.union(groups))
+    members = spread_join(followers.drop("other"), groups, "node", "left")
+    pairs = _pairs_across_groups(narrow(_in_mixed_buckets(members.withColumn("group", F.coalesce("group", "node")))))
+    late_links = links(pairs, F.col("group").alias("group_a"), F.col("other.group").alias("group_b"))
+    merged = materialize(component_names(late_links, "group_a", "group_b").toDF("group", "merged"))
+    moved = spread_join(groups, merged, "group", "left").select("node", F.coalesce("merged", "group").alias("group"))
+    return moved.union(merged).distinct()
 
 
 def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -60,15 +67,8 @@ def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links, "a", "b").select("node", F.col("component").alias("group")))
-
-
-def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Bucket mates of different groups. A bucket's largest group is never paired with itself.
-
-    Large buckets are salted into lanes, and each member from outside that group visits every lane.
-    """
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with the bucket's ``largest`` group and number of ``lanes``."""
     mixed = (
         members.groupBy("bucket", "group")
         .count()
@@ -80,7 +80,14 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
         )
         .filter(F.col("groups") > 1)
     )
-    members = materialize(spread_join(members, mixed, "bucket"))
+    return materialize(spread_join(members, mixed, "bucket"))
+
+
+def _pairs_across_groups(members: DataFrame) -> DataFrame:
+    """Bucket mates of different groups. A bucket's largest group is never paired with itself.
+
+    Large buckets are salted into lanes, and each member from outside that group visits every lane.
+    """
     residents = members.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
     visitors = members.filter(F.col("group") != F.col("largest")).select(
         "bucket",

@@ -70,6 +70,11 @@ class Similarity:
         threshold = Fraction(self.jaccard).limit_denominator(10_000)
         return part * threshold.denominator >= whole * threshold.numerator
 
+    def is_within_reach(self, one: Column, other: Column) -> Column:
+        """Whether two sets of ``n_shingles`` can match, if each has at most ``n_open`` that the other may share."""
+        shared = F.least(one["n_open"], other["n_open"])
+        return self.is_met(shared, one["n_shingles"] + other["n_shingles"] - shared)
+
 
 def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -94,9 +99,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 @stored_result
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row ``doc_id``, ``key`` and ``n_shingles``; if it may have copies, also its ``group`` and their ``first_id``."""
+    """Per row ``doc_id``, ``key`` and ``n_shingles``; if it may have copies, its ``group`` and ``first_id``."""
     sketch = chunked_udf(
-        partial(sketch_texts, shingle_words=similarity.shingle_words, coordinates=similarity.coordinates),
+        partial(_sketch, shingle_words=similarity.shingle_words, coordinates=similarity.coordinates),
         "n_shingles long, signature array<long>",
     )
     sketches = docs.select("doc_id", _text_key().alias("key"), sketch("text").alias("sketch"))
@@ -105,16 +110,20 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     needed = similarity.collisions_needed()
     nodes = materialize(_nodes(sketches, needed))
     prefix = F.slice("lists", 1, F.size("lists") - needed + 1)
+    reach = F.struct("n_shingles", F.col("n_shingles").alias("n_open"))
+    texts = materialize(_texts_of(nodes, docs))
     groups = linked_groups(
-        nodes.select(F.explode(prefix).alias("bucket"), "node", "weight", F.col("n_shingles").alias("sketch")),
-        may_match=lambda one, other: similarity.is_met(F.least(one, other), F.greatest(one, other)),
-        confirm=partial(_confirm, nodes=nodes, texts=materialize(_texts_of(nodes, docs)), similarity=similarity),
+        nodes.select(F.explode(prefix).alias("bucket"), "node", "weight", reach.alias("sketch")),
+        may_match=similarity.is_within_reach,
+        confirm=partial(_confirm, nodes=nodes, texts=texts, similarity=similarity),
+        narrow=partial(_open_to_other_groups, texts=texts, similarity=similarity),
     )
     members = spread_join(nodes, groups, "node", "left").select(
         F.col("node").alias("key"), F.coalesce("group", "node").alias("group"), "first_id"
     )
     firsts = members.groupBy("group").agg(F.min("first_id").alias("first_id"))
-    return spread_join(sketches.drop("signature"), spread_join(members.drop("first_id"), firsts, "group"), "key", "left")
+    members = spread_join(members.drop("first_id"), firsts, "group")
+    return spread_join(sketches.drop("signature"), members, "key", "left")
 
 
 def _text_key() -> Column:
@@ -147,27 +156,54 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     collide = F.size(F.array_intersect("of_a", "of_b")) >= similarity.collisions_needed()
-    pairs = with_both_ends(pairs, nodes.select("node", "lists")).filter(collide).select("a", "b")
+    pairs = with_both_ends(pairs, nodes.select("node", "lists")).filter(collide).drop("of_a", "of_b")
     compare = chunked_udf(partial(_overlaps, shingle_words=similarity.shingle_words), "shared long, either long")
     overlap = compare(F.struct("of_a", "of_b"))
     return with_both_ends(pairs, texts).filter(similarity.is_met(overlap["shared"], overlap["either"]))
 
 
-def sketch_texts(texts: pa.Array, shingle_words: int, coordinates: int) -> pa.StructArray:
+def _open_to_other_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with all other groups together, which is their new ``n_open``.
+
+    Documents that are mostly one common passage collide often without being copies, and pairing them up would
+    cost the square of their number. What else they hold is their own, and that rules them out one by one.
+    """
+    shingle = chunked_udf(partial(_shingle_sets, shingle_words=similarity.shingle_words), "array<long>")
+    shingles = spread_join(members.select("node", "group").distinct(), texts, "node").select(
+        "node", F.xxhash64("group").alias("group"), F.explode(shingle("text")).alias("shingle")
+    )
+    in_several = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("open")).filter("open")
+    counts = spread_join(shingles, in_several, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("n_open"))
+    sharpened = F.col("sketch").withField("n_open", F.col("n_open"))
+    members = spread_join(members, materialize(counts), "node").withColumn("sketch", sharpened)
+    return members.filter(similarity.is_met(F.col("n_open"), F.col("sketch.n_shingles")))
+
+
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> pa.ListArray:
+    """The distinct 64-bit hashes of each text's shingles."""
+    words, sets = split_words(pc.ascii_lower(texts)), []
+    hashes = words.distinct_hashes()
+    for few in words.few_at_a_time():
+        windows = window_hashes(few, hashes, shingle_words)[0].view(np.int64)
+        for start, count in zip(few.starts, few.counts()):
+            shingles = np.sort(windows[start : start + max(count - shingle_words + 1, min(count, 1))])
+            sets.append(np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
+def _sketch(texts: pa.Array, shingle_words: int, coordinates: int) -> pa.StructArray:
     """Each text's number of shingles, and its MinHash signature with the coordinate mixed into every value."""
-    words = split_words(pc.ascii_lower(texts))
-    windows, _ = window_hashes(words, words.distinct_hashes(), shingle_words)
+    sets = _shingle_sets(texts, shingle_words)
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
     factors = scramble(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)
-    sizes = np.zeros(len(texts), np.int64)
     minima = np.full((len(texts), coordinates), ~np.uint64(0))
-    for row, (start, count) in enumerate(zip(words.starts, words.counts())):
-        shingles = np.sort(windows[start : start + max(count - shingle_words + 1, min(count, 1))])
-        sizes[row] = len(shingles) - np.count_nonzero(shingles[1:] == shingles[:-1])
+    for row, shingles in enumerate(np.split(sets.values.to_numpy().view(np.uint64), np.cumsum(sizes[:-1]))):
         for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
             permuted = np.multiply.outer(factors, shingles[first : first + _SHINGLES_AT_ONCE])
             np.minimum(minima[row], permuted.min(axis=1), out=minima[row])
     entries = (minima[sizes > 0] ^ factors).view(np.int64).ravel()
-    return struct_array(n_shingles=sizes, signature=pa.ListArray.from_arrays(offsets((sizes > 0) * coordinates), entries))
+    signatures = pa.ListArray.from_arrays(offsets((sizes > 0) * coordinates), entries)
+    return struct_array(n_shingles=sizes, signature=signatures)
 
 
 def _overlaps(pairs: pa.StructArray, shingle_words: int) -> pa.StructArray:
