@@ -24,10 +24,14 @@ from tillroll.llm.bloom import BloomFilter
 from tillroll.llm.linking import linked_groups, shared_postings, with_both_ends
 from tillroll.llm.steps import id_order, once, stored_result
 from tillroll.operators.joins import spread_join
+from tillroll.session import changed_settings
 from tillroll.workspace import materialize
 
 _POSTINGS_PER_TASK = 1_000_000
-_NARROW_BANDS = (16, 128)
+_NARROW_BANDS = (16, 64, 256, 1024)
+# The lowest bit of each quarter of a long.
+_LANES = 0x0001_0001_0001_0001
+_WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -70,29 +74,33 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     all its lines becomes empty. Rows equal in id and text are one document and get one result. Other
     columns are ignored, and an empty table gives no rows.
     """
-    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("version"), F.split("text", "\n").alias("lines"))
-    dropped = F.coalesce("dropped_lines", F.array().cast("array<int>"))
-    numbers_left = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), dropped)
-    return spread_join(docs, _later_occurrences(docs, similarity), ["doc_id", "version"], "left", null_safe=True).select(
+    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("version"), "text")
+    marked = spread_join(docs, _later_occurrences(docs, similarity), ["doc_id", "version"], "left", null_safe=True)
+    numbers_left = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped_lines")
+    text_left = F.array_join(F.transform(numbers_left, lambda number: F.col("lines")[number]), "\n")
+    return marked.withColumn("lines", F.split("text", "\n")).select(
         "doc_id",
-        F.array_join(F.transform(numbers_left, lambda number: F.col("lines")[number]), "\n").alias("text"),
+        F.coalesce(text_left, "text").alias("text"),
         F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
-        dropped.alias("dropped_lines"),
+        F.coalesce("dropped_lines", F.array()).alias("dropped_lines"),
     )
 
 
 @stored_result
 def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``dropped_lines`` of every document that has some."""
-    lines = docs.select("doc_id", "version", F.posexplode_outer("lines").alias("line_no", "line"))
-    occurrences = materialize(fingerprint_lines(lines))
+    lines = docs.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    occurrences = _fingerprints(lines)
     nodes = materialize(
-        occurrences.groupBy("node", "simhash", "length").agg(
-            F.count("*").alias("weight"), F.min("spelling").alias("spelling")
+        occurrences.groupBy("node", "length").agg(
+            F.count("*").alias("weight"),
+            F.min("spelling").alias("spelling"),
+            F.min_by("simhash", "total").alias("simhash"),
         )
     )
-    confirm = partial(_confirm, nodes=nodes, lines=lines, similarity=similarity)
-    groups = linked_groups(shared_postings(_postings(nodes, similarity)), similarity.may_match, confirm)
+    postings = materialize(shared_postings(_postings(nodes, similarity)))
+    confirm = partial(_confirm, normals=_normal_forms(lines, postings), similarity=similarity)
+    groups = materialize(linked_groups(postings, similarity.may_match, confirm))
 
     repeated = BloomFilter(nodes.filter(F.col("weight") > 1).select("node").union(groups.select("node")))
     members = spread_join(occurrences.filter(repeated.might_hold("node")), groups, "node", "left").select(
@@ -107,51 +115,66 @@ def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame
     )
 
 
-def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by the hash of its ``spelling``, and the hash (``node``), ``length`` and ``simhash`` of its
-    normal form. Lines without words are left out, and equal rows become one.
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Store every line with words as the hash of its ``spelling``, and the hash (``node``), ``length`` and ``simhash``
+    of its normal form.
 
-    Each sum counts the votes for two bits at once, one in either half of a long.
+    Each sum holds the votes for four bits, one in each quarter of a long. A quarter may overflow into the next,
+    as only the lead of one side is read off, and that grows with the root of the number of words: it fits for
+    lines of megabytes. Rows equal in id and text add up, which multiplies a lead and keeps its sign.
     """
-    others = [name for name in lines.columns if name != "line"]
-    votes = [F.expr(f"try_sum((shiftrightunsigned(hash, {bit}) & {1 << 32 | 1}) * weight) v{bit}") for bit in range(32)]
-    halves = [f"v{bit} & {(1 << 32) - 1}" for bit in range(32)] + [f"shiftright(v{bit}, 32)" for bit in range(32)]
-    simhash = " | ".join(f"shiftleft(bigint(2 * ({half}) > total), {bit})" for bit, half in enumerate(halves))
-    return (
-        lines.select(*others, F.xxhash64("line").alias("spelling"), once(_normal_form()).alias("normal"))
-        .withColumns({"node": F.xxhash64("normal"), "length": F.length("normal")})
-        .withColumn("word", F.explode(F.array_distinct(F.split("normal", " "))))
-        .filter(F.col("word") != "")
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-        .groupBy(*others, "spelling", "node", "length")
-        .agg(F.sum("weight").alias("total"), *votes)
-        .select(*others, "spelling", "node", "length", F.coalesce(F.expr(simhash), "node").alias("simhash"))
-    )
+    place = ["doc_id", "version", "line_no"]
+    votes = [F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_LANES}) * weight) AS votes{bit}") for bit in range(16)]
+    leads = (f"2 * votes{bit} + ({2**15 - 1} - total) * {_LANES}" for bit in range(16))
+    bits = (f"shiftleft(shiftrightunsigned({lead}, 15) & {_LANES}, {bit})" for bit, lead in enumerate(leads))
+    with changed_settings(lines.sparkSession, _WRAPPING_ARITHMETIC):
+        return materialize(
+            lines.select(*place, F.xxhash64("line").alias("spelling"), once(_normal_form()).alias("normal"))
+            .withColumns({"node": F.xxhash64("normal"), "length": F.length("normal")})
+            .withColumn("word", F.explode(F.array_distinct(F.split("normal", " "))))
+            .withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
+            .groupBy(*place, "spelling", "node", "length")
+            .agg(F.sum("weight").alias("total"), *votes)
+            .filter(F.col("total") > 0)
+            .select(*place, "spelling", "node", "length", "total", F.expr(" | ".join(bits)).alias("simhash"))
+        )
 
 
 def _normal_form() -> Column:
     # The pattern takes every gap between words but a lone space, which needs no replacing.
-    gap = r"[^a-z\p{L}\p{M}\p{N}]"
+    gap = r"[^\p{javaLetterOrDigit}\p{M}]"
     return F.trim(F.regexp_replace(F.lower("line"), f"{gap}(?:{gap}++|(?<! ))", " "))
 
 
 def _postings(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in similarity.masks()]
     tasks = max(math.ceil(nodes.count() * len(keys) / _POSTINGS_PER_TASK), 1)
-    return nodes.repartition(tasks, "node").select(
-        F.explode(F.array(*keys)).alias("bucket"), "node", "weight", F.struct("simhash", "length").alias("sketch")
-    )
+    sketch = F.struct("simhash", "length").alias("sketch")
+    spread = nodes.repartition(tasks, "node")
+    return spread.select(F.explode(F.array(*keys)).alias("bucket"), "node", "weight", sketch, "spelling")
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Fetch the lines of the candidates alone, and keep the pairs within the edit distance."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = BloomFilter(materialize(spread_join(nodes, ends, "node", "left_semi").select("spelling")))
-    normals = lines.filter(wanted.might_hold(F.xxhash64("line"))).select(_normal_form().alias("normal")).distinct()
-    pairs = with_both_ends(pairs, materialize(normals.select(F.xxhash64("normal").alias("node"), "normal")))
+def _normal_forms(lines: DataFrame, postings: DataFrame) -> DataFrame:
+    """Fetch the lines that share a bucket with another; all others are dropped by the scan."""
+    wanted = BloomFilter(postings.select("spelling")).might_hold("spelling")
+    spelled = lines.select("line", once(F.xxhash64("line")).alias("spelling"))
+    normals = spelled.filter(wanted).select(_normal_form().alias("normal")).distinct()
+    return materialize(normals.select(F.xxhash64("normal").alias("node"), "normal"))
 
+
+def _confirm(pairs: DataFrame, normals: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs within the edit distance. That costs length times limit, so cheaper proofs are tried first:
+    the price of replacing whole words in place, and then narrow limits."""
     allowed = similarity.edits_allowed(F.length("of_a"), F.length("of_b"))
-    # The distance costs length times limit, and most true pairs are settled by a narrow limit.
-    limits = [*(F.least(F.lit(band), allowed) for band in _NARROW_BANDS), allowed]
-    distances = (F.call_function("levenshtein", F.col("of_a"), F.col("of_b"), limit) for limit in limits)
-    return pairs.filter(F.coalesce(*(F.when(distance >= 0, True) for distance in distances)))
+
+    def replacement(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    def within(limit: Column) -> Column:
+        return F.call_function("levenshtein", F.col("of_a"), F.col("of_b"), limit) >= 0
+
+    prices = F.zip_with(F.split("of_a", " "), F.split("of_b", " "), replacement)
+    is_close = F.when(F.aggregate(prices, F.lit(0), lambda total, price: total + price) <= allowed, True)
+    for band in _NARROW_BANDS:
+        is_close = is_close.when((allowed > 2 * band) & within(F.lit(band)), True)
+    return with_both_ends(pairs, normals).filter(is_close.otherwise(within(allowed)))
