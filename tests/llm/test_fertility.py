@@ -66,7 +66,8 @@ def test_each_language_is_held_to_its_own_bands_or_else_to_those_of_its_script(s
         (103, prose(103, 200) + "z" * 200_000, "xx"),
     ]
     docs = documents(spark, [*usual, *junk, (104, prose(104, 200), None), (105, rare_signs(105), None)])
-    verdicts = {row.doc_id: row for row in check_fertility(docs, list(map(vocabulary_file, FERTILITY_VOCABULARIES))).collect()}
+    files = [vocabulary_file(name) for name in FERTILITY_VOCABULARIES]
+    verdicts = {row.doc_id: row for row in check_fertility(docs, files).collect()}
     assert sorted(doc_id for doc_id, row in verdicts.items() if not row.kept) == [100, 101, 102, 103]
     for doc_id, reason in {100: "chars_per_token", 101: "token_entropy", 102: "byte_share"}.items():
         assert reason in verdicts[doc_id].out_of_band

@@ -20,7 +20,7 @@ def words_of(text):
 def phrase_places(text):
     words = words_of(text)
     wanted = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in wanted if words[at : at + len(phrase)] == phrase]
+    return [(at, label) for at in range(len(words)) for run, label in wanted if words[at : at + len(run)] == run]
 
 
 @pytest.mark.parametrize("containment", ["0.5", "0.7", "1"])
@@ -45,7 +45,8 @@ def test_the_filters_lose_no_block_and_add_none(spark, containment):
 
 
 def test_phrases_are_found_anywhere_in_odd_texts(spark):
-    texts = [*ODD_TEXTS, "CC-BY cc_by cc cc by", "all.\n\nRights\nRESERVED", "écc by, cc byé, cc", prose(0, 100_000) + " cc by"]
+    texts = [*ODD_TEXTS, "CC-BY cc_by cc cc by", "all.\n\nRights\nRESERVED", "écc by, cc byé, cc"]
+    texts.append(prose(0, 100_000) + " cc by")
     rows = [*enumerate(texts), (None, "cc by"), (None, "cc by"), (4, "General Public License")]
     found = scan_licenses(documents(spark, rows)).select("doc_id", "n_words", "phrases")
     assert_same_rows(found, [(doc_id, len(words_of(text)), phrase_places(text)) for doc_id, text in rows])
@@ -75,4 +76,5 @@ def test_job_reports_the_phrases_and_adds_the_labels_of_notices(spark, corpus):
         ends = min(starts, default=None), max(starts, default=None)
         assert row[1:6] == (len(words_of(text)), len(starts), *ends, ",".join(sorted(base)))
         assert labels >= base and (row.score > 0) == bool(labels)
-        assert ("mit" in labels, "apache-2.0" in labels) == ("the MIT License" in text, "Apache License, Version 2.0" in text)
+        assert ("mit" in labels) == ("the MIT License" in text)
+        assert ("apache-2.0" in labels) == ("Apache License, Version 2.0" in text)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 import subprocess
 import sys
 from collections import Counter
@@ -72,10 +73,12 @@ def formatted_conversations(spark, folder):
 )
 def test_no_step_of_these_jobs_runs_python_or_a_cross_join(spark, data_dir, job):
     plans = "\n".join(recorded_plans(lambda: job(spark, str(data_dir / "sf0.001"))))
-    assert not [name for name in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop") if name in plans]
+    assert not re.findall("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plans)
 
 
-@pytest.mark.parametrize("job", [jobs.fertility_verdicts, jobs.token_digests, jobs.toxicity_scores, jobs.quality_scores])
+@pytest.mark.parametrize(
+    "job", [jobs.fertility_verdicts, jobs.token_digests, jobs.toxicity_scores, jobs.quality_scores]
+)
 def test_the_texts_pass_through_python_once_however_many_columns_come_of_it(spark, data_dir, job):
     plans = recorded_plans(lambda: job(spark, str(data_dir / "sf0.001")))
     assert sum(plan.count("in_chunks(text#") for plan in plans) == 1

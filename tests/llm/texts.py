@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYLLABLES = ["an", "be", "co", "di", "el", "fu", "ga", "hi", "in", "ko", "lu", "me", "no", "pa", "ri", "st", "tu", "vé"]
+SYLLABLES = "an be co di el fu ga hi in ko lu me no pa ri st tu vé".split()
 
 # Deliberately troublesome texts.
 ODD_TEXTS = [
@@ -28,7 +28,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("row", "key", "group", "score", "size", "rate", "copies", "label", "node", "words", "lines", "col", "a.b")
+CLASHING_NAMES = tuple("row key group score size rate copies label node words lines col a.b".split())
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 

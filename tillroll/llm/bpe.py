@@ -78,7 +78,8 @@ class BpeVocabulary:
         tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         starts = offsets(token_ids.value_lengths().fill_null(0).to_numpy())
         starts = offsets(run_sums(tokens.is_valid().to_numpy(zero_copy_only=False), starts))
-        joined = pc.binary_join(pa.ListArray.from_arrays(starts, tokens.drop_null()), b"" if self._decodes_bytes else b" ")
+        separator = b"" if self._decodes_bytes else b" "
+        joined = pc.binary_join(pa.ListArray.from_arrays(starts, tokens.drop_null()), separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
@@ -140,7 +141,8 @@ def _spellings(ids: dict[str, int], specials: dict[str, int], as_bytes: bool) ->
 
 def _check_support(declared: dict) -> None:
     model = declared["model"]
-    refused = [name for name in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges") if model.get(name)]
+    options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    refused = [name for name in options if model.get(name)]
     for token in declared["added_tokens"]:
         refused += [f"{name} tokens" for name in ("single_word", "lstrip", "rstrip", "normalized") if token[name]]
     if model["type"] != "BPE":

@@ -43,7 +43,7 @@ from tillroll.workspace import materialize
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 # Unicode scripts that have bands of their own; the letters of all others, and texts without letters, count as "Other".
-SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Han", "Hiragana", "Katakana", "Hangul")
+SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Thai Han Hiragana Katakana Hangul".split()
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 ENTROPY_WINDOW = 64
@@ -73,10 +73,11 @@ def check_fertility(
     """One row per input row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, ``script``, the ``MEASURES`` and
     ``out_of_band``, the names of those that leave their band.
 
-    ``docs`` also needs ``lang``. The files are SentencePiece models or ``.tiktoken`` ranks. ``n_dup_lines`` counts lines
-    with a word that equal an earlier one, and ``n_repeat_words`` the words in 8-word windows that occur twice or more.
-    A null or empty text has counts and measures of 0 and is not kept. A text on the edge of a band is inside it.
-    Repeated rows each count, other columns are ignored, and an empty table gives no rows.
+    ``docs`` also needs ``lang``. The files are SentencePiece models or ``.tiktoken`` ranks. ``n_dup_lines`` counts
+    lines with a word that equal an earlier one, and ``n_repeat_words`` the words in 8-word windows that occur twice
+    or more. Texts of any length are measured whole. A null or empty text has counts and measures of 0 and is not
+    kept. A text on the edge of a band is inside it. Repeated rows and null ids each count, other columns are
+    ignored, and an empty table gives no rows.
     """
     tokenizers = [word_tokenizer(path) for path in vocabulary_files]
     fields = [*(f"{name} long" for name in COUNTS), "script string", *(f"{name} double" for name in MEASURES)]
@@ -117,8 +118,7 @@ def _measure(texts: pa.Array, tokenizers: Sequence[WordTokenizer]) -> pa.StructA
     lengths, hashes = pc.utf8_length(words.distinct).to_numpy(), words.distinct_hashes()
     word_chars = np.concatenate([few.totals(lengths) for few in words.few_at_a_time()])
     measures = np.mean([_fertility(words, word_chars, tokenizer) for tokenizer in tokenizers], axis=0)
-    encoded = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
-    n_symbols, n_dup_lines = zip(*((len(text) - len(text.translate(None, SYMBOLS)), _repeated_lines(text)) for text in encoded))
+    n_symbols, n_dup_lines = zip(*(_symbols_and_repeated_lines(text.as_py() or "") for text in texts))
     return struct_array(
         n_words=words.counts(),
         word_chars=word_chars,
@@ -170,9 +170,10 @@ def _entropy(tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
     return (possible - lost) / np.maximum(possible, 1)
 
 
-def _repeated_lines(text: bytes) -> int:
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    return len(lines) - len(set(lines))
+def _symbols_and_repeated_lines(text: str) -> tuple[int, int]:
+    encoded = text.encode()
+    lines = [line for line in encoded.split(b"\n") if line.strip()]
+    return len(encoded) - len(encoded.translate(None, SYMBOLS)), len(lines) - len(set(lines))
 
 
 def _words_in_repeated_windows(words: Words, distinct_hashes: np.ndarray) -> np.ndarray:
@@ -184,11 +185,11 @@ def _words_in_repeated_windows(words: Words, distinct_hashes: np.ndarray) -> np.
 
 
 def _main_scripts(words: Words, lengths: np.ndarray) -> pa.Array:
-    """The script with the most characters in each text; a word belongs to the first of ``SCRIPTS`` it has a letter of."""
+    """The script with the most characters in each text; a word counts for the first of ``SCRIPTS`` that it uses."""
     script_of = np.zeros(len(lengths), np.int8)
     unplaced = np.arange(len(lengths))
     for number, letters in enumerate([*SCRIPTS, "L"], 1):
-        found = pc.match_substring_regex(words.distinct.take(unplaced), rf"\p{{{letters}}}").to_numpy(zero_copy_only=False)
+        found = np.array(pc.match_substring_regex(words.distinct.take(unplaced), rf"\p{{{letters}}}"), bool)
         script_of[unplaced[found]], unplaced = number, unplaced[~found]
     names, weights, winners = ["Other", *SCRIPTS, "Other"], lengths * (script_of > 0), []
     for few in words.few_at_a_time():

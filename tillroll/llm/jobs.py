@@ -1,7 +1,7 @@
 """The operators with their production settings, applied to a folder of Parquet tables.
 
-``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id``, ``quality`` and ``toxic`` for
-some of them. Every job reads all documents and returns one row for each.
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id``, ``quality`` and
+``toxic`` for some of them. Every job reads all documents and returns one row for each.
 """
 
 from __future__ import annotations

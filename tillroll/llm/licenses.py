@@ -48,12 +48,12 @@ def scan_licenses(
     word_sets = [(label, set(_words_of(text))) for label, text in templates]
     if not (0 < containment <= 1 and word_sets and all(words for _, words in word_sets)):
         raise ValueError("A licence scan needs a containment in (0, 1] and templates that have words")
-    vocabulary = sorted(set().union(*(words for _, words in word_sets)))
+    known = sorted(set().union(*(words for _, words in word_sets)))
 
     blocks = F.split(F.lower(text_or_empty()), BLOCK_END)
     in_words = F.transform(blocks, lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
     # Other words add to no overlap, so only those of the templates are stored.
-    relevant = F.transform("blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
+    relevant = F.transform("blocks", lambda block: F.array_distinct(F.filter(block, lambda word: word.isin(known))))
     scanned = materialize(
         docs.select("doc_id", once(in_words).alias("blocks"))
         .withColumn("words", once(F.flatten("blocks")))
@@ -96,7 +96,8 @@ def _matching_blocks(blocks: DataFrame, word_sets: list[tuple[str, set[str]]], c
     """The best ``containment`` of every block and label that match. All that is collected or broadcast has at
     most one row per word of a template."""
     frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    rarest_first = sorted({word for _, words in word_sets for word in words}, key=lambda word: (frequency.get(word, 0), word))
+    known = {word for _, words in word_sets for word in words}
+    rarest_first = sorted(known, key=lambda word: (frequency.get(word, 0), word))
     rank_of = {word: rank for rank, word in enumerate(rarest_first, 1)}
 
     prefixes = []

@@ -129,7 +129,8 @@ def _balance(counts: DataFrame, sizes: dict[str | None, int], mix: Mix) -> DataF
     moments = [F.sum(tokens), F.sum(F.when(F.col("rate") < mix.max_copies, tokens * F.col("size")).otherwise(0.0))]
     for _ in range(_MAX_STEPS):
         sources = _source_table(counts.sparkSession, list(sizes), totals, targets, tilts)
-        found = {row[0]: row[1:] for row in _with_source(counts, sources, mix).groupBy("source").agg(*moments).collect()}
+        sums = _with_source(counts, sources, mix).groupBy("source").agg(*moments)
+        found = {row[0]: row[1:] for row in sums.collect()}
         taken, curvature = np.array([found[source] for source in sizes]).reshape(-1, 2).T
         gradient = taken - targets
         unsettled = np.abs(gradient) > _TOLERANCE * np.maximum(targets, 1)
@@ -141,7 +142,9 @@ def _balance(counts: DataFrame, sizes: dict[str | None, int], mix: Mix) -> DataF
     raise ArithmeticError(f"Entropy balancing did not converge in {_MAX_STEPS} steps")
 
 
-def _source_table(spark: SparkSession, names: list, totals: np.ndarray, targets: np.ndarray, tilts: np.ndarray) -> DataFrame:
+def _source_table(
+    spark: SparkSession, names: list[str | None], totals: np.ndarray, targets: np.ndarray, tilts: np.ndarray
+) -> DataFrame:
     # Nine digits are enough, and hide the order in which Spark happened to add.
     rounded = np.array([float(f"{tilt:.8e}") for tilt in tilts])
     columns = {"source": pa.array(names, pa.string()), "source_size": totals, "target": targets, "tilt": rounded}

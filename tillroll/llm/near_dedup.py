@@ -135,11 +135,11 @@ def _nodes(sketches: DataFrame, needed: int) -> DataFrame:
 
     A text that stands in long lists is at the centre of its copies, so it weighs most as a leader.
     """
-    postings = sketches.select("doc_id", F.col("key").alias("node"), "n_shingles", F.explode("signature").alias("bucket"))
+    postings = sketches.select("doc_id", "key", "n_shingles", F.explode("signature").alias("bucket"))
     weight = F.aggregate("lists.bucket_size", F.lit(0.0), lambda total, size: total + F.log(size))
     return (
         shared_postings(postings)
-        .groupBy("node", "n_shingles")
+        .groupBy(F.col("key").alias("node"), "n_shingles")
         .agg(
             F.sort_array(F.collect_set(F.struct("bucket_size", "bucket"))).alias("lists"),
             F.min("doc_id").alias("first_id"),

@@ -30,8 +30,8 @@ class Network(NamedTuple):
         """Of the mean cross-entropy, by backpropagation."""
         hidden = self.hidden(inputs)
         errors = (sigmoid(hidden @ self.output_weights + self.output_bias) - labels) / len(labels)
-        hidden_errors = np.outer(errors, self.output_weights) * (hidden > 0)
-        return Network(inputs.T @ hidden_errors, hidden_errors.sum(axis=0), hidden.T @ errors, errors.sum(keepdims=True))
+        blame = np.outer(errors, self.output_weights) * (hidden > 0)
+        return Network(inputs.T @ blame, blame.sum(axis=0), hidden.T @ errors, errors.sum(keepdims=True))
 
 
 def train_network(inputs: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network:
@@ -47,7 +47,8 @@ def train_network(inputs: np.ndarray, labels: np.ndarray, hidden_units: int) ->
     for step in range(1, _STEPS + 1):
         batch = random.integers(len(labels), size=_BATCH_ROWS)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for values, gradient, mean, square in zip(network, network.gradients(standard[batch], labels[batch]), means, squares):
+        gradients = network.gradients(standard[batch], labels[batch])
+        for values, gradient, mean, square in zip(network, gradients, means, squares):
             gradient += _WEIGHT_DECAY * values
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

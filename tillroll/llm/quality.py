@@ -67,7 +67,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """One row per input row: ``doc_id`` and the probability ``score`` that its whole text is good.
 
-    The score depends on the text alone. Null and empty texts pool to zeros and get the score for that.
+    The score depends on the text alone. Null and empty texts pool to zeros and get the score for that. Repeated
+    rows and null ids are scored like any other, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", chunked_udf(model.scores, "double")("text").alias("score"))
 
@@ -105,7 +106,9 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return np.hstack([sums / counts, spread, likeness / np.maximum(counts - 1, 1)])
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch], rows: int, dimensions: int, window: int) -> Iterator[pa.RecordBatch]:
+def _sum_contexts(
+    batches: Iterator[pa.RecordBatch], rows: int, dimensions: int, window: int
+) -> Iterator[pa.RecordBatch]:
     """An index vector is +1 in one dimension and -1 in another, both taken from the word's hash."""
     sums = np.zeros(rows * dimensions, np.int32)
     for batch in batches:
