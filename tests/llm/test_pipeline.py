@@ -15,7 +15,7 @@ from tests.llm.texts import ODD_TEXTS, documents, edited, ids_and_texts, prose,
 from tests.support.compare import ask, assert_same_rows
 from tests.support.plans import recorded_plans
 from tillroll.llm import jobs
-from tillroll.llm.reply_trees import as_reply_chains, format_reply_trees
+from tillroll.llm.__main__ import main
 from tillroll.llm.vocabularies import vocabulary_file
 from tillroll.workspace import materialize
 
@@ -64,12 +64,13 @@ def test_a_whole_run_encodes_distinct_texts_of_the_corpus(spark, corpus):
     assert_same_rows(map(tuple, rows), encoded((row.doc_id, texts[row.doc_id]) for row in rows))
 
 
-def formatted_conversations(spark, folder):
-    return format_reply_trees(as_reply_chains(jobs.read_table(spark, folder, "conversations")))
+def test_the_command_line_writes_a_result(spark, corpus, tmp_path):
+    main(["exact_copies", corpus, f"{tmp_path}/out"])
+    assert [(spark.read.parquet(f"{tmp_path}/out").count(),)] == ask(corpus, "SELECT count(*) FROM documents")
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.exact_copies, jobs.texts_without_repeated_lines, jobs.license_labels, formatted_conversations]
+    "job", [jobs.exact_copies, jobs.texts_without_repeated_lines, jobs.license_labels, jobs.formatted_conversations]
 )
 def test_no_step_of_these_jobs_runs_python_or_a_cross_join(spark, data_dir, job):
     plans = "\n".join(recorded_plans(lambda: job(spark, str(data_dir / "sf0.001"))))

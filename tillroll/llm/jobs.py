@@ -1,7 +1,8 @@
 """The operators with their production settings, applied to a folder of Parquet tables.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id``, ``quality`` and
-``toxic`` for some of them. Every job reads all documents and returns one row for each.
+``toxic`` for some of them. ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. Every job reads its
+whole table and returns one row for each document or conversation.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tillroll.llm.line_dedup import drop_similar_lines
 from tillroll.llm.mixing import Mix, mix_rates, source_names
 from tillroll.llm.near_dedup import Similarity, near_copy_groups
 from tillroll.llm.quality import fit_quality, score_quality
+from tillroll.llm.reply_trees import as_reply_chains, format_reply_trees
 from tillroll.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillroll.llm.vocabularies import vocabulary_file
 from tillroll.llm.words import chunked_udf, struct_array
@@ -73,6 +75,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(scores, _toxicity_held_out(), threshold=0.5)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each of the ``conversations`` in the chat template, with the spans of the assistant's texts."""
+    formatted = format_reply_trees(as_reply_chains(read_table(spark, folder, "conversations")))
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of the text they decode to."""
     vocabulary = training_vocabulary(tokenizer_dir)
