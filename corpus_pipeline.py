@@ -10,7 +10,6 @@ nulls in other columns, repeated rows and empty tables pass through as each stag
 from __future__ import annotations
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +58,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = distil(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is written to the shared folder as Parquet, reread, and removed once the next one is stored.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return distil(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:
