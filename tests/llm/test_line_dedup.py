@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from functools import cache
 
 import numpy as np
@@ -8,7 +9,7 @@ import xxhash
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, groups_of, null_last, prose
 from tests.support.compare import assert_same_rows
-from tillroll.llm.line_dedup import drop_similar_lines
+from tillroll.llm.line_dedup import LineSimilarity, _confirm, drop_similar_lines
 
 LINES = [prose(seed, 20 + 15 * seed) for seed in range(8)]
 VARIANTS = [edited(line, place, mark="x") for line in LINES for place in range(0, 20, 4)]
@@ -45,10 +46,14 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def is_close(one, other):
+    return 5 * edit_distance(one, other) <= max(len(one), len(other))
+
+
 def linked(one, other):
     differing = np.flatnonzero(simhash(one) != simhash(other))
     is_candidate = len(differing) <= 10 and len(set(differing % 6)) <= 3
-    return is_candidate and 5 * edit_distance(one, other) <= max(len(one), len(other))
+    return is_candidate and is_close(one, other)
 
 
 def test_lines_go_as_by_comparing_all_pairs(spark):
@@ -67,10 +72,26 @@ def test_lines_go_as_by_comparing_all_pairs(spark):
 
 def test_very_long_lines_and_texts_are_judged_whole(spark):
     long_line, many_lines = prose(9, 20_000), "\n".join(["the same again"] * 30_000 + ["but the end is new"])
-    rows = [(1, long_line), (2, edited(long_line, 19_990)), (3, many_lines)]
+    rows = [(1, long_line), (2, f"inserted {edited(long_line, 19_990)}"), (3, many_lines)]
     cleaned = drop_similar_lines(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(cleaned, [(1, long_line), (2, ""), (3, "the same again\nbut the end is new")])
 
 
+def test_the_shortcuts_agree_with_the_plain_edit_distance(spark):
+    rng, lines = random.Random(0), []
+    for seed in range(120):
+        words = prose(seed, rng.choice([2, 6, 30, 300])).split(" ")
+        lines.append(" ".join(words))
+        for _ in range(rng.randint(1, len(words) // 2)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["new"], [words[at], "more"], [f"{words[at]}s"]])
+        lines.append(" ".join(words))
+    pairs = spark.range(0, len(lines), 2).selectExpr("id AS a", "id + 1 AS b")
+    confirmed = _confirm(pairs, spark.createDataFrame(enumerate(lines), "node long, normal string"), LineSimilarity())
+    expected = [(a,) for a in range(0, len(lines), 2) if is_close(lines[a], lines[a + 1])]
+    assert 20 < len(expected) < 100
+    assert_same_rows(confirmed.select("a"), expected)
+
+
 def test_empty_table(spark):
     assert drop_similar_lines(documents(spark, [])).isEmpty()

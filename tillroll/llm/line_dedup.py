@@ -28,7 +28,7 @@ from tillroll.session import changed_settings
 from tillroll.workspace import materialize
 
 _POSTINGS_PER_TASK = 1_000_000
-_NARROW_BANDS = (16, 64, 256, 1024)
+_STRETCH = 500
 # The lowest bit of each quarter of a long.
 _LANES = 0x0001_0001_0001_0001
 _WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
@@ -163,18 +163,45 @@ def _normal_forms(lines: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, normals: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs within the edit distance. That costs length times limit, so cheaper proofs are tried first:
-    the price of replacing whole words in place, and then narrow limits."""
+    """The pairs within the edit distance.
+
+    That costs the square of the length. So equal words are first cut from both ends, which changes no distance,
+    and two upper bounds of linear cost are tried: replacing words in place, and editing stretch by stretch.
+    """
     allowed = similarity.edits_allowed(F.length("of_a"), F.length("of_b"))
+    words = F.struct(*(F.split(f"of_{end}", " ").alias(end) for end in "ab"))
+    middles = with_both_ends(pairs, normals)
+    middles = middles.select(*pairs.columns, allowed.alias("allowed"), once(words).alias("words"))
+    for _ in ("from the start", "from the end"):
+        first_unequal = F.array_position(F.zip_with("words.a", "words.b", lambda a, b: a.eqNullSafe(b)), False)
+        rests = {end: F.slice(f"words.{end}", first_unequal.cast("int"), F.size(f"words.{end}")) for end in "ab"}
+        middles = middles.withColumn("words", once(F.struct(*(F.reverse(rests[end]).alias(end) for end in "ab"))))
+    texts = F.struct(*(F.array_join(F.array_append(f"words.{end}", ""), " ").alias(end) for end in "ab"))
+    one, other, allowed = F.col("texts.a"), F.col("texts.b"), F.col("allowed")
+    is_close = (
+        F.when(_cost_in_place(F.col("words.a"), F.col("words.b")) <= allowed, True)
+        .when((F.length(one) > 2 * _STRETCH) & (_cost_by_stretches(one, other) <= allowed), True)
+        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+    )
+    return middles.withColumn("texts", once(texts)).filter(is_close)
+
+
+def _cost_in_place(words: Column, others: Column) -> Column:
+    def replacement(word: Column, other: Column) -> Column:
+        return F.when(word == other, 0).otherwise(F.greatest(F.length(word), F.length(other)) + 1)
+
+    return F.aggregate(F.zip_with(words, others, replacement), F.lit(0), lambda total, cost: total + cost)
+
+
+def _cost_by_stretches(one: Column, other: Column) -> Column:
+    """The sum of the distances between equally many stretches of both texts."""
+    n_stretches = F.ceil(F.octet_length(one) / _STRETCH)
 
-    def replacement(one: Column, other: Column) -> Column:
-        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+    def stretch(text: Column, number: Column) -> Column:
+        length = F.ceil(F.length(text) / n_stretches)
+        return F.substr(text, (number * length + 1).cast("int"), length.cast("int"))
 
-    def within(limit: Column) -> Column:
-        return F.call_function("levenshtein", F.col("of_a"), F.col("of_b"), limit) >= 0
+    def add(total: Column, number: Column) -> Column:
+        return total + F.levenshtein(stretch(one, number), stretch(other, number))
 
-    prices = F.zip_with(F.split("of_a", " "), F.split("of_b", " "), replacement)
-    is_close = F.when(F.aggregate(prices, F.lit(0), lambda total, price: total + price) <= allowed, True)
-    for band in _NARROW_BANDS:
-        is_close = is_close.when((allowed > 2 * band) & within(F.lit(band)), True)
-    return with_both_ends(pairs, normals).filter(is_close.otherwise(within(allowed)))
+    return F.aggregate(F.sequence(F.lit(0), n_stretches - 1), F.lit(0), add)
