@@ -21,7 +21,7 @@ from tillroll.llm.words import chunks, offsets, run_sums
 
 DISCOUNT = 0.75
 MAX_ORDER = 8
-_SPELLING_BYTES_AT_ONCE = 3 << 20
+_SPELLING_BYTES_AT_ONCE = 1 << 19
 
 
 def word_ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +51,7 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     if not len(keys):
         return np.full(len(wanted), default)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+    return np.where(keys[at] == wanted, values[at], np.float64(default))
 
 
 class Level(NamedTuple):
@@ -67,7 +67,8 @@ class Level(NamedTuple):
         ngrams, counts = ngrams[counts > 0], counts[counts > 0]
         histories, history_of, followers = np.unique(ngrams >> 8, return_inverse=True, return_counts=True)
         totals = np.bincount(history_of, counts)
-        return cls(ngrams, (counts - DISCOUNT) / totals[history_of], histories, DISCOUNT * followers / totals)
+        frequencies, leftovers = (counts - DISCOUNT) / totals[history_of], DISCOUNT * followers / totals
+        return cls(ngrams, frequencies.astype(np.float32), histories, leftovers.astype(np.float32))
 
     def interpolate(self, ngrams: np.ndarray, below: np.ndarray) -> np.ndarray:
         own = _look_up(self.ngrams, self.frequencies, ngrams, 0.0)

@@ -17,9 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 4 << 20
-# For work whose cost goes by distinct words, of which ten times the text has less than five times as many.
-LARGE_CHUNK_BYTES = 40 << 20
+CHUNK_BYTES = 3 << 20
+# For work whose cost goes by distinct words, of which four times the text has less than three times as many.
+LARGE_CHUNK_BYTES = 12 << 20
 _WORDS_IN_CACHE = 1 << 15
 
 
@@ -64,14 +64,14 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts into words, so that costly work can be done once for each distinct word."""
-    words, counts = [], []
+    encoded, counts = [], []
     for chunk in chunks(texts):
         parts = pc.ascii_split_whitespace(chunk.fill_null(""))
         is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
-        words.append(parts.flatten() if is_word.all() else parts.flatten().filter(is_word))
+        encoded.append((parts.flatten() if is_word.all() else parts.flatten().filter(is_word)).dictionary_encode())
         counts.append(run_sums(is_word, parts.offsets.to_numpy()))
-    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets(np.concatenate(counts)))
+    words = pa.concat_arrays(encoded)
+    return Words(words.dictionary, words.indices.to_numpy(), offsets(np.concatenate(counts)))
 
 
 def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
