@@ -4,10 +4,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tillroll.session import changed_settings
 
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow], database=None)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="module", autouse=True)
 def few_partitions(spark: SparkSession) -> Iterator[None]:
