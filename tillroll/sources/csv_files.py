@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def stage_csv_files(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     staged = Table(spark, f"{output}/shop_import_lines")
     current = staged.current()
     names = _new_files(spark, str(inbox), _staged_files(staged, Table(spark, f"{output}/staged_files")))
-    lines = spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", f"{inbox}/{name}") for name in names]).select(
+    lines = spark.read.text([_literal_path(f"{inbox}/{name}") for name in names]).select(
         _file_name(),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("offset"),
@@ -73,10 +74,19 @@ def _staged_files(lines: Table, files: Table) -> DataFrame | None:
 
 
 def _new_files(spark: SparkSession, inbox: str, staged: DataFrame | None) -> list[str]:
-    names = spark.read.load(inbox, "binaryFile", pathGlobFilter=_CSV_NAMES).select(_file_name())
+    try:
+        names = spark.read.load(f"{_literal_path(inbox)}/{_CSV_NAMES}", "binaryFile").select(_file_name())
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
     return [row.file_name for row in (names if staged is None else names.subtract(staged)).collect()]
 
 
+def _literal_path(path: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def _file_name() -> Column:
     # Spark reports names as in a URI, where a plus is not a space.
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
