@@ -1,7 +1,7 @@
 """Turning trees of replies into training conversations. DataFrame functions only.
 
-Self-joins double every message's reach towards its root: after round k it knows its ancestor 2^k replies up
-and the score on the way, so a thread of depth d takes log2(d) rounds. Every leaf then stands for its
+Self-joins double every message's reach towards its root: after k of them it knows its ancestor 2^k replies up
+and the score on the way, so a thread of depth d takes log2(d) joins. Every leaf then stands for its
 root-to-leaf path, and the leaves of a tree are ranked. Only the chosen paths are spelled out, by running the
 same jumps from the longest to the shortest, and only they get their texts. Messages are joined by their own
 ids, so a huge tree spreads over all tasks.
@@ -110,9 +110,9 @@ def _best_paths(links: DataFrame, branches: int) -> DataFrame:
 
 
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The ``depth`` and ``total`` score of every node below a root, and per round each node's ``ancestor``.
+    """The ``depth`` and ``total`` score of every node below a root, and per doubling each node's ``ancestor``.
 
-    Only nodes that are still climbing are written again. A round in which none arrives leaves only cycles.
+    Only nodes that are still climbing are written again. A step in which none arrives leaves only cycles.
     """
     reach = links.select("node", "parent", F.lit(1).cast("long"), "score").toDF("node", "ancestor", "depth", "total")
     arrived, jumps, climbing_before = [], [], None
