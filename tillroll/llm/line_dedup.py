@@ -121,7 +121,8 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 
     Each sum holds the votes for four bits, one in each quarter of a long. A quarter may overflow into the next,
     as only the lead of one side is read off, and that grows with the root of the number of words: it fits for
-    lines of megabytes. Rows equal in id and text add up, which multiplies a lead and keeps its sign.
+    lines of megabytes. Rows equal in id and text multiply a lead, so a line that occurs only in a row with
+    hundreds of repeats can get another fingerprint and then matches equal lines alone.
     """
     place = ["doc_id", "version", "line_no"]
     votes = [F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_LANES}) * weight) AS votes{bit}") for bit in range(16)]

@@ -75,7 +75,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.count("*").alias("groups"),
-            F.max_by("group", "count").alias("largest"),
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
             F.ceil(F.sum("count") / LANE_MEMBERS).alias("lanes"),
         )
         .filter(F.col("groups") > 1)
