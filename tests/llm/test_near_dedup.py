@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from functools import cache
 
 import pytest
@@ -69,7 +70,7 @@ def test_a_flood_of_copies_is_linked_in_linear_work_and_links_that_miss_the_lead
     assert sum(compared) < 4 * 2_000
 
 
-def test_documents_that_are_mostly_one_passage_are_not_paired_up(spark, monkeypatch):
+def test_a_cloud_of_variants_and_a_shared_passage_lose_no_link_and_are_not_paired_up(spark, monkeypatch):
     compared, confirm = [], near_dedup._confirm
 
     def counted(pairs, **others):
@@ -77,9 +78,12 @@ def test_documents_that_are_mostly_one_passage_are_not_paired_up(spark, monkeypa
         return confirm(pairs, **others)
 
     monkeypatch.setattr(near_dedup, "_confirm", counted)
-    docs = documents(spark, [(n, f"{BASE} {prose(1_000 + n, 30)}") for n in range(400)])
-    assert near_copy_groups(docs).filter("kept").count() == 400
-    assert sum(compared) < 20 * 400
+    rng, text = random.Random(0), prose(5, 150)
+    variants = [edited(text, *rng.sample(range(150), rng.randint(0, 6)), mark=rng.choice("abc")) for _ in range(400)]
+    rows = list(enumerate(variants + [f"{BASE} {prose(1_000 + n, 30)}" for n in range(300)]))
+    expected = [(row[0], min(group)[0]) for row, group in groups_of(rows, linked).items()]
+    assert_same_rows(near_copy_groups(documents(spark, rows)).select("doc_id", "component_id"), expected)
+    assert sum(compared) < 20 * len(rows)
 
 
 def test_empty_table(spark):

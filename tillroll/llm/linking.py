@@ -32,15 +32,15 @@ def linked_groups(
     postings: DataFrame,
     may_match: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
-    narrow: Callable[[DataFrame], DataFrame] = lambda members: members,
+    repost: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``node`` and its ``group``, named by one of its nodes, for every node with a confirmed link.
 
     ``postings`` is read twice. It has ``bucket``, ``node`` and two properties of the node: its ``weight``, as the
     heaviest member leads, and a small ``sketch``. ``may_match`` rules out a pair by its two sketches, and
     ``confirm`` returns those of the remaining pairs ``(a, b)`` that are links, with all their columns.
-    Before the second step, ``narrow`` may drop postings whose node can match nothing outside its ``group``, and
-    sharpen the sketches of the others.
+    For the second step, ``repost`` may give each ``node`` that is left, with its ``group``, more selective buckets
+    and sketches, as long as nodes of different groups that are linked still meet in one.
     """
 
     def links(pairs: DataFrame, *carried: Column) -> DataFrame:
@@ -53,7 +53,10 @@ def linked_groups(
     groups = materialize(component_names(links(followers), "a", "b").toDF("node", "group"))
 
     members = spread_join(followers.drop("other"), groups, "node", "left")
-    pairs = _pairs_across_groups(narrow(_in_mixed_buckets(members.withColumn("group", F.coalesce("group", "node")))))
+    members = _in_mixed_buckets(members.withColumn("group", F.coalesce("group", "node")))
+    if repost:
+        members = _in_mixed_buckets(materialize(repost(members.select("node", "group").distinct())))
+    pairs = _pairs_across_groups(materialize(members))
     late_links = links(pairs, F.col("group").alias("group_a"), F.col("other.group").alias("group_b"))
     merged = materialize(component_names(late_links, "group_a", "group_b").toDF("group", "merged"))
     moved = spread_join(groups, merged, "group", "left").select("node", F.coalesce("merged", "group").alias("group"))
@@ -80,7 +83,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         )
         .filter(F.col("groups") > 1)
     )
-    return materialize(spread_join(members, mixed, "bucket"))
+    return spread_join(members, mixed, "bucket")
 
 
 def _pairs_across_groups(members: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.bloom import BloomFilter
@@ -116,7 +116,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes.select(F.explode(prefix).alias("bucket"), "node", "weight", reach.alias("sketch")),
         may_match=similarity.is_within_reach,
         confirm=partial(_confirm, nodes=nodes, texts=texts, similarity=similarity),
-        narrow=partial(_open_to_other_groups, texts=texts, similarity=similarity),
+        repost=partial(_under_rarest_shingles, texts=texts, similarity=similarity),
     )
     members = spread_join(nodes, groups, "node", "left").select(
         F.col("node").alias("key"), F.coalesce("group", "node").alias("group"), "first_id"
@@ -162,21 +162,33 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: S
     return with_both_ends(pairs, texts).filter(similarity.is_met(overlap["shared"], overlap["either"]))
 
 
-def _open_to_other_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with all other groups together, which is their new ``n_open``.
+def _under_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Post the documents that collide with others without being connected to them, by exact prefix filtering.
 
-    Documents that are mostly one common passage collide often without being copies, and pairing them up would
-    cost the square of their number. What else they hold is their own, and that rules them out one by one.
+    They are mostly one common passage, or variants just too far from a flood of copies. Signatures cannot tell
+    that from a match, and pairing them up would cost the square of their number. But if two sets first meet in
+    some shingle, rarest first, they share at most the ``n_open`` from there on; for the frequent ones that is too few.
     """
     shingle = chunked_udf(partial(_shingle_sets, shingle_words=similarity.shingle_words), "array<long>")
-    shingles = spread_join(members.select("node", "group").distinct(), texts, "node").select(
-        "node", F.xxhash64("group").alias("group"), F.explode(shingle("text")).alias("shingle")
+    sets = spread_join(members, texts, "node").select("node", "group", once(shingle("text")).alias("set"))
+    shingles = sets.withColumn("n_shingles", F.size("set")).withColumn("bucket", F.explode("set"))
+    in_several_groups = (
+        shingles.groupBy("bucket")
+        .agg(
+            F.count("*").alias("frequency"),
+            F.min("n_shingles").alias("smallest"),
+            (F.min(F.xxhash64("group")) < F.max(F.xxhash64("group"))).alias("is_open"),
+        )
+        .filter("is_open")
+    )
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket")
+    smallest_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_open"), F.lit(0))
+    return (
+        spread_join(shingles, in_several_groups, "bucket")
+        .withColumn("n_open", F.row_number().over(from_the_end).cast("long"))
+        .filter(similarity.is_met(F.col("n_open"), smallest_union))
+        .select("bucket", "node", "group", F.struct("n_shingles", "n_open").alias("sketch"))
     )
-    in_several = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("open")).filter("open")
-    counts = spread_join(shingles, in_several, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("n_open"))
-    sharpened = F.col("sketch").withField("n_open", F.col("n_open"))
-    members = spread_join(members, materialize(counts), "node").withColumn("sketch", sharpened)
-    return members.filter(similarity.is_met(F.col("n_open"), F.col("sketch.n_shingles")))
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> pa.ListArray:
