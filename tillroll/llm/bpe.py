@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from tillroll.llm.merges import NO_PART, Merges
 from tillroll.llm.pretokenizer import Pretokenizer
@@ -61,7 +60,7 @@ class BpeVocabulary:
         self._specials = {token["content"]: token["id"] for token in declared["added_tokens"]}
         longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._pretokenizer = Pretokenizer(declared, Tokenizer.from_file(str(path)))
+        self._pretokenizer = Pretokenizer(declared)
         self._decodes_bytes = declared["decoder"] is not None
         self._spellings = _spellings({**ids, **self._specials}, self._specials, self._decodes_bytes)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from collections.abc import Callable
@@ -13,17 +14,19 @@ from tokenizers import Tokenizer
 
 # How byte-level vocabularies cut a text unless they say otherwise.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_EMPTY_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 
 class Pretokenizer:
     """Python's Unicode tables and those of the tokenizers library are of different years. They agree on the
     characters of Unicode 3.2, so a text with a later one is left to that library's much slower rules."""
 
-    def __init__(self, declared: dict, trained_with: Tokenizer):
+    def __init__(self, declared: dict):
         self._normalizers = [_normalizer(step) for step in _steps(declared["normalizer"], "normalizers")]
         self._pattern = regex.compile(_piece_pattern(_steps(declared["pre_tokenizer"], "pretokenizers")))
         self._recent_character = re.compile(f"[^{_settled_ranges()}]")
-        self._library_normalizer, self._library_cutter = trained_with.normalizer, trained_with.pre_tokenizer
+        rules = Tokenizer.from_str(json.dumps({**declared, "added_tokens": [], "model": _EMPTY_MODEL}))
+        self._library_normalizer, self._library_cutter = rules.normalizer, rules.pre_tokenizer
 
     def pieces(self, text: str) -> list[str]:
         if text.isascii() or not self._recent_character.search(text):
