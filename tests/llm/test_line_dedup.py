@@ -51,14 +51,12 @@ def is_close(one, other):
 
 
 def linked(one, other):
-    differing = np.flatnonzero(simhash(one) != simhash(other))
-    is_candidate = len(differing) <= 10 and len(set(differing % 6)) <= 3
-    return is_candidate and is_close(one, other)
+    return 5 * abs(len(one) - len(other)) <= max(len(one), len(other)) and is_close(one, other)
 
 
 def test_lines_go_as_by_comparing_all_pairs(spark):
     groups = groups_of({normal(line) for _, text in ROWS for line in (text or "").split("\n")} - {""}, linked)
-    assert sum(LINES[at // 5] in groups[variant] for at, variant in enumerate(VARIANTS)) >= 0.8 * len(VARIANTS)
+    assert sum(LINES[at // 5] in groups[variant] for at, variant in enumerate(VARIANTS)) == len(VARIANTS)
     seen, results = set(), {}
     for doc_id, text in sorted(set(ROWS), key=lambda row: null_last(row[0])):
         lines, dropped = [] if text is None else text.split("\n"), []
@@ -70,6 +68,24 @@ def test_lines_go_as_by_comparing_all_pairs(spark):
     assert_same_rows(drop_similar_lines(documents(spark, ROWS)), [results[row] for row in ROWS])
 
 
+def test_lines_within_the_edit_distance_go_however_far_their_fingerprints(spark):
+    """The lines and their corrupted copies are made up for the test."""
+    rng, pairs = random.Random(0), []
+    for seed in range(100, 130):
+        short, typical = prose(seed, 3), prose(-seed - 100, rng.choice([10, 25, 80]))
+        unspaced = "".join(chr(0x4E00 + rng.randrange(2_000)) for _ in range(seed - 90))
+        n_words = typical.count(" ") + 1
+        pairs += [
+            (short, f"{short[:1]}x{short[2:]}"),
+            (typical, edited(typical, *rng.sample(range(n_words), n_words // 7), mark="x")),
+            (unspaced, unspaced[:4] + unspaced[6:]),
+        ]
+    pairs = [pair for pair in pairs if is_close(*pair)]
+    assert len(pairs) > 80 and sum(np.sum(simhash(one) != simhash(other)) > 10 for one, other in pairs) > 40
+    cleaned = drop_similar_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(at, line) for at, (line, _) in enumerate(pairs)])
+
+
 def test_very_long_lines_and_texts_are_judged_whole(spark):
     long_line, many_lines = prose(9, 20_000), "\n".join(["the same again"] * 30_000 + ["but the end is new"])
     rows = [(1, long_line), (2, f"inserted {edited(long_line, 19_990)}"), (3, many_lines)]

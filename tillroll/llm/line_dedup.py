@@ -3,24 +3,28 @@
 A line is normalised to its runs of letters and digits, in lower case with one space between them. Its
 SimHash is the vote of its distinct words, weighted by their length. The 64 bits are cut into blocks, and
 by the pigeonhole principle two fingerprints that differ in few bits agree on most blocks (Manku, Jain
-and Das Sarma, WWW 2007). Lines that do are linked if their edit distance confirms it, and of every
-connected group only the first occurrence in the corpus stays.
+and Das Sarma, WWW 2007). But one changed word can move many bits, so lines also meet under the keys of
+their ``gram_signatures``, however far apart their fingerprints are. Lines that meet are linked if their edit
+distance confirms it, and of every connected group only the first occurrence in the corpus stays.
 
-SimHash is a sketch: lines that are equal once normalised are always found, and a line with a few words
-changed the more surely the longer it is. No line is removed without a confirmed link.
+Both searches use sketches: lines that are equal once normalised are always found, and lines with changed
+words almost always. Single letters changed all along a line, one in ten or more, can hide it, as they
+leave few n-grams whole. No line is removed without a confirmed link.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bloom import BloomFilter
+from tillroll.llm.gram_signatures import COORDINATES, equal_coordinates, gram_signatures, signature_key
 from tillroll.llm.linking import linked_groups, shared_postings, with_both_ends
 from tillroll.llm.steps import id_order, once, stored_result
 from tillroll.operators.joins import spread_join
@@ -28,6 +32,10 @@ from tillroll.session import changed_settings
 from tillroll.workspace import materialize
 
 _POSTINGS_PER_TASK = 1_000_000
+# Keys are searched in batches, as each batch's shuffle files are dropped before the next.
+_KEYS_AT_ONCE = 22
+# Lines whose signatures agree less than this share a key only by luck.
+_MIN_EQUAL_COORDINATES = 14
 _STRETCH = 500
 # The lowest bit of each quarter of a long.
 _LANES = 0x0001_0001_0001_0001
@@ -36,8 +44,10 @@ _WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines are linked if their fingerprints differ in at most ``radius`` of ``blocks`` blocks and in at most
-    ``max_bits`` bits, and one minus their edit distance over the longer length is at least ``edit_similarity``.
+    """Lines are linked if one minus their edit distance over the longer length is at least ``edit_similarity``.
+
+    They are compared if their n-gram signatures are alike, and also if their fingerprints differ in at most
+    ``radius`` of ``blocks`` blocks and in at most ``max_bits`` bits.
 
     The default keys have 32 bits and suit some billions of distinct lines. For a hundred times as many
     take 8 blocks, whose keys have 40 bits.
@@ -63,6 +73,7 @@ class LineSimilarity:
 
     def may_match(self, one: Column, other: Column) -> Column:
         close = F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= self.max_bits
+        close |= equal_coordinates(one["signature"], other["signature"]) >= _MIN_EQUAL_COORDINATES
         return close & (F.abs(one["length"] - other["length"]) <= self.edits_allowed(one["length"], other["length"]))
 
 
@@ -98,7 +109,7 @@ def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame
             F.min_by("simhash", "total").alias("simhash"),
         )
     )
-    postings = materialize(shared_postings(_postings(nodes, similarity)))
+    postings = _postings(nodes, lines, similarity)
     confirm = partial(_confirm, normals=_normal_forms(lines, postings), similarity=similarity)
     groups = materialize(linked_groups(postings, similarity.may_match, confirm))
 
@@ -147,12 +158,37 @@ def _normal_form() -> Column:
     return F.trim(F.regexp_replace(F.lower("line"), f"{gap}(?:{gap}++|(?<! ))", " "))
 
 
-def _postings(nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in similarity.masks()]
-    tasks = max(math.ceil(nodes.count() * len(keys) / _POSTINGS_PER_TASK), 1)
-    sketch = F.struct("simhash", "length").alias("sketch")
-    spread = nodes.repartition(tasks, "node")
-    return spread.select(F.explode(F.array(*keys)).alias("bucket"), "node", "weight", sketch, "spelling")
+@stored_result
+def _postings(nodes: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The buckets that hold several lines. Similar lines share many keys, so buckets with equal members become one."""
+    normals = lines.select(once(_normal_form()).alias("normal")).withColumn("node", F.xxhash64("normal"))
+    length = F.length("normal")
+    with changed_settings(lines.sparkSession, _WRAPPING_ARITHMETIC):
+        signatures = materialize(gram_signatures(normals, similarity.edits_allowed(length, length)))
+    by_blocks = _sharing(nodes.withColumn("gram_size", F.lit(0)), _block_key, similarity.masks())
+    by_grams = _sharing(signatures, signature_key, range(COORDINATES))
+    shared = reduce(DataFrame.union, [*by_blocks, *by_grams])
+
+    members = shared.groupBy("bucket").agg(F.bit_xor("node").alias("members"))
+    bucket = F.xxhash64("members", "gram_size").alias("bucket")
+    merged = spread_join(shared, members, "bucket").select(bucket, "node", "gram_size").distinct()
+    described = spread_join(spread_join(merged, nodes, "node"), signatures, ["node", "gram_size"], "left")
+    sketch = F.struct("simhash", "length", "signature").alias("sketch")
+    return described.select("bucket", "node", "weight", sketch, "spelling")
+
+
+def _block_key(mask: Column) -> Column:
+    return F.xxhash64(mask, F.col("simhash").bitwiseAND(mask))
+
+
+def _sharing(sketches: DataFrame, key: Callable[[Column], Column], choices: Sequence[int]) -> Iterator[DataFrame]:
+    """In stored batches, the lines that share their ``key`` for one of the ``choices`` with another."""
+    tasks = max(math.ceil(sketches.count() * _KEYS_AT_ONCE / _POSTINGS_PER_TASK), 1)
+    spread = sketches.repartition(tasks, "node")
+    for at in range(0, len(choices), _KEYS_AT_ONCE):
+        chosen = spread.withColumn("choice", F.explode(F.lit(list(choices[at : at + _KEYS_AT_ONCE]))))
+        keyed = chosen.select(once(key(F.col("choice"))).alias("bucket"), "node", "gram_size")
+        yield materialize(shared_postings(keyed))
 
 
 def _normal_forms(lines: DataFrame, postings: DataFrame) -> DataFrame:
