@@ -9,7 +9,7 @@ import xxhash
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, groups_of, null_last, prose
 from tests.support.compare import assert_same_rows
-from tillroll.llm.line_dedup import LineSimilarity, _confirm, drop_similar_lines
+from tillroll.llm.line_dedup import LineSimilarity, _confirm, _fingerprints, drop_similar_lines
 
 LINES = [prose(seed, 20 + 15 * seed) for seed in range(8)]
 VARIANTS = [edited(line, place, mark="x") for line in LINES for place in range(0, 20, 4)]
@@ -86,6 +86,13 @@ def test_lines_within_the_edit_distance_go_however_far_their_fingerprints(spark)
     assert_same_rows(cleaned.select("doc_id", "text"), [(at, line) for at, (line, _) in enumerate(pairs)])
 
 
+def test_a_row_repeated_a_thousand_times_votes_once(spark):
+    line = prose(8, 60)
+    lines = spark.createDataFrame([(1, 1, 0, line)] * 1_000, "doc_id long, version long, line_no int, line string")
+    (row,) = _fingerprints(lines).collect()
+    assert [bool(row.simhash >> bit & 1) for bit in range(64)] == simhash(line).tolist()
+
+
 def test_very_long_lines_and_texts_are_judged_whole(spark):
     long_line, many_lines = prose(9, 20_000), "\n".join(["the same again"] * 30_000 + ["but the end is new"])
     rows = [(1, long_line), (2, f"inserted {edited(long_line, 19_990)}"), (3, many_lines)]

@@ -106,7 +106,7 @@ def _later_occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame
         occurrences.groupBy("node", "length").agg(
             F.count("*").alias("weight"),
             F.min("spelling").alias("spelling"),
-            F.min_by("simhash", "total").alias("simhash"),
+            F.min("simhash").alias("simhash"),
         )
     )
     postings = _postings(nodes, lines, similarity)
@@ -132,8 +132,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 
     Each sum holds the votes for four bits, one in each quarter of a long. A quarter may overflow into the next,
     as only the lead of one side is read off, and that grows with the root of the number of words: it fits for
-    lines of megabytes. Rows equal in id and text multiply a lead, so a line that occurs only in a row with
-    hundreds of repeats can get another fingerprint and then matches equal lines alone.
+    lines of megabytes. Rows equal in id and text would multiply a lead, so their lines vote once.
     """
     place = ["doc_id", "version", "line_no"]
     votes = [F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {_LANES}) * weight) AS votes{bit}") for bit in range(16)]
@@ -141,14 +140,15 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     bits = (f"shiftleft(shiftrightunsigned({lead}, 15) & {_LANES}, {bit})" for bit, lead in enumerate(leads))
     with changed_settings(lines.sparkSession, _WRAPPING_ARITHMETIC):
         return materialize(
-            lines.select(*place, F.xxhash64("line").alias("spelling"), once(_normal_form()).alias("normal"))
+            lines.distinct()
+            .select(*place, F.xxhash64("line").alias("spelling"), once(_normal_form()).alias("normal"))
             .withColumns({"node": F.xxhash64("normal"), "length": F.length("normal")})
             .withColumn("word", F.explode(F.array_distinct(F.split("normal", " "))))
             .withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
             .groupBy(*place, "spelling", "node", "length")
             .agg(F.sum("weight").alias("total"), *votes)
             .filter(F.col("total") > 0)
-            .select(*place, "spelling", "node", "length", "total", F.expr(" | ".join(bits)).alias("simhash"))
+            .select(*place, "spelling", "node", "length", F.expr(" | ".join(bits)).alias("simhash"))
         )
 
 
