@@ -10,6 +10,7 @@ import xxhash
 from tests.llm.texts import ODD_TEXTS, documents, edited, groups_of, null_last, prose
 from tests.support.compare import assert_same_rows
 from tillroll.llm.line_dedup import LineSimilarity, _confirm, _fingerprints, drop_similar_lines
+from tillroll.workspace import observed_steps
 
 LINES = [prose(seed, 20 + 15 * seed) for seed in range(8)]
 VARIANTS = [edited(line, place, mark="x") for line in LINES for place in range(0, 20, 4)]
@@ -86,6 +87,23 @@ def test_lines_within_the_edit_distance_go_however_far_their_fingerprints(spark)
     assert_same_rows(cleaned.select("doc_id", "text"), [(at, line) for at, (line, _) in enumerate(pairs)])
 
 
+def test_unrelated_lines_of_one_vocabulary_rarely_meet(spark):
+    """The lines are made up for the test, of words whose frequencies fall off as in a language."""
+    rng, vocabulary, met = random.Random(0), sorted(set(prose(0, 9_000).split(" ")), key=lambda w: (len(w), w)), []
+    frequencies = np.cumsum(1 / np.arange(1, len(vocabulary) + 1)).tolist()
+    lines = [" ".join(rng.choices(vocabulary, cum_weights=frequencies, k=36)) for _ in range(10_000)]
+
+    def count_compared_lines(step):
+        if "sketch" in step.columns and not met:
+            met.append(step.select("node").distinct().count())
+            assert met[0] < len(lines) / 5
+
+    with observed_steps(count_compared_lines):
+        cleaned = drop_similar_lines(documents(spark, enumerate([*lines, edited(lines[0], 5, 20, mark="x")])))
+    assert met
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*lines, ""]))
+
+
 def test_a_row_repeated_a_thousand_times_votes_once(spark):
     line = prose(8, 60)
     lines = spark.createDataFrame([(1, 1, 0, line)] * 1_000, "doc_id long, version long, line_no int, line string")
