@@ -9,6 +9,7 @@ import xxhash
 
 from tests.llm.texts import ODD_TEXTS, documents, ids_and_texts, prose, words_of
 from tests.support.compare import ask, assert_same_rows, rows_of
+from tillroll.llm import toxicity
 from tillroll.llm.jobs import quality_scores, toxicity_scores
 from tillroll.llm.kneser_ney import ClassModels, word_ngrams
 from tillroll.llm.labelled import calibrate, sigmoid, training_sample
@@ -69,6 +70,37 @@ def test_the_toxicity_model_keeps_every_ngram_of_its_sample(spark):
         assert np.array_equal(model.ngrams[counted > 0], ngrams) and np.array_equal(counted[counted > 0], counts)
 
 
+def test_the_toxicity_model_counts_every_labelled_document(spark):
+    """The insult is made up for the test."""
+    labels = spark.range(30_000).selectExpr("id AS doc_id", "int(id % 10 = 0) AS label")
+    docs = labels.selectExpr("doc_id", "if(label = 1, 'grumbleworm', 'kind') AS text")
+    model = fit_toxicity(docs, labels)
+    assert model.counts.max(axis=1).tolist() == [27_000, 3_000]
+    scores = dict(rows_of(score_toxicity(docs.filter("doc_id < 2"), model)))
+    assert scores[0] > 3_001 / 3_002 and scores[1] == pytest.approx(1 / 27_002, rel=1e-3)
+
+
+@pytest.mark.parametrize("order", [2, 8])
+def test_shards_and_joined_words_give_the_scores_of_the_whole_model(spark, monkeypatch, order):
+    monkeypatch.setattr(toxicity, "FREQUENT_WORDS", 30)
+    monkeypatch.setattr(toxicity, "_BLOCK_BYTES", 500)
+    taught = documents(spark, enumerate([*ODD_TEXTS, *(insulting(n) if n % 2 else prose(n, 100) for n in range(40))]))
+    model = fit_toxicity(taught, labels_of(spark, [(n, n % 2) for n in range(50)]), order)
+    whole = ClassModels.from_counts(model.ngrams, model.counts, order)
+
+    def ratio(word):
+        ordinary, toxic = whole.probabilities(word_ngrams(pa.array([word]), order)[0])
+        return np.log(1 - model.toxic_share + model.toxic_share * np.prod(toxic / ordinary))
+
+    def score(text):
+        words = set(words_of(text))
+        mean = sum(map(ratio, words)) / (len(words) + toxicity.PRIOR_WORDS)
+        return sigmoid(model.slope * np.arcsinh(mean / model.toxic_share) + model.intercept)
+
+    texts = [*ODD_TEXTS, prose(90, 200), insulting(91), insulting(91), "Quite unseen, QUITE quite!"]
+    assert_same_rows(score_toxicity(documents(spark, enumerate(texts)), model), enumerate(map(score, texts)))
+
+
 def test_word_vectors_add_up_the_index_vectors_of_neighbours(spark):
     texts, expected = [*ODD_TEXTS, prose(0, 300), prose(1, 300)], np.zeros((64, 8))
     for text in texts:
