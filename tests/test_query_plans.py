@@ -9,13 +9,13 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.parallel import side_by_side
-from tests.support.plans import AS_IF_LARGE, executed_steps
+from tests.support.plans import AS_IF_LARGE, executed_steps, shuffled_rows
 from tests.support.shops import write_shop
 from tillroll import open_shop
 from tillroll.jobs import batch_jobs
 from tillroll.maintenance.bucketing import bucket_tables
 from tillroll.plans.sales import monthly_sales
-from tillroll.plans.samples import stratified_orders_sample
+from tillroll.plans.samples import orders_sample, stratified_orders_sample
 from tillroll.plans.shipping import freight_vs_payment, shipping_cost_range
 from tillroll.session import side_session
 from tillroll.workspace import observed_steps
@@ -69,6 +69,15 @@ def test_bucketed_tables_meet_on_their_key_without_a_shuffle(large, awkward_shop
         assert (shuffles(analysis(large, bucketed)), shuffles(analysis(large, awkward_shop))) == (0, 3)
 
 
+def test_the_preview_shuffles_the_details_of_its_own_orders_only(spark, tmp_path):
+    many = range(20_000)
+    tables = dict(orders=[(n, n, "sent") for n in many], payments=[(n, "card", str(n)) for n in many])
+    shop = write_shop(tmp_path, customers=[(n, "x", "AA") for n in many], **tables)
+    preview = orders_sample(side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), shop, n=10)
+    assert len(preview.collect()) == 10
+    assert shuffled_rows(preview, by="_id") <= 30
+
+
 def test_the_sample_of_an_order_with_many_rows_and_payments_is_drawn_from_tiles(spark, tmp_path):
     many = range(1_500)
     tables = dict(orders=[(1, 1, f"status {n}") for n in many], payments=[(1, "card", str(n)) for n in many])

@@ -10,15 +10,23 @@ from tillroll.operators.sampling import sample_of_counts
 from tillroll.operators.weights import tally
 from tillroll.plans.lookups import customer_states
 from tillroll.sources.shop import Source, open_shop
+from tillroll.workspace import materialize
 
 PREVIEW_ROWS = 1_000
 
 
 def orders_sample(spark: SparkSession, source: Source, n: int = PREVIEW_ROWS) -> DataFrame:
-    """A preview of ``n`` payments with their order and customer: whichever come first, not a random draw."""
+    """A preview of ``n`` payments with their order and customer: whichever come first, not a random draw.
+
+    The whole tables are joined on their ids alone, and details are fetched for the orders of ``n`` joined rows.
+    """
     shop = open_shop(spark, source)
+    placed = spread_join(shop.orders, shop.customers.select("customer_id"), "customer_id")
+    paid = spread_join(placed.select("order_id"), shop.payments.select("order_id"), "order_id")
+    shown = materialize(paid.limit(n))
+    orders, payments = (spread_join(rows, shown, "order_id", "left_semi") for rows in (shop.orders, shop.payments))
     return (
-        spread_join(spread_join(shop.orders, shop.customers, "customer_id"), shop.payments, "order_id")
+        spread_join(spread_join(materialize(orders), shop.customers, "customer_id"), payments, "order_id")
         .select("order_id", "status", "purchased_at", "delivered_at", "city", "state", "method", "amount")
         .limit(n)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,8 @@ SHEETS = {
 }
 # A preview has arbitrary rows: it is written even when empty, and nothing is concluded from it.
 PREVIEWS = ("orders_sample",)
+# The analyses behind these sheets give their rows in no particular order.
+DETAILS = ("order_values", "freight_vs_payment")
 ANCHORS_DATASET = "color_scale_anchors"
 
 _MANIFEST_ROW = "struct<sheet_name: string, position: int, n_rows: bigint, scaled_columns: string, total_rows: bigint>"
@@ -55,16 +57,22 @@ def workbook_export(
     output: str | None = None,
     snapshot: str | None = None,
     file_format: str = "parquet",
+    sort_details: bool = False,
 ) -> DataFrame:
     """Publish the workbook as ``parquet`` or ``csv`` under ``output/exports/workbook``; return its manifest.
 
     Sheets already finished from the same input are kept, so running it again resumes a stopped
     export. A Parquet folder is recognised by its files; name the state of any other source with
-    ``snapshot``, or pass a new name to force a rewrite.
+    ``snapshot``, or pass a new name to force a rewrite. With ``sort_details`` the ``DETAILS`` sheets are
+    sorted by their columns, so that the same input always puts a row on the same line.
     """
     shop = open_shop(spark, source).checked(WORKBOOK_TABLES)
     report = workbook_in(spark, output or new_folder(spark, "workbook_export"), file_format)
-    export_sheets(report, workbook_sheets(spark, shop), snapshot or workbook_snapshot(shop))
+    sheets, snapshot = workbook_sheets(spark, shop), snapshot or workbook_snapshot(shop)
+    if sort_details:
+        sheets = {**sheets, **{name: partial(_sorted, sheets[name]) for name in DETAILS}}
+        snapshot = snapshot and f"{snapshot}, sorted"
+    export_sheets(report, sheets, snapshot)
     return manifest_of(report)
 
 
@@ -182,6 +190,12 @@ def manifest_of(report: Report) -> DataFrame:
     return report.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries).cast(f"array<{_MANIFEST_ROW}>")))
 
 
+def _sorted(build: Callable[[], DataFrame]) -> DataFrame:
+    """Equal rows are told apart by the task that made them, so that a frequent one does not fill a single range."""
+    rows = build().withColumn("_task", F.spark_partition_id())
+    return rows.orderBy(*rows.columns).drop("_task")
+
+
 def _file_format(name: str) -> FileFormat:
     if name not in FORMATS:
         raise ValueError(f"file_format must be one of {', '.join(FORMATS)}")
