@@ -101,6 +101,21 @@ def test_shards_and_joined_words_give_the_scores_of_the_whole_model(spark, monke
     assert_same_rows(score_toxicity(documents(spark, enumerate(texts)), model), enumerate(map(score, texts)))
 
 
+def test_toxicity_tasks_hold_a_few_megabytes_of_text_at_a_time(spark, monkeypatch):
+    """The insult is made up for the test."""
+    list_words = toxicity._list_words
+
+    def small(batch):
+        assert batch.nbytes < 8 << 20
+        return batch
+
+    monkeypatch.setattr(toxicity, "_list_words", lambda batches: list_words(map(small, batches)))
+    labels = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "int(id % 10 = 0) AS label")
+    docs = labels.selectExpr("doc_id", "repeat(if(label = 1, 'grumbleworm ', 'kindhearted '), 8000) || doc_id AS text")
+    kept = drop_toxic(docs, fit_toxicity(docs, labels))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(200) if n % 10])
+
+
 def test_word_vectors_add_up_the_index_vectors_of_neighbours(spark):
     texts, expected = [*ODD_TEXTS, prose(0, 300), prose(1, 300)], np.zeros((64, 8))
     for text in texts:
