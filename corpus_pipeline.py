@@ -19,6 +19,7 @@ from tillroll.llm.exact_dedup import drop_exact_copies
 from tillroll.llm.jobs import read_table, toxicity_model, training_mix, training_vocabulary
 from tillroll.llm.mixing import mix_documents
 from tillroll.llm.near_dedup import drop_near_copies
+from tillroll.llm.steps import stored_result
 from tillroll.llm.toxicity import drop_toxic
 from tillroll.workspace import distil
 
@@ -45,7 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, copies included. A null text has no ids."""
-    return encode_documents(docs, training_vocabulary())
+    # As a stored step, the encoder gets its texts in small batches, whatever the session's settings.
+    return stored_result(encode_documents)(docs, training_vocabulary())
 
 
 STAGES = [

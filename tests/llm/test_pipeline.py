@@ -5,6 +5,7 @@ import re
 import subprocess
 import sys
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
@@ -51,6 +52,19 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert_same_rows(results[5], encoded(mixed))
 
 
+def test_the_encoding_stage_holds_a_few_megabytes_of_text_at_a_time(spark, monkeypatch, tmp_path):
+    vocabulary = jobs.training_vocabulary()
+
+    def encode(texts):
+        assert texts.get_total_buffer_size() < 8 << 20
+        return vocabulary.encode(texts)
+
+    monkeypatch.setattr(corpus_pipeline, "training_vocabulary", lambda: SimpleNamespace(encode=encode))
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "repeat('information ', 8000) AS text")
+    tokens = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path))
+    assert_same_rows(tokens.selectExpr("doc_id", "size(token_ids)"), [(n, 8000) for n in range(200)])
+
+
 def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     write_labels(spark, tmp_path, [])
