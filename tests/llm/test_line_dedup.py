@@ -6,6 +6,7 @@ from functools import cache
 import numpy as np
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, groups_of, null_last, prose
 from tests.support.compare import assert_same_rows
@@ -134,5 +135,38 @@ def test_the_shortcuts_agree_with_the_plain_edit_distance(spark):
     assert_same_rows(confirmed.select("a"), expected)
 
 
+def test_shifted_copies_and_shared_passages_need_no_whole_edit_distance(spark, monkeypatch):
+    """The lines are made up for the test."""
+    line, passage = prose(1, 120), prose(2, 70)
+    lines = [
+        line,
+        f"inserted {edited(line, 40, 119)}",
+        f"first {prose(3, 400)} {prose(4, 400)} last",
+        f"{prose(3, 400)} {passage} {prose(4, 400)}",
+        f"{prose(5, 40)} {passage} {prose(6, 10)}",
+        f"{prose(7, 35)} {passage} {prose(8, 20)}",
+    ]
+    assert [is_close(*lines[a : a + 2]) for a in (0, 2, 4)] == [True, True, False]
+    monkeypatch.setattr(F, "call_function", lambda name, *_: F.raise_error(F.lit(f"{name} was needed")).cast("int"))
+    pairs = spark.range(0, len(lines), 2).selectExpr("id AS a", "id + 1 AS b")
+    confirmed = _confirm(pairs, spark.createDataFrame(enumerate(lines), "node long, normal string"), LineSimilarity())
+    assert_same_rows(confirmed.select("a"), [(0,), (2,)])
+
+
+def test_lines_that_meet_only_by_chance_are_not_fetched(spark):
+    """The lines are made up for the test. They begin alike, and no two of their ends have a character in common."""
+    lines = ["the same few words " + "".join(chr(0x4E00 + 8 * line + at) for at in range(8)) for line in range(20)]
+    fetched = set()
+
+    def note_fetched_lines(step):
+        if step.columns == ["node", "normal"]:
+            fetched.update(row.normal for row in step.collect())
+
+    with observed_steps(note_fetched_lines):
+        cleaned = drop_similar_lines(documents(spark, enumerate([*lines, f"{lines[0]}x"])))
+    assert fetched == {lines[0], f"{lines[0]}x"}
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*lines, ""]))
+
+
 def test_empty_table(spark):
     assert drop_similar_lines(documents(spark, [])).isEmpty()
