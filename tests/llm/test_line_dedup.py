@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, groups_of, null_last, prose
 from tests.support.compare import assert_same_rows
+from tests.support.plans import shuffled_rows
 from tillroll.llm.line_dedup import LineSimilarity, _confirm, _fingerprints, drop_similar_lines
 from tillroll.workspace import observed_steps
 
@@ -168,5 +169,21 @@ def test_lines_that_meet_only_by_chance_are_not_fetched(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*lines, ""]))
 
 
+def test_keys_that_no_other_line_has_are_not_shuffled_row_by_row(spark, monkeypatch):
+    """The lines are made up for the test. Their keys fill several tasks, as one task would need no shuffle."""
+    monkeypatch.setattr("tillroll.llm.line_dedup._POSTINGS_PER_TASK", 10_000)
+    lines, n_shuffled = [prose(seed, 40) for seed in range(1_000)], []
+
+    def count_shuffled_rows(step):
+        if set(step.columns) <= {"bucket", "bucket_size"}:
+            step.collect()
+            n_shuffled.append(shuffled_rows(step, by=""))
+
+    with observed_steps(count_shuffled_rows):
+        cleaned = drop_similar_lines(documents(spark, enumerate([*lines, edited(lines[0], 5, 20, mark="x")])))
+    assert 0 < max(n_shuffled) < 2 * len(lines)
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*lines, ""]))
+
+
 def test_empty_table(spark):
     assert drop_similar_lines(documents(spark, [])).isEmpty()
