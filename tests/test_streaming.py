@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,6 +83,45 @@ def test_status_counts(spark, awkward_shop, tmp_path, feed, run_with_failures):
     assert_same_rows(result, [(status, n, n / counts.total() * 100) for status, n in counts.items()])
 
 
+@pytest.mark.parametrize("id_type", ["int64", "string"])
+def test_status_counts_with_repeated_and_missing_ids_and_statuses(spark, tmp_path, id_type):
+    job, inbox, big = StatusCounts(spark, tmp_path / "job", state_partitions=2), tmp_path / "inbox", 2**62
+    inbox.mkdir()
+    odd = '"],\\\n\U0001f600'
+    starting = [(1, 1, "a"), (1, 1, "a"), (1, 1, None), (None, 1, "a"), (None, 1, "a"), (big, 1, ""), (big + 1, 1, odd)]
+    orders = open_shop(spark, write_shop(tmp_path / "start", orders=starting)).orders
+    orders = orders.withColumn("order_id", orders.order_id.cast("string" if id_type == "string" else "long"))
+
+    def after(*changes):
+        log = [(number, order, op, f"2025-01-{day}", None, 1, status) for number, order, op, day, status in changes]
+        rows = pq.read_table(f"{write_shop(tmp_path / 'in', order_changes=log)}/shop_order_changes.parquet")
+        rows = rows.set_column(1, "order_id", rows["order_id"].cast(pa.type_for_alias(id_type)))
+        pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        feed = read_feed(spark, inbox, "shop_order_changes", text_ids=id_type == "string")
+        job.start(feed, orders).awaitTermination()
+        return {status: n for status, n, _ in rows_of(job.read())}
+
+    assert after() == {"a": 4, None: 1, "": 1, odd: 1}
+    first = [(5, 1, "update", 12, odd), (4, 1, "update", 12, "b"), (6, big, "delete", 12, "")]
+    assert after(*first, *first) == {"a": 2, odd: 2}
+    late = [(7, big, "update", 11, "b"), (3, 1, "delete", 12, None)]
+    assert after(*first, *late, (8, None, "update", 13, ""), (9, 2, "Delete", 13, None)) == {odd: 2, "": 1, None: 1}
+
+
+def test_state_for_a_million_orders_takes_about_a_thousand_calls_into_python(spark, tmp_path):
+    many = range(6_000)
+    flood = [(n, 1, "update", "2025-01-10", None, 1, f"step {n}") for n in many]
+    shop = write_shop(tmp_path / "in", orders=[(n, 1, "created") for n in many], order_changes=flood)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(pq.read_table(f"{shop}/shop_order_changes.parquet"), inbox / "0.parquet")
+    job = StatusCounts(spark, tmp_path / "job", state_partitions=2)
+    query = job.start(read_feed(spark, inbox, "shop_order_changes"), open_shop(spark, shop).orders, 1_000_000)
+    query.awaitTermination()
+    assert_same_rows(job.read().drop("percent"), [("created", 5_999), ("step 5999", 1)])
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated <= 1_024
+
+
 def test_hourly_changes(spark, tmp_path, feed, run_with_failures):
     counts = defaultdict(lambda: [0, 0])
     for _, _, op, changed, received, _, status, *_ in CHANGES:

stream_status_counts: call into Python less often and more cheaply

Symptom: The live status chart used 2695 CPU seconds per GB, 2381 of them in Python.
Evidence: The stateful stage took 38 s for 1,152,820 rows and 36 s for 71,256, so the cost was the pandas set-up for each state row touched, not the rows.
Fix: A state row holds four times the orders, the unchanged ones as bare ids; claims reach it in one column and in shorter batches, and only changes are thinned out in Python. The state's form is new, so a stream that is already running needs a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1055 -> 467 s, shuffle 0.45 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5583 -> 1635 s, shuffle 2.74 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 153 -> 49 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1153 -> 441 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -54,14 +55,15 @@ class StreamJob(ABC):
         """Compute a batch that is stored already, as keyed state only moves on when its rows are consumed."""
         batch.write.format("noop").mode("append").save()
 
-    def _start(self, rows: DataFrame) -> StreamingQuery:
+    def _start(self, rows: DataFrame, defaults: Mapping[str, str] | None = None) -> StreamingQuery:
         def apply(batch: DataFrame, batch_id: int) -> None:
             with short_lived():
                 self.apply_batch(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        settings = {name: value for name, value in ON_DISK_STATE.items() if self.spark.conf.get(name, None) is None}
+        defaults = {**ON_DISK_STATE, **(defaults or {})}
+        settings = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies its session's settings as it starts, so they are needed only for that moment.

@@ -3,30 +3,37 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillroll.maintenance.changes import is_deletion
+from tillroll.maintenance.changes import CHANGE_ORDER, is_deletion
+from tillroll.operators.reshape import union_all
 from tillroll.operators.shares import share_of_total
 from tillroll.operators.weights import tally
 from tillroll.sinks.table import Table
 from tillroll.streaming.job import StreamJob, holds_batch
 
-ORDERS_PER_STATE_ROW = 256
+# Rewriting the state of this many orders costs about as much as the call into Python that does it.
+ORDERS_PER_STATE_ROW = 1_024
 MIN_STATE_ROWS = 1_024
 
+# Every claim may bring a row of state along, so this bounds the state that a task holds at a time.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2500"}
+
 
 class StatusCounts(StreamJob):
     """What every order counts as is kept in Spark's keyed state, so a batch costs what it brings.
 
-    A row of state holds a few hundred orders, as a call into Python for each would make the start slow.
+    A row of state holds hundreds of orders, as every row that a batch touches costs a call into Python.
     """
 
     @cached_property
@@ -45,20 +52,10 @@ class StatusCounts(StreamJob):
         if self.starting_orders.current() is None:
             state_rows = max((expected_orders or 4 * orders.count()) // ORDERS_PER_STATE_ROW, MIN_STATE_ROWS)
             self.starting_orders.replace(tally(orders, "order_id", "status", count="copies"), state_rows=state_rows)
-        # An order's rows at the start are its earliest change.
-        starting = self.starting_orders.read_once().withColumns({"changed_at": F.lit(""), "change_id": F.lit(0)})
-        copies = F.when(is_deletion(), 0).otherwise(1)
-        changed = changes.withColumns({"changed_at": F.col("changed_at").cast("string"), "copies": copies})
-        state_row = F.pmod(F.xxhash64("order_id"), F.lit(self.starting_orders.current().note["state_rows"]))
-        claims = starting.unionByName(changed.select(starting.columns)).select(
-            state_row.alias("state_row"),
-            F.to_json(F.array("order_id")).alias("order"),
-            "changed_at",
-            "change_id",
-            "status",
-            "copies",
-        )
-        return self._start(_moves(claims))
+        copies = F.when(is_deletion(), 0).otherwise(1).alias("copies")
+        changed = changes.select("order_id", F.col("changed_at").cast("string"), "change_id", "status", copies)
+        claims = union_all([self.starting_orders.read_once(), _latest_only(changed)])
+        return self._start(_moves(claims, self.starting_orders.current().note["state_rows"]), SMALL_BATCHES)
 
     def read(self) -> DataFrame:
         return share_of_total(self.counts.read(), "status_count")
@@ -71,33 +68,59 @@ class StatusCounts(StreamJob):
         self.counts.replace(counts.filter(F.col("status_count") > 0), batch_id=batch_id)
 
 
-def _moves(claims: DataFrame) -> DataFrame:
+def _latest_only(changes: DataFrame) -> DataFrame:
+    """Before the shuffle, so that an order with a flood of changes sends one per batch of rows."""
+
+    def latest_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            rows = rows.sort_by([(name, "descending") for name in CHANGE_ORDER], null_placement="at_start")
+            yield rows.take(pc.index_in(rows["order_id"].unique(), rows["order_id"]))
+
+    return changes.mapInArrow(latest_only, changes.schema)
+
+
+def _moves(claims: DataFrame, state_rows: int) -> DataFrame:
     """By how much each ``status_count`` moves, as claims replace the earlier ones of their order.
 
-    The functions are local so that tasks carry them, and executors need not have this package.
-    """
+    A claim without a place in the log stands for an order's rows at the start. Until it changes, such an order
+    is just an id in the list of its status. Every call into Python pays for each column, so claims travel in one.
 
-    def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Before the shuffle, so that an order with a flood of changes sends one per batch of rows."""
-        for rows in batches:
-            rows = rows.sort_values(["changed_at", "change_id"])
-            yield rows[(rows["changed_at"] == "") | ~rows.duplicated("order", keep="last")]
+    The function is local so that tasks carry it, and executors need not have this package.
+    """
 
     def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, moves = json.loads(state.get[0]) if state.exists else {}, Counter()
+        lists, changes = map(json.loads, state.get) if state.exists else ([], [])
+        unchanged = defaultdict(list, {(status, copies): orders for status, copies, orders in lists})
+        last, moves = {change[0]: change for change in changes}, Counter()
         for rows in batches:
-            for _, order, *place, status, copies in rows.to_numpy().tolist():
-                known_place, counted = known.get(order, (place, []))
-                if place > known_place:
-                    moves.subtract(dict(counted))
-                    counted = []
-                if place >= known_place and [status, copies] not in counted:
-                    known[order] = place, [*counted, [status, copies]]
+            for claim in json.loads(f"[{','.join(rows['claim'])}]"):
+                order, status, copies = claim.get("order"), claim.get("status"), claim["n"]
+                place = [claim.get("at"), claim.get("id")]
+                if place == [None, None]:
+                    unchanged[status, copies].append(order)
                     moves[status] += copies
-        state.update((json.dumps(known),))
+                    continue
+                if order in last:
+                    _, *known_place, known_status, known_copies = last[order]
+                    if place <= known_place:
+                        continue
+                    moves[known_status] -= known_copies
+                last[order] = [order, *place, status, copies]
+                moves[status] += copies
+        lists = []
+        for (status, copies), orders in unchanged.items():
+            if kept := [order for order in orders if order not in last]:
+                lists.append([status, copies, kept])
+            moves[status] -= copies * (len(orders) - len(kept))
+        state.update((json.dumps(lists), json.dumps(list(last.values()))))
         yield pd.DataFrame(moves.items(), columns=["status", "status_count"])
 
-    by_state_row = claims.mapInPandas(latest_only, claims.schema).groupBy("state_row")
+    fields = {"order": "order_id", "at": "changed_at", "id": "change_id", "status": "status", "n": "copies"}
+    by_state_row = claims.select(
+        F.pmod(F.xxhash64("order_id"), F.lit(state_rows)).alias("state_row"),
+        F.to_json(F.struct(*(F.col(column).alias(name) for name, column in fields.items()))).alias("claim"),
+    ).groupBy("state_row")
+    state_schema = "unchanged string, last_changes string"
     return by_state_row.applyInPandasWithState(
-        update, "status string, status_count long", "orders string", "update", GroupStateTimeout.NoTimeout
+        update, "status string, status_count long", state_schema, "update", GroupStateTimeout.NoTimeout
     )
