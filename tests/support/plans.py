@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.workspace import observed_steps
@@ -51,6 +52,20 @@ def recorded_plans(build: Callable[[], DataFrame]) -> list[str]:
     return plans
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that all jobs of ``work`` read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def _nodes(frame: DataFrame) -> Iterator[Any]:
     waiting, seen = [frame._jdf.queryExecution().executedPlan()], set()
     while waiting:

@@ -3,12 +3,14 @@ from __future__ import annotations
 import csv
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import ParseException
 
 from tests.support.compare import ask, assert_same_rows, rows_of
 from tests.support.databases import embedded_database
+from tests.support.plans import rows_read
 from tests.support.shops import awkward_tables, write_shop
 from tillroll import Shop, open_shop
 from tillroll.definitions import sql_definition
@@ -24,6 +26,7 @@ from tillroll.session import changed_settings
 from tillroll.sinks.files import Folder
 from tillroll.sinks.formats import FORMATS
 from tillroll.sinks.report import Report, sheet_names
+from tillroll.workspace import shared_folder
 
 
 def defined_rows(shop, analysis):
@@ -117,6 +120,37 @@ def test_workbook_is_rewritten_only_when_its_input_changes(spark, tmp_path):
     assert list(report.read()) == ["orders_sample"]
 
 
+def test_sheets_share_their_common_steps_and_a_finished_export_repeats_none(spark, tmp_path):
+    n = 5_000
+    shop = write_shop(tmp_path / "in", orders=[(order, 1) for order in range(n)], customers=[(1, "x", "AA")])
+    scratch = Folder(spark, f"{shared_folder(spark)}/tillroll")
+    stored_before = scratch.names()
+    alone = {name: partial(analysis, spark, shop) for name, analysis in workbook.SHEETS.items()}
+    export = partial(workbook.workbook_export, spark, shop, str(tmp_path / "out"), snapshot="same")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read_alone = rows_read(spark, lambda: workbook.export_sheets(Report(spark, tmp_path / "alone"), alone))
+        assert rows_read(spark, export) <= read_alone - 2 * n
+    assert rows_read(spark, export) == 0
+    assert scratch.names() == stored_before
+
+
+def test_shared_steps_keep_the_rules_for_null_repeated_and_crowded_ids(spark, tmp_path):
+    shop = write_shop(
+        tmp_path / "in",
+        orders=[(1, 1, "a"), (1, 1, "a"), (1, None), (2, 9), (3, 1), (None, 1)],
+        customers=[(1, "x", "AA"), (1, None, None), (None, "y", "BB")],
+        payments=[(1, "card", "1"), (1, "card", "1"), (1, None, None), (2, "", "2"), (4, "slip", "3"), (None, "", "4")],
+        items=[(1, 1, 1, "1", "1"), (None, 1, 1, "1", "1"), *[(2, 1, 1, "1", str(n % 7)) for n in range(3_000)]],
+    )
+    workbook.workbook_export(spark, shop, str(tmp_path))
+    sheets = workbook.workbook_in(spark, str(tmp_path)).read(in_order=False)
+    for name in ("payment_analysis", *workbook.DETAILS):
+        assert_same_rows(sheets[name], defined_rows(shop, workbook.SHEETS[name]))
+    joined = """SELECT order_id, status, purchased_at, delivered_at, city, state, method, amount
+        FROM shop_orders JOIN shop_customers USING (customer_id) JOIN shop_payments USING (order_id)"""
+    assert_same_rows(sheets["orders_sample"], ask(shop, joined))
+
+
 @pytest.mark.parametrize("step", ["move_to", "publish_text"])
 def test_a_stopped_export_stays_invisible_and_resumes(spark, tmp_path, monkeypatch, step):
     report, carry_out = Report(spark, tmp_path, FORMATS["csv"]), getattr(Folder, step)

@@ -220,8 +220,12 @@ def _names(arguments: argparse.Namespace) -> dict[str, str]:
 
 
 def _settable(job: Callable) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(job).parameters
-    return {name: parameter for name, parameter in parameters.items() if name not in ("spark", "source", "output")}
+    """Keyword-only parameters take rows from another job, which a command line cannot give."""
+    return {
+        name: parameter
+        for name, parameter in inspect.signature(job).parameters.items()
+        if name not in ("spark", "source", "output") and parameter.kind is not parameter.KEYWORD_ONLY
+    }
 
 
 def _parse_parameters(given: Sequence[str], settable: Mapping[str, inspect.Parameter]) -> dict[str, object]:

@@ -17,39 +17,46 @@ from tillroll.sources.shop import Shop, Source, open_shop
 TOLERANCE = CENT
 
 
-def payment_method_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Payments per method for orders with a known customer, most first."""
-    counts = _count_payments(open_shop(spark, source))
+def payment_method_counts(spark: SparkSession, source: Source, *, paid: DataFrame | None = None) -> DataFrame:
+    """Payments per method for orders with a known customer, most first.
+
+    ``paid`` are the shop's ``customer_payments``, if they are at hand.
+    """
+    counts = _count_payments(customer_payments(open_shop(spark, source)) if paid is None else paid)
     return counts.orderBy(F.desc("payment_count"), F.asc_nulls_last("method"))
 
 
 def payment_mix_by_state(spark: SparkSession, source: Source, min_percent: float = MIN_PERCENT) -> DataFrame:
     """Each state's payments by method, with the methods that are rare in that state folded into "Other"."""
-    counts = _count_payments(open_shop(spark, source), "state")
+    counts = _count_payments(customer_payments(open_shop(spark, source), "state"), "state")
     return fold_minor(counts, "method", "payment_count", ["state"], min_percent).select(
         "state", "method", "is_other", "payment_count", F.col("n_keys").alias("n_methods"), "percent"
     )
 
 
-def _count_payments(shop: Shop, *customer_columns: str) -> DataFrame:
+def customer_payments(shop: Shop, *customer_columns: str) -> DataFrame:
+    """``order_id`` and ``method`` of the payments of known customers, each standing for ``copies`` joined rows."""
     customers = tally(shop.customers, "customer_id", *customer_columns, count="copies")
     orders = (
         spread_join(shop.orders, customers, "customer_id")
         .groupBy("order_id", *customer_columns)
         .agg(F.sum("copies").alias("copies"))
     )
-    return (
-        spread_join(shop.payments, orders, "order_id")
-        .groupBy(*customer_columns, "method")
-        .agg(F.sum("copies").alias("payment_count"))
-    )
+    return spread_join(shop.payments.select("order_id", "method"), orders, "order_id")
 
 
-def payment_values(spark: SparkSession, source: Source) -> DataFrame:
-    """The amount of every payment of a known order: one row per payment, not per order."""
+def _count_payments(paid: DataFrame, *customer_columns: str) -> DataFrame:
+    return paid.groupBy(*customer_columns, "method").agg(F.sum("copies").alias("payment_count"))
+
+
+def payment_values(spark: SparkSession, source: Source, *, crowded: DataFrame | None = None) -> DataFrame:
+    """The amount of every payment of a known order: one row per payment, not per order.
+
+    ``crowded`` are the shop's ``crowded_orders``, if they are at hand.
+    """
     shop = open_shop(spark, source)
     payments = stated_payments(shop).select("order_id", "amount")
-    return fan_out_join([payments, shop.orders.select("order_id")], "order_id").select("amount")
+    return fan_out_join([payments, shop.orders.select("order_id")], "order_id", crowded=crowded).select("amount")
 
 
 def order_accounts(items: DataFrame, payments: DataFrame) -> DataFrame:

@@ -15,15 +15,19 @@ from tillroll.workspace import materialize
 PREVIEW_ROWS = 1_000
 
 
-def orders_sample(spark: SparkSession, source: Source, n: int = PREVIEW_ROWS) -> DataFrame:
+def orders_sample(
+    spark: SparkSession, source: Source, n: int = PREVIEW_ROWS, *, paid: DataFrame | None = None
+) -> DataFrame:
     """A preview of ``n`` payments with their order and customer: whichever come first, not a random draw.
 
     The whole tables are joined on their ids alone, and details are fetched for the orders of ``n`` joined rows.
+    The shop's ``customer_payments`` hold that first join already; pass them as ``paid`` if they are at hand.
     """
     shop = open_shop(spark, source)
-    placed = spread_join(shop.orders, shop.customers.select("customer_id"), "customer_id")
-    paid = spread_join(placed.select("order_id"), shop.payments.select("order_id"), "order_id")
-    shown = materialize(paid.limit(n))
+    if paid is None:
+        placed = spread_join(shop.orders, shop.customers.select("customer_id"), "customer_id")
+        paid = spread_join(placed.select("order_id"), shop.payments.select("order_id"), "order_id")
+    shown = materialize(paid.select("order_id").limit(n))
     orders, payments = (spread_join(rows, shown, "order_id", "left_semi") for rows in (shop.orders, shop.payments))
     return (
         spread_join(spread_join(materialize(orders), shop.customers, "customer_id"), payments, "order_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import rounded_mean, to_cents
-from tillroll.operators.joins import fan_out_join, spread_join
+from tillroll.operators.joins import crowded_keys, fan_out_join, spread_join
 from tillroll.operators.periods import between_months
 from tillroll.operators.trendline import line_from_sums
 from tillroll.operators.weights import tally
@@ -56,14 +56,23 @@ def stated_payments(shop: Shop) -> DataFrame:
     return shop.payments.filter(F.col("amount").isNotNull())
 
 
-def freight_vs_payment(spark: SparkSession, source: Source) -> DataFrame:
+def crowded_orders(shop: Shop) -> DataFrame:
+    """The ids of the orders with too many rows, payments and items to pair them in one task."""
+    return crowded_keys(_paired_tables(shop), "order_id")
+
+
+def _paired_tables(shop: Shop) -> list[DataFrame]:
+    return [shop.orders.select("order_id"), stated_payments(shop).select("order_id", "amount"), charged_items(shop)]
+
+
+def freight_vs_payment(spark: SparkSession, source: Source, *, crowded: DataFrame | None = None) -> DataFrame:
     """Each item's freight beside each payment of the same known order: m times n rows per order.
 
     The analyses that summarise these rows do so from per-order counts and never produce them.
+    ``crowded`` are the shop's ``crowded_orders``, if they are at hand.
     """
-    shop = open_shop(spark, source)
-    sides = [shop.orders.select("order_id"), stated_payments(shop).select("order_id", "amount"), charged_items(shop)]
-    return fan_out_join(sides, "order_id").select("freight", "amount")
+    sides = _paired_tables(open_shop(spark, source))
+    return fan_out_join(sides, "order_id", crowded=crowded).select("freight", "amount")
 
 
 def freight_payment_density(

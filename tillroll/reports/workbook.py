@@ -14,15 +14,15 @@ from tillroll.operators.color_scale import ANCHOR_COLORS, cell_anchors, cells_of
 from tillroll.operators.reshape import union_all
 from tillroll.plans.categories import top_revenue_categories
 from tillroll.plans.delivery import delivery_time_by_state
-from tillroll.plans.payments import payment_method_counts, payment_values
+from tillroll.plans.payments import customer_payments, payment_method_counts, payment_values
 from tillroll.plans.sales import monthly_sales, state_sales_frames
 from tillroll.plans.samples import orders_sample
-from tillroll.plans.shipping import freight_vs_payment
+from tillroll.plans.shipping import crowded_orders, freight_vs_payment
 from tillroll.sinks.formats import FORMATS, FileFormat
 from tillroll.sinks.report import Datasets, Report, count_rows
 from tillroll.sources.schemas import OPAQUE_KEYS
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.workspace import new_folder
+from tillroll.workspace import materialize, new_folder, shared_step, short_lived
 
 WORKBOOK_TABLES = (
     "shop_orders",
@@ -51,6 +51,7 @@ ANCHORS_DATASET = "color_scale_anchors"
 _MANIFEST_ROW = "struct<sheet_name: string, position: int, n_rows: bigint, scaled_columns: string, total_rows: bigint>"
 
 
+@short_lived()
 def workbook_export(
     spark: SparkSession,
     source: Source,
@@ -141,8 +142,17 @@ def workbook_in(spark: SparkSession, output: str, file_format: str = "parquet")
 
 
 def workbook_sheets(spark: SparkSession, shop: Shop) -> Datasets:
-    """The standard sheets, in order, each computed only when called."""
-    return {name: partial(analysis, spark, shop) for name, analysis in SHEETS.items()}
+    """The standard sheets, in order, each computed only when called. What two of them need is computed once."""
+    sheets = {name: partial(analysis, spark, shop) for name, analysis in SHEETS.items()}
+    paid = shared_step(lambda: materialize(customer_payments(shop)))
+    crowded = shared_step(partial(crowded_orders, shop))
+    return {
+        **sheets,
+        "payment_analysis": lambda: sheets["payment_analysis"](paid=paid()),
+        "order_values": lambda: sheets["order_values"](crowded=crowded()),
+        "freight_vs_payment": lambda: sheets["freight_vs_payment"](crowded=crowded()),
+        "orders_sample": lambda: sheets["orders_sample"](paid=paid()),
+    }
 
 
 def workbook_snapshot(shop: Shop) -> str | None:
