@@ -102,6 +102,26 @@ def test_a_sorted_sheet_of_several_files_reads_back_in_order(spark, tmp_path, fi
         assert [row.id for row in report.read()["sorted"].collect()] == list(range(3_000))
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_sheet_is_counted_without_being_read_back(spark, tmp_path, file_format):
+    n, report = 50_000, Report(spark, tmp_path, FORMATS[file_format])
+    export = partial(report.export, {"long": lambda: spark.range(n, numPartitions=2)}, drop_if_empty=["long"])
+    assert rows_read(spark, export) < 1.5 * rows_read(spark, spark.range(n).count)
+    assert [sheet.n_rows for sheet in report.manifest()] == [n]
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_the_manifest_counts_the_rows_that_a_reader_finds(spark, tmp_path, file_format):
+    odd = [(None, None), ("", ""), (" ", None), ("a", "b"), ("two\n\nlines", '"'), ("#", "\r")] * 2
+    rows = spark.createDataFrame(odd, "a string, b string")
+    sheets = {"sorted": rows.orderBy("a"), "top": rows.orderBy("a").limit(3), "none": rows.filter("false")}
+    report = Report(spark, tmp_path, FORMATS[file_format])
+    report.export({name: partial(sheets.get, name) for name in sheets})
+    counted = {sheet.name: sheet.n_rows for sheet in report.manifest()}
+    found = {name: len(stored.collect()) for name, stored in report.read(in_order=False).items()}
+    assert counted == found == {"sorted": 12, "top": 3, "none": 0}
+
+
 def test_a_second_run_leaves_nothing_of_the_first_in_the_report(spark, tmp_path):
     report = Report(spark, tmp_path, FORMATS["csv"])
     report.export({"a": lambda: spark.range(5), "b": lambda: spark.range(5), "gone": lambda: spark.range(5)})

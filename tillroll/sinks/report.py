@@ -17,11 +17,11 @@ import json
 import logging
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -138,14 +138,16 @@ class Report:
         if records.holds(f"{name}.json"):
             return Sheet(**json.loads(records.read_text(f"{name}.json")))
         draft = self.folder / "_drafts" / _run_name(run) / name
-        rows = self.file_format.guarded(build())
+        # Rows are counted as they go into the files. Of a task that is run again, Spark takes one count only.
+        written = Observation()
+        rows = self.file_format.guarded(build()).observe(written, F.count("*").alias("n_rows"))
         rows.write.save(draft.path, self.file_format.name, **self.file_format.write_options)
-        sheet = Sheet(name, 0, run, self.file_format.name, rows.schema.jsonValue())
-        sheet = replace(sheet, n_rows=self._load(draft, sheet).count())
+        sheet = Sheet(name, written.get["n_rows"], run, self.file_format.name, rows.schema.jsonValue())
+        is_kept = not drop_if_empty or not self._load(draft, sheet).isEmpty()
         if tree.holds(name):
             # An earlier run stopped while moving this sheet in; on an object store that takes many steps.
             (tree / name).move_to(f"{draft.path}+interrupted")
-        if sheet.n_rows or not drop_if_empty:
+        if is_kept:
             draft.move_to(f"{tree.path}/{name}")
         else:
             draft.discard()
